@@ -1,0 +1,60 @@
+"""Windows over cost series that stay parallel when one series holds a large share of all rows.
+
+That does happen: a name such as ``default`` is shared by countless resources, and all paths that cannot be
+parsed fall into the same series. Such a crowded series is cut into one slice per minute. Each slice is
+padded with stand-ins for the row before it and for the series' last row, so that ``lag(cost)`` and
+``max(usage_ts)`` over a slice equal those over the whole series. Every other series is a single slice.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+CROWDED_ROWS = 50_000
+MAX_CROWDED_SERIES = 10_000
+
+
+def crowded_series(rows: DataFrame, series: Sequence[str], min_rows: int = CROWDED_ROWS) -> list[int]:
+    """Hashes of the series that have more than ``min_rows`` rows and a notable share of all rows.
+
+    The share is one in ``MAX_CROWDED_SERIES``, so the list cannot be longer than that.
+    """
+    sizes = rows.groupBy(F.xxhash64(*series).alias("series")).agg(F.count("*").alias("size"))
+    notable = sizes.select(F.sum("size") / MAX_CROWDED_SERIES).scalar()
+    return [row.series for row in sizes.where(F.col("size") > F.greatest(F.lit(min_rows), notable)).collect()]
+
+
+def pad_slices(rows: DataFrame, outline: DataFrame, series: Sequence[str], crowded: list[int]) -> DataFrame:
+    """Assign rows to slices and add the stand-in rows of the ``crowded`` series.
+
+    ``outline`` holds the same times and costs as ``rows`` but may repeat them, and so can be cheaper to read.
+    Rows of one minute must be ordered by cost, so that the highest is the minute's last.
+    """
+    is_crowded = F.xxhash64(*series).isin(crowded) if crowded else F.lit(False)
+    sliced = rows.withColumns({"_slice": F.when(is_crowded, F.col("usage_ts")), "_stand_in": F.lit(False)})
+    if not crowded:
+        return sliced
+    return sliced.unionByName(_stand_ins(outline.where(is_crowded), series), allowMissingColumns=True)
+
+
+def slice_window(series: Sequence[str]) -> WindowSpec:
+    """The window that takes the place of ``Window.partitionBy(*series)`` on padded rows."""
+    return Window.partitionBy(*series, "_slice")
+
+
+def drop_padding(rows: DataFrame) -> DataFrame:
+    """Undo ``pad_slices``."""
+    return rows.where(~F.col("_stand_in")).drop("_slice", "_stand_in")
+
+
+def _stand_ins(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+    minutes = rows.groupBy(*series, "usage_ts").agg(F.max("cost").alias("cost"))
+    point = F.struct("usage_ts", "cost")
+    whole = Window.partitionBy(*series)
+    neighbours = F.array(F.lag(point).over(whole.orderBy("usage_ts")), F.max(point).over(whole))
+    return (
+        minutes.select(*series, F.col("usage_ts").alias("_slice"), neighbours.alias("neighbours"))
+        .select(*series, "_slice", F.lit(True).alias("_stand_in"), F.inline("neighbours"))
+        .where(F.col("usage_ts") != F.col("_slice"))
+    )
