@@ -29,7 +29,7 @@ def parse_object(text: Column, fields: str) -> Column:
     parsed = F.from_json(framed, f"array<struct<{fields}, _end: boolean>>", _STRICT_JSON)
 
     def only_object(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & F.get(values, 1)["_end"], F.get(values, 0))
+        return F.when((F.size(values) == 2) & F.get(values, 1)["_end"], F.get(values, 0).dropFields("_end"))
 
     # The lambda binds the parsed array to a name, so that the text is parsed only once.
     return F.get(F.transform(F.array(parsed), only_object), 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from costlake.functions.amounts import finite, total, total_or_zero
 from costlake.functions.paths import subscription_of
 from costlake.functions.records import WIRE_FIELDS, has_content, parse_object, record_columns
-from costlake.functions.times import midnight, parse_compact_day
+from costlake.functions.times import midnight, parse_compact_day, utc_day
 from costlake.operators.ordering import with_running_sums
 from costlake.operators.relational import with_once
 from costlake.sources.folders import materialize
@@ -47,6 +47,13 @@ def billed_lines(exports: DataFrame) -> DataFrame:
     return dated_lines(exports.withColumn("cost", finite(F.col("pre_tax_cost"))).dropna(subset="cost"))
 
 
+def billed_from_files(loaded: DataFrame) -> DataFrame:
+    """As ``billed_lines``, but from loaded billing files. Their ids can be missing, so a hash stands in."""
+    derived = {"export_id": F.sha2(F.to_json(F.struct(*EXPORT_COLUMNS)), 256), "usage_day": utc_day("usage_ts")}
+    lines = loaded.dropna(subset=["usage_ts", "cost"]).withColumns(derived)
+    return lines.withColumnRenamed("resource_path", "resource_id")
+
+
 def once_each(billed: DataFrame, *columns: str) -> DataFrame:
     """Each billed line once. Rows with one id are copies, so only the needed ``columns`` are shuffled."""
     return billed.select("export_id", "usage_day", "cost", *columns).distinct()
@@ -114,13 +121,13 @@ def concentration(billed: DataFrame, major_share: float = 0.8) -> DataFrame:
 def daily_change(billed: DataFrame) -> DataFrame:
     """Each day against the day before, split into resources that were added, dropped or kept."""
     day = F.col("usage_day")
-    stayed = F.lag(day).over(Window.partitionBy("resource_id").orderBy(day)) == F.date_sub(day, 1)
-    cost_before = F.lag("day_cost").over(Window.partitionBy("resource_id").orderBy(day))
-    stays = F.lead(day).over(Window.partitionBy("resource_id").orderBy(day)) == F.date_add(day, 1)
+    by_day = Window.partitionBy("resource_id").orderBy(day)
+    stayed = F.lag(day).over(by_day) == F.date_sub(day, 1)
+    stays = F.lead(day).over(by_day) == F.date_add(day, 1)
     amounts = {
         "added": F.when(stayed, None).otherwise(F.col("day_cost")),
         "kept": F.when(stayed, F.col("day_cost")),
-        "kept_previous": F.when(stayed, cost_before),
+        "kept_previous": F.when(stayed, F.lag("day_cost").over(by_day)),
         "leaving": F.when(stays, None).otherwise(F.col("day_cost")),
     }
     days = (

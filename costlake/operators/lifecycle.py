@@ -9,15 +9,14 @@ from costlake.functions.amounts import total
 from costlake.functions.times import add_seconds, minutes_between, utc_day
 from costlake.model import ACTIVE, RESOURCE, RISING
 from costlake.operators.ordering import with_row_number
-from costlake.operators.relational import greatest_row, high_water_mark, join_on, latest_rows
+from costlake.operators.relational import greatest_row, join_on, latest_rows
 from costlake.operators.snapshots import SNAPSHOT_IDENTITY, newest_poll, parsed_snapshots, typed_snapshots
 from costlake.sources.folders import materialize
 
 
-def active_resources(snapshots: DataFrame) -> DataFrame:
+def active_resources(bronze: DataFrame) -> DataFrame:
     """The resources that the newest poll reports."""
-    in_newest_poll = F.col("usage_ts") == high_water_mark(snapshots, "usage_ts")
-    return snapshots.where(in_newest_poll).select(*RESOURCE).distinct()
+    return parsed_snapshots(bronze).where(F.col("usage_ts") == newest_poll(bronze)).select(*RESOURCE).distinct()
 
 
 def last_observations(bronze: DataFrame) -> DataFrame:
@@ -44,7 +43,7 @@ def series_stats(bronze: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("snapshots"), F.sort_array(F.collect_set("usage_ts")).alias("times"))
     )
     day_before = F.lag(F.array_max("times")).over(Window.partitionBy(*RESOURCE).orderBy("usage_day"))
-    gaps = F.zip_with(F.array_prepend("times", F.col("day_before")), "times", lambda a, b: minutes_between(a, b))
+    gaps = F.zip_with(F.array_prepend("times", F.col("day_before")), "times", minutes_between)
     stats = (
         days.withColumn("day_before", day_before)
         .groupBy(*RESOURCE)
@@ -74,7 +73,7 @@ def idle_resources(bronze: DataFrame, quiet_for: timedelta = timedelta(hours=24)
         .where(last_charged.isNull() | (last_charged <= quiet_since))
     )
     return (
-        join_on(snapshots, idle, RESOURCE)
+        join_on(snapshots, materialize(idle), RESOURCE)
         .where(last_charged.isNull() | (time > last_charged))
         .groupBy(*RESOURCE, "last_charged_ts")
         .agg(

@@ -25,14 +25,14 @@ CLOSING_FACTS = f"""
     SELECT /*+ BROADCAST(closing) */ fact.*
     FROM {{facts}} AS fact
     LEFT SEMI JOIN (SELECT max(usage_ts) AS usage_ts FROM {{facts}} GROUP BY {_USAGE_DAY}) AS closing
-        USING (usage_ts)
+        ON fact.usage_ts = closing.usage_ts
 """
 
 LATEST_FACTS = """
     SELECT fact.*
     FROM {facts} AS fact
-    LEFT SEMI JOIN (SELECT resource_key, max(usage_ts) AS usage_ts FROM {facts} GROUP BY resource_key)
-        USING (resource_key, usage_ts)
+    LEFT SEMI JOIN (SELECT resource_key, max(usage_ts) AS usage_ts FROM {facts} GROUP BY resource_key) AS latest
+        ON fact.resource_key = latest.resource_key AND fact.usage_ts = latest.usage_ts
 """
 
 RESOURCE_SUMMARY = f"""

@@ -15,37 +15,39 @@ CROWDED_ROWS = 50_000
 MAX_CROWDED_SERIES = 10_000
 
 
-def crowded_series(rows: DataFrame, series: Sequence[str], min_rows: int = CROWDED_ROWS) -> list[int]:
-    """Hashes of the series that have more than ``min_rows`` rows and a notable share of all rows.
+def crowded_series(sizes: DataFrame, series: Sequence[str], min_rows: int = CROWDED_ROWS) -> list[int]:
+    """Hashes of the series whose ``stored_rows`` in ``sizes`` exceed both ``min_rows`` and a share of all rows.
 
-    The share is one in ``MAX_CROWDED_SERIES``, so the list cannot be longer than that.
+    The share is one in ``MAX_CROWDED_SERIES``, so fewer than that many series can qualify.
     """
-    sizes = rows.groupBy(F.xxhash64(*series).alias("series")).agg(F.count("*").alias("size"))
-    notable = sizes.select(F.sum("size") / MAX_CROWDED_SERIES).scalar()
-    return [row.series for row in sizes.where(F.col("size") > F.greatest(F.lit(min_rows), notable)).collect()]
+    # The rollup adds the grand total, as the largest row.
+    totals = sizes.withColumn("series", F.xxhash64(*series)).rollup("series").agg(F.sum("stored_rows").alias("size"))
+    largest = totals.where(F.col("size") > min_rows).orderBy(F.desc("size")).take(MAX_CROWDED_SERIES)
+    notable = max((row.size for row in largest), default=0) / MAX_CROWDED_SERIES
+    return [row.series for row in largest if row.series is not None and row.size > notable]
 
 
 def pad_slices(rows: DataFrame, outline: DataFrame, series: Sequence[str], crowded: list[int]) -> DataFrame:
     """Assign rows to slices and add the stand-in rows of the ``crowded`` series.
 
-    ``outline`` holds the same times and costs as ``rows`` but may repeat them, and so can be cheaper to read.
+    ``outline`` holds the same times and costs as ``rows`` but may repeat them, so it can be cheaper to read.
     Rows of one minute must be ordered by cost, so that the highest is the minute's last.
     """
     is_crowded = F.xxhash64(*series).isin(crowded) if crowded else F.lit(False)
-    sliced = rows.withColumns({"_slice": F.when(is_crowded, F.col("usage_ts")), "_stand_in": F.lit(False)})
-    if not crowded:
-        return sliced
-    return sliced.unionByName(_stand_ins(outline.where(is_crowded), series), allowMissingColumns=True)
+    padded = rows.withColumns({"_slice": F.when(is_crowded, F.col("usage_ts")), "_stand_in": F.lit(False)})
+    if crowded:
+        padded = padded.unionByName(_stand_ins(outline.where(is_crowded), series), allowMissingColumns=True)
+    return padded.withColumn("_hash", F.xxhash64(*series, "_slice"))
 
 
 def slice_window(series: Sequence[str]) -> WindowSpec:
-    """The window that takes the place of ``Window.partitionBy(*series)`` on padded rows."""
-    return Window.partitionBy(*series, "_slice")
+    """What replaces ``Window.partitionBy(*series)`` on padded rows. The leading hash speeds up the sort."""
+    return Window.partitionBy("_hash", *series, "_slice")
 
 
 def drop_padding(rows: DataFrame) -> DataFrame:
     """Undo ``pad_slices``."""
-    return rows.where(~F.col("_stand_in")).drop("_slice", "_stand_in")
+    return rows.where(~F.col("_stand_in")).drop("_hash", "_slice", "_stand_in")
 
 
 def _stand_ins(rows: DataFrame, series: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from costlake.functions.times import midnight, utc_day
 from costlake.model import INACTIVE, RESOURCE, SILVER_SCHEMA
 from costlake.operators.relational import conform
 from costlake.operators.series import CROWDED_ROWS, crowded_series, drop_padding, pad_slices, slice_window
-from costlake.operators.snapshots import newest_poll, parsed_snapshots, typed_snapshots
+from costlake.operators.snapshots import newest_poll, parsed_snapshots, path_sizes, typed_snapshots
 
 # Time orders a series; the other columns only settle ties, so that reruns agree.
 SERIES_ORDER = (
@@ -30,11 +30,10 @@ def silver(bronze: DataFrame, series: Sequence[str] = RESOURCE, crowded_rows: in
     Status, tombstones and change all come from one shuffle by series. A first, aggregate-only pass finds the
     series of more than ``crowded_rows`` rows, which that shuffle then spreads by minute.
     """
-    outline = parsed_snapshots(bronze)
-    crowded = crowded_series(outline, series, crowded_rows)
+    crowded = crowded_series(path_sizes(bronze), series, crowded_rows)
     window = slice_window(series)
     return (
-        pad_slices(typed_snapshots(bronze), outline, series, crowded)
+        pad_slices(typed_snapshots(bronze), parsed_snapshots(bronze), series, crowded)
         .transform(flag_status, window, newest_poll(bronze))
         .transform(add_tombstones)
         .transform(with_pct_change, window)

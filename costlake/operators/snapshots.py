@@ -7,7 +7,7 @@ from costlake.functions.amounts import finite
 from costlake.functions.paths import path_parts
 from costlake.functions.times import parse_day, parse_minute
 from costlake.operators.bronze import first_copies
-from costlake.operators.relational import high_water_mark, with_once
+from costlake.operators.relational import high_water_mark, spread, with_once
 
 SNAPSHOT_COLUMNS = (
     "resource_path",
@@ -40,13 +40,19 @@ def parsed_snapshots(bronze: DataFrame) -> DataFrame:
 
     Copies stay. Jobs that only look for extremes or distinct values start here and save a shuffle.
     """
-    typed = normalize_types(bronze).where("resource_path IS NOT NULL AND usage_ts IS NOT NULL")
-    return typed.withColumns(path_parts(F.col("resource_path"))).select(*SNAPSHOT_COLUMNS)
+    return _parse(spread(bronze, "resource_id", "usage_date"))
 
 
 def typed_snapshots(bronze: DataFrame) -> DataFrame:
     """Each snapshot once, under the first day on which it was ingested. Two costs for a minute both stay."""
-    return parsed_snapshots(first_copies(bronze.withColumn("pre_tax_cost", finite(F.col("pre_tax_cost")))))
+    records = spread(bronze, "resource_id", "usage_date")
+    return _parse(first_copies(records.withColumn("pre_tax_cost", finite(F.col("pre_tax_cost")))))
+
+
+def path_sizes(bronze: DataFrame) -> DataFrame:
+    """The ``stored_rows`` of each path and group, with the path parsed only after counting."""
+    counts = bronze.dropna(subset="resource_id").groupBy("resource_id", "resource_group").count()
+    return counts.withColumnRenamed("count", "stored_rows").withColumns(path_parts(F.col("resource_id")))
 
 
 def newest_poll(bronze: DataFrame) -> Column:
@@ -55,6 +61,11 @@ def newest_poll(bronze: DataFrame) -> Column:
     return high_water_mark(with_once(minutes, "usage_ts", parse_minute(F.col("usage_date"))), "usage_ts")
 
 
+def _parse(bronze: DataFrame) -> DataFrame:
+    typed = normalize_types(bronze).where("resource_path IS NOT NULL AND usage_ts IS NOT NULL")
+    return typed.withColumns(path_parts(F.col("resource_path"))).select(*SNAPSHOT_COLUMNS)
+
+
 def _fatal_checks() -> dict[str, Column]:
     return {
         "bad_time": parse_minute(F.col("usage_date")).isNull(),

@@ -70,6 +70,11 @@ def merge_dimension(stored: DataFrame, current: DataFrame) -> DataFrame:
     return kept.unionByName(added)
 
 
+def with_attributes(cost_facts: DataFrame, resources: DataFrame) -> DataFrame:
+    """Every fact beside its resource; a fact whose key the dimension lacks stays, with nulls."""
+    return cost_facts.join(resources, "resource_key", "left")
+
+
 def cost_detail(resources: DataFrame, cost_facts: DataFrame) -> DataFrame:
     """Every resource beside each of its facts; a resource without facts appears once.
 

@@ -1,5 +1,7 @@
 """Jobs that load the star schema and put it before analysts."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,10 +37,10 @@ def merge_dimension(lake: Lake, gold_rows: DataFrame) -> DataFrame:
 def load_star(lake: Lake, gold_rows: DataFrame, stable_keys: bool = False) -> None:
     """Reload both serving tables under the same keys. Neither is published before both are written."""
     if stable_keys:
-        merge_dimension(lake, gold_rows)
+        keys = star.least_keys(merge_dimension(lake, gold_rows))
     else:
         lake.dimension.replace(star.dimension(gold_rows))
-    keys = star.least_keys(lake.dimension.read()) if stable_keys else lake.dimension.read()
+        keys = lake.dimension.read()
     lake.facts.replace(star.facts(gold_rows, keys))
     publish_tables(lake)
 
@@ -81,10 +83,7 @@ def inventory(lake: Lake) -> DataFrame:
             (total("cost") if "cost" in rows.columns else F.lit(None).cast("double")).alias("cost_sum"),
         )
 
-    first, *others = map(describe, SERVED)
-    for other in others:
-        first = first.unionByName(other)
-    return first
+    return reduce(lambda left, right: left.unionByName(right), map(describe, SERVED))
 
 
 def resource_summary(lake: Lake) -> DataFrame:
@@ -109,6 +108,16 @@ def copy_facts_to(database: Database, facts: DataFrame, table: str = FACTS) -> N
     database.reload(table, facts)
 
 
+def copy_all_to(database: Database, lake: Lake) -> None:
+    """Reload both serving tables of a relational database, and the standing reports as ready-made tables."""
+    copy_dimension_to(database, lake.dimension.read())
+    copy_facts_to(database, lake.facts.read())
+    for name in STANDING_REPORTS:
+        report = materialize(lake.catalog.read(name))
+        database.create_if_missing(name, report.schema.toDDL())
+        database.reload(name, report)
+
+
 def attach_table(database: Database, table: str) -> DataFrame:
     """Expose a serving table of a relational database to Spark SQL, as a temporary view of the same name."""
     database.read(table, split_by="resource_key").createOrReplaceTempView(table)

@@ -8,11 +8,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costlake.queries import billing, dashboard, databases, forecasts, ingestion, layers, quality, resources, streams
+from costlake.queries import (
+    billing,
+    dashboard,
+    databases,
+    forecasts,
+    ingestion,
+    layers,
+    quality,
+    resources,
+    steps,
+    streams,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = (ingestion, layers, dashboard, databases, quality, resources, billing, forecasts, streams)
+AREAS = (ingestion, layers, dashboard, databases, quality, resources, billing, forecasts, streams, steps)
 
 
 def all_queries() -> dict[str, Query]:

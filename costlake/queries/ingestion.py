@@ -7,7 +7,7 @@ from costlake.operators import landing, responses, usage
 from costlake.operators.messages import decode_records
 from costlake.plans import ingest, maintenance
 from costlake.plans.lake import Lake
-from costlake.queries.workspace import lake_with_bronze, landing_listing
+from costlake.queries.workspace import lake_with_bronze, landing_listing, read_billed
 from costlake.sources.inputs import read_bronze, read_input
 
 
@@ -57,7 +57,7 @@ def read_daily_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend bronze with billed days that were never polled, and return the rows that it gained."""
-    return ingest.backfill_bronze(lake_with_bronze(spark, data_dir), read_input(spark, data_dir, "daily_exports"))
+    return ingest.backfill_bronze(lake_with_bronze(spark, data_dir), read_billed(spark, data_dir))
 
 
 def landing_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:

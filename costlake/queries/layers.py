@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from costlake.model import NAME_ONLY
 from costlake.operators import snapshots
 from costlake.operators.gold import with_trend
-from costlake.operators.relational import latest_time
+from costlake.operators.relational import latest_partition, latest_time
 from costlake.operators.reports import summarize_by
 from costlake.operators.silver import silver
 from costlake.plans import layers, maintenance, refresh, serving
@@ -15,8 +15,10 @@ from costlake.sources.inputs import read_bronze, read_input, read_stored_dimensi
 
 
 def typed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct, typed snapshots of bronze, with subscription, provider and name parsed from the path."""
-    return snapshots.typed_snapshots(read_bronze(spark, data_dir))
+    """The distinct, typed snapshots of bronze, after quarantining the rows without a valid time or path."""
+    bronze = read_bronze(spark, data_dir)
+    layers.quarantine(Lake.scratch(spark), snapshots.findings(bronze, fatal_only=True))
+    return snapshots.typed_snapshots(bronze)
 
 
 def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,14 +36,14 @@ def gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_newest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver from the newest ingest day alone, with one series per resource name, and return it."""
     lake = Lake.scratch(spark)
-    layers.rebuild_silver(lake, read_bronze(spark, data_dir), NAME_ONLY, newest_day_only=True)
+    layers.rebuild_silver(lake, latest_partition(read_bronze(spark, data_dir), "data_ref"), NAME_ONLY)
     return lake.silver.read()
 
 
 def gold_newest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold from the silver of the newest ingest day, with a forecast per name, and return it."""
     lake = Lake.scratch(spark)
-    layers.rebuild_silver(lake, read_bronze(spark, data_dir), NAME_ONLY, newest_day_only=True)
+    layers.rebuild_silver(lake, latest_partition(read_bronze(spark, data_dir), "data_ref"), NAME_ONLY)
     layers.rebuild_gold(lake, NAME_ONLY)
     return lake.gold.read()
 
@@ -70,7 +72,7 @@ def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of daily closes one ingest day at a time, counting how often late data restated each."""
     lake = Lake.scratch(spark)
-    maintenance.catch_up_closes(lake, typed_snapshots(spark, data_dir))
+    maintenance.catch_up_closes(lake, snapshots.typed_snapshots(read_bronze(spark, data_dir)))
     return lake.closes.read()
 
 

@@ -1,11 +1,2 @@
--- uses: landed_lines
-SELECT * FROM bronze_costs
-UNION
-SELECT *, (SELECT strftime(make_timestamp(epoch_us(max(modified_at))), '%Y-%m-%d') FROM landing_files)
-FROM (
-    SELECT pre_tax_cost, usage_date, resource_group, resource_id, currency
-    FROM landed_lines
-    WHERE is_record AND regexp_full_match(object_name, 'inbound/[^/_.][^/]*\.json')
-    EXCEPT
-    SELECT pre_tax_cost, usage_date, resource_group, resource_id, currency FROM bronze_costs
-)
+-- uses: merge_incremental
+SELECT * FROM bronze_costs UNION SELECT * FROM merge_incremental

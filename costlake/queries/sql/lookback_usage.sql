@@ -1,7 +1,5 @@
--- uses: timed_charges
-SELECT strftime(date_trunc('minute', used_at) + to_minutes((5 - minute(used_at) % 5) % 5), '%Y-%m-%dT%H:%M')
-        AS poll_minute,
-    used_at::DATE AS usage_day, resource_group, resource_id, currency, count(*) AS charges, sum(cost) AS cost
-FROM timed_charges
-WHERE minute(used_at) % 5 IN (3, 4, 0)
+-- uses: lookback_window
+SELECT poll_minute, charge.used_at::DATE AS usage_day, resource_group, resource_id, currency, count(*) AS charges,
+    sum(charge.cost) AS cost
+FROM lookback_window JOIN timed_charges AS charge USING (charge_id)
 GROUP BY ALL

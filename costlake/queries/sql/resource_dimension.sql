@@ -1,13 +1,7 @@
--- uses: gold_history
+-- uses: current_state
 SELECT row_number() OVER (
         ORDER BY concat_ws('_', resource_name, subscription_id, resource_group), resource_name,
             subscription_id, resource_group NULLS FIRST
     ) AS resource_key,
     resource_name, subscription_id, resource_group, provider, status, currency, trend
-FROM (
-    SELECT * FROM gold_history
-    QUALIFY row_number() OVER (
-        PARTITION BY subscription_id, resource_group, resource_name
-        ORDER BY usage_ts DESC, cost DESC NULLS LAST, provider DESC, currency DESC NULLS LAST, trend DESC
-    ) = 1
-)
+FROM current_state

@@ -11,6 +11,12 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a join skip both sorts once its smaller side is measured to fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A refresh generates more classes than the default cache holds, and a stream repeats it every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of each column expression takes longer than building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from costlake.sources.folders import qualified
@@ -45,6 +46,10 @@ class Catalog:
         """Create or replace a view."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {sql}")
 
+    def has(self, name: str) -> bool:
+        """Whether a table or view of that name exists."""
+        return self.spark.catalog.tableExists(self.full_name(name))
+
     def read(self, name: str) -> DataFrame:
         """The rows of a table or view."""
         return self.spark.table(self.full_name(name))
@@ -52,10 +57,15 @@ class Catalog:
     def query(self, sql: str, names: Iterable[str], parameters: dict | None = None) -> DataFrame:
         """Run a read-only statement in which ``names`` stand for this database's tables and views.
 
-        The statement becomes the body of a common table expression, where Spark's grammar admits queries
-        only, so anything that would change data fails to parse. That prevents accidents; it is no access
-        control, since a query can still read whatever the session can.
+        Spark's own parser must accept the text both alone and as a subquery, so nothing that changes data gets
+        through. That is no access control: a query can still read and call whatever the session can.
         """
-        bindings = [f"{_identifier(name)} AS (SELECT * FROM {self.full_name(name)})" for name in names]
         body = sql.strip().removesuffix(";")
-        return self.spark.sql(f"WITH {', '.join(bindings)}, answer AS (\n{body}\n) SELECT * FROM answer", parameters)
+        parser = self.spark._jsparkSession.sessionState().sqlParser()
+        try:
+            parser.parsePlan(body)
+            parser.parseQuery(f"(\n{body}\n)")
+        except ParseException as error:
+            raise ValueError(f"Not a single read-only query: {error}") from error
+        bindings = ", ".join(f"{_identifier(name)} AS (SELECT * FROM {self.full_name(name)})" for name in names)
+        return self.spark.sql(f"WITH {bindings} (\n{body}\n)", parameters)

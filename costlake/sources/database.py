@@ -6,7 +6,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 URL_SETTING = "spark.costlake.jdbc.url"
 
@@ -26,11 +26,15 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> "Database":
+        """The database that the session names; it is an error if it names none."""
+        return cls(spark, spark.conf.get(URL_SETTING))
+
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Database":
         """The database that the session names, or else a new embedded one."""
-        url = spark.conf.get(URL_SETTING, None)
-        return cls(spark, url) if url else cls.embedded(spark)
+        return cls.configured(spark) if spark.conf.get(URL_SETTING, None) else cls.embedded(spark)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
@@ -50,14 +54,14 @@ class Database:
 
     def create_if_missing(self, table: str, schema: str, primary_key: str | None = None) -> None:
         """Create a table with the database's own types for the columns of ``schema``."""
-        nothing = self.spark.read.schema(schema).parquet().limit(0)
-        if not self._exists(table):
-            self._write(nothing, table, "error")
-            if primary_key:
-                self.execute(
-                    f'ALTER TABLE {table} ALTER COLUMN "{primary_key}" SET NOT NULL',
-                    f'ALTER TABLE {table} ADD PRIMARY KEY ("{primary_key}")',
-                )
+        if self._exists(table):
+            return
+        self._write(self.spark.read.schema(schema).parquet().limit(0), table, "error")
+        if primary_key:
+            self.execute(
+                f'ALTER TABLE {table} ALTER COLUMN "{primary_key}" SET NOT NULL',
+                f'ALTER TABLE {table} ADD PRIMARY KEY ("{primary_key}")',
+            )
 
     def reload(self, table: str, rows: DataFrame) -> None:
         """Empty a table and fill it again, so that its definition and the views on it survive.
@@ -80,15 +84,15 @@ class Database:
         self._write(rows.limit(0), table, "overwrite")
         self.reload(table, rows)
 
-    def read(self, table: str, split_by: str) -> DataFrame:
-        """A whole table or view, read in parallel by ranges of the integer column ``split_by``."""
+    def read(self, table: str, split_by: str | None) -> DataFrame:
+        """A whole table or view, read in parallel by ranges of the integer column ``split_by`` if it has one."""
+        reader = self.spark.read.format("jdbc").options(**self.properties)
+        reader = reader.options(url=self.url, dbtable=table, fetchsize=10_000)
+        if split_by is None:
+            return reader.load()
         low, high = self._numbers(f'SELECT MIN("{split_by}"), MAX("{split_by}") FROM {table}')
         ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
-        return self._reader(table).options(numPartitions=self.connections, **ranges).load()
-
-    def _reader(self, table: str) -> DataFrameReader:
-        reader = self.spark.read.format("jdbc").options(**self.properties)
-        return reader.options(url=self.url, dbtable=table, fetchsize=10_000)
+        return reader.options(numPartitions=self.connections, **ranges).load()
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.format("jdbc").options(**self.properties).mode(mode)

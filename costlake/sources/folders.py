@@ -1,14 +1,21 @@
-"""Folders on any file system that Spark can reach: shared scratch space and numbered versions."""
+"""Folders on any file system that Spark can reach: shared scratch space and numbered versions.
+
+This is the only module that removes anything, and it removes only folders that it created in the same run.
+"""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def _locate(spark: SparkSession, location: str):
     """The Hadoop file system of a location, and the location as its path."""
@@ -16,6 +23,16 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def parent(location: str) -> str:
+    """The folder that holds a location."""
+    return location.rpartition("/")[0]
+
+
+def folder_value(folder: str) -> str:
+    """The value in the name of a folder called ``column=value``."""
+    return unquote(folder.rpartition("=")[2])
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted locations that match a Hadoop glob pattern."""
     file_system, path = _locate(spark, pattern)
@@ -45,14 +62,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Create a new folder inside the shared one. It lasts until the application ends."""
+    """Create a new folder inside the shared one. It lasts until its ``scratch_scope`` or the application ends."""
     location = f"{shared_folder(spark)}/costlake-{uuid.uuid4().hex}"
     file_system, path = _locate(spark, location)
     file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
+    if scope := _scope.get():
+        scope.callback(file_system.delete, path, True)
+    else:
+        file_system.deleteOnExit(path)
     return location
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders created in a block when it ends, so that a long run does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in shared scratch space, where they outlive any executor."""
     spark = rows.sparkSession
@@ -73,11 +101,12 @@ class Versions:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self._written: set[str] = set()
 
     @staticmethod
     def number(folder: str | None) -> int:
         """The number of a version folder; 0 stands for no version."""
-        return int(folder.rpartition("=")[2]) if folder else 0
+        return int(folder_value(folder)) if folder else 0
 
     def started(self) -> list[str]:
         """All version folders, complete or not, oldest first."""
@@ -86,7 +115,7 @@ class Versions:
     def complete(self) -> list[str]:
         """The complete version folders, oldest first."""
         markers = glob(self.spark, f"{self.location}/version=*/{self.MARKER}")
-        return [marker.rpartition("/")[0] for marker in markers]
+        return [parent(marker) for marker in markers]
 
     def current(self) -> str | None:
         """The newest complete version folder, if there is one."""
@@ -96,7 +125,16 @@ class Versions:
     def writing(self) -> Iterator[str]:
         """Name the next version folder, and mark it complete if the block ends without an error."""
         number = self.number(max(self.started(), default=None)) + 1
-        folder = f"{self.location}/version={number:09d}"
+        folder = qualified(self.spark, f"{self.location}/version={number:09d}")
         yield folder
         file_system, marker = _locate(self.spark, f"{folder}/{self.MARKER}")
         file_system.create(marker, False).close()
+        self._written.add(folder)
+
+    def reclaim(self, superseded: Iterable[str]) -> None:
+        """Remove those ``superseded`` version folders, or subfolders of them, that this very object wrote."""
+        for folder in superseded:
+            if folder in self._written or parent(folder) in self._written:
+                file_system, path = _locate(self.spark, folder)
+                file_system.delete(path, True)
+                self._written.discard(folder)

@@ -1,11 +1,12 @@
 """Tables kept as plain files. Each has one writer at a time, and a table never written reads as empty.
 
-No write removes earlier files. ``superseded`` lists the folders that readers no longer use, for the
-lifecycle tools of the storage to reclaim.
+Replaced files stay for the sake of running readers. Those that the same run wrote are removed at its next write.
+Those of earlier runs are only listed, by ``superseded``, for the lifecycle tools of the storage to reclaim.
 """
 
 import secrets
-from collections.abc import Callable, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from costlake.operators.relational import conform, unseen_rows, values_in
-from costlake.sources.folders import Versions, glob, make_folder
+from costlake.sources.folders import Versions, folder_value, glob, make_folder, parent
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class _FileTable:
-    """The layout of a table and the means to read and write its folders."""
+class FileTable(ABC):
+    """The layout of a table. ``newest_first`` names a column by which each file is sorted, descending."""
 
     spark: SparkSession
     location: str
@@ -30,6 +33,14 @@ class _FileTable:
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
 
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The rows that the table holds now."""
+
+    @abstractmethod
+    def superseded(self) -> list[str]:
+        """The folders that ``read`` no longer uses."""
+
     @cached_property
     def versions(self) -> Versions:
         """The numbered folders that hold the table's files."""
@@ -39,15 +50,15 @@ class _FileTable:
     def _struct(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
+    def _load(self, *folders: str) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(self._struct).options(**self.read_options)
         if not folders:
             return reader.load([]).limit(0)
-        rows = reader.option("basePath", self.location).load(list(folders)).select(*self._struct.names)
+        rows = reader.option("basePath", self.location).load(list(folders))
         if self.partition_by and self._struct[self.partition_by].dataType == StringType():
             # Spark files an empty partition value under null.
             rows = rows.fillna("", [self.partition_by])
-        return rows
+        return conform(rows, self._struct)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows = conform(rows, self._struct)
@@ -59,17 +70,31 @@ class _FileTable:
             rows = rows.sortWithinPartitions(*partitions, F.desc(self.newest_first))
         writer = rows.write.format(self.file_format).options(**self.write_options).partitionBy(*partitions)
         # With a staging folder of its own, a write never commits files that a killed one left behind.
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        writer = writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
         writer.mode("append").save(folder)
 
+    def _save_version(self, rows: DataFrame, subfolders: Iterable[str] = ()) -> str:
+        self.versions.reclaim(self.superseded())
+        with self.versions.writing() as folder:
+            self._save(rows, folder)
+            for name in subfolders:
+                make_folder(self.spark, f"{folder}/{name}")
+        return folder
+
 
-class Table(_FileTable):
+class Table(FileTable):
     """A table that is appended to or replaced as a whole. It is the content of its newest version."""
 
     def read(self) -> DataFrame:
-        """The rows that the table holds now."""
         current = self.versions.current()
-        return self._load([current] if current else [])
+        return self._load(current) if current else self._load()
+
+    def read_newest(self) -> DataFrame:
+        """The rows of the greatest partition, which is found from folder names without opening a file."""
+        current = self.versions.current()
+        folders = glob(self.spark, f"{current}/{self.partition_by}=*") if current else []
+        folders.sort(key=lambda folder: folder_value(folder).replace(_NULL_PARTITION, ""))
+        return self._load(*folders[-1:])
 
     def folder(self) -> str:
         """The folder that holds the table now; a missing table is created empty."""
@@ -81,8 +106,7 @@ class Table(_FileTable):
 
     def replace(self, rows: DataFrame) -> None:
         """Swap in new content in one step. ``rows`` may be computed from the table itself."""
-        with self.versions.writing() as folder:
-            self._save(rows, folder)
+        self._save_version(rows)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving the stored ones untouched."""
@@ -100,49 +124,48 @@ class Table(_FileTable):
         self.append(unseen_rows(conform(rows, self._struct), stored, key))
 
     def superseded(self) -> list[str]:
-        """The folders of earlier versions."""
         current = self.versions.current() or ""
         return [folder for folder in self.versions.started() if folder < current]
 
 
-class UpsertTable(_FileTable):
+class UpsertTable(FileTable):
     """A table partitioned by calendar period, in which a change rewrites only the periods that it touches.
 
-    A version holds just those partitions, and each partition is read from the newest version that has it.
+    A version holds just those partitions, and each partition is read from the newest version that has it. The
+    partition column must never be null.
     """
 
     def read(self) -> DataFrame:
-        """The rows that the table holds now."""
-        return self._load(list(self._partitions().values()))
+        return self._load(*self._partitions().values())
 
     def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Merge ``changes`` in one step, and return the new content of the partitions that they touch.
 
-        ``combine`` gets the stored rows of those partitions together with the changes, and reduces them to
-        the rows to keep. ``changes`` is evaluated twice.
+        ``combine`` gets the stored rows of those partitions together with the changes, and reduces them to the
+        rows to keep. ``changes`` is evaluated twice.
         """
         changes = conform(changes, self._struct)
         touched = self._touched(changes)
-        return self._supersede(touched, combine(self._load(list(touched.values())).unionByName(changes)))
+        return self._load(self._rewrite(touched, combine(self._load(*touched.values()).unionByName(changes))))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Swap in new content, in one step, for the partitions that ``rows`` has."""
-        self._supersede(self._touched(rows), rows)
+        self._rewrite(self._touched(rows), rows)
 
     def superseded(self) -> list[str]:
-        """The partition folders that later versions have replaced."""
         current = self.versions.current() or ""
         live = set(self._partitions().values())
-        return [folder for folder in self._partition_folders() if folder < current and folder not in live]
+        in_use = {parent(folder) for folder in live}
+        whole = [folder for folder in self.versions.started() if folder < current and folder not in in_use]
+        return whole + [folder for folder in self._all_folders() if parent(folder) in in_use and folder not in live]
 
-    def _partition_folders(self) -> list[str]:
+    def _all_folders(self) -> list[str]:
         return glob(self.spark, f"{self.location}/version=*/{self.partition_by}=*")
 
     def _partitions(self) -> dict[str, str]:
-        """The current folder of every partition, by folder name."""
+        """The current folder of every period."""
         complete = set(self.versions.complete())
-        parts = (folder.rpartition("/") for folder in self._partition_folders())
-        return {name: f"{version}/{name}" for version, _, name in parts if version in complete}
+        return {folder_value(folder): folder for folder in self._all_folders() if parent(folder) in complete}
 
     def _touched(self, rows: DataFrame) -> dict[str, str]:
         """The stored partitions in which ``rows`` has a row. One value per calendar period is collected."""
@@ -150,19 +173,14 @@ class UpsertTable(_FileTable):
         if not stored:
             return {}
         periods = rows.select(F.col(self.partition_by).cast("string")).distinct().collect()
-        names = {f"{self.partition_by}={period}" for (period,) in periods}
-        return {name: folder for name, folder in stored.items() if name in names}
+        return {period: stored[period] for (period,) in periods if period in stored}
 
-    def _supersede(self, touched: Mapping[str, str], rows: DataFrame) -> DataFrame:
-        with self.versions.writing() as folder:
-            self._save(rows, folder)
-            for name in touched:
-                # A partition that lost all its rows must still hide its earlier version.
-                make_folder(self.spark, f"{folder}/{name}")
-        return self._load([folder])
+    def _rewrite(self, periods: Iterable[str], rows: DataFrame) -> str:
+        # A partition that loses all its rows still needs a folder, to hide its earlier version.
+        return self._save_version(rows, [f"{self.partition_by}={period}" for period in periods])
 
 
 def superseded_in(owner: object) -> list[str]:
     """The superseded folders of all tables that are attributes of ``owner``."""
-    tables = (value for value in vars(owner).values() if isinstance(value, Table | UpsertTable))
+    tables = (value for value in vars(owner).values() if isinstance(value, FileTable))
     return [folder for table in tables for folder in table.superseded()]

@@ -1,11 +1,13 @@
 """Text formats at the edges of the lake: landed JSON, billing files and the CSV export."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlake.sources.folders import qualified
 from costlake.sources.tables import Table
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 _CSV_DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
@@ -18,7 +20,7 @@ _CSV_DIALECT = {
 # Values may span lines, so a reader cannot split a file; bounded files keep reading parallel.
 _CSV_WRITING = {**_CSV_DIALECT, "maxRecordsPerFile": "1000000"}
 # Null is written as nothing and '' as "". Spark reads both as null unless its null text is something else.
-_CSV_READING = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "￿", "mode": "FAILFAST"}
+_CSV_READING = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\uffff", "mode": "FAILFAST"}
 
 
 def csv_table(spark: SparkSession, location: str, schema: str) -> Table:
@@ -32,21 +34,26 @@ def read_landing_bucket(spark: SparkSession, bucket: str) -> DataFrame:
     Files are opened only if ``file_text`` is used. Spark does not list empty files or names that start with
     '_' or '.'; to have those expire as well, pass an inventory of the bucket to the jobs instead.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(bucket)
-    prefix_length = len(qualified(spark, bucket).rstrip("/")) + 1
-    return files.select(
-        F.substr("path", F.lit(prefix_length + 1)).alias("object_name"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
-    )
+    return _listing(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(bucket), bucket)
+
+
+def stream_landing_bucket(spark: SparkSession, bucket: str, files_per_batch: int = 100_000) -> DataFrame:
+    """As ``read_landing_bucket``, but a stream of the files as they land."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return _listing(reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(bucket), bucket)
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The daily billing files of a folder, with the columns of the ``export_lines`` input table."""
     lines = spark.read.text(folder, pathGlobFilter="*.json")
-    return lines.select(_file_name().alias("export_file"), F.col("value").alias("line_text"))
+    return lines.select(F.col("_metadata.file_name").alias("export_file"), F.col("value").alias("line_text"))
 
 
-def _file_name() -> Column:
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _listing(files: DataFrame, bucket: str) -> DataFrame:
+    prefix = qualified(files.sparkSession, bucket).rstrip("/") + "/"
+    return files.select(
+        F.substr("path", F.lit(len(prefix) + 1)).alias("object_name"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
+    )

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from costlake.sources.folders import scratch_scope
 from costlake.sources.tables import superseded_in
 
 
@@ -56,6 +57,7 @@ class TableJob(StreamJob):
     def _merge_cached(self, batch: DataFrame, _batch_id: int) -> None:
         batch.persist()
         try:
-            self.merge(batch)
+            with scratch_scope():
+                self.merge(batch)
         finally:
             batch.unpersist()

@@ -58,14 +58,14 @@ class LiveForecast(TableJob):
 
     def merge(self, batch: DataFrame) -> None:
         sums = line_sums(second_of_day("usage_ts").cast("double"), F.col("cost"))
-        points = self.ledger.due(batch).withColumns({**sums, "last_ts": F.col("usage_ts"), "forecast_cost": F.lit(None)})
+        unfitted = {**sums, "last_ts": F.col("usage_ts"), "forecast_cost": F.lit(None)}
 
         def refit(rows: DataFrame) -> DataFrame:
             days = rows.groupBy("resource_path", "usage_day")
             lines = days.agg(F.max("last_ts").alias("last_ts"), *(F.sum(name).alias(name) for name in sums))
             return lines.withColumn("forecast_cost", summed_line_at(second_of_day("last_ts") + self.horizon))
 
-        self.forecasts.upsert(points, refit)
+        self.forecasts.upsert(self.ledger.due(batch).withColumns(unfitted), refit)
 
     def result(self) -> DataFrame:
         return self.forecasts.read().select("resource_path", "usage_day", "points", "last_ts", "forecast_cost")

@@ -119,8 +119,10 @@ class NewResources(TableJob):
     def merge(self, batch: DataFrame) -> None:
         announced = self.announcements.read().groupBy(*RESOURCE).agg(F.min("first_offset").alias("announced_at"))
         unknown = join_on(_first_sightings(batch), self.known, RESOURCE, "left_anti")
-        news = join_on(unknown, announced, RESOURCE, "left").where("announced_at IS NULL OR first_offset < announced_at")
-        self.announcements.append(news.withColumn("is_correction", F.col("announced_at").isNotNull()))
+        announced_at = F.col("announced_at")
+        is_news = announced_at.isNull() | (F.col("first_offset") < announced_at)
+        news = join_on(unknown, announced, RESOURCE, "left").where(is_news)
+        self.announcements.append(news.withColumn("is_correction", announced_at.isNotNull()))
 
     def result(self) -> DataFrame:
         return _first_sightings(self.announcements.read().drop("is_correction"))

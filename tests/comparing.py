@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from costlake.queries.plain_sql import plain_sql
 from costlake.sources.inputs import INPUT_SCHEMAS
 
+Rows = DataFrame | pa.Table | list[tuple]
+
 
 def run_plain_sql(name: str, data_dir: str) -> pa.Table:
     """The result of a plain SQL statement on the input tables of a folder."""
@@ -23,12 +25,11 @@ def run_plain_sql(name: str, data_dir: str) -> pa.Table:
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """Rows in their own order, with times in UTC and without a zone."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    columns = (it.cast(pa.timestamp("us")) if pa.types.is_timestamp(it.type) else it for it in table.columns)
+    columns = (it.cast(pa.timestamp("us")) if pa.types.is_timestamp(it.type) else it for it in _as_arrow(rows).columns)
     return list(zip(*(column.to_pylist() for column in columns), strict=True))
 
 
-def assert_rows(actual: DataFrame | list[tuple], expected: DataFrame | pa.Table | list[tuple]) -> None:
+def assert_rows(actual: Rows, expected: Rows) -> None:
     """Both sides hold the same rows, each as often, in any order."""
     left, right = (sorted(it if isinstance(it, list) else tuples(it), key=_order) for it in (actual, expected))
     for got, wanted in zip(left, right, strict=False):
@@ -36,11 +37,15 @@ def assert_rows(actual: DataFrame | list[tuple], expected: DataFrame | pa.Table
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
-def assert_matches_plain_sql(actual: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_plain_sql(actual: DataFrame | pa.Table, name: str, data_dir: str) -> None:
     """A result has the columns and rows of the plain SQL statement of that name."""
-    expected = run_plain_sql(name, data_dir)
-    assert actual.columns == expected.column_names, f"{actual.columns} != {expected.column_names}"
-    assert_rows(actual, expected)
+    table, expected = _as_arrow(actual), run_plain_sql(name, data_dir)
+    assert table.column_names == expected.column_names, f"{table.column_names} != {expected.column_names}"
+    assert_rows(table, expected)
+
+
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
 
 def _order(row: tuple) -> tuple:

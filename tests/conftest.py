@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from costlake.plans.lake import Lake
 from costlake.session import build_session
+from tests.awkward_data import awkward_tables
+from tests.building import write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +35,12 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    """A data folder of small tables that are full of ties, nulls and damage."""
+    return write_inputs(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
 @pytest.fixture
 def lake(spark) -> Lake:
     """A new, empty lake."""
