@@ -17,6 +17,8 @@ from costlake.sources.folders import materialize
 EXPORT_COLUMNS = ("export_id", "export_file", "usage_ts", "cost", "resource_group", "resource_path", "currency")
 
 _LINE_FIELDS = f"_id: struct<`$oid`: string>, {WIRE_FIELDS}"
+# Beyond this many decimals a share is float noise, which must not decide a comparison.
+_SHARE_DECIMALS = 12
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
@@ -106,15 +108,17 @@ def concentration(billed: DataFrame, major_share: float = 0.8) -> DataFrame:
         .agg(total("cost").alias("total_cost"))
         .where(F.col("total_cost") > 0)
     )
-    dearest_first = [F.desc("total_cost"), "resource_id"]
-    ranked = with_running_sums(totals, dearest_first, cost_rank=F.lit(1), so_far=F.col("total_cost"))
-    whole = totals.select(total("total_cost")).scalar()
-    return ranked.select(
+    # Adding from the cheapest up loses no tiny cost to a large sum, so the share never falls and ends at exactly 1.
+    cost, cheapest_first = F.col("total_cost"), ["total_cost", F.desc("resource_id")]
+    tails = with_running_sums(totals, cheapest_first, tail_rows=F.lit(1), tail_cost=cost)
+    rows, whole = totals.select(F.count("*")).scalar(), totals.select(total("total_cost")).scalar()
+    share_before = F.round(1 - F.col("tail_cost") / whole, _SHARE_DECIMALS)
+    return tails.select(
         "resource_id",
-        "total_cost",
-        "cost_rank",
-        F.least(F.col("so_far") / whole, F.lit(1.0)).alias("cumulative_share"),
-        (F.col("so_far") - F.col("total_cost") < major_share * whole).alias("is_major"),
+        cost,
+        (rows + 1 - F.col("tail_rows")).alias("cost_rank"),
+        (1 - (F.col("tail_cost") - cost) / whole).alias("cumulative_share"),
+        (share_before < major_share).alias("is_major"),
     )
 
 

@@ -1,25 +1,25 @@
-"""Row numbers and running sums over more rows than one task should sort."""
+"""Row numbers, running sums and lags over more rows than one task should sort.
+
+A window sends each of its groups through one task. Here the rows are instead cut into sorted ranges of even size,
+across and within groups. Each range is worked alone and then corrected by a summary of the ranges before it. Only
+the first group of a range can continue from an earlier one, so there is at most one summary per partition, and
+they are broadcast. The ``order`` must be unique within each group of ``within``.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlake.operators.relational import join_on
+from costlake.operators.relational import greatest_row, join_on
 from costlake.sources.folders import materialize
 
 
 def with_running_sums(
     rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), **amounts: Column
 ) -> DataFrame:
-    """Add running sums of ``amounts`` in a unique ``order``, restarting for each value of ``within``.
-
-    The rows are cut into sorted ranges of even size. Each range is summed alone and then raised by the total
-    of the ranges before it, so neither the table nor a large group passes through one task. Range bounds
-    differ between evaluations, which is why the ranges are written down before they are read twice.
-    """
-    cut = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
-    ranges = materialize(cut.withColumns(amounts))
+    """Add the running sums of ``amounts``, which must not be null."""
+    ranges = _cut_into_ranges(rows.withColumns(amounts), order, within)
     piece = [*within, "_range"]
     offset_names = {name: f"_before_{name}" for name in amounts}
 
@@ -28,18 +28,33 @@ def with_running_sums(
         ranges.groupBy(*piece)
         .agg(*(F.sum(name).alias(name) for name in amounts))
         .select(*piece, *(F.sum(name).over(earlier).alias(offset) for name, offset in offset_names.items()))
-        .dropna(how="all", subset=list(offset_names.values()))
+        .dropna(subset=list(offset_names.values()))
     )
-    # Only the first group of a range can continue from an earlier one: at most one offset per partition.
-    joined = join_on(ranges, F.broadcast(offsets), piece, "left")
-
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = {name: F.sum(name).over(so_far) + F.zeroifnull(offset) for name, offset in offset_names.items()}
-    return joined.withColumns(sums).drop("_range", *offset_names.values())
+    return join_on(ranges, F.broadcast(offsets), piece, "left").withColumns(sums).drop("_range", *offset_names.values())
 
 
-def with_row_number(
-    rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()
-) -> DataFrame:
-    """Number rows from 1 without gaps in a unique ``order``, restarting for each value of ``within``."""
+def with_row_number(rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
+    """Number the rows from 1 without gaps."""
     return with_running_sums(rows, order, within, **{name: F.lit(1)})
+
+
+def with_previous(rows: DataFrame, column: str, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """Add the value of ``column`` in the row before, as ``previous_<column>``. The order is ascending."""
+    ranges = _cut_into_ranges(rows, order, within)
+    piece = [*within, "_range"]
+
+    handed_on = F.lag(column).over(Window.partitionBy(*within).orderBy("_range")).alias("_carried")
+    last_rows = greatest_row(ranges.select(*dict.fromkeys([*piece, *order, column])), piece, order)
+    carried = last_rows.select(*piece, handed_on).dropna(subset="_carried")
+
+    in_order = Window.partitionBy(*piece).orderBy(*order)
+    previous = F.when(F.row_number().over(in_order) == 1, F.col("_carried")).otherwise(F.lag(column).over(in_order))
+    joined = join_on(ranges, F.broadcast(carried), piece, "left")
+    return joined.withColumn(f"previous_{column}", previous).drop("_range", "_carried")
+
+
+def _cut_into_ranges(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str]) -> DataFrame:
+    """Range bounds differ between evaluations, so the ranges are written down before they are read twice."""
+    return materialize(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))

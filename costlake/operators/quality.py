@@ -78,11 +78,12 @@ def _over_schedule(counts: DataFrame) -> DataFrame:
             "until": F.coalesce(F.lead("poll").over(in_order) - 1, "poll"),
         }
     )
-    # A gap is filled a day at a time, so that one stray date centuries away builds no giant array.
+    # A gap is filled a day at a time, so that one stray date centuries away swamps neither an array nor a task.
     day_long = spans.withColumn("start", F.explode(F.sequence("poll", "until", F.lit(_POLLS_PER_DAY))))
     steps = F.sequence("start", F.least("until", F.col("start") + _POLLS_PER_DAY - 1))
     has_rows = F.col("step") == F.col("poll")
-    return day_long.withColumn("step", F.explode(steps)).select(
+    schedule = day_long.repartition("start").withColumn("step", F.explode(steps))
+    return schedule.select(
         F.timestamp_seconds(F.col("step") * POLL_SECONDS).alias("poll_ts"),
         (F.col("alive_after") + F.when(has_rows, F.col("ended")).otherwise(0)).alias("expected"),
         F.when(has_rows, F.col("delivered")).otherwise(0).alias("delivered"),

@@ -28,11 +28,12 @@ CLOSING_FACTS = f"""
         ON fact.usage_ts = closing.usage_ts
 """
 
-LATEST_FACTS = """
+_LAST_TIMES = "SELECT resource_key, max(usage_ts) AS last_ts FROM {facts} GROUP BY resource_key"
+
+LATEST_FACTS = f"""
     SELECT fact.*
-    FROM {facts} AS fact
-    LEFT SEMI JOIN (SELECT resource_key, max(usage_ts) AS usage_ts FROM {facts} GROUP BY resource_key) AS latest
-        ON fact.resource_key = latest.resource_key AND fact.usage_ts = latest.usage_ts
+    FROM {{facts}} AS fact
+    LEFT SEMI JOIN ({_LAST_TIMES}) AS latest ON fact.resource_key = latest.resource_key AND usage_ts = last_ts
 """
 
 RESOURCE_SUMMARY = f"""
@@ -66,9 +67,14 @@ STANDING_REPORTS = {
         GROUP BY usage_day
         ORDER BY usage_day
     """,
+    # A left join written as its two halves, because Spark cannot split a hot key on the right of a left join.
     "resource_information": f"""
         SELECT resource_name, status, pct_change, trend, forecast_cost
-        FROM {{resources}} LEFT JOIN ({LATEST_FACTS}) USING (resource_key)
+        FROM {{resources}} JOIN ({LATEST_FACTS}) USING (resource_key)
+        UNION ALL
+        SELECT resource_name, status, NULL, trend, NULL
+        FROM {{resources}} LEFT JOIN ({_LAST_TIMES}) USING (resource_key)
+        WHERE last_ts IS NULL
     """,
 }
 

@@ -2,50 +2,56 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlake.functions.amounts import percent_change, status_label
 from costlake.functions.times import midnight, utc_day
 from costlake.model import INACTIVE, RESOURCE, SILVER_SCHEMA
-from costlake.operators.relational import conform
-from costlake.operators.series import CROWDED_ROWS, crowded_series, drop_padding, pad_slices, slice_window
-from costlake.operators.snapshots import newest_poll, parsed_snapshots, path_sizes, typed_snapshots
+from costlake.operators.ordering import with_previous
+from costlake.operators.relational import conform, join_on
+from costlake.operators.snapshots import SNAPSHOT_IDENTITY, newest_poll, path_sizes, typed_snapshots
+from costlake.sources.folders import materialize
 
 # Time orders a series; the other columns only settle ties, so that reruns agree.
-SERIES_ORDER = (
-    "usage_ts",
-    "cost",
-    "subscription_id",
-    "resource_group",
-    "provider",
-    "currency",
-    "partition_date",
-)
+SERIES_ORDER = ("usage_ts", "cost", "subscription_id", "resource_group", "provider", "currency", "partition_date")
+
+CROWDED_ROWS = 50_000
+MAX_CROWDED_SERIES = 10_000
 
 
 def silver(bronze: DataFrame, series: Sequence[str] = RESOURCE, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """Build silver from bronze, where ``series`` names the columns that identify a series.
 
-    Status, tombstones and change all come from one shuffle by series. A first, aggregate-only pass finds the
-    series of more than ``crowded_rows`` rows, which that shuffle then spreads by minute.
+    An ordinary series gets its status, tombstones and changes from a single shuffle. But one series can hold a large
+    share of all rows: countless resources are called 'default', and all paths that cannot be parsed fall together.
+    A first pass finds such crowded series, and they take a route that spreads each over many tasks.
     """
-    crowded = crowded_series(path_sizes(bronze), series, crowded_rows)
-    window = slice_window(series)
-    return (
-        pad_slices(typed_snapshots(bronze), parsed_snapshots(bronze), series, crowded)
-        .transform(flag_status, window, newest_poll(bronze))
-        .transform(add_tombstones)
-        .transform(with_pct_change, window)
-        .transform(drop_padding)
-        .transform(conform, SILVER_SCHEMA)
-    )
+    snapshots, newest_ts = typed_snapshots(bronze), newest_poll(bronze)
+    crowded = crowded_series(bronze, series, crowded_rows)
+    if not crowded:
+        return _ordinary_silver(snapshots, series, newest_ts)
+    is_crowded = F.xxhash64(*series).isin(crowded)
+    ordinary = _ordinary_silver(snapshots.where(~is_crowded), series, newest_ts)
+    return ordinary.unionByName(_crowded_silver(materialize(snapshots.where(is_crowded)), series, newest_ts))
 
 
-def flag_status(snapshots: DataFrame, series: WindowSpec, newest_ts: Column) -> DataFrame:
-    """Add each series' ``last_ts``, and mark all its rows active if that is the newest poll."""
-    ended = snapshots.withColumn("last_ts", F.max("usage_ts").over(series))
-    return ended.withColumn("status", status_label(F.col("last_ts") == newest_ts))
+def crowded_series(bronze: DataFrame, series: Sequence[str], min_rows: int = CROWDED_ROWS) -> list[int]:
+    """Hashes of the series that have more than ``min_rows`` rows, and more than one in ``MAX_CROWDED_SERIES`` of all.
+
+    The second condition bounds the length of the list.
+    """
+    paths = path_sizes(bronze).withColumn("series", F.xxhash64(*series))
+    # The rollup adds the grand total, which is the largest row.
+    sizes = paths.rollup("series").agg(F.sum("stored_rows").alias("size"))
+    largest = sizes.where(F.col("size") > min_rows).orderBy(F.desc("size")).take(MAX_CROWDED_SERIES)
+    notable = max((row.size for row in largest), default=0) / MAX_CROWDED_SERIES
+    return [row.series for row in largest if row.series is not None and row.size > notable]
+
+
+def flag_status(snapshots: DataFrame, newest_ts: Column) -> DataFrame:
+    """Mark all rows of a series active if its ``last_ts`` is the newest poll, and inactive otherwise."""
+    return snapshots.withColumn("status", status_label(F.col("last_ts") == newest_ts))
 
 
 def add_tombstones(flagged: DataFrame) -> DataFrame:
@@ -59,8 +65,35 @@ def add_tombstones(flagged: DataFrame) -> DataFrame:
     return flagged.select(*(name for name in flagged.columns if name not in changed), F.inline(versions))
 
 
-def with_pct_change(rows: DataFrame, series: WindowSpec) -> DataFrame:
-    """Add the percent change on the row before. Series run across days, so midnight shows as a fall."""
-    previous = rows.withColumn("_previous", F.lag("cost").over(series.orderBy(*SERIES_ORDER)))
-    change = percent_change(F.col("cost"), F.col("_previous"))
-    return previous.withColumn("pct_change", change).drop("_previous")
+def with_pct_change(rows: DataFrame) -> DataFrame:
+    """Add the percent change on ``previous_cost``. Series run across days, so midnight shows as a fall."""
+    return rows.withColumn("pct_change", percent_change(F.col("cost"), F.col("previous_cost")))
+
+
+def _ordinary_silver(snapshots: DataFrame, series: Sequence[str], newest_ts: Column) -> DataFrame:
+    # With a hash in front, the sort rarely has to compare long names.
+    whole = Window.partitionBy("_hash", *series)
+    return (
+        snapshots.withColumn("_hash", F.xxhash64(*series))
+        .withColumn("last_ts", F.max("usage_ts").over(whole))
+        .transform(flag_status, newest_ts)
+        .transform(add_tombstones)
+        .withColumn("previous_cost", F.lag("cost").over(whole.orderBy(*SERIES_ORDER)))
+        .transform(with_pct_change)
+        .transform(conform, SILVER_SCHEMA)
+    )
+
+
+def _crowded_silver(snapshots: DataFrame, series: Sequence[str], newest_ts: Column) -> DataFrame:
+    # One row per crowded series is broadcast, so fewer than MAX_CROWDED_SERIES.
+    ends = F.broadcast(snapshots.groupBy(*series).agg(F.max("usage_ts").alias("last_ts")))
+    # The hash tells equal tombstones apart, so that even those can be cut into ranges.
+    order = [*(name for name in SERIES_ORDER if name not in series), "_hash"]
+    return (
+        join_on(snapshots.withColumn("_hash", F.xxhash64(*SNAPSHOT_IDENTITY)), ends, series)
+        .transform(flag_status, newest_ts)
+        .transform(add_tombstones)
+        .transform(with_previous, "cost", order, series)
+        .transform(with_pct_change)
+        .transform(conform, SILVER_SCHEMA)
+    )

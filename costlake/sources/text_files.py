@@ -1,5 +1,7 @@
 """Text formats at the edges of the lake: landed JSON, billing files and the CSV export."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ _CSV_DIALECT = {
 }
 # Values may span lines, so a reader cannot split a file; bounded files keep reading parallel.
 _CSV_WRITING = {**_CSV_DIALECT, "maxRecordsPerFile": "1000000"}
-# Null is written as nothing and '' as "". Spark reads both as null unless its null text is something else.
-_CSV_READING = {**_CSV_DIALECT, "multiLine": "true", "nullValue": "\uffff", "mode": "FAILFAST"}
+# Null is written as nothing and '' as "". Spark reads both as null unless given a null text that never occurs.
+_CSV_READING = {**_CSV_DIALECT, "multiLine": "true", "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
 
 
 def csv_table(spark: SparkSession, location: str, schema: str) -> Table:

@@ -148,7 +148,8 @@ def _export_line(random: Random) -> tuple:
 
 def _charge(random: Random, charge_id: int) -> tuple:
     cost, _, group, resource, currency = _values(random, COSTS)
-    used_at = at("2024-02-28T23:50") + timedelta(minutes=random.randrange(20), seconds=random.choice([0, 30, 59.999999]))
+    second = random.choice([0, 30, 59.999999])
+    used_at = at("2024-02-28T23:50") + timedelta(minutes=random.randrange(20), seconds=second)
     reported_at = used_at + timedelta(seconds=random.choice([1, 3600, 3600.000001, 170_000]))
     return charge_id, random.choice([used_at] * 15 + [None]), reported_at, cost, group, resource, currency
 

@@ -1,5 +1,6 @@
 """The properties that let the jobs grow: no hot task, pruned scans and bounded lists."""
 
+from collections import Counter
 from datetime import date
 from random import Random
 
@@ -8,13 +9,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from costlake.model import NAME_ONLY, RESOURCE
-from costlake.operators import series, star
+from costlake.operators import star
 from costlake.operators.closes import daily_close, top_per_group
 from costlake.operators.gold import gold
-from costlake.operators.ordering import with_running_sums
+from costlake.operators.ordering import with_previous, with_running_sums
 from costlake.operators.relational import latest_partition, spread, values_in
-from costlake.operators.silver import silver
-from costlake.operators.snapshots import parsed_snapshots, path_sizes, typed_snapshots
+from costlake.operators.silver import crowded_series, silver
+from costlake.operators.snapshots import parsed_snapshots
 from costlake.operators.usage import in_lookback
 from costlake.sources.folders import materialize
 from costlake.sources.inputs import read_bronze
@@ -55,20 +56,22 @@ def final_plan(rows) -> str:
 
 
 @pytest.mark.parametrize("crowded_rows", [0, 40])
-def test_slicing_crowded_series_changes_no_row(spark, awkward_dir, crowded_rows):
+def test_spreading_crowded_series_changes_no_row(spark, awkward_dir, crowded_rows):
     bronze = read_bronze(spark, awkward_dir)
-    assert series.crowded_series(path_sizes(bronze), RESOURCE, crowded_rows)
+    assert crowded_series(bronze, RESOURCE, crowded_rows)
     assert_matches_plain_sql(silver(bronze, RESOURCE, crowded_rows), "silver_history", awkward_dir)
     by_name = silver(latest_partition(bronze, "data_ref"), NAME_ONLY, crowded_rows // 4)
     assert_matches_plain_sql(by_name, "silver_newest_day", awkward_dir)
 
 
-def test_no_window_holds_much_of_a_hot_series(hot_bronze):
-    crowded = series.crowded_series(path_sizes(hot_bronze), RESOURCE, min_rows=1000)
-    padded = series.pad_slices(typed_snapshots(hot_bronze), parsed_snapshots(hot_bronze), RESOURCE, crowded)
-    sizes = padded.select(F.count("*").over(series.slice_window(RESOURCE)).alias("size"))
-    assert len(crowded) == 1
-    assert sizes.select(F.max("size")).first()[0] < ROWS / 500
+@pytest.mark.parametrize("hot_minute", [None, "2025-07-11T00:30"])
+def test_no_task_gets_much_of_a_hot_series_even_if_it_is_all_one_minute(spark, hot_bronze, hot_minute):
+    moved = F.coalesce(F.when(F.col("resource_id").endswith("hot"), F.lit(hot_minute)), "usage_date")
+    bronze = hot_bronze.withColumn("usage_date", moved)
+    with settings(spark, LIKE_A_CLUSTER):
+        rows = silver(bronze, crowded_rows=1000).withColumn("task", F.spark_partition_id()).toArrow()
+    assert max(Counter(rows["task"].to_pylist()).values()) < rows.num_rows / 10
+    assert_rows(rows.drop("task"), silver(bronze, crowded_rows=ROWS))
 
 
 def test_joins_split_a_hot_resource(spark, hot_bronze):
@@ -87,15 +90,17 @@ def test_top_resources_are_cut_before_the_shuffle(hot_bronze):
 
 
 @pytest.mark.parametrize("within", [(), ("team",)])
-def test_running_sums_over_many_ranges_equal_one_big_window(spark, within):
+def test_sums_and_lags_over_many_ranges_equal_one_big_window(spark, within):
     random = Random(3)
     teams = [None] * 6 + ["big"] * 6 + list("abcdef")
     values = [(n, random.choice(teams), random.choice([None, *range(20)])) for n in range(3000)]
     rows, order = frame(spark, "id int, team string, score int", values), [F.desc_nulls_last("score"), "id"]
     window = Window.partitionBy(*within).orderBy(*order)
     expected = rows.withColumns({"place": F.count("*").over(window), "so_far": F.sum("id").over(window)})
+    lagged = rows.withColumn("previous_score", F.lag("score").over(Window.partitionBy(*within).orderBy("id")))
     with settings(spark, LIKE_A_CLUSTER):
         assert_rows(with_running_sums(rows, order, within, place=F.lit(1), so_far=F.col("id")), expected)
+        assert_rows(with_previous(rows, "score", ["id"], within), lagged)
 
 
 def test_a_batch_reads_only_the_stored_partitions_and_minutes_it_shares(spark, lake):
