@@ -9,7 +9,7 @@ from costlake.functions.amounts import total
 from costlake.functions.times import utc_day
 from costlake.model import RESOURCE
 from costlake.operators.relational import greatest_row, high_water_mark, join_on
-from costlake.operators.star import least_keys, with_resource_key
+from costlake.operators.star import least_keys
 
 RESOURCE_DAY = (*RESOURCE, "usage_day")
 ROLLUP_LEVELS = ("currency", "subscription_id", "resource_group", "provider")
@@ -90,7 +90,7 @@ def presence_periods(closes: DataFrame) -> DataFrame:
 def totals_against(closes: DataFrame, resources: DataFrame) -> DataFrame:
     """Cost per row of a dimension that may lag behind: cost without a resource goes to a row of nulls."""
     assigned = (
-        with_resource_key(closes, least_keys(resources))
+        join_on(closes, least_keys(resources), RESOURCE, "left")
         .groupBy("resource_key")
         .agg(F.count("*").alias("closes"), total("cost").alias("total_cost"))
     )

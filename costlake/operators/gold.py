@@ -9,17 +9,15 @@ from costlake.functions.amounts import trend_label
 from costlake.functions.regression import line_at
 from costlake.functions.times import day_epoch
 from costlake.model import FORECAST_SECONDS, GOLD_SCHEMA, RESOURCE
-from costlake.operators.relational import conform, join_on
+from costlake.operators.relational import conform
+from costlake.operators.skew import lookup
 
 
 def gold(silver: DataFrame, series: Sequence[str] = RESOURCE, horizon: int = FORECAST_SECONDS) -> DataFrame:
-    """Build gold from silver, which is read twice. A forecast already in the input is discarded.
-
-    Adaptive execution splits the join where one series and day is far larger than the rest.
-    """
+    """Build gold from silver, which is read more than once. A forecast already in the input is discarded."""
     rows = with_trend(silver.drop("forecast_cost")).withColumn("usage_epoch", F.unix_seconds("usage_ts"))
     forecasts = partition_forecasts(silver, series, horizon)
-    return conform(join_on(rows, forecasts, [*series, "partition_date"], "left"), GOLD_SCHEMA)
+    return conform(lookup(rows, forecasts, [*series, "partition_date"]), GOLD_SCHEMA)
 
 
 def with_trend(silver: DataFrame) -> DataFrame:

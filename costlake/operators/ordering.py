@@ -32,7 +32,7 @@ def with_running_sums(
     )
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     sums = {name: F.sum(name).over(so_far) + F.zeroifnull(offset) for name, offset in offset_names.items()}
-    return join_on(ranges, F.broadcast(offsets), piece, "left").withColumns(sums).drop("_range", *offset_names.values())
+    return _with_summaries(ranges, offsets, piece).withColumns(sums).drop("_range", *offset_names.values())
 
 
 def with_row_number(rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
@@ -51,10 +51,16 @@ def with_previous(rows: DataFrame, column: str, order: Sequence[str], within: Se
 
     in_order = Window.partitionBy(*piece).orderBy(*order)
     previous = F.when(F.row_number().over(in_order) == 1, F.col("_carried")).otherwise(F.lag(column).over(in_order))
-    joined = join_on(ranges, F.broadcast(carried), piece, "left")
+    joined = _with_summaries(ranges, carried, piece)
     return joined.withColumn(f"previous_{column}", previous).drop("_range", "_carried")
 
 
 def _cut_into_ranges(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str]) -> DataFrame:
     """Range bounds differ between evaluations, so the ranges are written down before they are read twice."""
     return materialize(rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id()))
+
+
+def _with_summaries(ranges: DataFrame, summaries: DataFrame, piece: Sequence[str]) -> DataFrame:
+    """Each range gets a task of its own; left to itself, Spark would merge those whose rows compress well."""
+    one_task_each = ranges.repartitionById(max(1, len(ranges.inputFiles())), "_range")
+    return join_on(one_task_each, F.broadcast(summaries), piece, "left")

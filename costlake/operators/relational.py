@@ -14,8 +14,6 @@ from costlake.sources.folders import materialize
 
 MAX_LISTED_VALUES = 10_000
 
-_SMALL_BYTES_PER_CORE = 2**20
-
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Exactly the columns of a schema, in its order and with its types."""
@@ -33,19 +31,6 @@ def with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(value)))
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Partition by ``key`` a table that is stored in too few bytes and files to be scanned in parallel.
-
-    Cost records compress to a few bytes each, so a file too small for Spark to split can still hold enough
-    rows to keep every core busy. Any larger table is returned as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    stored_bytes = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    if stored_bytes > cores * _SMALL_BYTES_PER_CORE or not 0 < len(rows.inputFiles()) < cores / 2:
-        return rows
-    return rows.repartition(cores, *key)
-
-
 def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null matching null. The key columns are those of ``left``."""
     aliases = {name: f"_right_{name}" for name in key}

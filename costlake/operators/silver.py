@@ -10,17 +10,15 @@ from costlake.functions.times import midnight, utc_day
 from costlake.model import INACTIVE, RESOURCE, SILVER_SCHEMA
 from costlake.operators.ordering import with_previous
 from costlake.operators.relational import conform, join_on
+from costlake.operators.skew import crowded_keys
 from costlake.operators.snapshots import SNAPSHOT_IDENTITY, newest_poll, path_sizes, typed_snapshots
 from costlake.sources.folders import materialize
 
 # Time orders a series; the other columns only settle ties, so that reruns agree.
 SERIES_ORDER = ("usage_ts", "cost", "subscription_id", "resource_group", "provider", "currency", "partition_date")
 
-CROWDED_ROWS = 50_000
-MAX_CROWDED_SERIES = 10_000
 
-
-def silver(bronze: DataFrame, series: Sequence[str] = RESOURCE, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
+def silver(bronze: DataFrame, series: Sequence[str] = RESOURCE) -> DataFrame:
     """Build silver from bronze, where ``series`` names the columns that identify a series.
 
     An ordinary series gets its status, tombstones and changes from a single shuffle. But one series can hold a large
@@ -28,27 +26,13 @@ def silver(bronze: DataFrame, series: Sequence[str] = RESOURCE, crowded_rows: in
     A first pass finds such crowded series, and they take a route that spreads each over many tasks.
     """
     snapshots, newest_ts = typed_snapshots(bronze), newest_poll(bronze)
-    crowded = crowded_series(bronze, series, crowded_rows)
-    if not crowded:
+    is_crowded = crowded_keys(path_sizes(bronze), series, weight="stored_rows")
+    if is_crowded is None:
         return _ordinary_silver(snapshots, series, newest_ts)
-    is_crowded = F.xxhash64(*series).isin(crowded)
     ordinary = _ordinary_silver(snapshots.where(~is_crowded), series, newest_ts)
     return ordinary.unionByName(_crowded_silver(materialize(snapshots.where(is_crowded)), series, newest_ts))
 
 
-def crowded_series(bronze: DataFrame, series: Sequence[str], min_rows: int = CROWDED_ROWS) -> list[int]:
-    """Hashes of the series that have more than ``min_rows`` rows, and more than one in ``MAX_CROWDED_SERIES`` of all.
-
-    The second condition bounds the length of the list.
-    """
-    paths = path_sizes(bronze).withColumn("series", F.xxhash64(*series))
-    # The rollup adds the grand total, which is the largest row.
-    sizes = paths.rollup("series").agg(F.sum("stored_rows").alias("size"))
-    largest = sizes.where(F.col("size") > min_rows).orderBy(F.desc("size")).take(MAX_CROWDED_SERIES)
-    notable = max((row.size for row in largest), default=0) / MAX_CROWDED_SERIES
-    return [row.series for row in largest if row.series is not None and row.size > notable]
-
-
 def flag_status(snapshots: DataFrame, newest_ts: Column) -> DataFrame:
     """Mark all rows of a series active if its ``last_ts`` is the newest poll, and inactive otherwise."""
     return snapshots.withColumn("status", status_label(F.col("last_ts") == newest_ts))
@@ -85,7 +69,7 @@ def _ordinary_silver(snapshots: DataFrame, series: Sequence[str], newest_ts: Col
 
 
 def _crowded_silver(snapshots: DataFrame, series: Sequence[str], newest_ts: Column) -> DataFrame:
-    # One row per crowded series is broadcast, so fewer than MAX_CROWDED_SERIES.
+    # One row per crowded series is broadcast, so fewer than skew.MAX_CROWDED_KEYS.
     ends = F.broadcast(snapshots.groupBy(*series).agg(F.max("usage_ts").alias("last_ts")))
     # The hash tells equal tombstones apart, so that even those can be cut into ranges.
     order = [*(name for name in SERIES_ORDER if name not in series), "_hash"]

@@ -7,7 +7,8 @@ from costlake.functions.amounts import finite
 from costlake.functions.paths import path_parts
 from costlake.functions.times import parse_day, parse_minute
 from costlake.operators.bronze import first_copies
-from costlake.operators.relational import high_water_mark, spread, with_once
+from costlake.operators.relational import high_water_mark, with_once
+from costlake.operators.skew import spread
 
 SNAPSHOT_COLUMNS = (
     "resource_path",

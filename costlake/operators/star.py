@@ -7,8 +7,10 @@ from costlake.functions.paths import natural_key
 from costlake.model import DIMENSION_SCHEMA, FACT_SCHEMA, INACTIVE, RESOURCE
 from costlake.operators.ordering import with_row_number
 from costlake.operators.relational import conform, greatest_row, high_water_mark, join_on
+from costlake.operators.skew import lookup
 
 ATTRIBUTES = ("provider", "status", "currency", "trend")
+MEASURES = ("cost", "pct_change", "forecast_cost", "usage_ts")
 
 
 def current_state(gold: DataFrame) -> DataFrame:
@@ -30,17 +32,13 @@ def dimension(gold: DataFrame) -> DataFrame:
 
 
 def with_resource_key(rows: DataFrame, resources: DataFrame) -> DataFrame:
-    """Add the key that ``resources``, with one row per resource, gives each row; null if it gives none.
-
-    The dimension grows with the data, so it is not forced into a broadcast. Adaptive execution splits the
-    rows of a hot resource over several tasks.
-    """
-    return join_on(rows, resources.select("resource_key", *RESOURCE), RESOURCE, "left")
+    """Add the key that ``resources``, with one row per resource, gives each row; null if it gives none."""
+    return lookup(rows, resources.select("resource_key", *RESOURCE), RESOURCE)
 
 
 def facts(gold: DataFrame, resources: DataFrame) -> DataFrame:
     """One fact for each gold row, under the key that the dimension gives its resource."""
-    return conform(with_resource_key(gold, resources), FACT_SCHEMA)
+    return conform(with_resource_key(gold.select(*RESOURCE, *MEASURES), resources), FACT_SCHEMA)
 
 
 def least_keys(resources: DataFrame) -> DataFrame:
@@ -72,14 +70,10 @@ def merge_dimension(stored: DataFrame, current: DataFrame) -> DataFrame:
 
 def with_attributes(cost_facts: DataFrame, resources: DataFrame) -> DataFrame:
     """Every fact beside its resource; a fact whose key the dimension lacks stays, with nulls."""
-    return cost_facts.join(resources, "resource_key", "left")
+    return lookup(cost_facts, resources, ["resource_key"])
 
 
 def cost_detail(resources: DataFrame, cost_facts: DataFrame) -> DataFrame:
-    """Every resource beside each of its facts; a resource without facts appears once.
-
-    This is a left join, written as its two halves because Spark can split a hot key on either side of an
-    inner join but not on the right of a left one.
-    """
+    """Every resource beside each of its facts; a resource without facts appears once."""
     without_facts = resources.join(cost_facts.select("resource_key").distinct(), "resource_key", "left_anti")
-    return resources.join(cost_facts, "resource_key").unionByName(without_facts, allowMissingColumns=True)
+    return without_facts.unionByName(lookup(cost_facts, resources, ["resource_key"], "inner"), allowMissingColumns=True)

@@ -57,15 +57,12 @@ class Catalog:
     def query(self, sql: str, names: Iterable[str], parameters: dict | None = None) -> DataFrame:
         """Run a read-only statement in which ``names`` stand for this database's tables and views.
 
-        Spark's own parser must accept the text both alone and as a subquery, so nothing that changes data gets
+        The text is put in parentheses, where Spark's grammar admits only a query, so nothing that changes data gets
         through. That is no access control: a query can still read and call whatever the session can.
         """
+        bindings = ", ".join(f"{_identifier(name)} AS (SELECT * FROM {self.full_name(name)})" for name in names)
         body = sql.strip().removesuffix(";")
-        parser = self.spark._jsparkSession.sessionState().sqlParser()
         try:
-            parser.parsePlan(body)
-            parser.parseQuery(f"(\n{body}\n)")
+            return self.spark.sql(f"WITH {bindings} (\n{body}\n)", parameters)
         except ParseException as error:
             raise ValueError(f"Not a single read-only query: {error}") from error
-        bindings = ", ".join(f"{_identifier(name)} AS (SELECT * FROM {self.full_name(name)})" for name in names)
-        return self.spark.sql(f"WITH {bindings} (\n{body}\n)", parameters)

@@ -18,6 +18,7 @@ from costlake.operators.relational import conform, unseen_rows, values_in
 from costlake.sources.folders import Versions, folder_value, glob, make_folder, parent
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MAX_FILES_PER_PARTITION = 32
 
 
 @dataclass(frozen=True)
@@ -63,8 +64,8 @@ class FileTable(ABC):
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows = conform(rows, self._struct)
         partitions = [self.partition_by] if self.partition_by else []
-        if partitions:
-            # Gathers each partition into few files, and still splits one that is too large for a task.
+        if partitions and _tasks_per_shuffle(self.spark) > _MAX_FILES_PER_PARTITION:
+            # Every task would leave a file in every partition. This gathers them, and still splits a large one.
             rows = rows.hint("rebalance", *partitions)
         if self.newest_first:
             rows = rows.sortWithinPartitions(*partitions, F.desc(self.newest_first))
@@ -184,3 +185,8 @@ def superseded_in(owner: object) -> list[str]:
     """The superseded folders of all tables that are attributes of ``owner``."""
     tables = (value for value in vars(owner).values() if isinstance(value, FileTable))
     return [folder for table in tables for folder in table.superseded()]
+
+
+def _tasks_per_shuffle(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

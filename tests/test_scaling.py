@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from costlake.model import NAME_ONLY, RESOURCE
+from costlake.model import NAME_ONLY
 from costlake.operators import star
 from costlake.operators.closes import daily_close, top_per_group
 from costlake.operators.gold import gold
 from costlake.operators.ordering import with_previous, with_running_sums
-from costlake.operators.relational import latest_partition, spread, values_in
-from costlake.operators.silver import crowded_series, silver
+from costlake.operators.relational import join_on, latest_partition, values_in
+from costlake.operators.silver import silver
+from costlake.operators.skew import CROWDED_ROWS_SETTING, crowded_keys, lookup, spread
 from costlake.operators.snapshots import parsed_snapshots
 from costlake.operators.usage import in_lookback
 from costlake.sources.folders import materialize
@@ -28,9 +29,7 @@ LIKE_A_CLUSTER = {
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    CROWDED_ROWS_SETTING: "1000",
 }
 
 
@@ -55,33 +54,54 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
 
 
-@pytest.mark.parametrize("crowded_rows", [0, 40])
+def assert_evenly_spread(rows) -> None:
+    tasks = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    assert max(tasks.values()) < tasks.total() / 10
+
+
+@pytest.mark.parametrize("crowded_rows", ["0", "12"])
 def test_spreading_crowded_series_changes_no_row(spark, awkward_dir, crowded_rows):
     bronze = read_bronze(spark, awkward_dir)
-    assert crowded_series(bronze, RESOURCE, crowded_rows)
-    assert_matches_plain_sql(silver(bronze, RESOURCE, crowded_rows), "silver_history", awkward_dir)
-    by_name = silver(latest_partition(bronze, "data_ref"), NAME_ONLY, crowded_rows // 4)
-    assert_matches_plain_sql(by_name, "silver_newest_day", awkward_dir)
+    newest_day = latest_partition(bronze, "data_ref")
+    with settings(spark, {**LIKE_A_CLUSTER, CROWDED_ROWS_SETTING: crowded_rows}):
+        assert crowded_keys(parsed_snapshots(newest_day), NAME_ONLY) is not None
+        assert_matches_plain_sql(gold(materialize(silver(bronze))), "gold_history", awkward_dir)
+        assert_matches_plain_sql(silver(newest_day, NAME_ONLY), "silver_newest_day", awkward_dir)
 
 
 @pytest.mark.parametrize("hot_minute", [None, "2025-07-11T00:30"])
 def test_no_task_gets_much_of_a_hot_series_even_if_it_is_all_one_minute(spark, hot_bronze, hot_minute):
     moved = F.coalesce(F.when(F.col("resource_id").endswith("hot"), F.lit(hot_minute)), "usage_date")
     bronze = hot_bronze.withColumn("usage_date", moved)
+    plain = materialize(silver(bronze))
     with settings(spark, LIKE_A_CLUSTER):
-        rows = silver(bronze, crowded_rows=1000).withColumn("task", F.spark_partition_id()).toArrow()
-    assert max(Counter(rows["task"].to_pylist()).values()) < rows.num_rows / 10
-    assert_rows(rows.drop("task"), silver(bronze, crowded_rows=ROWS))
+        rows = silver(bronze)
+        assert_evenly_spread(rows)
+        assert_rows(rows, plain)
+        assert_evenly_spread(gold(plain))
 
 
-def test_joins_split_a_hot_resource(spark, hot_bronze):
-    silver_rows = materialize(silver(hot_bronze).repartition(8))
-    gold_rows = materialize(gold(silver_rows))
+def test_no_task_gets_much_of_a_hot_resource_in_the_star(spark, hot_bronze):
+    gold_rows = materialize(gold(silver(hot_bronze)))
     resources = materialize(star.dimension(gold_rows))
     facts = materialize(star.facts(gold_rows, resources))
     with settings(spark, LIKE_A_CLUSTER):
-        for joined in (gold(silver_rows), star.facts(gold_rows, resources), star.cost_detail(resources, facts)):
-            assert "skew=true" in final_plan(joined)
+        assert_evenly_spread(star.facts(gold_rows, resources))
+        assert_evenly_spread(star.cost_detail(resources, facts))
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_salted_lookup_equals_a_plain_join(spark, how):
+    rows = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key", "id")
+    table = frame(spark, "key bigint, label string", [(None, "hot"), (2, "cold"), (3, "unused")])
+    with settings(spark, LIKE_A_CLUSTER):
+        assert_rows(lookup(rows, table, ["key"], how), join_on(rows, table, ["key"], how))
+
+
+def test_many_tasks_do_not_leave_many_files(spark, lake, hot_bronze):
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        lake.bronze.replace(hot_bronze.repartition(64))
+    assert len(lake.bronze.read().inputFiles()) == 1
 
 
 def test_top_resources_are_cut_before_the_shuffle(hot_bronze):
@@ -111,7 +131,7 @@ def test_a_batch_reads_only_the_stored_partitions_and_minutes_it_shares(spark, l
     assert_rows(nearby, stored[:1])
     plan = final_plan(nearby)
     assert "EqualTo(usage_date,2025-07-11T10:00)" in plan and "PartitionFilters: []" not in plan
-    assert len(lake.bronze.read_newest().inputFiles()) == 1
+    assert {file.split("/")[-2] for file in lake.bronze.read_newest().inputFiles()} == {"data_ref=2025-07-11"}
 
 
 def test_too_many_values_to_list_filter_nothing(spark):
