@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 def line_at(x: Column, y: Column, position: Column) -> Column:
     """Aggregate: the value at ``position`` of the least-squares line through the group's points.
 
-    It is null with fewer than two points and their mean if all share one x. Neither coordinate may be null.
-    Measure x from an origin near the points: raw epoch seconds spend most of a double on the date.
+    It is null with fewer than two points and their mean if all share one x. A row that is no point must have
+    both coordinates null. Measure x from a nearby origin: raw epoch seconds spend most of a double on the date.
     """
     slope = F.when(F.max(x) > F.min(x), F.regr_slope(y, x)).otherwise(0.0)
     return F.when(F.count(y) >= 2, F.avg(y) + slope * (position - F.avg(x)))

@@ -33,7 +33,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
         columns["resource_group"].alias("resource_group"),
         columns["resource_id"].alias("resource_path"),
         columns["currency"].alias("currency"),
-        "line_text",
+        text.alias("line"),
         record.isNotNull().alias("is_record"),
     )
 

@@ -29,10 +29,10 @@ def partition_forecasts(
     silver: DataFrame, series: Sequence[str] = RESOURCE, horizon: int = FORECAST_SECONDS
 ) -> DataFrame:
     """For each series and ingest day, its least-squares line read ``horizon`` seconds after its last cost."""
-    x = (F.unix_seconds("usage_ts") - F.zeroifnull(day_epoch("partition_date"))).cast("double")
+    cost = F.col("cost")
+    seconds = (F.unix_seconds("usage_ts") - F.zeroifnull(day_epoch("partition_date"))).cast("double")
     return (
-        silver.where(F.col("cost").isNotNull())
-        .withColumn("x", x)
+        silver.withColumn("x", F.when(cost.isNotNull(), seconds))
         .groupBy(*series, "partition_date")
-        .agg(line_at(F.col("x"), F.col("cost"), F.max("x") + horizon).alias("forecast_cost"))
+        .agg(line_at(F.col("x"), cost, F.max("x") + horizon).alias("forecast_cost"))
     )

@@ -1,4 +1,4 @@
-"""Keeping every core busy when rows are not evenly spread."""
+"""Finding keys that hold a large share of the rows, and joining on them without a hot task."""
 
 from collections.abc import Sequence
 
@@ -12,7 +12,6 @@ DEFAULT_CROWDED_ROWS = 50_000
 MAX_CROWDED_KEYS = 10_000
 
 _SALTS = 1_024
-_SMALL_BYTES_PER_CORE = 2**20
 
 
 def crowded_keys(rows: DataFrame, key: Sequence[str], weight: str | None = None) -> Column | None:
@@ -37,8 +36,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     A table under the session's broadcast threshold needs no shuffle. For a larger one, ``rows`` is first read for
     its crowded keys; their rows are then scattered by a salt, and their entries repeated for every salt.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    is_crowded = None if _estimated_bytes(table) <= threshold else crowded_keys(rows, key)
+    is_crowded = None if _will_be_broadcast(table) else crowded_keys(rows, key)
     if is_crowded is None:
         return join_on(rows, table, key, how)
     salts = F.when(is_crowded, _SALTS).otherwise(1)
@@ -49,17 +47,6 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return join_on(scattered, repeated, [*key, "_salt"], how).drop("_salt")
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Partition by ``key`` a table that is stored in too few bytes and files to be scanned in parallel.
-
-    Cost records compress to a few bytes each, so a file too small for Spark to split can still hold enough rows to
-    keep every core busy. Any larger table is returned as it is.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _estimated_bytes(rows) > cores * _SMALL_BYTES_PER_CORE or not 0 < len(rows.inputFiles()) < cores / 2:
-        return rows
-    return rows.repartition(cores, *key)
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def _will_be_broadcast(table: DataFrame) -> bool:
+    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlake.functions.amounts import total
-from costlake.model import DIMENSION_SCHEMA, FACT_SCHEMA
+from costlake.model import DIMENSION_SCHEMA, FACT_SCHEMA, RESOURCE
 from costlake.operators import star
-from costlake.operators.gold import gold, with_trend
+from costlake.operators.gold import partition_forecasts, with_trend
+from costlake.operators.relational import join_on
 from costlake.operators.reports import RESOURCE_SUMMARY, STANDING_REPORTS, run_report
 from costlake.operators.silver import silver
+from costlake.operators.skew import lookup
 from costlake.plans.lake import Lake
 from costlake.sources.database import Database
 from costlake.sources.folders import materialize
@@ -46,10 +48,14 @@ def load_star(lake: Lake, gold_rows: DataFrame, stable_keys: bool = False) -> No
 
 
 def load_star_from_bronze(lake: Lake, bronze: DataFrame) -> None:
-    """Reload both serving tables without keeping silver and gold, for a lake that only reports."""
+    """Reload both serving tables without keeping silver and gold, for a lake that only reports.
+
+    Keys and forecasts are paired first, so that the snapshots go through one join instead of two.
+    """
     series = materialize(silver(bronze))
     lake.dimension.replace(star.dimension(with_trend(series)))
-    lake.facts.replace(star.facts(gold(series), lake.dimension.read()))
+    days = materialize(join_on(partition_forecasts(series), lake.dimension.read().drop(*star.ATTRIBUTES), RESOURCE))
+    lake.facts.replace(lookup(series.drop(*star.ATTRIBUTES), days, [*RESOURCE, "partition_date"]))
     publish_tables(lake)
 
 

@@ -1,5 +1,4 @@
 -- uses: gold_history
 SELECT subscription_id, resource_group, resource_name, partition_date, max(forecast_cost) AS forecast_cost
 FROM gold_history
-WHERE cost IS NOT NULL
 GROUP BY ALL

@@ -1,9 +1,13 @@
-"""A Spark session with the settings that suit these jobs. Results do not depend on any of them."""
+"""The Spark session: settings that suit these jobs, and running several actions on it at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# No result depends on any of these.
 SETTINGS = {
     # For ad-hoc SQL and printed times; the library's own arithmetic is in UTC regardless.
     "spark.sql.session.timeZone": "UTC",
@@ -25,3 +29,14 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Create the session, or return the running one. Without ``master``, ``spark-submit`` decides."""
     builder = SparkSession.builder.appName("costlake").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Run independent actions at once, so that each uses the cores that another leaves idle.
+
+    All of them end before this returns or raises.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()

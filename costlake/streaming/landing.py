@@ -11,6 +11,7 @@ from costlake.functions.times import parse_day
 from costlake.model import RECORD
 from costlake.operators.messages import decode_records, landing_flaw
 from costlake.operators.relational import greatest_row
+from costlake.session import side_by_side
 from costlake.sources.tables import Table, UpsertTable
 from costlake.streaming.job import TableJob
 
@@ -53,9 +54,12 @@ class Landing(TableJob):
         )
 
     def merge(self, batch: DataFrame) -> None:
-        self.rejects.append_unseen(batch.where("flaw IS NOT NULL"), self.position)
         records = batch.where("flaw IS NULL").withColumn("usage_hour", _hour_in_name()).withColumnsRenamed(WIRE_NAMES)
-        self.records.upsert(records, lambda rows: greatest_row(rows, self.key, self.position))
+        side_by_side(
+            self.spark,
+            lambda: self.records.upsert(records, lambda rows: greatest_row(rows, self.key, self.position)),
+            lambda: self.rejects.append_unseen(batch.where("flaw IS NOT NULL"), self.position),
+        )
 
     def result(self) -> DataFrame:
         columns = [F.col(wire_name).alias(name) for name, wire_name in WIRE_NAMES.items()]

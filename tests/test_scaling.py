@@ -15,7 +15,7 @@ from costlake.operators.gold import gold
 from costlake.operators.ordering import with_previous, with_running_sums
 from costlake.operators.relational import join_on, latest_partition, values_in
 from costlake.operators.silver import silver
-from costlake.operators.skew import CROWDED_ROWS_SETTING, crowded_keys, lookup, spread
+from costlake.operators.skew import CROWDED_ROWS_SETTING, crowded_keys, lookup
 from costlake.operators.snapshots import parsed_snapshots
 from costlake.operators.usage import in_lookback
 from costlake.sources.folders import materialize
@@ -139,11 +139,6 @@ def test_too_many_values_to_list_filter_nothing(spark):
     assert spark.range(10).where(values_in(spark.range(4), ["id"], most=3)).count() == 10
 
 
-def test_a_table_of_many_files_is_not_shuffled_just_to_spread_it(spark):
-    files = materialize(spark.range(0, 1000, 1, spark.sparkContext.defaultParallelism))
-    assert spread(files, "id") is files
-
-
 def test_a_long_lookback_needs_no_join_to_find_every_poll(spark):
     charges = frame(spark, "usage_charges", [(1, at("2025-07-11T23:55:59.5"), at("23:59"), 1.0, "rg", "vm", "BRL")])
     seen = in_lookback(charges, lookback_minutes=11).select("poll_minute", "usage_day")
