@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from costlake.functions.times import as_utc
+from costlake.operators import responses
 from costlake.operators.billing import billed_from_files
 from costlake.plans import ingest, maintenance, refresh, serving
 from costlake.plans.lake import Lake
@@ -15,7 +16,7 @@ from costlake.queries import all_queries
 from costlake.session import build_session
 from costlake.sources.database import Database
 from costlake.sources.inputs import INPUT_SCHEMAS
-from costlake.sources.streams import file_stream, kafka_stream
+from costlake.sources.streams import file_stream, kafka_stream, send_to_kafka
 from costlake.sources.text_files import read_export_folder, read_landing_bucket, stream_landing_bucket
 from costlake.streaming.landing import Landing
 from costlake.streaming.live_costs import CostTrend, DailyGroupCost
@@ -56,10 +57,15 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     job.start(stream_landing_bucket(spark, args.bucket), args.every).awaitTermination()
 
 
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Send one Kafka message for each row of a Parquet table of polled responses."""
+    send_to_kafka(responses.to_messages(responses.classify(_responses(spark, args))), args.kafka, args.topic)
+
+
 def _load_responses(spark: SparkSession, args: Namespace) -> None:
     """Carry a Parquet table of polled responses through every layer."""
-    polled = spark.read.schema(INPUT_SCHEMAS["cost_responses"]).parquet(args.responses)
-    refresh.load_responses(_lake(spark, args), polled, as_utc(args.run_time).date(), _options(spark, args))
+    run_date = as_utc(args.run_time).date()
+    refresh.load_responses(_lake(spark, args), _responses(spark, args), run_date, _options(spark, args))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -116,6 +122,10 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake(spark, args.lake, args.database)
 
 
+def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.schema(INPUT_SCHEMAS["cost_responses"]).parquet(args.responses)
+
+
 def _options(spark: SparkSession, args: Namespace) -> refresh.RefreshOptions:
     database = Database.configured(spark) if args.copy_to_database else None
     return refresh.RefreshOptions(args.newest_day_only, args.stable_keys, args.retire_files, database)
@@ -166,6 +176,11 @@ def _parser() -> ArgumentParser:
     command("superseded", _superseded, on_lake)
     command("sql", _sql, on_lake, printing).add_argument("statement")
 
+    publish = command("publish", _publish)
+    publish.add_argument("responses")
+    publish.add_argument("topic")
+    publish.add_argument("--kafka", required=True, metavar="SERVERS", help="bootstrap servers")
+
     query = command("query", _query, printing)
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder of the input tables")

@@ -4,6 +4,8 @@ It learns how far to move from yesterday's cost towards a few medians of the res
 intercept, it treats cheap and dear resources alike, and with nothing learned it predicts yesterday's cost.
 """
 
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -29,12 +31,13 @@ def examples(billed: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     history = F.collect_list(F.struct("usage_day", "day_cost")).over(days_before(_HISTORY_DAYS))
     last_day = high_water_mark(billed.dropna(subset="resource_id"), "usage_day")
 
-    def towards_median(days_back: int, is_comparable=lambda _: F.lit(True)) -> Column:
-        chosen = F.filter(
-            "history", lambda past: (F.datediff(day, past.usage_day) <= days_back) & is_comparable(past.usage_day)
-        )
+    def towards_median(is_comparable: Callable[[Column], Column]) -> Column:
+        chosen = F.filter("history", lambda past: is_comparable(past["usage_day"]))
         return F.zeroifnull(sorted_median(F.sort_array(chosen["day_cost"])) - previous)
 
+    def is_like_day(past: Column) -> Column:
+        return (F.datediff(day, past) <= 14) & (_is_weekend(past) == _is_weekend(day))
+
     return (
         day_costs(billed)
         .withColumns({"history": history, "previous_cost": F.max("day_cost").over(days_before(1))})
@@ -45,9 +48,9 @@ def examples(billed: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
             F.col("day_cost").alias("actual_cost"),
             previous,
             (F.datediff(last_day, day) < test_days).alias("is_test"),
-            towards_median(7).alias("to_week"),
-            towards_median(14, lambda past: _is_weekend(past) == _is_weekend(day)).alias("to_like_days"),
-            towards_median(_HISTORY_DAYS, lambda past: F.weekday(past) == F.weekday(day)).alias("to_weekday"),
+            towards_median(lambda past: F.datediff(day, past) <= 7).alias("to_week"),
+            towards_median(is_like_day).alias("to_like_days"),
+            towards_median(lambda past: F.weekday(past) == F.weekday(day)).alias("to_weekday"),
             F.when(F.size("history") == 1, previous).otherwise(0.0).alias("first_cost"),
         )
     )

@@ -12,6 +12,7 @@ from costlake.operators.relational import greatest_row, high_water_mark, join_on
 from costlake.operators.star import least_keys
 
 RESOURCE_DAY = (*RESOURCE, "usage_day")
+RESTATEMENT_COLUMNS = ("first_partition", "last_partition", "revisions")
 ROLLUP_LEVELS = ("currency", "subscription_id", "resource_group", "provider")
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -41,6 +42,13 @@ def totals_by(closes: DataFrame, attribute: str) -> DataFrame:
     return costs.groupBy(attribute).agg(total("cost").alias("total_cost"))
 
 
+def closes_per_ingest_day(snapshots: DataFrame) -> DataFrame:
+    """The close of each resource and day as each ingest day alone would have it."""
+    key = [*RESOURCE_DAY, "partition_date"]
+    rows = snapshots.withColumn("usage_day", utc_day("usage_ts")).withColumnRenamed("usage_ts", "close_ts")
+    return greatest_row(rows.select(*key, "close_ts", "cost"), key, ["close_ts", "cost"])
+
+
 def restate_closes(rows: DataFrame, partition_date: date | None) -> DataFrame:
     """Merge stored closes with those of one ingest day, which are told apart by their null ``revisions``.
 
@@ -51,7 +59,7 @@ def restate_closes(rows: DataFrame, partition_date: date | None) -> DataFrame:
     merged = rows.groupBy(*RESOURCE_DAY).agg(
         F.max(close).alias("best"),
         F.max(F.when(was_stored, close)).alias("stored"),
-        *(F.max(name).alias(name) for name in ("first_partition", "last_partition", "revisions")),
+        *(F.max(name).alias(name) for name in RESTATEMENT_COLUMNS),
     )
     today = F.lit(partition_date).cast("date")
     unchanged = F.col("best").eqNullSafe(F.col("stored"))

@@ -124,7 +124,7 @@ def copy_all_to(database: Database, lake: Lake) -> None:
         database.reload(name, report)
 
 
-def attach_table(database: Database, table: str) -> DataFrame:
+def attach_table(database: Database, table: str, split_by: str) -> DataFrame:
     """Expose a serving table of a relational database to Spark SQL, as a temporary view of the same name."""
-    database.read(table, split_by="resource_key").createOrReplaceTempView(table)
+    database.read(table, split_by).createOrReplaceTempView(table)
     return database.spark.table(table)

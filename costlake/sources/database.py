@@ -6,6 +6,8 @@ from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 URL_SETTING = "spark.costlake.jdbc.url"
@@ -14,6 +16,10 @@ _LOAD_ATTEMPTS = 3
 _log = logging.getLogger(__name__)
 
 
+class RowCountError(RuntimeError):
+    """A table does not hold as many rows as were loaded into it."""
+
+
 @dataclass(frozen=True)
 class Database:
     """A database that the executors read and write in parallel, over ``connections`` connections at most.
@@ -54,10 +60,8 @@ class Database:
 
     def create_if_missing(self, table: str, schema: str, primary_key: str | None = None) -> None:
         """Create a table with the database's own types for the columns of ``schema``."""
-        if self._exists(table):
-            return
-        self._write(self.spark.read.schema(schema).parquet().limit(0), table, "error")
-        if primary_key:
+        self._write(self.spark.read.schema(schema).parquet().limit(0), table, "ignore")
+        if primary_key and not self._has_primary_key(table):
             self.execute(
                 f'ALTER TABLE {table} ALTER COLUMN "{primary_key}" SET NOT NULL',
                 f'ALTER TABLE {table} ADD PRIMARY KEY ("{primary_key}")',
@@ -66,18 +70,20 @@ class Database:
     def reload(self, table: str, rows: DataFrame) -> None:
         """Empty a table and fill it again, so that its definition and the views on it survive.
 
-        Each task inserts in one transaction, but a task whose executor is lost just after the commit runs
-        again. So the load is counted, and repeated if rows went in twice. ``rows`` is evaluated twice.
+        Each task inserts in one transaction, but a task whose executor is lost just after the commit runs again,
+        and then either breaks the primary key or doubles its rows. So a load that fails or miscounts is started
+        over a few times before giving up. ``rows`` is evaluated twice.
         """
         expected = rows.count()
-        for _ in range(_LOAD_ATTEMPTS):
+        for attempts_left in reversed(range(_LOAD_ATTEMPTS)):
             self.execute(f"TRUNCATE TABLE {table}")
-            self._write(rows, table, "append")
-            (loaded,) = self._numbers(f"SELECT COUNT(*) FROM {table}")
-            if loaded == expected:
+            try:
+                self._fill(table, rows, expected)
                 return
-            _log.warning("%s holds %d rows instead of %d; loading it again", table, loaded, expected)
-        raise RuntimeError(f"{table} did not hold exactly {expected} rows after {_LOAD_ATTEMPTS} loads")
+            except (Py4JJavaError, PySparkException, RowCountError) as error:
+                if not attempts_left:
+                    raise
+                _log.warning("Loading %s again after a %s", table, type(error).__name__)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Drop a table if it exists, create it with the columns of ``rows``, and fill it."""
@@ -85,32 +91,39 @@ class Database:
         self.reload(table, rows)
 
     def read(self, table: str, split_by: str | None) -> DataFrame:
-        """A whole table or view, read in parallel by ranges of the integer column ``split_by`` if it has one."""
+        """A whole table or view, read in parallel by ranges of ``split_by``, a column of integers or times."""
         reader = self.spark.read.format("jdbc").options(**self.properties)
         reader = reader.options(url=self.url, dbtable=table, fetchsize=10_000)
-        if split_by is None:
-            return reader.load()
-        low, high = self._numbers(f'SELECT MIN("{split_by}"), MAX("{split_by}") FROM {table}')
-        ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
-        return reader.options(numPartitions=self.connections, **ranges).load()
+        if split_by:
+            low, high = self._single_row(f'SELECT MIN("{split_by}"), MAX("{split_by}") FROM {table}')
+            if low != high:
+                ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high}
+                reader = reader.options(numPartitions=self.connections, **ranges)
+        return reader.load()
+
+    def _fill(self, table: str, rows: DataFrame, expected: int) -> None:
+        self._write(rows, table, "append")
+        (loaded,) = self._single_row(f"SELECT COUNT(*) FROM {table}")
+        if int(loaded) != expected:
+            raise RowCountError(f"{table} holds {loaded} rows instead of {expected}")
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.format("jdbc").options(**self.properties).mode(mode)
         writer.options(url=self.url, dbtable=table, numPartitions=self.connections, batchsize=10_000).save()
 
-    def _exists(self, table: str) -> bool:
+    def _has_primary_key(self, table: str) -> bool:
         with self._statement() as statement:
             about = statement.getConnection().getMetaData()
             stored_name = table.upper() if about.storesUpperCaseIdentifiers() else table.lower()
             schema, _, name = stored_name.rpartition(".")
-            with closing(about.getTables(None, schema or None, name, None)) as tables:
-                return tables.next()
+            with closing(about.getPrimaryKeys(None, schema or None, name)) as key_columns:
+                return key_columns.next()
 
-    def _numbers(self, sql: str) -> list[int]:
-        """The integers in the single row that a query returns; null reads as 0."""
+    def _single_row(self, sql: str) -> list[str | None]:
+        """The values, as text, of the one row that a query returns."""
         with self._statement() as statement, closing(statement.executeQuery(sql)) as result:
             result.next()
-            return [result.getLong(at + 1) for at in range(result.getMetaData().getColumnCount())]
+            return [result.getString(at + 1) for at in range(result.getMetaData().getColumnCount())]
 
     @contextmanager
     def _statement(self) -> Iterator:

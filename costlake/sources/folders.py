@@ -75,7 +75,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Release the scratch folders created in a block when it ends, so that a long run does not pile them up."""
+    """Release the scratch folders created in a block or function when it ends, so that they do not pile up."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield

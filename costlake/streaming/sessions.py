@@ -1,6 +1,6 @@
 """When resources appear on the topic, fall silent and return."""
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costlake.functions.times import minutes_between, second_of_day
@@ -46,5 +46,5 @@ class ActivitySessions(TableJob):
         return marked.withColumn("_session", F.count_if("_starts").over(in_order)).groupBy(*key, "_session")
 
 
-def _span():
+def _span() -> tuple[Column, Column]:
     return F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")

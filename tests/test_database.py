@@ -38,8 +38,9 @@ def test_nothing_is_inserted_if_emptying_fails(spark, database):
     assert_rows(database.read("resources", split_by="resource_key"), [(99, "kept")])
 
 
-def test_rows_that_a_repeated_task_inserted_twice_are_loaded_again(spark, database, monkeypatch):
-    database.create_if_missing("facts", SCHEMA)
+@pytest.mark.parametrize("primary_key", [None, "resource_key"])
+def test_a_load_in_which_tasks_ran_twice_is_started_over(spark, database, monkeypatch, primary_key):
+    database.create_if_missing("facts", SCHEMA, primary_key)
     write, repeats = Database._write, [2, 1]
 
     def write_with_repeat(self, rows, table, mode):
@@ -51,6 +52,12 @@ def test_rows_that_a_repeated_task_inserted_twice_are_loaded_again(spark, databa
     assert_rows(database.read("facts", split_by="resource_key"), NAMES)
 
 
+def test_a_load_that_keeps_failing_raises(spark, database):
+    database.create_if_missing("resources", SCHEMA, primary_key="resource_key")
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.reload("resources", frame(spark, SCHEMA, [(1, "a"), (1, "b")]).coalesce(1))
+
+
 def test_a_replace_changes_the_layout_and_keeps_values_exact(spark, database):
     database.replace("facts", frame(spark, SCHEMA, NAMES))
     facts = [(1, 1.3e-200, at("10:05"))] * 2
