@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from costlake.functions.times import as_utc
@@ -17,6 +18,7 @@ from costlake.session import build_session
 from costlake.sources.database import Database
 from costlake.sources.inputs import INPUT_SCHEMAS
 from costlake.sources.streams import file_stream, kafka_stream, send_to_kafka
+from costlake.sources.tables import Table
 from costlake.sources.text_files import read_export_folder, read_landing_bucket, stream_landing_bucket
 from costlake.streaming.landing import Landing
 from costlake.streaming.live_costs import CostTrend, DailyGroupCost
@@ -42,7 +44,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("costlake").setLevel(logging.INFO)
-    args.run(spark or build_session(), args)
+    try:
+        args.run(spark or build_session(), args)
+    except (ValueError, AnalysisException) as error:
+        raise SystemExit(f"costlake: {error}") from error
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
@@ -77,12 +82,15 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite bronze with each record once."""
-    maintenance.compact_bronze(_lake(spark, args))
+    lake = _lake(spark, args)
+    _require(lake.bronze)
+    maintenance.compact_bronze(lake)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write every resource with its facts as CSV, and print the folder."""
     lake = _lake(spark, args)
+    _require(lake.facts)
     serving.export_detail(lake)
     print(lake.detail_export.folder())
 
@@ -96,6 +104,7 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run read-only SQL over the serving tables and reports."""
     lake = _lake(spark, args)
+    _require(lake.facts)
     if not all(lake.catalog.has(name) for name in serving.SERVED):
         serving.publish_tables(lake)
         serving.define_reports(lake)
@@ -122,6 +131,12 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake(spark, args.lake, args.database)
 
 
+def _require(table: Table) -> None:
+    """A missing table reads as empty, which would let a mistyped location pass for a lake without cost."""
+    if table.versions.current() is None:
+        raise ValueError(f"{table.location} has never been loaded; check --lake or run a refresh first.")
+
+
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS["cost_responses"]).parquet(args.responses)
 

@@ -33,7 +33,8 @@ def examples(billed: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
 
     def towards_median(is_comparable: Callable[[Column], Column]) -> Column:
         chosen = F.filter("history", lambda past: is_comparable(past["usage_day"]))
-        return F.zeroifnull(sorted_median(F.sort_array(chosen["day_cost"])) - previous)
+        # A resource that cost nothing yesterday has been switched off, and does not drift back.
+        return F.zeroifnull(F.when(previous != 0, sorted_median(F.sort_array(chosen["day_cost"])) - previous))
 
     def is_like_day(past: Column) -> Column:
         return (F.datediff(day, past) <= 14) & (_is_weekend(past) == _is_weekend(day))

@@ -1,5 +1,7 @@
 """Groups of resources that spend at the same time of day."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,12 +10,13 @@ from pyspark.sql import functions as F
 from costlake.functions.times import DAY, second_of_day
 from costlake.model import RESOURCE
 from costlake.operators.intraday import hourly_increments
+from costlake.session import side_by_side
 from costlake.sources.folders import materialize
 
 SHARES = ("night_share", "morning_share", "afternoon_share", "evening_share")
 
 _MAX_ITERATIONS = 300
-_MAX_STARTS = 5
+_STARTS = 4
 
 
 def spend_profiles(snapshots: DataFrame, min_hours: int = 24) -> DataFrame:
@@ -38,13 +41,13 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     attainable = points.select("features").distinct().limit(clusters).count()
     if attainable < 2:
         return points.drop("features").withColumn("cluster_id", F.lit(0))
-    return _fit_without_empty_cluster(points, attainable).transform(points).drop("features")
+    return _best_fit(points, attainable).transform(points).drop("features")
 
 
-def _fit_without_empty_cluster(points: DataFrame, clusters: int) -> KMeansModel:
-    k_means = KMeans(k=clusters, predictionCol="cluster_id", initSteps=clusters, maxIter=_MAX_ITERATIONS, tol=1e-4)
-    for seed in range(_MAX_STARTS):
-        model = k_means.setSeed(seed).fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model
+def _best_fit(points: DataFrame, clusters: int) -> KMeansModel:
+    """The best of several starts, since one can settle on a cluster of a single outlier or leave a cluster empty."""
+    settings = {"k": clusters, "initSteps": clusters, "maxIter": _MAX_ITERATIONS, "predictionCol": "cluster_id"}
+    starts = (partial(KMeans(seed=seed, **settings).fit, points) for seed in range(_STARTS))
+    models = side_by_side(points.sparkSession, *starts)
+    models.sort(key=lambda model: model.summary.trainingCost)
+    return next((model for model in models if all(model.summary.clusterSizes)), models[0])

@@ -3,10 +3,13 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 # No result depends on any of these.
 SETTINGS = {
     # For ad-hoc SQL and printed times; the library's own arithmetic is in UTC regardless.
@@ -31,12 +34,11 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent actions at once, so that each uses the cores that another leaves idle.
 
-    All of them end before this returns or raises.
+    All of them end before this returns their results or raises.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
-    for action in running:
-        action.result()
+    return [action.result() for action in running]

@@ -65,4 +65,5 @@ class Catalog:
         try:
             return self.spark.sql(f"WITH {bindings} (\n{body}\n)", parameters)
         except ParseException as error:
-            raise ValueError(f"Not a single read-only query: {error}") from error
+            problem = str(error).partition("SQLSTATE")[0].strip()
+            raise ValueError(f"Not a single read-only query: {problem}") from error

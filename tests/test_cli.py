@@ -65,6 +65,13 @@ def test_refresh_then_ask_and_export(lake, bucket, on_lake):
     assert sorted(bucket.rglob("*")) == before
 
 
+@pytest.mark.parametrize("command", [["sql", "SELECT count(*) FROM cost_fact"], ["export"], ["compact"]])
+def test_a_lake_that_was_never_loaded_is_an_error_and_stays_empty(lake, on_lake, command):
+    with pytest.raises(SystemExit, match="never been loaded"):
+        on_lake(*command)
+    assert not any(Path(lake.root).iterdir())
+
+
 def test_watch_loads_a_bucket_as_a_stream(lake, bucket, on_lake):
     on_lake("watch", bucket)
     assert_rows(lake.catalog.read("resource_totals"), [("vm", 4.25)])

@@ -142,6 +142,12 @@ def test_with_nothing_to_learn_the_model_repeats_yesterday(spark, costs):
     assert_rows(scored.select("predicted_cost"), scored.select("previous_cost"))
 
 
+def test_a_resource_that_stopped_costing_is_not_expected_back(spark):
+    examples = next_day.examples(billed(spark, {"vm": [10 + day % 3 for day in range(40)] + [0.0] * 5}))
+    scored = next_day.score(next_day.train(examples.where("NOT is_test")), examples.where("previous_cost = 0"))
+    assert_rows(scored.select("predicted_cost"), [(0.0,)] * 4)
+
+
 def test_scoring_needs_a_saved_model(spark, lake):
     with pytest.raises(FileNotFoundError):
         training.score_next_day(lake, spark.range(0))
@@ -153,6 +159,7 @@ def test_profile_clusters_are_stable(spark, data_root):
 
     points, labels = np.array(tuples(clustered.select(profiles.SHARES))), clustered["cluster_id"].to_numpy()
     assert set(labels) == {0, 1, 2, 3}
+    assert np.bincount(labels).min() > 1
     means = np.array([points[labels == label].mean(axis=0) for label in range(4)])
     distances = np.linalg.norm(points[:, None] - means, axis=2)
     assert (distances[np.arange(len(points)), labels] <= distances.min(axis=1) + 0.001).all()
