@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where tables are kept."""
+"""Transformations from DataFrames to DataFrames. They know nothing of where tables are kept.
+
+Most are lazy. Those that need an intermediate result twice, or must first look for hot keys, start Spark jobs when
+they are called and keep what they computed in shared scratch space.
+"""

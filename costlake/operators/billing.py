@@ -1,13 +1,13 @@
 """The daily billing files. Their lines are amounts for a day, and lines with different ids add up.
 
-Every window here runs over one row per day or month, whatever the number of lines behind it.
+Every window here runs over one row per day, month or currency, whatever the number of lines behind it.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from costlake.functions.amounts import finite, total, total_or_zero
-from costlake.functions.paths import subscription_of
+from costlake.functions.paths import provider_of, subscription_of
 from costlake.functions.records import WIRE_FIELDS, has_content, parse_object, record_columns
 from costlake.functions.times import midnight, parse_compact_day, utc_day
 from costlake.operators.ordering import with_running_sums
@@ -15,6 +15,7 @@ from costlake.operators.relational import with_once
 from costlake.sources.folders import materialize
 
 EXPORT_COLUMNS = ("export_id", "export_file", "usage_ts", "cost", "resource_group", "resource_path", "currency")
+LIFETIMES = {"day": 1, "week": 7, "month": 31}
 
 _LINE_FIELDS = f"_id: struct<`$oid`: string>, {WIRE_FIELDS}"
 # Beyond this many decimals a share is float noise, which must not decide a comparison.
@@ -122,6 +123,23 @@ def concentration(billed: DataFrame, major_share: float = 0.8) -> DataFrame:
     )
 
 
+def cost_by_lifetime(billed: DataFrame) -> DataFrame:
+    """Resources and cost per provider and currency, by the days from a resource's first bill through its last."""
+    resources = (
+        once_each(billed.dropna(subset="resource_id"), "resource_id", "currency")
+        .groupBy("resource_id", "currency")
+        .agg(F.min("usage_day").alias("first_day"), F.max("usage_day").alias("last_day"), total("cost").alias("cost"))
+    )
+    in_any_currency = Window.partitionBy("resource_id")
+    days = F.datediff(F.max("last_day").over(in_any_currency), F.min("first_day").over(in_any_currency)) + 1
+    bands = (F.when(F.col("days") <= most_days, label) for label, most_days in LIFETIMES.items())
+    return (
+        resources.withColumns({"days": days, "provider": provider_of(F.col("resource_id"))})
+        .groupBy("provider", "currency", F.coalesce(*bands, F.lit("longer")).alias("lifetime"))
+        .agg(F.count("*").alias("resources"), total("cost").alias("total_cost"))
+    )
+
+
 def daily_change(billed: DataFrame) -> DataFrame:
     """Each day against the day before, split into resources that were added, dropped or kept."""
     day = F.col("usage_day")

@@ -76,13 +76,15 @@ def unseen_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
 def values_in(rows: DataFrame, columns: Sequence[str], most: int = MAX_LISTED_VALUES) -> Column:
     """A filter that keeps at least the rows of another table which share ``columns`` with ``rows``.
 
-    It lists the values as literals, so scans skip partitions and row groups by it. With more than ``most``
-    combinations it keeps everything.
+    It lists the values as literals, so scans skip partitions and row groups by it. Name the coarsest column first:
+    while there are more than ``most`` combinations the last column is given up, until the filter keeps everything.
     """
+    if not columns:
+        return F.lit(True)
     as_text = [F.col(name).cast("string") for name in columns]
     found = rows.select(*as_text).distinct().limit(most + 1).collect()
     if len(found) > most:
-        return F.lit(True)
+        return values_in(rows, columns[:-1], most)
 
     def is_among(column: Column, values: set[str | None]) -> Column:
         listed = column.isin(sorted(values - {None}))

@@ -1,9 +1,9 @@
 """Metered charges. Unlike snapshots they are increments, so they add up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlake.functions.amounts import finite, total
+from costlake.functions.amounts import finite, total, total_or_zero
 from costlake.functions.times import MINUTE, add_seconds, floor_time, format_minute, utc_day
 from costlake.model import POLL_SECONDS
 
@@ -26,12 +26,11 @@ def daily_usage(charges: DataFrame) -> DataFrame:
 def in_lookback(charges: DataFrame, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """Each charge with the ``poll_minute`` of every poll that sees it; unseen charges are left out.
 
-    A poll sees its own minute and the ``lookback_minutes`` before it. Polls are computed from the time of
-    use, which spares a range join against the schedule.
+    A poll sees its own minute and the ``lookback_minutes`` before it. Polls are computed from the time of use, which
+    spares a range join against the schedule.
     """
-    last_poll = floor_time(add_seconds("used_at", lookback_minutes * MINUTE), POLL_SECONDS)
     steps_back = range(0, lookback_minutes * MINUTE + 1, POLL_SECONDS)
-    polls = F.array(*(add_seconds(last_poll, -seconds) for seconds in steps_back))
+    polls = F.array(*(add_seconds(_last_poll_in_reach(lookback_minutes), -seconds) for seconds in steps_back))
     return (
         timed_charges(charges)
         .withColumn("poll_ts", F.explode(polls))
@@ -46,6 +45,28 @@ def lookback_usage(charges: DataFrame, lookback_minutes: int = LOOKBACK_MINUTES)
     return _add_up(in_lookback(charges, lookback_minutes), "poll_minute", *_CHARGED)
 
 
+def lookback_coverage(charges: DataFrame, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
+    """Per day and currency, all charges against those that fall between the lookback periods of two polls."""
+    is_missed = _last_poll_in_reach(lookback_minutes) < floor_time("used_at", MINUTE)
+    return (
+        timed_charges(charges)
+        .select("charge_id", "usage_day", "currency", "cost", is_missed.alias("is_missed"))
+        .distinct()
+        .withColumn("missed_cost", F.when(F.col("is_missed"), F.col("cost")))
+        .groupBy("usage_day", "currency")
+        .agg(
+            F.count("*").alias("charges"),
+            F.count_if("is_missed").alias("missed_charges"),
+            total_or_zero("cost").alias("cost"),
+            total_or_zero("missed_cost").alias("missed_cost"),
+        )
+    )
+
+
+def _last_poll_in_reach(lookback_minutes: int) -> Column:
+    return floor_time(add_seconds("used_at", lookback_minutes * MINUTE), POLL_SECONDS)
+
+
 def _add_up(charges: DataFrame, *key: str) -> DataFrame:
     once_each = charges.select("charge_id", *key, "cost").distinct()
     return once_each.groupBy(*key).agg(F.count("*").alias("charges"), total("cost").alias("cost"))

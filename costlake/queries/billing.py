@@ -17,6 +17,11 @@ def cost_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing.concentration(read_billed(spark, data_dir))
 
 
+def cost_by_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the bill comes from resources that live for a day, a week, a month or longer."""
+    return billing.cost_by_lifetime(read_billed(spark, data_dir))
+
+
 def daily_cost_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's change in billed cost, split into resources that came, went or stayed."""
     return billing.daily_change(read_billed(spark, data_dir))

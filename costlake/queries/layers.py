@@ -90,6 +90,14 @@ def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return serving.resource_summary(lake)
 
 
+def stable_key_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the hourly refresh on top of the stored dimension, so that every resource keeps the key it had."""
+    lake = lake_with_bronze(spark, data_dir)
+    lake.dimension.replace(read_stored_dimension(spark, data_dir))
+    refresh.hourly_refresh(lake, *landing_listing(spark, data_dir), refresh.RefreshOptions(stable_keys=True))
+    return serving.resource_summary(lake)
+
+
 def poll_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a first load from polled responses through every layer, and return the cost of each group."""
     lake = Lake.scratch(spark)

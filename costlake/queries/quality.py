@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costlake.operators import quality
+from costlake.operators import quality, usage
 from costlake.operators.bronze import partition_marks
 from costlake.operators.snapshots import findings
 from costlake.plans.lake import Lake
 from costlake.plans.layers import quarantine
 from costlake.queries.workspace import read_billed, read_snapshots
 from costlake.sources.folders import materialize
-from costlake.sources.inputs import read_bronze
+from costlake.sources.inputs import read_bronze, read_input
 
 
 def validate_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +39,11 @@ def poll_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.poll_completeness(read_snapshots(spark, data_dir))
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much metered cost no poll sees, because polls are five minutes apart but look back only two."""
+    return usage.lookback_coverage(read_input(spark, data_dir, "usage_charges"))
+
+
 def closing_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost that each day's last poll leaves out: why totals by date differ from totals by resource."""
     return quality.closing_gap(read_snapshots(spark, data_dir))

@@ -134,9 +134,11 @@ def test_a_batch_reads_only_the_stored_partitions_and_minutes_it_shares(spark, l
     assert {file.split("/")[-2] for file in lake.bronze.read_newest().inputFiles()} == {"data_ref=2025-07-11"}
 
 
-def test_too_many_values_to_list_filter_nothing(spark):
-    assert spark.range(10).where(values_in(spark.range(3), ["id"], most=3)).count() == 3
-    assert spark.range(10).where(values_in(spark.range(4), ["id"], most=3)).count() == 10
+@pytest.mark.parametrize(("batch_size", "kept"), [(3, 3), (4, 10), (31, 100)])
+def test_too_many_values_to_list_give_a_coarser_filter(spark, batch_size, kept):
+    stored = spark.range(100).withColumn("tens", F.floor(F.col("id") / 10))
+    batch = stored.where(F.col("id") < batch_size)
+    assert stored.where(values_in(batch, ["tens", "id"], most=3)).count() == kept
 
 
 def test_a_long_lookback_needs_no_join_to_find_every_poll(spark):
