@@ -1,17 +1,20 @@
 """Silver: cost series with their status, tombstones and change from one snapshot to the next."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlake.functions.amounts import percent_change, status_label
+from costlake.functions.paths import path_parts
 from costlake.functions.times import midnight, utc_day
 from costlake.model import INACTIVE, RESOURCE, SILVER_SCHEMA
 from costlake.operators.ordering import with_previous
 from costlake.operators.relational import conform, join_on
 from costlake.operators.skew import crowded_keys
-from costlake.operators.snapshots import SNAPSHOT_IDENTITY, newest_poll, path_sizes, typed_snapshots
+from costlake.operators.snapshots import SNAPSHOT_IDENTITY, newest_poll, parsed_snapshots, path_sizes, typed_snapshots
 from costlake.sources.folders import materialize
 
 # Time orders a series; the other columns only settle ties, so that reruns agree.
@@ -21,16 +24,17 @@ SERIES_ORDER = ("usage_ts", "cost", "subscription_id", "resource_group", "provid
 def silver(bronze: DataFrame, series: Sequence[str] = RESOURCE) -> DataFrame:
     """Build silver from bronze, where ``series`` names the columns that identify a series.
 
-    An ordinary series gets its status, tombstones and changes from a single shuffle. But one series can hold a large
-    share of all rows: countless resources are called 'default', and all paths that cannot be parsed fall together.
-    A first pass finds such crowded series, and they take a route that spreads each over many tasks.
+    A single shuffle rids an ordinary series of its copies and gives it status, tombstones and changes. But one series
+    can hold a large share of all rows: countless resources are called 'default', and all paths that cannot be parsed
+    fall together. A first pass finds such crowded series, and they take a route that spreads each over many tasks.
     """
-    snapshots, newest_ts = typed_snapshots(bronze), newest_poll(bronze)
+    newest_ts = newest_poll(bronze)
     is_crowded = crowded_keys(path_sizes(bronze), series, weight="stored_rows")
+    located = bronze.dropna(subset="resource_id").withColumns(path_parts(F.col("resource_id")))
     if is_crowded is None:
-        return _ordinary_silver(snapshots, series, newest_ts)
-    ordinary = _ordinary_silver(snapshots.where(~is_crowded), series, newest_ts)
-    return ordinary.unionByName(_crowded_silver(materialize(snapshots.where(is_crowded)), series, newest_ts))
+        return _ordinary_silver(located, series, newest_ts)
+    ordinary = _ordinary_silver(located.where(~is_crowded), series, newest_ts)
+    return ordinary.unionByName(_crowded_silver(located.where(is_crowded), series, newest_ts))
 
 
 def flag_status(snapshots: DataFrame, newest_ts: Column) -> DataFrame:
@@ -54,12 +58,17 @@ def with_pct_change(rows: DataFrame) -> DataFrame:
     return rows.withColumn("pct_change", percent_change(F.col("cost"), F.col("previous_cost")))
 
 
-def _ordinary_silver(snapshots: DataFrame, series: Sequence[str], newest_ts: Column) -> DataFrame:
-    # With a hash in front, the sort rarely has to compare long names.
+def _ordinary_silver(bronze: DataFrame, series: Sequence[str], newest_ts: Column) -> DataFrame:
+    # Only a hash of the series travels with each row, and with it in front the sorts rarely compare long names.
+    gathered = bronze.withColumn("_hash", F.xxhash64(*series)).repartition("_hash")
     whole = Window.partitionBy("_hash", *series)
+    by_copy = whole.orderBy("usage_ts", *SNAPSHOT_IDENTITY, "data_ref")
+    is_copy = reduce(and_, (F.lag(name).over(by_copy).eqNullSafe(F.col(name)) for name in SNAPSHOT_IDENTITY))
+    last_ts = F.max("usage_ts").over(by_copy.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
-        snapshots.withColumn("_hash", F.xxhash64(*series))
-        .withColumn("last_ts", F.max("usage_ts").over(whole))
+        parsed_snapshots(gathered, "_hash", "data_ref")
+        .withColumns({"_is_copy": is_copy, "last_ts": last_ts})
+        .where(~F.col("_is_copy"))
         .transform(flag_status, newest_ts)
         .transform(add_tombstones)
         .withColumn("previous_cost", F.lag("cost").over(whole.orderBy(*SERIES_ORDER)))
@@ -68,7 +77,8 @@ def _ordinary_silver(snapshots: DataFrame, series: Sequence[str], newest_ts: Col
     )
 
 
-def _crowded_silver(snapshots: DataFrame, series: Sequence[str], newest_ts: Column) -> DataFrame:
+def _crowded_silver(bronze: DataFrame, series: Sequence[str], newest_ts: Column) -> DataFrame:
+    snapshots = materialize(typed_snapshots(bronze))
     # One row per crowded series is broadcast, so fewer than skew.MAX_CROWDED_KEYS.
     ends = F.broadcast(snapshots.groupBy(*series).agg(F.max("usage_ts").alias("last_ts")))
     # The hash tells equal tombstones apart, so that even those can be cut into ranges.

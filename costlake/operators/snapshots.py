@@ -23,7 +23,7 @@ SNAPSHOT_COLUMNS = (
 SNAPSHOT_IDENTITY = ("resource_path", "resource_group", "currency", "cost", "usage_ts")
 
 
-def normalize_types(bronze: DataFrame) -> DataFrame:
+def normalize_types(bronze: DataFrame, *keep: str) -> DataFrame:
     """Every bronze row with typed cost, usage time and ingest day. A value that is not valid becomes null."""
     return with_once(bronze, "usage_ts", parse_minute(F.col("usage_date"))).select(
         F.col("resource_id").alias("resource_path"),
@@ -32,16 +32,18 @@ def normalize_types(bronze: DataFrame) -> DataFrame:
         "currency",
         "usage_ts",
         parse_day(F.col("data_ref")).alias("partition_date"),
+        *keep,
     )
 
 
-def parsed_snapshots(bronze: DataFrame) -> DataFrame:
+def parsed_snapshots(bronze: DataFrame, *keep: str) -> DataFrame:
     """The bronze rows that have a path and a valid minute, typed and with the path split into its parts.
 
-    Copies stay. Jobs that only look for extremes or distinct values start here and save a shuffle.
+    Copies stay: jobs that only look for extremes or distinct values start here and save a shuffle. ``keep`` names
+    further columns to pass on.
     """
-    typed = normalize_types(bronze).where("resource_path IS NOT NULL AND usage_ts IS NOT NULL")
-    return typed.withColumns(path_parts(F.col("resource_path"))).select(*SNAPSHOT_COLUMNS)
+    typed = normalize_types(bronze, *keep).where("resource_path IS NOT NULL AND usage_ts IS NOT NULL")
+    return typed.withColumns(path_parts(F.col("resource_path"))).select(*SNAPSHOT_COLUMNS, *keep)
 
 
 def typed_snapshots(bronze: DataFrame) -> DataFrame:

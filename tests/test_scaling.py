@@ -1,5 +1,6 @@
 """The properties that let the jobs grow: no hot task, pruned scans and bounded lists."""
 
+import re
 from collections import Counter
 from datetime import date
 from random import Random
@@ -49,9 +50,8 @@ def hot_bronze(spark):
     return materialize(rows)
 
 
-def final_plan(rows) -> str:
-    rows.toArrow()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+def plan_of(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_evenly_spread(rows) -> None:
@@ -81,6 +81,12 @@ def test_no_task_gets_much_of_a_hot_series_even_if_it_is_all_one_minute(spark, h
         assert_evenly_spread(gold(plain))
 
 
+def test_ordinary_silver_shuffles_its_rows_once(hot_bronze):
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(silver(hot_bronze)))
+    # The shuffle by usage_date carries only the distinct minutes, on the way to the newest poll.
+    assert [key for key in shuffle_keys if key != "usage_date"] == ["_hash"]
+
+
 def test_no_task_gets_much_of_a_hot_resource_in_the_star(spark, hot_bronze):
     gold_rows = materialize(gold(silver(hot_bronze)))
     resources = materialize(star.dimension(gold_rows))
@@ -105,7 +111,7 @@ def test_many_tasks_do_not_leave_many_files(spark, lake, hot_bronze):
 
 
 def test_top_resources_are_cut_before_the_shuffle(hot_bronze):
-    plan = final_plan(top_per_group(daily_close(parsed_snapshots(hot_bronze))))
+    plan = plan_of(top_per_group(daily_close(parsed_snapshots(hot_bronze))))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
 
 
@@ -129,7 +135,7 @@ def test_a_batch_reads_only_the_stored_partitions_and_minutes_it_shares(spark, l
     nearby = lake.bronze.read().where(values_in(frame(spark, "bronze_costs", stored[:1]), ["data_ref", "usage_date"]))
 
     assert_rows(nearby, stored[:1])
-    plan = final_plan(nearby)
+    plan = plan_of(nearby)
     assert "EqualTo(usage_date,2025-07-11T10:00)" in plan and "PartitionFilters: []" not in plan
     assert {file.split("/")[-2] for file in lake.bronze.read_newest().inputFiles()} == {"data_ref=2025-07-11"}
 
@@ -146,4 +152,4 @@ def test_a_long_lookback_needs_no_join_to_find_every_poll(spark):
     seen = in_lookback(charges, lookback_minutes=11).select("poll_minute", "usage_day")
     polls = ["2025-07-11T23:55", "2025-07-12T00:00", "2025-07-12T00:05"]
     assert_rows(seen, [(poll, date(2025, 7, 11)) for poll in polls])
-    assert "Join" not in final_plan(seen)
+    assert "Join" not in plan_of(seen)
