@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from costlake.functions.amounts import total
 from costlake.functions.times import add_seconds, minutes_between, utc_day
 from costlake.model import ACTIVE, RESOURCE, RISING
+from costlake.operators.gold import partition_forecasts, with_trend
 from costlake.operators.ordering import with_row_number
 from costlake.operators.relational import greatest_row, join_on, latest_rows
+from costlake.operators.skew import lookup
 from costlake.operators.snapshots import SNAPSHOT_IDENTITY, newest_poll, parsed_snapshots, typed_snapshots
 from costlake.sources.folders import materialize
 
@@ -73,7 +75,7 @@ def idle_resources(bronze: DataFrame, quiet_for: timedelta = timedelta(hours=24)
         .where(last_charged.isNull() | (last_charged <= quiet_since))
     )
     return (
-        join_on(snapshots, materialize(idle), RESOURCE)
+        lookup(snapshots.drop("provider", "partition_date"), materialize(idle), RESOURCE, "inner")
         .where(last_charged.isNull() | (time > last_charged))
         .groupBy(*RESOURCE, "last_charged_ts")
         .agg(
@@ -83,13 +85,14 @@ def idle_resources(bronze: DataFrame, quiet_for: timedelta = timedelta(hours=24)
     )
 
 
-def rising_watchlist(gold: DataFrame) -> DataFrame:
-    """Active resources whose latest change is a rise, ranked by cost within their subscription."""
+def rising_watchlist(silver: DataFrame) -> DataFrame:
+    """Active resources whose latest change is a rise, with their forecast, ranked within their subscription."""
     order = ["usage_ts", "cost", "pct_change", "partition_date"]
-    active = gold.where(F.col("status") == ACTIVE).select(*RESOURCE, *order, "trend", "forecast_cost")
-    latest = materialize(greatest_row(active, RESOURCE, order))
+    active = materialize(silver.where(F.col("status") == ACTIVE).select(*RESOURCE, *order))
+    last_rows = greatest_row(active, RESOURCE, order)
+    latest = materialize(join_on(last_rows, partition_forecasts(active), [*RESOURCE, "partition_date"]))
     subscriptions = latest.groupBy("subscription_id").agg(total("cost").alias("subscription_cost"))
-    rising = join_on(latest.where(F.col("trend") == RISING), subscriptions, ["subscription_id"]).select(
+    rising = lookup(with_trend(latest).where(F.col("trend") == RISING), subscriptions, ["subscription_id"]).select(
         *RESOURCE,
         "cost",
         "pct_change",

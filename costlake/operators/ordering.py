@@ -61,6 +61,9 @@ def _cut_into_ranges(rows: DataFrame, order: Sequence[Column | str], within: Seq
 
 
 def _with_summaries(ranges: DataFrame, summaries: DataFrame, piece: Sequence[str]) -> DataFrame:
-    """Each range gets a task of its own; left to itself, Spark would merge those whose rows compress well."""
-    one_task_each = ranges.repartitionById(max(1, len(ranges.inputFiles())), "_range")
-    return join_on(one_task_each, F.broadcast(summaries), piece, "left")
+    count = len(ranges.inputFiles())
+    if count <= 1:
+        # A single range has none before it, so its summaries need not be computed.
+        return join_on(ranges, summaries.limit(0), piece, "left")
+    # Each range gets a task of its own; left to itself, Spark would merge those whose rows compress well.
+    return join_on(ranges.repartitionById(count, "_range"), F.broadcast(summaries), piece, "left")

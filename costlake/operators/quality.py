@@ -9,6 +9,7 @@ from costlake.model import POLL_SECONDS, RESOURCE
 from costlake.operators.billing import day_costs
 from costlake.operators.closes import daily_close
 from costlake.operators.relational import greatest_row
+from costlake.operators.skew import lookup
 from costlake.operators.snapshots import SNAPSHOT_IDENTITY
 from costlake.sources.folders import materialize
 
@@ -28,8 +29,9 @@ def name_collisions(snapshots: DataFrame) -> DataFrame:
         )
         .where(F.col("paths") > 1)
     )
+    sightings = snapshots.select("resource_name", "usage_ts", path)
     return (
-        snapshots.join(materialize(shared), "resource_name")
+        lookup(sightings, materialize(shared), ["resource_name"], "inner")
         .groupBy(*shared.columns, "usage_ts")
         .agg((F.min(path) != F.max(path)).alias("is_contested"))
         .groupBy(*shared.columns)

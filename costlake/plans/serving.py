@@ -15,13 +15,14 @@ from costlake.operators.silver import silver
 from costlake.operators.skew import lookup
 from costlake.plans.lake import Lake
 from costlake.sources.database import Database
-from costlake.sources.folders import materialize
+from costlake.sources.folders import materialize, scratch_scope
 
 DIMENSION = "resource_dimension"
 FACTS = "cost_fact"
 SERVED = (DIMENSION, FACTS, *STANDING_REPORTS)
 
 
+@scratch_scope()
 def load_dimension(lake: Lake, gold_rows: DataFrame) -> None:
     """Reload the serving dimension, numbering the resources afresh."""
     lake.dimension.replace(star.dimension(gold_rows))
@@ -36,6 +37,7 @@ def merge_dimension(lake: Lake, gold_rows: DataFrame) -> DataFrame:
     return merged
 
 
+@scratch_scope()
 def load_star(lake: Lake, gold_rows: DataFrame, stable_keys: bool = False) -> None:
     """Reload both serving tables under the same keys. Neither is published before both are written."""
     if stable_keys:
@@ -47,6 +49,7 @@ def load_star(lake: Lake, gold_rows: DataFrame, stable_keys: bool = False) -> No
     publish_tables(lake)
 
 
+@scratch_scope()
 def load_star_from_bronze(lake: Lake, bronze: DataFrame) -> None:
     """Reload both serving tables without keeping silver and gold, for a lake that only reports.
 
@@ -114,6 +117,7 @@ def copy_facts_to(database: Database, facts: DataFrame, table: str = FACTS) -> N
     database.reload(table, facts)
 
 
+@scratch_scope()
 def copy_all_to(database: Database, lake: Lake) -> None:
     """Reload both serving tables of a relational database, and the standing reports as ready-made tables."""
     copy_dimension_to(database, lake.dimension.read())

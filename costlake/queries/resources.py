@@ -1,11 +1,8 @@
 """Analyses of the polled snapshots."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from costlake.model import ACTIVE
 from costlake.operators import closes, intraday, lifecycle
-from costlake.operators.gold import gold
 from costlake.operators.silver import silver
 from costlake.operators.snapshots import typed_snapshots
 from costlake.queries.workspace import read_closes, read_snapshots
@@ -35,8 +32,7 @@ def idle_resources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rising_cost_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active resources whose cost is rising, with their forecast and their share of the subscription."""
-    active = materialize(silver(read_bronze(spark, data_dir)).where(F.col("status") == ACTIVE))
-    return lifecycle.rising_watchlist(gold(active))
+    return lifecycle.rising_watchlist(silver(read_bronze(spark, data_dir)))
 
 
 def hourly_spend(spark: SparkSession, data_dir: str) -> DataFrame:

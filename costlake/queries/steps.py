@@ -66,7 +66,7 @@ def last_observation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver series with their trend labels, newest row first."""
-    return with_trend(silver(read_bronze(spark, data_dir))).orderBy(F.desc("usage_ts"))
+    return with_trend(silver(read_bronze(spark, data_dir))).orderBy(F.desc("usage_ts"), *RESOURCE, "cost")
 
 
 def daily_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
