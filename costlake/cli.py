@@ -38,6 +38,8 @@ TOPIC_JOBS = {
     "forecast": LiveForecast,
 }
 
+_log = logging.getLogger(__name__)
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the subcommand that ``argv`` names, in the given session or a new one."""
@@ -73,6 +75,11 @@ def _load_responses(spark: SparkSession, args: Namespace) -> None:
     refresh.load_responses(_lake(spark, args), _responses(spark, args), run_date, _options(spark, args))
 
 
+def _load_topic(spark: SparkSession, args: Namespace) -> None:
+    """Carry the new messages of the cost topic through every layer."""
+    refresh.load_messages(_lake(spark, args), _topic(spark, args), as_utc(args.run_time).date(), _options(spark, args))
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load a folder of daily billing files, and extend bronze with the days that were never polled."""
     lake = _lake(spark, args)
@@ -118,12 +125,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the cost topic."""
-    if args.kafka:
-        messages = kafka_stream(spark, args.kafka, args.topic)
-    else:
-        messages = file_stream(spark, args.topic, INPUT_SCHEMAS["cost_messages"])
     job = TOPIC_JOBS[args.job](spark, args.location)
-    job.start(messages, args.every).awaitTermination()
+    job.start(_topic(spark, args), args.every).awaitTermination()
+    for folder in job.superseded():
+        _log.info("No longer read: %s", folder)
     _emit(job.result(), args)
 
 
@@ -133,17 +138,28 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
 
 def _require(table: Table) -> None:
     """A missing table reads as empty, which would let a mistyped location pass for a lake without cost."""
-    if table.versions.current() is None:
+    if not table.version():
         raise ValueError(f"{table.location} has never been loaded; check --lake or run a refresh first.")
 
 
+def _topic(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.kafka:
+        return kafka_stream(spark, args.kafka, args.topic)
+    return file_stream(spark, args.topic, INPUT_SCHEMAS["cost_messages"])
+
+
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS["cost_responses"]).parquet(args.responses)
 
 
 def _options(spark: SparkSession, args: Namespace) -> refresh.RefreshOptions:
-    database = Database.configured(spark) if args.copy_to_database else None
-    return refresh.RefreshOptions(args.newest_day_only, args.stable_keys, args.retire_files, database)
+    return refresh.RefreshOptions(
+        newest_day_only=args.newest_day_only,
+        series_by_name=args.series_by_name,
+        stable_keys=args.stable_keys,
+        retire_files=args.retire_files,
+        database=Database.configured(spark) if args.copy_to_database else None,
+    )
 
 
 def _emit(rows: DataFrame, args: Namespace) -> None:
@@ -160,6 +176,7 @@ def _parser() -> ArgumentParser:
 
     refreshing = ArgumentParser(add_help=False, parents=[on_lake])
     refreshing.add_argument("--newest-day-only", action="store_true", help="serve only the newest ingest day")
+    refreshing.add_argument("--series-by-name", action="store_true", help="one series per name, across groups")
     refreshing.add_argument("--stable-keys", action="store_true", help="keep the keys of the stored dimension")
     refreshing.add_argument("--retire-files", action="store_true", help="retire files that have served their purpose")
     refreshing.add_argument("--copy-to-database", action="store_true", help="also load the configured JDBC database")
@@ -170,6 +187,10 @@ def _parser() -> ArgumentParser:
     repeating = ArgumentParser(add_help=False)
     repeating.add_argument("--every", help="interval such as '5 minutes'; default: stop when drained")
 
+    consuming = ArgumentParser(add_help=False)
+    consuming.add_argument("--topic", required=True, help="folder of Parquet messages or, with --kafka, a topic name")
+    consuming.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
+
     printing = ArgumentParser(add_help=False)
     printing.add_argument("--output", help="new folder that gets the whole result as Parquet")
     printing.add_argument("--rows", type=int, default=20, help="rows to print if there is no --output")
@@ -185,6 +206,7 @@ def _parser() -> ArgumentParser:
     command("refresh", _refresh, refreshing, timed).add_argument("bucket", help="folder that holds inbound/")
     command("watch", _watch, refreshing, repeating).add_argument("bucket", help="folder that holds inbound/")
     command("load-responses", _load_responses, refreshing, timed).add_argument("responses")
+    command("load-topic", _load_topic, refreshing, consuming, timed)
     command("backfill", _backfill, on_lake).add_argument("folder")
     command("compact", _compact, on_lake)
     command("export", _export, on_lake)
@@ -200,9 +222,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder of the input tables")
 
-    stream = command("stream", _stream, repeating, printing)
+    stream = command("stream", _stream, consuming, repeating, printing)
     stream.add_argument("job", choices=TOPIC_JOBS)
-    stream.add_argument("topic", help="folder of Parquet message files or, with --kafka, the name of the topic")
     stream.add_argument("--location", required=True, help="folder for the job's checkpoint and tables")
-    stream.add_argument("--kafka", metavar="SERVERS", help="bootstrap servers")
     return parser

@@ -42,8 +42,8 @@ def record_columns(record: Column) -> dict[str, Column]:
 
 
 def split_lines(text: Column) -> Column:
-    """The lines of a text, whatever its line endings."""
-    return F.split(text, r"\r\n|\r|\n")
+    """The lines of a text, whatever its line endings. An ending of two characters adds an empty line."""
+    return F.split(text, r"[\r\n]")
 
 
 def has_content(text: Column) -> Column:

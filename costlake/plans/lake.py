@@ -16,6 +16,7 @@ from costlake.sources.catalog import Catalog
 from costlake.sources.folders import Versions, scratch_folder
 from costlake.sources.tables import Table, UpsertTable, superseded_in
 from costlake.sources.text_files import csv_table
+from costlake.streaming.landing import BY_PATH, Landing
 
 _RESOURCE = "subscription_id string, resource_group string, resource_name string"
 
@@ -48,6 +49,9 @@ class Lake:
         self.root = root = root.rstrip("/")
 
         self.topic = Table(spark, f"{root}/topic", TOPIC_SCHEMA)
+        self.response_landing = Landing(spark, f"{root}/response_landing", BY_PATH, position=("poll_id", "row_index"))
+        self.message_landing = Landing(spark, f"{root}/message_landing", BY_PATH)
+
         self.bronze = Table(spark, f"{root}/bronze", BRONZE_SCHEMA, "data_ref")
         self.silver = Table(spark, f"{root}/silver", SILVER_SCHEMA, "partition_date", newest_first="usage_ts")
         self.gold = Table(spark, f"{root}/gold", GOLD_SCHEMA, "partition_date")
@@ -72,4 +76,4 @@ class Lake:
 
     def superseded(self) -> list[str]:
         """The folders that no table of this lake reads any more."""
-        return superseded_in(self)
+        return superseded_in(self) + self.response_landing.superseded() + self.message_landing.superseded()

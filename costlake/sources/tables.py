@@ -42,6 +42,10 @@ class FileTable(ABC):
     def superseded(self) -> list[str]:
         """The folders that ``read`` no longer uses."""
 
+    def version(self) -> int:
+        """The number of the newest complete version, 0 if there is none."""
+        return Versions.number(self.versions.current())
+
     @cached_property
     def versions(self) -> Versions:
         """The numbered folders that hold the table's files."""
@@ -139,6 +143,11 @@ class UpsertTable(FileTable):
     def read(self) -> DataFrame:
         return self._load(*self._partitions().values())
 
+    def changed_since(self, version: int) -> DataFrame:
+        """The rows of the partitions that were written after the table had that ``version``."""
+        folders = self._partitions().values()
+        return self._load(*(folder for folder in folders if Versions.number(parent(folder)) > version))
+
     def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Merge ``changes`` in one step, and return the new content of the partitions that they touch.
 

@@ -1,6 +1,6 @@
 """Landing the messages of the cost topic as JSON."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +42,7 @@ class Landing(TableJob):
         schema = f"object_name string, {positions}, {_WIRE_SCHEMA}, usage_hour string"
         self.records = UpsertTable(spark, f"{location}/records", schema, "usage_hour", file_format="json")
         self.rejects = Table(spark, f"{location}/rejects", f"{positions}, payload string, flaw string")
+        self.handed_over = Table(spark, f"{location}/handed_over", "records_version bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         decoded = decode_records(stream).withColumn("flaw", landing_flaw())
@@ -62,8 +63,17 @@ class Landing(TableJob):
         )
 
     def result(self) -> DataFrame:
+        return self._as_records(self.records.read())
+
+    def hand_over(self, load: Callable[[DataFrame], None]) -> None:
+        """Give ``load`` the records of every hour that has changed since it last succeeded."""
+        last, version = self.handed_over.read().first(), self.records.version()
+        load(self._as_records(self.records.changed_since(last.records_version if last else 0)))
+        self.handed_over.replace(self.spark.range(1, numPartitions=1).withColumn("records_version", F.lit(version)))
+
+    def _as_records(self, landed: DataFrame) -> DataFrame:
         columns = [F.col(wire_name).alias(name) for name, wire_name in WIRE_NAMES.items()]
-        return self.records.read().select("object_name", *self.position, *columns)
+        return landed.select("object_name", *self.position, *columns)
 
 
 def _hour_in_name() -> Column:

@@ -31,8 +31,8 @@ class Ledger:
 
     def due(self, batch: DataFrame) -> DataFrame:
         """Enter a batch, and return those of its distinct rows that the sums do not hold yet."""
-        version = self.sums.versions.number(self.sums.versions.current())
-        nearby = values_in(batch, self.narrow_by) if self.entries.versions.current() else F.lit(True)
+        version = self.sums.version()
+        nearby = values_in(batch, self.narrow_by) if self.entries.version() else F.lit(True)
         unseen = unseen_rows(batch, self.entries.read().where(nearby), batch.columns)
         self.entries.append(unseen.withColumn("due_at", F.lit(version)))
         return self.entries.read().where(nearby & (F.col("due_at") == version)).drop("due_at")

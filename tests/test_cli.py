@@ -84,6 +84,13 @@ def test_load_responses(lake, tmp_path, on_lake):
     assert_rows(lake.catalog.read("resource_group_totals"), [(None, 2.5)])
 
 
+def test_load_topic_with_one_series_per_name(lake, tmp_path, on_lake):
+    payloads = [record("vm", "10:00", 2.0, group="a"), record("vm", "10:05", 3.0, group="b")]
+    add_file(tmp_path, "cost_messages", [(offset, at("10:06"), payload) for offset, payload in enumerate(payloads)])
+    on_lake("load-topic", "--topic", tmp_path / "cost_messages.parquet", "--series-by-name")
+    assert_rows(lake.gold.read().select("status", "pct_change"), [("Ativo", 0.0), ("Ativo", 50.0)])
+
+
 def test_backfill_then_compact(lake, tmp_path, on_lake):
     line = {"PreTaxCost": 1.25, "UsageDate": 20250104, "ResourceId": path("vm")}
     lines = [{**line, "_id": {"$oid": "a"}}, {**line, "_id": {"$oid": "a"}}, {**line, "_id": {"$oid": "b"}}, line]
@@ -99,7 +106,8 @@ def test_backfill_then_compact(lake, tmp_path, on_lake):
 
 def test_stream_and_query(spark, tmp_path, capsys):
     add_file(tmp_path, "cost_messages", [(n, at("10:01"), record("vm", "10:00", 7.5)) for n in range(2)])
-    main(["stream", "group-cost", str(tmp_path / "cost_messages.parquet"), "--location", str(tmp_path / "job")], spark)
+    topic = str(tmp_path / "cost_messages.parquet")
+    main(["stream", "group-cost", "--topic", topic, "--location", str(tmp_path / "job")], spark)
     assert "|2025-07-11|rg-app        |1        |7.5       |" in capsys.readouterr().out
 
     main(["query", "stream_dedupe", "--data", str(tmp_path), "--output", str(tmp_path / "result")], spark)
