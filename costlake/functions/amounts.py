@@ -21,15 +21,16 @@ def parse_amount(text: Column) -> Column:
     return finite(F.when(text.rlike(_NUMBER_PATTERN), text.try_cast("double")))
 
 
-def total_sql(amount: str) -> str:
-    """SQL for a sum of doubles that does not depend on the order of the rows.
+def total_sql(amount: str, over: str = "") -> str:
+    """SQL for an unrounded sum of doubles, optionally ``over`` a window, by one rule for all groups.
 
-    Floating-point sums change in their last digits with the partitioning, which would reorder tied ranks
-    from run to run. So amounts are added as decimals with 22 places. A group too small or too large for
-    that type is added as doubles instead, so that nothing is ever cut to zero or overflows.
+    Floating-point sums change in their last digits with the partitioning, which would reorder tied ranks from run to
+    run. So every amount is split in two. What fits a decimal of 9 digits and 20 places is added exactly. Whatever is
+    left, which is nothing for ordinary money, is added as doubles, so no digit is cut and no amount is too large.
     """
-    exact = f"CAST(try_sum(try_cast({amount} AS DECIMAL(38, 22))) AS DOUBLE)"
-    return f"coalesce(CASE WHEN max(abs({amount})) BETWEEN 1e-6 AND 1e15 THEN {exact} END, sum({amount}))"
+    exact = f"try_cast({amount} AS DECIMAL(29, 20))"
+    rest = f"{amount} - coalesce(CAST({exact} AS DOUBLE), 0)"
+    return f"(coalesce(CAST(sum({exact}) {over} AS DOUBLE), 0) + sum({rest}) {over})"
 
 
 def total(column: str) -> Column:

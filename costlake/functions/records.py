@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from costlake.functions.amounts import parse_amount
+from costlake.functions.binding import let
 
 # The name of each record column in the JSON of the cost service.
 WIRE_NAMES = {
@@ -23,16 +24,20 @@ def parse_object(text: Column, fields: str) -> Column:
     """The declared ``fields`` of text that is exactly one complete JSON object, else null.
 
     ``from_json`` stops after the first value and ignores what follows. Parsing the text as the first element
-    of an array that ends in a marker shows whether the object was all there is.
+    of an array that ends in a marker shows whether the object was all there is. The marker is a hash of the text,
+    so no text can hold its own.
     """
-    framed = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
-    parsed = F.from_json(framed, f"array<struct<{fields}, _end: boolean>>", _STRICT_JSON)
 
-    def only_object(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & F.get(values, 1)["_end"], F.get(values, 0).dropFields("_end"))
+    def parsed(marker: Column) -> Column:
+        framed = F.concat(F.lit("["), text, F.lit(',{"_end":"'), marker, F.lit('"}]'))
+        values = F.from_json(framed, f"array<struct<{fields}, _end: string>>", _STRICT_JSON)
+        return let(values, lambda known: only_object(known, marker))
 
-    # The lambda binds the parsed array to a name, so that the text is parsed only once.
-    return F.get(F.transform(F.array(parsed), only_object), 0)
+    def only_object(values: Column, marker: Column) -> Column:
+        is_whole = (F.size(values) == 2) & (F.get(values, 1)["_end"] == marker)
+        return F.when(is_whole, F.get(values, 0).dropFields("_end"))
+
+    return let(F.md5(text), parsed)
 
 
 def record_columns(record: Column) -> dict[str, Column]:

@@ -3,21 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costlake.functions.binding import let
 from costlake.functions.records import WIRE_NAMES, parse_object
 from costlake.functions.times import format_minute
 from costlake.operators.relational import with_once
 
 OK = "ok"
 
-# Cells are variants so that they keep their JSON types on the way into a message.
-_BODY_FIELDS = "properties: struct<columns: array<variant>, rows: array<variant>>"
+_BODY_FIELDS = "properties: struct<columns: array<{0}>, rows: array<{0}>>"
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+'
 _USAGE_DATE = WIRE_NAMES["usage_date"]
 
 
 def classify(responses: DataFrame) -> DataFrame:
-    """Add each response's column ``names``, its ``rows`` and its ``outcome``: 'ok' or what went wrong."""
-    parsed = with_once(responses, "_body", parse_object(F.col("response_body"), _BODY_FIELDS))
-    names = F.transform("_body.properties.columns", lambda it: F.try_variant_get(it, "$.name", "string"))
+    """Add each response's column ``names``, its ``rows`` and its ``outcome``: 'ok' or what went wrong.
+
+    A row is an array of variants, which keep their JSON types on the way into a message, or null if it is no array.
+    """
+    parsed = with_once(responses, "_body", _names_and_rows(F.col("response_body")))
     outcome = (
         F.when(F.col("http_status").isNull(), "no_reply")
         .when(F.col("http_status") >= 400, "http_error")
@@ -27,7 +30,7 @@ def classify(responses: DataFrame) -> DataFrame:
         .when(F.size("rows") == 0, "empty")
         .otherwise(OK)
     )
-    unpacked = parsed.withColumns({"names": names, "rows": F.col("_body.properties.rows")})
+    unpacked = parsed.withColumns({"names": F.col("_body.names"), "rows": F.col("_body.rows")})
     return unpacked.withColumn("outcome", outcome).drop("_body", "response_body")
 
 
@@ -46,7 +49,7 @@ def audit(responses: DataFrame) -> DataFrame:
 
 def sends_nothing() -> Column:
     """Whether a classified response gives no message."""
-    return (F.col("outcome") != OK) | ~F.exists("rows", lambda row: _cells(row).isNotNull())
+    return (F.col("outcome") != OK) | ~F.exists("rows", lambda cells: cells.isNotNull())
 
 
 def flatten(classified: DataFrame) -> DataFrame:
@@ -64,15 +67,11 @@ def flatten(classified: DataFrame) -> DataFrame:
     rows = (
         classified.where(F.col("outcome") == OK)
         .withColumn("positions", positions)
-        .select("poll_id", "polled_at", "positions", F.posexplode("rows").alias("row_index", "row"))
+        .select("poll_id", "polled_at", "positions", F.posexplode("rows").alias("row_index", "cells"))
     )
     present = F.map_filter("positions", lambda _, position: position < F.size("cells"))
     fields = F.transform_values(present, lambda _, position: F.get("cells", position))
-    return (
-        with_once(rows, "cells", _cells(F.col("row")))
-        .where(F.col("cells").isNotNull())
-        .select("poll_id", "row_index", "polled_at", fields.alias("fields"))
-    )
+    return rows.where(F.col("cells").isNotNull()).select("poll_id", "row_index", "polled_at", fields.alias("fields"))
 
 
 def stamp_poll_minute(flat: DataFrame) -> DataFrame:
@@ -92,5 +91,40 @@ def to_messages(classified: DataFrame) -> DataFrame:
     return encode(stamp_poll_minute(flatten(classified)))
 
 
-def _cells(row: Column) -> Column:
-    return F.try_variant_get(row, "$", "array<variant>")
+def _names_and_rows(body: Column) -> Column:
+    """Null unless the body is one JSON object. Variants refuse some valid JSON, such as a repeated key, and one such
+    cell spoils its whole array. Only then is the body taken apart the slow way.
+    """
+
+    def unpack(parsed: Column) -> Column:
+        columns, rows = parsed["properties"]["columns"], parsed["properties"]["rows"]
+        at_once = F.struct(
+            F.transform(columns, lambda column: F.try_variant_get(column, "$.name", "string")).alias("names"),
+            F.transform(rows, lambda row: F.try_variant_get(row, "$", "array<variant>")).alias("rows"),
+        )
+        return F.when(columns.isNotNull() & rows.isNotNull(), at_once).otherwise(_cell_by_cell(body))
+
+    return let(parse_object(body, _BODY_FIELDS.format("variant")), unpack)
+
+
+def _cell_by_cell(body: Column) -> Column:
+    """Read values as text. As that unquotes strings, they are told from the rest by a twin whose strings are blank."""
+
+    def name(text: Column, twin: Column) -> Column:
+        return F.when(twin.startswith("{"), F.from_json(text, "name string")["name"])
+
+    def cell(text: Column, twin: Column) -> Column:
+        return F.coalesce(F.when(twin != "", F.try_parse_json(text)), text.cast("variant"))
+
+    def cells(text: Column, twin: Column) -> Column:
+        texts, twins = F.from_json(text, "array<string>"), F.from_json(twin, "array<string>")
+        return F.when(twin.startswith("["), F.zip_with(texts, twins, cell))
+
+    def unpack(pair: Column) -> Column:
+        texts, twins = pair[0]["properties"], pair[1]["properties"]
+        names = F.zip_with(texts["columns"], twins["columns"], name)
+        rows = F.zip_with(texts["rows"], twins["rows"], cells)
+        return F.when(pair[0].isNotNull(), F.struct(names.alias("names"), rows.alias("rows")))
+
+    blanked = F.regexp_replace(body, rf'({_JSON_STRING}"\s*+:)|{_JSON_STRING}(")', "$1$2$2")
+    return let(F.array(*(parse_object(text, _BODY_FIELDS.format("string")) for text in (body, blanked))), unpack)

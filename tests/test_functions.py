@@ -110,7 +110,14 @@ def test_totals_do_not_depend_on_the_partitioning(spark):
 
 @pytest.mark.parametrize(
     ("costs", "expected"),
-    [([0.1, 0.2, -0.3], 0.0), ([1e-40, 1e-40], 2e-40), ([1e30, 1e30], 2e30), ([9e14] * 20, 1.8e16), ([None], None)],
+    [
+        ([0.1, 0.2, -0.3], 0.0),
+        ([1.0, -1.0, 1e-25], 1e-25),
+        ([1e-40, 1e-40], 2e-40),
+        ([1e30, 1e30], 2e30),
+        ([9e14] * 20, 1.8e16),
+        ([None], None),
+    ],
 )
 def test_totals_neither_underflow_nor_overflow(spark, costs, expected):
     rows = frame(spark, "cost double", [(cost,) for cost in costs])
@@ -121,6 +128,7 @@ def test_only_one_complete_json_object_parses(check):
     # Made-up damage of the kinds that a cut connection or a careless producer causes.
     rejected = ['{"a": "x"', '{"a": "x"} junk', '{"a": "x"}{"a": "y"}', '{"a": "x"},{"a": "y"}', '{"a": "x"}]']
     rejected += ['[{"a": "x"}]', "{'a': 'x'}", '{"a": NaN}', '{"a": "x",}', "null", "7", "", None]
+    rejected += ['{"a": "x"},{"_end":true}] junk', '{"a": "x"},{"_end":""}]']
     accepted = {' {"a": "\\u00e9"}\n': {"a": "é"}, '{"a": 7, "b": {}}': {"a": "7"}, '{"A": "x"}': {"a": None}}
     check(lambda text: records.parse_object(text, "a: string"), "string", accepted | dict.fromkeys(rejected))
 
