@@ -11,15 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from costlake.functions.times import as_utc
 from costlake.operators import responses
 from costlake.operators.billing import billed_from_files
-from costlake.plans import ingest, maintenance, refresh, serving
+from costlake.operators.budgets import LIMIT_FACTOR
+from costlake.operators.usage import LOOKBACK_MINUTES
+from costlake.plans import ingest, layers, maintenance, refresh, serving
 from costlake.plans.lake import Lake
 from costlake.queries import all_queries
 from costlake.session import build_session
 from costlake.sources.database import Database
 from costlake.sources.inputs import INPUT_SCHEMAS
+from costlake.sources.layers import read_layer
+from costlake.sources.star_store import StarStore
 from costlake.sources.streams import file_stream, kafka_stream, send_to_kafka
 from costlake.sources.tables import Table
-from costlake.sources.text_files import read_export_folder, read_landing_bucket, stream_landing_bucket
+from costlake.sources.text_files import read_export_folder, read_inventory, read_landing_bucket, stream_landing_bucket
+from costlake.streaming.budgets import BudgetAlerts
+from costlake.streaming.job import StreamJob
 from costlake.streaming.landing import Landing
 from costlake.streaming.live_costs import CostTrend, DailyGroupCost
 from costlake.streaming.live_sums import LiveForecast
@@ -53,9 +59,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Load the landed files of a bucket and rebuild every layer."""
+    """Load the landed files of a bucket and bring every layer up to date."""
     files = read_landing_bucket(spark, args.bucket)
-    refresh.hourly_refresh(_lake(spark, args), files, args.run_time, _options(spark, args))
+    inventory = read_inventory(spark, args.inventory) if args.inventory else None
+    refresh.hourly_refresh(_lake(spark, args), files, args.run_time, _options(spark, args), inventory)
+
+
+def _cleanup(spark: SparkSession, args: Namespace) -> None:
+    """List the expired files of a bucket that are not retired yet."""
+    files = read_inventory(spark, args.inventory) if args.inventory else read_landing_bucket(spark, args.bucket)
+    _emit(maintenance.clean_landing(_lake(spark, args), files, args.run_time, retire=args.retire_files), args)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
@@ -66,18 +79,57 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Send one Kafka message for each row of a Parquet table of polled responses."""
-    send_to_kafka(responses.to_messages(responses.classify(_responses(spark, args))), args.kafka, args.topic)
+    polled = _table(spark, "cost_responses", args.responses)
+    send_to_kafka(responses.to_messages(responses.classify(polled)), args.kafka, args.topic)
 
 
 def _load_responses(spark: SparkSession, args: Namespace) -> None:
     """Carry a Parquet table of polled responses through every layer."""
-    run_date = as_utc(args.run_time).date()
-    refresh.load_responses(_lake(spark, args), _responses(spark, args), run_date, _options(spark, args))
+    polled, run_date = _table(spark, "cost_responses", args.responses), as_utc(args.run_time).date()
+    refresh.load_responses(_lake(spark, args), polled, run_date, _options(spark, args))
+
+
+def _poll(spark: SparkSession, args: Namespace) -> None:
+    """Publish one poll over a Parquet table of metered charges, and print the topic folder."""
+    lake = _lake(spark, args)
+    ingest.publish_poll(lake, _table(spark, "usage_charges", args.charges), args.run_time, args.lookback)
+    print(lake.polls.folder())
+
+
+def _land(spark: SparkSession, args: Namespace) -> None:
+    """Write the new messages of the cost topic to the landing area of the lake."""
+    refresh.land_messages(_lake(spark, args), _topic(spark, args), args.every)
+
+
+def _refresh_landed(spark: SparkSession, args: Namespace) -> None:
+    """Carry what 'land' has written through every layer."""
+    refresh.refresh_landed(_lake(spark, args), as_utc(args.run_time).date(), _options(spark, args))
 
 
 def _load_topic(spark: SparkSession, args: Namespace) -> None:
-    """Carry the new messages of the cost topic through every layer."""
-    refresh.load_messages(_lake(spark, args), _topic(spark, args), as_utc(args.run_time).date(), _options(spark, args))
+    """Run 'land' and then 'refresh-landed'."""
+    refresh.land_messages(_lake(spark, args), _topic(spark, args))
+    _refresh_landed(spark, args)
+
+
+def _import_bronze(spark: SparkSession, args: Namespace) -> None:
+    """Add the history of a bronze layer that another program wrote."""
+    ingest.import_bronze(_lake(spark, args), read_layer(spark, "bronze", args.layer, args.layer_format))
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Move old intraday snapshots from bronze to the archive."""
+    maintenance.archive_old_snapshots(_lake_with_bronze(spark, args), args.keep_days)
+
+
+def _closes(spark: SparkSession, args: Namespace) -> None:
+    """Apply new and grown ingest days to the table of daily closes."""
+    print(len(maintenance.catch_up_closes(_lake_with_bronze(spark, args))), "ingest days applied")
+
+
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """Show the changes to gold that refreshes with --publish-changes have made."""
+    _emit(layers.change_feed(_lake(spark, args), args.since_version), args)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -89,15 +141,13 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite bronze with each record once."""
-    lake = _lake(spark, args)
-    _require(lake.bronze)
-    maintenance.compact_bronze(lake)
+    maintenance.compact_bronze(_lake_with_bronze(spark, args))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write every resource with its facts as CSV, and print the folder."""
     lake = _lake(spark, args)
-    _require(lake.facts)
+    _require(lake.star)
     serving.export_detail(lake)
     print(lake.detail_export.folder())
 
@@ -111,10 +161,7 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run read-only SQL over the serving tables and reports."""
     lake = _lake(spark, args)
-    _require(lake.facts)
-    if not all(lake.catalog.has(name) for name in serving.SERVED):
-        serving.publish_tables(lake)
-        serving.define_reports(lake)
+    _require(lake.star)
     _emit(serving.ask(lake, args.statement), args)
 
 
@@ -125,18 +172,33 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the cost topic."""
-    job = TOPIC_JOBS[args.job](spark, args.location)
-    job.start(_topic(spark, args), args.every).awaitTermination()
+    _follow_topic(TOPIC_JOBS[args.job](spark, args.location), args)
+
+
+def _alerts(spark: SparkSession, args: Namespace) -> None:
+    """Keep budget alerts from the cost topic, with limits from a Parquet table of billing lines."""
+    _follow_topic(BudgetAlerts(spark, args.location, _table(spark, "daily_exports", args.exports), args.factor), args)
+
+
+def _follow_topic(job: StreamJob, args: Namespace) -> None:
+    job.start(_topic(job.spark, args), args.every).awaitTermination()
     for folder in job.superseded():
         _log.info("No longer read: %s", folder)
     _emit(job.result(), args)
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    return Lake(spark, args.lake, args.database)
+    return Lake(spark, args.lake, args.database, args.format)
 
 
-def _require(table: Table) -> None:
+def _lake_with_bronze(spark: SparkSession, args: Namespace) -> Lake:
+    lake = _lake(spark, args)
+    lake.bronze.take_over()
+    _require(lake.bronze)
+    return lake
+
+
+def _require(table: Table | StarStore) -> None:
     """A missing table reads as empty, which would let a mistyped location pass for a lake without cost."""
     if not table.version():
         raise ValueError(f"{table.location} has never been loaded; check --lake or run a refresh first.")
@@ -148,8 +210,8 @@ def _topic(spark: SparkSession, args: Namespace) -> DataFrame:
     return file_stream(spark, args.topic, INPUT_SCHEMAS["cost_messages"])
 
 
-def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.schema(INPUT_SCHEMAS["cost_responses"]).parquet(args.responses)
+def _table(spark: SparkSession, table: str, location: str) -> DataFrame:
+    return spark.read.schema(INPUT_SCHEMAS[table]).parquet(location)
 
 
 def _options(spark: SparkSession, args: Namespace) -> refresh.RefreshOptions:
@@ -158,6 +220,7 @@ def _options(spark: SparkSession, args: Namespace) -> refresh.RefreshOptions:
         series_by_name=args.series_by_name,
         stable_keys=args.stable_keys,
         retire_files=args.retire_files,
+        publish_changes=args.publish_changes,
         database=Database.configured(spark) if args.copy_to_database else None,
     )
 
@@ -173,14 +236,20 @@ def _parser() -> ArgumentParser:
     on_lake = ArgumentParser(add_help=False)
     on_lake.add_argument("--lake", required=True, help="root folder of the lake")
     on_lake.add_argument("--database", default="costlake", help="catalog database that serves the lake")
+    on_lake.add_argument("--format", default="parquet", help="file format of bronze, silver and gold")
 
     refreshing = ArgumentParser(add_help=False, parents=[on_lake])
     refreshing.add_argument("--newest-day-only", action="store_true", help="serve only the newest ingest day")
     refreshing.add_argument("--series-by-name", action="store_true", help="one series per name, across groups")
     refreshing.add_argument("--stable-keys", action="store_true", help="keep the keys of the stored dimension")
     refreshing.add_argument("--retire-files", action="store_true", help="retire files that have served their purpose")
+    refreshing.add_argument("--publish-changes", action="store_true", help="write changes to gold to the feed")
     refreshing.add_argument("--copy-to-database", action="store_true", help="also load the configured JDBC database")
 
+    listing = ArgumentParser(add_help=False)
+    listing.add_argument("bucket", help="folder that holds inbound/")
+    listing.add_argument("--inventory", help="Parquet listing by which hidden and empty files expire too")
+
     timed = ArgumentParser(add_help=False)
     timed.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
 
@@ -203,16 +272,30 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    command("refresh", _refresh, refreshing, timed).add_argument("bucket", help="folder that holds inbound/")
+    command("refresh", _refresh, refreshing, listing, timed)
+    command("cleanup", _cleanup, on_lake, listing, timed, printing).add_argument("--retire-files", action="store_true")
     command("watch", _watch, refreshing, repeating).add_argument("bucket", help="folder that holds inbound/")
     command("load-responses", _load_responses, refreshing, timed).add_argument("responses")
+    command("land", _land, on_lake, consuming, repeating)
+    command("refresh-landed", _refresh_landed, refreshing, timed)
     command("load-topic", _load_topic, refreshing, consuming, timed)
     command("backfill", _backfill, on_lake).add_argument("folder")
     command("compact", _compact, on_lake)
+    command("archive", _archive, on_lake).add_argument("--keep-days", type=int, default=maintenance.KEEP_DAYS)
+    command("closes", _closes, on_lake)
+    command("changes", _changes, on_lake, printing).add_argument("--since-version", type=int, default=0)
     command("export", _export, on_lake)
     command("superseded", _superseded, on_lake)
     command("sql", _sql, on_lake, printing).add_argument("statement")
 
+    poll = command("poll", _poll, on_lake, timed)
+    poll.add_argument("charges")
+    poll.add_argument("--lookback", type=int, default=LOOKBACK_MINUTES, help="minutes before the poll minute")
+
+    history = command("import-bronze", _import_bronze, on_lake)
+    history.add_argument("layer", help="folder with subfolders data_ref=DAY")
+    history.add_argument("--layer-format", default="parquet")
+
     publish = command("publish", _publish)
     publish.add_argument("responses")
     publish.add_argument("topic")
@@ -224,5 +307,9 @@ def _parser() -> ArgumentParser:
 
     stream = command("stream", _stream, consuming, repeating, printing)
     stream.add_argument("job", choices=TOPIC_JOBS)
-    stream.add_argument("--location", required=True, help="folder for the job's checkpoint and tables")
+    alerts = command("alerts", _alerts, consuming, repeating, printing)
+    alerts.add_argument("exports")
+    alerts.add_argument("--factor", type=float, default=LIMIT_FACTOR, help="limit as a multiple of the mean daily bill")
+    for job in (stream, alerts):
+        job.add_argument("--location", required=True, help="folder for the job's checkpoint and tables")
     return parser

@@ -3,7 +3,8 @@
 Everything is computed from epoch seconds, so no result depends on the time zone of the Spark session.
 """
 
-from datetime import UTC, datetime, timedelta
+from contextlib import suppress
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -90,6 +91,14 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
     return F.floor(seconds_between(start, end) / MINUTE)
 
 
+def day_in(text: str) -> date | None:
+    """As ``parse_day``, for a Python text."""
+    with suppress(ValueError):
+        day = date.fromisoformat(text)
+        return day if day.isoformat() == text else None
+    return None
+
+
 def as_utc(moment: datetime) -> datetime:
     """A Python time in UTC; one without a zone is taken to be in UTC already."""
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)

@@ -1,15 +1,23 @@
 """The raw history: records as they arrived, each with its ingest day in ``data_ref``."""
 
 from datetime import date
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlake.functions.amounts import total
+from costlake.functions.paths import path_parts
 from costlake.functions.times import format_minute, midnight, parse_minute, utc_day
-from costlake.model import BRONZE_SCHEMA, RECORD
+from costlake.model import BRONZE_SCHEMA, RECORD, RESOURCE
 from costlake.operators.billing import once_each
-from costlake.operators.relational import conform
+from costlake.operators.relational import conform, high_water_mark, with_once
+from costlake.operators.skew import lookup
+from costlake.sources.folders import materialize
+
+MAX_TIME_RANGES = 32
 
 
 def stamp_ingest_date(records: DataFrame, run_date: date) -> DataFrame:
@@ -22,6 +30,45 @@ def first_copies(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy(*RECORD).agg(F.min("data_ref").alias("data_ref"))
 
 
+def has_valid_minute() -> Column:
+    """Whether a record's ``usage_date`` is a real minute. Such texts sort like the times that they stand for."""
+    return parse_minute(F.col("usage_date")).isNotNull()
+
+
+def rows_at_minutes_of(records: DataFrame, bronze: DataFrame, is_timed: Column | None = None) -> DataFrame:
+    """At least the bronze rows that share their ``usage_date`` with one of ``records``.
+
+    Valid minutes become a few ranges, however many there are, by which a scan skips files and row groups. Rows with a
+    bad time are looked for apart, and only if ``records`` has any. ``is_timed`` is a cheaper ``has_valid_minute``.
+    """
+    time = F.col("usage_date")
+    day = F.unix_date(utc_day(parse_minute(time))).alias("day")
+    days = records.groupBy(day).agg(F.min(time).alias("first"), F.max(time).alias("last")).collect()
+    valid = sorted(row for row in days if row.day is not None)
+    by_gap = sorted(range(1, len(valid)), key=lambda at: valid[at - 1].day - valid[at].day)
+    starts = [0, *sorted(by_gap[: MAX_TIME_RANGES - 1])] if valid else []
+    ranges = (time.between(valid[start].first, valid[end - 1].last) for start, end in pairwise([*starts, len(valid)]))
+
+    is_timed = has_valid_minute() if is_timed is None else is_timed
+    near = bronze.where(reduce(or_, ranges, F.lit(False)) & is_timed)
+    return near.unionByName(bronze.where(~is_timed)) if len(valid) < len(days) else near
+
+
+def with_expiry(bronze: DataFrame, keep_days: int) -> DataFrame:
+    """Mark as ``is_expired`` the snapshots that a later one of their day overtook, ``keep_days`` or more days ago.
+
+    Days count back from the newest snapshot. Every total reads only the last minute of a resource and day, so it is
+    the same without these rows. Rows without a valid time or path never expire.
+    """
+    located = with_once(bronze, "usage_ts", F.when(F.col("resource_id").isNotNull(), parse_minute(F.col("usage_date"))))
+    rows = located.withColumns({**path_parts(F.col("resource_id")), "usage_day": utc_day("usage_ts")})
+    key = [*RESOURCE, "usage_day"]
+    closes = materialize(rows.groupBy(*key).agg(F.max("usage_ts").alias("close_ts")))
+    old = closes.where(F.date_diff(high_water_mark(closes, "usage_day"), "usage_day") >= keep_days)
+    is_expired = F.coalesce(F.col("usage_ts") < F.col("close_ts"), F.lit(False))
+    return lookup(rows, old, key).select(*bronze.columns, is_expired.alias("is_expired"))
+
+
 def partition_marks(bronze: DataFrame) -> DataFrame:
     """For each ingest day: how many rows it holds, how far their usage times reach and how many came late."""
     records = bronze.groupBy(*RECORD, "data_ref").agg(F.count("*").alias("copies"))

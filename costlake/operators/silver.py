@@ -12,24 +12,33 @@ from costlake.functions.paths import path_parts
 from costlake.functions.times import midnight, utc_day
 from costlake.model import INACTIVE, RESOURCE, SILVER_SCHEMA
 from costlake.operators.ordering import with_previous
-from costlake.operators.relational import conform, join_on
+from costlake.operators.relational import conform, high_water_mark, join_on
 from costlake.operators.skew import crowded_keys
-from costlake.operators.snapshots import SNAPSHOT_IDENTITY, newest_poll, parsed_snapshots, path_sizes, typed_snapshots
+from costlake.operators.snapshots import SNAPSHOT_IDENTITY, overview, parsed_snapshots, typed_snapshots
 from costlake.sources.folders import materialize
 
 # Time orders a series; the other columns only settle ties, so that reruns agree.
 SERIES_ORDER = ("usage_ts", "cost", "subscription_id", "resource_group", "provider", "currency", "partition_date")
 
 
-def silver(bronze: DataFrame, series: Sequence[str] = RESOURCE) -> DataFrame:
+def silver(
+    bronze: DataFrame,
+    series: Sequence[str] = RESOURCE,
+    summary: DataFrame | None = None,
+    newest_ts: Column | None = None,
+) -> DataFrame:
     """Build silver from bronze, where ``series`` names the columns that identify a series.
 
     A single shuffle rids an ordinary series of its copies and gives it status, tombstones and changes. But one series
     can hold a large share of all rows: countless resources are called 'default', and all paths that cannot be parsed
     fall together. A first pass finds such crowded series, and they take a route that spreads each over many tasks.
+
+    ``summary`` is the stored result of that pass, ``overview``, if the caller has it. ``newest_ts`` is the time of the
+    newest poll, if ``bronze`` is only a part of the history.
     """
-    newest_ts = newest_poll(bronze)
-    is_crowded = crowded_keys(path_sizes(bronze), series, weight="stored_rows")
+    paths = (materialize(overview(bronze)) if summary is None else summary).where(F.col("reject").isNull())
+    newest_ts = high_water_mark(paths, "last_ts") if newest_ts is None else newest_ts
+    is_crowded = crowded_keys(paths, series, weight="stored_rows")
     located = bronze.dropna(subset="resource_id").withColumns(path_parts(F.col("resource_id")))
     if is_crowded is None:
         return _ordinary_silver(located, series, newest_ts)

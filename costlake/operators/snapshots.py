@@ -1,11 +1,15 @@
 """From raw bronze rows to typed cost snapshots."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlake.functions.amounts import finite
 from costlake.functions.paths import path_parts
 from costlake.functions.times import parse_day, parse_minute
+from costlake.model import RECORD
 from costlake.operators.bronze import first_copies
 from costlake.operators.relational import high_water_mark, with_once
 
@@ -63,6 +67,22 @@ def newest_poll(bronze: DataFrame) -> Column:
     return high_water_mark(with_once(minutes, "usage_ts", parse_minute(F.col("usage_date"))), "usage_ts")
 
 
+def overview(bronze: DataFrame) -> DataFrame:
+    """All that must be known before silver is built, from one pass that parses each path once.
+
+    It has the ``stored_rows`` and ``last_ts`` of each path and group, and a row for each distinct ``reject``.
+    """
+    reject = F.when(reduce(or_, _fatal_checks().values()), F.struct(*RECORD, "data_ref")).alias("reject")
+    groups = bronze.groupBy("resource_id", "resource_group", reject)
+    sizes = groups.agg(F.count("*").alias("stored_rows"), F.max(parse_minute(F.col("usage_date"))).alias("last_ts"))
+    return sizes.withColumns(path_parts(F.col("resource_id")))
+
+
+def rejects_in(summary: DataFrame) -> DataFrame:
+    """The distinct bronze rows without a valid time or path that an ``overview`` has met."""
+    return summary.where(F.col("reject").isNotNull()).select("reject.*")
+
+
 def _fatal_checks() -> dict[str, Column]:
     return {
         "bad_time": parse_minute(F.col("usage_date")).isNull(),

@@ -1,10 +1,13 @@
 """Metered charges. Unlike snapshots they are increments, so they add up."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlake.functions.amounts import finite, total, total_or_zero
-from costlake.functions.times import MINUTE, add_seconds, floor_time, format_minute, utc_day
+from costlake.functions.records import WIRE_NAMES
+from costlake.functions.times import MINUTE, add_seconds, as_utc, floor_time, format_minute, instant, utc_day
 from costlake.model import POLL_SECONDS
 
 LOOKBACK_MINUTES = 2
@@ -45,6 +48,25 @@ def lookback_usage(charges: DataFrame, lookback_minutes: int = LOOKBACK_MINUTES)
     return _add_up(in_lookback(charges, lookback_minutes), "poll_minute", *_CHARGED)
 
 
+def poll_minute(as_of: datetime) -> datetime:
+    """The UTC minute of a poll that runs at a given instant."""
+    return as_utc(as_of).replace(second=0, microsecond=0)
+
+
+def poll_messages(charges: DataFrame, as_of: datetime, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
+    """What one poll reports: per ``usage_day`` and resource, a JSON ``payload`` stamped with the poll minute.
+
+    Its period runs from ``lookback_minutes`` before that minute through the end of it. The bounds are constants, so
+    the scan skips all other charges.
+    """
+    minute = poll_minute(as_of)
+    start, end = instant(minute - timedelta(minutes=lookback_minutes)), instant(minute + timedelta(minutes=1))
+    sums = daily_usage(charges.where((F.col("used_at") >= start) & (F.col("used_at") < end)))
+    records = sums.withColumns({"pre_tax_cost": F.col("cost"), "usage_date": format_minute(instant(minute))})
+    record = F.struct(*(F.col(name).alias(wire_name) for name, wire_name in WIRE_NAMES.items()))
+    return records.select("usage_day", F.to_json(record, {"ignoreNullFields": "false"}).alias("payload"))
+
+
 def lookback_coverage(charges: DataFrame, lookback_minutes: int = LOOKBACK_MINUTES) -> DataFrame:
     """Per day and currency, all charges against those that fall between the lookback periods of two polls."""
     is_missed = _last_poll_in_reach(lookback_minutes) < floor_time("used_at", MINUTE)

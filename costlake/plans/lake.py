@@ -4,23 +4,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from costlake.model import (
-    BRONZE_SCHEMA,
-    DIMENSION_SCHEMA,
-    FACT_SCHEMA,
-    FILE_LISTING_SCHEMA,
-    GOLD_SCHEMA,
-    SILVER_SCHEMA,
-)
+from costlake.model import BRONZE_SCHEMA, DIMENSION_SCHEMA, FILE_LISTING_SCHEMA, GOLD_SCHEMA
 from costlake.sources.catalog import Catalog
 from costlake.sources.folders import Versions, scratch_folder
-from costlake.sources.tables import Table, UpsertTable, superseded_in
+from costlake.sources.layers import bronze_table, gold_table, silver_table
+from costlake.sources.star_store import StarStore
+from costlake.sources.tables import BatchLog, Table, UpsertTable, superseded_in
 from costlake.sources.text_files import csv_table
 from costlake.streaming.landing import BY_PATH, Landing
 
 _RESOURCE = "subscription_id string, resource_group string, resource_name string"
 
 TOPIC_SCHEMA = "poll_id bigint, row_index int, poll_minute string, payload string"
+POLL_SCHEMA = "msg_offset bigint, arrived_at timestamp, payload string, usage_day date"
+SPAN_SCHEMA = f"{_RESOURCE}, status string, first_ts timestamp, last_ts timestamp, partition_date date"
+CHANGE_SCHEMA = f"change_type string, {GOLD_SCHEMA}, from_version bigint"
 BAD_LINE_SCHEMA = "file_name string, line string"
 QUARANTINE_SCHEMA = f"{BRONZE_SCHEMA}, finding string"
 EXPORT_SCHEMA = (
@@ -41,22 +39,25 @@ DETAIL_SCHEMA = f"{DIMENSION_SCHEMA}, cost double, pct_change double, forecast_c
 class Lake:
     """All tables under one root folder, and the catalog database that serves them.
 
-    Nothing is created until a job writes it.
+    Nothing is created until a job writes it. ``file_format`` is that of bronze, silver and gold.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "costlake"):
+    def __init__(self, spark: SparkSession, root: str, database: str = "costlake", file_format: str = "parquet"):
         self.spark = spark
         self.root = root = root.rstrip("/")
 
         self.topic = Table(spark, f"{root}/topic", TOPIC_SCHEMA)
+        self.polls = Table(spark, f"{root}/polls", POLL_SCHEMA)
         self.response_landing = Landing(spark, f"{root}/response_landing", BY_PATH, position=("poll_id", "row_index"))
         self.message_landing = Landing(spark, f"{root}/message_landing", BY_PATH)
 
-        self.bronze = Table(spark, f"{root}/bronze", BRONZE_SCHEMA, "data_ref")
-        self.silver = Table(spark, f"{root}/silver", SILVER_SCHEMA, "partition_date", newest_first="usage_ts")
-        self.gold = Table(spark, f"{root}/gold", GOLD_SCHEMA, "partition_date")
-        self.dimension = Table(spark, f"{root}/resource_dimension", DIMENSION_SCHEMA)
-        self.facts = Table(spark, f"{root}/cost_fact", FACT_SCHEMA)
+        self.bronze = bronze_table(spark, f"{root}/bronze", file_format)
+        self.archive = BatchLog(spark, f"{root}/bronze_archive", BRONZE_SCHEMA, "data_ref", file_format=file_format)
+        self.silver = silver_table(spark, f"{root}/silver", file_format)
+        self.gold = gold_table(spark, f"{root}/gold", file_format)
+        self.gold_spans = UpsertTable(spark, f"{root}/gold_spans", SPAN_SCHEMA, "partition_date")
+        self.gold_changes = UpsertTable(spark, f"{root}/gold_changes", CHANGE_SCHEMA, "from_version")
+        self.star = StarStore(spark, f"{root}/star")
         self.catalog = Catalog(spark, database, f"{root}/catalog")
 
         self.billing = Table(spark, f"{root}/billing", EXPORT_SCHEMA)
@@ -76,4 +77,5 @@ class Lake:
 
     def superseded(self) -> list[str]:
         """The folders that no table of this lake reads any more."""
-        return superseded_in(self) + self.response_landing.superseded() + self.message_landing.superseded()
+        others = self.star, self.response_landing, self.message_landing
+        return superseded_in(self) + [folder for other in others for folder in other.superseded()]

@@ -1,6 +1,7 @@
 """Jobs that load the star schema and put it before analysts."""
 
-from functools import reduce
+from functools import partial, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,37 +17,27 @@ from costlake.operators.skew import lookup
 from costlake.plans.lake import Lake
 from costlake.sources.database import Database
 from costlake.sources.folders import materialize, scratch_scope
+from costlake.sources.star_store import DIMENSION, FACTS, SCHEMAS
 
-DIMENSION = "resource_dimension"
-FACTS = "cost_fact"
 SERVED = (DIMENSION, FACTS, *STANDING_REPORTS)
 
 
-@scratch_scope()
-def load_dimension(lake: Lake, gold_rows: DataFrame) -> None:
-    """Reload the serving dimension, numbering the resources afresh."""
-    lake.dimension.replace(star.dimension(gold_rows))
-    lake.catalog.publish(DIMENSION, lake.dimension)
-
-
 def merge_dimension(lake: Lake, gold_rows: DataFrame) -> DataFrame:
     """Bring the stored dimension up to date without changing a key, and return what happened to each row."""
-    current = materialize(star.current_state(gold_rows))
-    merged = materialize(star.merge_dimension(lake.dimension.read(), current))
-    lake.dimension.replace(merged)
+    merged = _merged_dimension(lake, gold_rows)
+    lake.star.update_dimension(merged)
     return merged
 
 
 @scratch_scope()
-def load_star(lake: Lake, gold_rows: DataFrame, stable_keys: bool = False) -> None:
-    """Reload both serving tables under the same keys. Neither is published before both are written."""
+def load_star(lake: Lake, gold_rows: DataFrame, stable_keys: bool = False, note: dict | None = None) -> None:
+    """Reload both serving tables under the same keys, commit them as one pair, and publish them."""
     if stable_keys:
-        keys = star.least_keys(merge_dimension(lake, gold_rows))
+        resources = _merged_dimension(lake, gold_rows)
+        lake.star.replace(resources, lambda stored: star.facts(gold_rows, star.least_keys(stored)), note)
     else:
-        lake.dimension.replace(star.dimension(gold_rows))
-        keys = lake.dimension.read()
-    lake.facts.replace(star.facts(gold_rows, keys))
-    publish_tables(lake)
+        lake.star.replace(star.dimension(gold_rows), partial(star.facts, gold_rows), note)
+    publish(lake)
 
 
 @scratch_scope()
@@ -56,27 +47,46 @@ def load_star_from_bronze(lake: Lake, bronze: DataFrame) -> None:
     Keys and forecasts are paired first, so that the snapshots go through one join instead of two.
     """
     series = materialize(silver(bronze))
-    lake.dimension.replace(star.dimension(with_trend(series)))
-    days = materialize(join_on(partition_forecasts(series), lake.dimension.read().drop(*star.ATTRIBUTES), RESOURCE))
-    lake.facts.replace(lookup(series.drop(*star.ATTRIBUTES), days, [*RESOURCE, "partition_date"]))
-    publish_tables(lake)
 
+    def facts_under(resources: DataFrame) -> DataFrame:
+        days = materialize(join_on(partition_forecasts(series), resources.drop(*star.ATTRIBUTES), RESOURCE))
+        return lookup(series.drop(*star.ATTRIBUTES), days, [*RESOURCE, "partition_date"])
 
-def publish_tables(lake: Lake) -> None:
-    """Show the stored dimension and facts in the catalog."""
-    lake.catalog.publish(DIMENSION, lake.dimension)
-    lake.catalog.publish(FACTS, lake.facts)
+    lake.star.replace(star.dimension(with_trend(series)), facts_under)
+    publish(lake)
 
 
-def define_reports(lake: Lake) -> None:
-    """Create or replace the standing reports as views over the published tables."""
-    tables = {"resources": lake.catalog.full_name(DIMENSION), "facts": lake.catalog.full_name(FACTS)}
+def publish(lake: Lake) -> None:
+    """Show the newest pair of serving tables in the catalog, with the standing reports as views.
+
+    A catalog changes one name at a time. So the reports are defined on a second pair of names that belongs to this
+    version alone, and wherever the job stops, each of them shows a dimension and facts that go together.
+    """
+    version, catalog = lake.star.version(), lake.catalog
+    folders = lake.star.folders(version)
+    for name, folder in folders.items():
+        catalog.publish(_pinned(name, version), SCHEMAS[name], folder)
+    resources, facts = (catalog.full_name(_pinned(name, version)) for name in SCHEMAS)
     for name, sql in STANDING_REPORTS.items():
-        lake.catalog.define_view(name, sql.format(**tables))
+        catalog.define_view(name, sql.format(resources=resources, facts=facts))
+    for name, folder in folders.items():
+        catalog.publish(name, SCHEMAS[name], folder)
+    for name, earlier in product(SCHEMAS, range(lake.star.published_version() or 1, version)):
+        catalog.withdraw(_pinned(name, earlier))
+    lake.star.mark_published(version)
+
+
+def ensure_published(lake: Lake) -> None:
+    """Publish the newest pair unless the catalog shows it: a job may have stopped, or the catalog may be a new one."""
+    version = lake.star.version()
+    is_shown = lake.catalog.has(FACTS) and lake.catalog.has(_pinned(FACTS, version))
+    if version and not (is_shown and lake.star.published_version() == version):
+        publish(lake)
 
 
 def ask(lake: Lake, sql: str, parameters: dict | None = None) -> DataFrame:
-    """Answer read-only SQL over the published tables and reports, which it names without their database."""
+    """Answer read-only SQL over the serving tables and reports, which it names without their database."""
+    ensure_published(lake)
     return lake.catalog.query(sql, SERVED, parameters)
 
 
@@ -97,12 +107,12 @@ def inventory(lake: Lake) -> DataFrame:
 
 def resource_summary(lake: Lake) -> DataFrame:
     """Each row of the serving dimension with the number, last time and total cost of its facts."""
-    return run_report(RESOURCE_SUMMARY, resources=lake.dimension.read(), facts=lake.facts.read())
+    return run_report(RESOURCE_SUMMARY, **lake.star.read()._asdict())
 
 
 def export_detail(lake: Lake) -> None:
     """Replace the CSV export of every resource with all its facts."""
-    lake.detail_export.replace(star.cost_detail(lake.dimension.read(), lake.facts.read()))
+    lake.detail_export.replace(star.cost_detail(*lake.star.read()))
 
 
 def copy_dimension_to(database: Database, resources: DataFrame, table: str = DIMENSION) -> None:
@@ -120,8 +130,11 @@ def copy_facts_to(database: Database, facts: DataFrame, table: str = FACTS) -> N
 @scratch_scope()
 def copy_all_to(database: Database, lake: Lake) -> None:
     """Reload both serving tables of a relational database, and the standing reports as ready-made tables."""
-    copy_dimension_to(database, lake.dimension.read())
-    copy_facts_to(database, lake.facts.read())
+    resources, facts = lake.star.read()
+    # The old facts go first, so that a stop cannot leave them under renumbered resources.
+    copy_facts_to(database, facts.limit(0))
+    copy_dimension_to(database, resources)
+    copy_facts_to(database, facts)
     for name in STANDING_REPORTS:
         report = materialize(lake.catalog.read(name))
         database.create_if_missing(name, report.schema.toDDL())
@@ -132,3 +145,11 @@ def attach_table(database: Database, table: str, split_by: str) -> DataFrame:
     """Expose a serving table of a relational database to Spark SQL, as a temporary view of the same name."""
     database.read(table, split_by).createOrReplaceTempView(table)
     return database.spark.table(table)
+
+
+def _merged_dimension(lake: Lake, gold_rows: DataFrame) -> DataFrame:
+    return materialize(star.merge_dimension(lake.star.read().resources, materialize(star.current_state(gold_rows))))
+
+
+def _pinned(name: str, version: int) -> str:
+    return f"{name}_v{version}"

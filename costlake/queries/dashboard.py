@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costlake.operators import closes, reports
 from costlake.plans import serving
-from costlake.queries.workspace import lake_with_reports, lake_with_star, read_closes
+from costlake.queries.workspace import lake_with_star, read_closes
 from costlake.sources.folders import materialize
 
 GROUPS_WITH_VANISHED_RESOURCES = """
@@ -22,22 +22,22 @@ GROUPS_WITH_VANISHED_RESOURCES = """
 
 def resource_group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each resource group has cost: the sum of its resources' daily closes."""
-    return lake_with_reports(spark, data_dir).catalog.read("resource_group_totals")
+    return lake_with_star(spark, data_dir).catalog.read("resource_group_totals")
 
 
 def resource_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each resource name has cost. Resources that share a name are closed apart and then added."""
-    return lake_with_reports(spark, data_dir).catalog.read("resource_totals")
+    return lake_with_star(spark, data_dir).catalog.read("resource_totals")
 
 
 def cost_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's cost as its last poll saw it, which leaves out resources that vanished earlier that day."""
-    return lake_with_reports(spark, data_dir).catalog.read("cost_by_date")
+    return lake_with_star(spark, data_dir).catalog.read("cost_by_date")
 
 
 def resource_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status, latest percent change, trend and forecast of every resource."""
-    return lake_with_reports(spark, data_dir).catalog.read("resource_information")
+    return lake_with_star(spark, data_dir).catalog.read("resource_information")
 
 
 def resource_group_share(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +61,9 @@ def resource_cost_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_serving_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish both serving tables and the four reports, and return the rows and cost of each."""
-    return serving.inventory(lake_with_reports(spark, data_dir))
+    return serving.inventory(lake_with_star(spark, data_dir))
 
 
 def adhoc_cost_sql(spark: SparkSession, data_dir: str, sql: str = GROUPS_WITH_VANISHED_RESOURCES) -> DataFrame:
     """Answer read-only SQL over the serving tables and reports; by default, which groups lost resources."""
-    return serving.ask(lake_with_reports(spark, data_dir), sql)
+    return serving.ask(lake_with_star(spark, data_dir), sql)

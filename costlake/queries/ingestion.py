@@ -1,10 +1,12 @@
 """From the cost service, the landing bucket and the billing files into bronze."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costlake.model import RECORD
 from costlake.operators import landing, responses, usage
 from costlake.operators.messages import decode_records
+from costlake.operators.relational import latest_time
 from costlake.plans import ingest, maintenance
 from costlake.plans.lake import Lake
 from costlake.queries.workspace import lake_with_bronze, landing_listing, read_billed
@@ -33,6 +35,13 @@ def lookback_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.lookback_usage(read_input(spark, data_dir, "usage_charges"))
 
 
+def run_poll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the five-minute poll at the time of the newest charge, and return the messages that it published."""
+    charges = read_input(spark, data_dir, "usage_charges")
+    published = ingest.publish_poll(Lake.scratch(spark), charges, latest_time(charges, "used_at"))
+    return decode_records(published).select("usage_day", *RECORD)
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landed records that bronze lacks, and return its distinct rows afterwards."""
     files, listed_at = landing_listing(spark, data_dir)
@@ -48,6 +57,14 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.bronze.read()
 
 
+def bronze_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive intraday snapshots that are three days old, and return every row with the table that it is in."""
+    lake = lake_with_bronze(spark, data_dir)
+    maintenance.archive_old_snapshots(lake)
+    kept = lake.bronze.read().select(F.lit("bronze").alias("stored_in"), "*")
+    return kept.union(maintenance.archived_snapshots(lake).select(F.lit("archive"), "*"))
+
+
 def read_daily_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the JSON lines of the daily billing files, and return them as distinct typed rows."""
     lake = Lake.scratch(spark)

@@ -1,17 +1,22 @@
 """Silver, gold and the star schema, one by one and end to end."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from costlake.functions.times import utc_day
 from costlake.model import NAME_ONLY
 from costlake.operators import snapshots
 from costlake.operators.gold import with_trend
 from costlake.operators.relational import latest_partition, latest_time
 from costlake.operators.reports import summarize_by
 from costlake.operators.silver import silver
-from costlake.plans import layers, maintenance, refresh, serving
+from costlake.plans import ingest, layers, maintenance, refresh, serving
 from costlake.plans.lake import Lake
 from costlake.queries.workspace import lake_with_bronze, lake_with_gold, landing_listing, read_snapshots
-from costlake.sources.inputs import read_bronze, read_input, read_stored_dimension
+from costlake.sources.inputs import INPUT_SCHEMAS, read_bronze, read_input, read_stored_dimension
+from costlake.sources.streams import file_stream
 
 
 def typed_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +56,7 @@ def gold_newest_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def resource_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the serving dimension from gold: a dense key and the latest attributes of every resource."""
     lake = lake_with_gold(spark, data_dir)
-    serving.load_dimension(lake, lake.gold.read())
+    serving.load_star(lake, lake.gold.read())
     return lake.catalog.read(serving.DIMENSION)
 
 
@@ -65,14 +70,14 @@ def cost_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge today's resources into the stored dimension, keeping its keys, and say what each row underwent."""
     lake = Lake.scratch(spark)
-    lake.dimension.replace(read_stored_dimension(spark, data_dir))
+    lake.star.update_dimension(read_stored_dimension(spark, data_dir))
     return serving.merge_dimension(lake, with_trend(silver(read_bronze(spark, data_dir))))
 
 
 def incremental_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table of daily closes one ingest day at a time, counting how often late data restated each."""
-    lake = Lake.scratch(spark)
-    maintenance.catch_up_closes(lake, snapshots.typed_snapshots(read_bronze(spark, data_dir)))
+    lake = lake_with_bronze(spark, data_dir)
+    maintenance.catch_up_closes(lake)
     return lake.closes.read()
 
 
@@ -93,11 +98,39 @@ def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def stable_key_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly refresh on top of the stored dimension, so that every resource keeps the key it had."""
     lake = lake_with_bronze(spark, data_dir)
-    lake.dimension.replace(read_stored_dimension(spark, data_dir))
+    lake.star.update_dimension(read_stored_dimension(spark, data_dir))
     refresh.hourly_refresh(lake, *landing_listing(spark, data_dir), refresh.RefreshOptions(stable_keys=True))
     return serving.resource_summary(lake)
 
 
+def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update stored silver and gold with the landed files, and return the deletes and inserts that a copy needs."""
+    files, listed_at = landing_listing(spark, data_dir)
+    lake = lake_with_bronze(spark, data_dir)
+    layers.update_layers(lake)
+    ingest.load_landed_files(lake, files, listed_at.date())
+    layers.update_layers(lake, publish_changes=True)
+    return layers.change_feed(lake).drop("from_version")
+
+
+def land_then_refresh(spark: SparkSession, data_dir: str, landing_runs: int = 2) -> DataFrame:
+    """Land the topic in several runs and refresh at the start and end of its last day, as two separate jobs would.
+
+    Returns each served resource with a summary of its facts. The archived topic is fed to the landing job in the order
+    of this schedule.
+    """
+    lake, messages = lake_with_bronze(spark, data_dir), read_input(spark, data_dir, "cost_messages")
+    last_day = latest_time(messages, "arrived_at").date()
+    is_earlier = utc_day("arrived_at") < F.lit(last_day)
+    topic = f"{lake.root}/cost_messages"
+    for run_date, is_due in [(last_day - timedelta(days=1), is_earlier), (last_day, ~is_earlier)]:
+        for run in range(landing_runs):
+            messages.where(is_due & (F.pmod("msg_offset", F.lit(landing_runs)) == run)).write.parquet(topic, "append")
+            refresh.land_messages(lake, file_stream(spark, topic, INPUT_SCHEMAS["cost_messages"]))
+        refresh.refresh_landed(lake, run_date)
+    return serving.resource_summary(lake)
+
+
 def poll_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a first load from polled responses through every layer, and return the cost of each group."""
     lake = Lake.scratch(spark)

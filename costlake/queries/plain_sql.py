@@ -2,7 +2,8 @@
 
 The statements favour the obvious over the scalable, which makes them an independent check on the Spark jobs.
 A file names the files that it builds on in a line ``-- uses: first, second``. An entry ``first as table``
-puts that result in the place of an input table for all that follows.
+puts that result in the place of an input table for all that follows, and an entry ``(first)`` keeps the parts
+of that statement to itself.
 """
 
 from importlib.resources import files
@@ -32,7 +33,7 @@ def _with_dependencies(name: str) -> dict[str, str]:
     parts: dict[str, str] = {}
     for entry in uses:
         used, _, table = entry.strip().partition(" as ")
-        parts |= _with_dependencies(used)
+        parts |= {used[1:-1]: plain_sql(used[1:-1])} if used.startswith("(") else _with_dependencies(used)
         if table:
             parts[table] = f"SELECT * FROM {used}"
     return parts | {name: text}

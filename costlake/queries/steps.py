@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from costlake.model import RECORD, RESOURCE
 from costlake.operators import landing, lifecycle, relational, reports, responses, snapshots, star, usage
-from costlake.operators.bronze import stamp_ingest_date
+from costlake.operators.bronze import rows_at_minutes_of, stamp_ingest_date
 from costlake.operators.gold import partition_forecasts, with_trend
 from costlake.operators.messages import decode_records
 from costlake.operators.silver import silver
@@ -35,7 +35,7 @@ def merge_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that loading the landed files would add to bronze: a dry run."""
     _, listed_at = landing_listing(spark, data_dir)
     landed = stamp_ingest_date(read_landing(spark, data_dir), listed_at.date())
-    stored = read_bronze(spark, data_dir).where(relational.values_in(landed, ["usage_date"]))
+    stored = rows_at_minutes_of(landed, read_bronze(spark, data_dir))
     return relational.unseen_rows(landed, stored, RECORD)
 
 
@@ -98,9 +98,9 @@ def fact_with_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closing_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts at each day's last poll, which the report by date adds up."""
-    return reports.run_report(reports.CLOSING_FACTS, facts=lake_with_star(spark, data_dir).facts.read())
+    return reports.run_report(reports.CLOSING_FACTS, facts=lake_with_star(spark, data_dir).star.read().facts)
 
 
 def latest_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts at each resource's own last time, which the resource report shows."""
-    return reports.run_report(reports.LATEST_FACTS, facts=lake_with_star(spark, data_dir).facts.read())
+    return reports.run_report(reports.LATEST_FACTS, facts=lake_with_star(spark, data_dir).star.read().facts)

@@ -50,14 +50,7 @@ def lake_with_gold(spark: SparkSession, data_dir: str) -> Lake:
 
 
 def lake_with_star(spark: SparkSession, data_dir: str) -> Lake:
-    """A lake with both serving tables loaded and published."""
+    """A lake with both serving tables loaded and published, and the report views over them."""
     lake = Lake.scratch(spark)
     serving.load_star_from_bronze(lake, read_bronze(spark, data_dir))
     return lake
-
-
-def lake_with_reports(spark: SparkSession, data_dir: str) -> Lake:
-    """A lake with the serving tables and the report views over them."""
-    lake = lake_with_star(spark, data_dir)
-    serving.define_reports(lake)
-    return lake

@@ -7,7 +7,6 @@ from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from costlake.sources.folders import qualified
-from costlake.sources.tables import Table
 
 
 def _identifier(name: str) -> str:
@@ -30,17 +29,23 @@ class Catalog:
         """A table or view of this database as SQL names it."""
         return f"{_identifier(self.database)}.{_identifier(name)}"
 
-    def publish(self, name: str, table: Table) -> None:
-        """Show the current rows of ``table`` under a name.
+    def publish(self, name: str, schema: str, folder: str) -> None:
+        """Show a folder of Parquet files under a name.
 
         An existing catalog table is pointed at the new files, so its definition and the views on it stay,
         and no reader ever finds it empty or half loaded.
         """
-        home, folder = (_literal(qualified(self.spark, it)) for it in (self.location, table.folder()))
+        home, files = (_literal(qualified(self.spark, it)) for it in (self.location, folder))
         target = self.full_name(name)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} LOCATION {home}")
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {target} ({table.schema}) USING parquet LOCATION {folder}")
-        self.spark.sql(f"ALTER TABLE {target} SET LOCATION {folder}")
+        if self.has(name):
+            self.spark.sql(f"ALTER TABLE {target} SET LOCATION {files}")
+        else:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)} LOCATION {home}")
+            self.spark.sql(f"CREATE TABLE {target} ({schema}) USING parquet LOCATION {files}")
+
+    def withdraw(self, name: str) -> None:
+        """Take back a published name, if it exists. The files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(name)}")
 
     def define_view(self, name: str, sql: str) -> None:
         """Create or replace a view."""

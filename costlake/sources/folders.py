@@ -3,13 +3,17 @@
 This is the only module that removes anything, and it removes only folders that it created in the same run.
 """
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
+from functools import cached_property
+from itertools import count
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -19,7 +23,7 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 def _locate(spark: SparkSession, location: str):
     """The Hadoop file system of a location, and the location as its path."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -39,6 +43,50 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def children(spark: SparkSession, location: str) -> list[str]:
+    """The sorted entries of a folder, without the hidden ones that Spark's readers skip; none if it is missing."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return []
+    entries = (status.getPath().toString() for status in file_system.listStatus(path))
+    return sorted(entry for entry in entries if not entry.rpartition("/")[2].startswith(("_", ".")))
+
+
+def holds_data(spark: SparkSession, location: str) -> bool:
+    """Whether a location is, or has at any depth, a file that is neither empty nor hidden."""
+    file_system, path = _locate(spark, location)
+    status = file_system.getFileStatus(path)
+    return status.getLen() > 0 if status.isFile() else any(holds_data(spark, it) for it in children(spark, location))
+
+
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of all files under a location."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file; empty if it is missing."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return ""
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, location: str, text: str) -> None:
+    """Create a small file, or give it new content."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents where they are missing."""
     file_system, path = _locate(spark, location)
@@ -93,21 +141,36 @@ class Versions:
     """Numbered subfolders of one location, each of which counts only once it is marked complete.
 
     Writing beside the old data, not over it, lets a job read the table that it replaces, keeps that table
-    whole for readers meanwhile, and makes a job that dies halfway harmless.
+    whole for readers meanwhile, and makes a job that dies halfway harmless. A hint file names the newest version, so
+    that the folders need be listed only if a job died just while committing.
     """
 
     MARKER = "_COMPLETE"
+    HINT = "_NEWEST"
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
-        self._written: set[str] = set()
+        self._written: dict[str, set[str] | None] = {}
+
+    @staticmethod
+    def is_version(location: str) -> bool:
+        """Whether a location is named like a version folder."""
+        return location.rpartition("/")[2].startswith("version=")
 
     @staticmethod
     def number(folder: str | None) -> int:
         """The number of a version folder; 0 stands for no version."""
         return int(folder_value(folder)) if folder else 0
 
+    def folder(self, number: int) -> str:
+        """The folder of a version."""
+        return f"{self._root}/version={number:09d}"
+
+    def is_complete(self, number: int) -> bool:
+        """Whether a version was committed and is still there."""
+        return exists(self.spark, f"{self.folder(number)}/{self.MARKER}")
+
     def started(self) -> list[str]:
         """All version folders, complete or not, oldest first."""
         return glob(self.spark, f"{self.location}/version=*")
@@ -119,22 +182,56 @@ class Versions:
 
     def current(self) -> str | None:
         """The newest complete version folder, if there is one."""
+        try:
+            hint = read_text(self.spark, f"{self._root}/{self.HINT}")
+        except Py4JJavaError:
+            # The hint is being written at this very moment.
+            hint = ""
+        if hint.isdigit() and self.is_complete(int(hint)):
+            return self.folder(int(hint))
         return max(self.complete(), default=None)
 
+    def contents(self, number: int | None = None) -> dict:
+        """What the marker of a version says, by default that of the newest; nothing if there is no such version."""
+        folder = self.current() if number is None else self.folder(number)
+        return json.loads(folder and read_text(self.spark, f"{folder}/{self.MARKER}") or "{}")
+
     @contextmanager
-    def writing(self) -> Iterator[str]:
-        """Name the next version folder, and mark it complete if the block ends without an error."""
-        number = self.number(max(self.started(), default=None)) + 1
-        folder = qualified(self.spark, f"{self.location}/version={number:09d}")
+    def writing(self, contents: dict | None = None) -> Iterator[str]:
+        """Name the next version folder. If the block ends well, commit it with ``contents`` as they are by then."""
+        following = map(self.folder, count(self.number(self.current()) + 1))
+        folder = next(folder for folder in following if not exists(self.spark, folder))
         yield folder
-        file_system, marker = _locate(self.spark, f"{folder}/{self.MARKER}")
-        file_system.create(marker, False).close()
-        self._written.add(folder)
-
-    def reclaim(self, superseded: Iterable[str]) -> None:
-        """Remove those ``superseded`` version folders, or subfolders of them, that this very object wrote."""
-        for folder in superseded:
-            if folder in self._written or parent(folder) in self._written:
-                file_system, path = _locate(self.spark, folder)
+        marker = f"{folder}/{self.MARKER}"
+        write_text(self.spark, f"{marker}.draft", json.dumps(contents or {}))
+        # The hint goes first, so that it never names a version older than the newest.
+        write_text(self.spark, f"{self._root}/{self.HINT}", str(self.number(folder)))
+        file_system, draft = _locate(self.spark, f"{marker}.draft")
+        if not file_system.rename(draft, _locate(self.spark, marker)[1]):
+            raise OSError(f"{folder} could not be committed.")
+        self._written[folder] = None
+
+    def superseded(self, in_use: Iterable[str] = ()) -> list[str]:
+        """The versions before the current one; of those with subfolders ``in_use``, only their other subfolders."""
+        in_use, current = set(in_use), self.current() or ""
+        holders = {parent(folder) for folder in in_use}
+        older = [folder for folder in self.started() if folder < current]
+        parts = (part for folder in older if folder in holders for part in children(self.spark, folder))
+        return [folder for folder in older if folder not in holders] + [part for part in parts if part not in in_use]
+
+    def reclaim(self, in_use: Iterable[str] = ()) -> None:
+        """Remove what is ``superseded`` and was written by this very object."""
+        in_use = set(in_use)
+        holders = {parent(folder) for folder in in_use}
+        for folder in self._written.keys() - {self.current()}:
+            unused, parts = {folder}, self._written.pop(folder)
+            if folder in holders:
+                parts = parts or set(children(self.spark, folder))
+                unused, self._written[folder] = parts - in_use, parts & in_use
+            for location in unused:
+                file_system, path = _locate(self.spark, location)
                 file_system.delete(path, True)
-                self._written.discard(folder)
+
+    @cached_property
+    def _root(self) -> str:
+        return qualified(self.spark, self.location)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costlake.model import BRONZE_SCHEMA, DIMENSION_SCHEMA, FILE_LISTING_SCHEMA
 from costlake.operators.relational import conform
-from costlake.sources.streams import file_stream
+from costlake.sources.folders import scratch_folder
+from costlake.sources.streams import file_stream, replay
 
 INPUT_SCHEMAS = {
     # One HTTP answer of the cost service.
@@ -48,6 +49,11 @@ def stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return file_stream(spark, f"{data_dir}/{{{table}.parquet}}", INPUT_SCHEMAS[table])
 
 
+def replay_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table as a stream of more than one batch."""
+    return replay(spark, f"{data_dir}/{table}.parquet", INPUT_SCHEMAS[table], f"{scratch_folder(spark)}/{table}")
+
+
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw history of cost records."""
     return read_input(spark, data_dir, "bronze_costs")

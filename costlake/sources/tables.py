@@ -2,20 +2,23 @@
 
 Replaced files stay for the sake of running readers. Those that the same run wrote are removed at its next write.
 Those of earlier runs are only listed, by ``superseded``, for the lifecycle tools of the storage to reclaim.
+
+Files that another program left at a table's location are its content until the first write, which takes them over.
 """
 
 import secrets
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from costlake.operators.relational import conform, unseen_rows, values_in
-from costlake.sources.folders import Versions, folder_value, glob, make_folder, parent
+from costlake.sources.folders import Versions, folder_value, glob, make_folder, parent, stored_bytes
+from costlake.sources.plain_folders import read_plain_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MAX_FILES_PER_PARTITION = 32
@@ -23,7 +26,11 @@ _MAX_FILES_PER_PARTITION = 32
 
 @dataclass(frozen=True)
 class FileTable(ABC):
-    """The layout of a table. ``newest_first`` names a column by which each file is sorted, descending."""
+    """The layout of a table.
+
+    ``newest_first`` names a column by which each file is sorted, descending. ``other_names`` are the names that
+    another program may have given the columns.
+    """
 
     spark: SparkSession
     location: str
@@ -33,6 +40,7 @@ class FileTable(ABC):
     file_format: str = "parquet"
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
+    other_names: Mapping[str, str] = field(default_factory=dict)
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -46,6 +54,10 @@ class FileTable(ABC):
         """The number of the newest complete version, 0 if there is none."""
         return Versions.number(self.versions.current())
 
+    def note(self) -> dict:
+        """What the writer of the newest version said about it. It was stored in the same step as the rows."""
+        return self.versions.contents().get("note", {})
+
     @cached_property
     def versions(self) -> Versions:
         """The numbered folders that hold the table's files."""
@@ -55,19 +67,36 @@ class FileTable(ABC):
     def _struct(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
-    def _load(self, *folders: str) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).schema(self._struct).options(**self.read_options)
+    def _subfolders(self) -> dict[str, Column]:
+        """Tests by whose outcome the rows of a partition are filed apart."""
+        return {}
+
+    def _scan(self, *folders: str) -> DataFrame:
+        schema = "".join([self.schema, *(f", {name} boolean" for name in self._subfolders())])
+        reader = self.spark.read.format(self.file_format).schema(schema).options(**self.read_options)
         if not folders:
             return reader.load([]).limit(0)
         rows = reader.option("basePath", self.location).load(list(folders))
         if self.partition_by and self._struct[self.partition_by].dataType == StringType():
             # Spark files an empty partition value under null.
-            rows = rows.fillna("", [self.partition_by])
-        return conform(rows, self._struct)
+            return rows.fillna("", [self.partition_by])
+        return rows
+
+    def _load(self, *folders: str) -> DataFrame:
+        return conform(self._scan(*folders), self._struct)
+
+    def _foreign_rows(self) -> DataFrame | None:
+        layout = self._struct, self.file_format, self.partition_by, self.other_names
+        return read_plain_folder(self.spark, self.location, *layout)
+
+    def _unwritten(self) -> DataFrame:
+        foreign = self._foreign_rows()
+        return self._load() if foreign is None else foreign
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows = conform(rows, self._struct)
-        partitions = [self.partition_by] if self.partition_by else []
+        subfolders = self._subfolders()
+        rows = conform(rows, self._struct).withColumns(subfolders)
+        partitions = [self.partition_by, *subfolders] if self.partition_by else []
         if partitions and _tasks_per_shuffle(self.spark) > _MAX_FILES_PER_PARTITION:
             # Every task would leave a file in every partition. This gathers them, and still splits a large one.
             rows = rows.hint("rebalance", *partitions)
@@ -78,40 +107,52 @@ class FileTable(ABC):
         writer = writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
         writer.mode("append").save(folder)
 
-    def _save_version(self, rows: DataFrame, subfolders: Iterable[str] = ()) -> str:
-        self.versions.reclaim(self.superseded())
-        with self.versions.writing() as folder:
-            self._save(rows, folder)
-            for name in subfolders:
-                make_folder(self.spark, f"{folder}/{name}")
-        return folder
 
+class ReplaceableTable(FileTable):
+    """A table whose content can be swapped as a whole."""
+
+    @abstractmethod
+    def replace(self, rows: DataFrame, note: dict | None = None) -> None:
+        """Swap in new content in one step, with a new ``note`` or else the old. ``rows`` may come from the table."""
+
+    def take_over(self) -> None:
+        """Copy the files of another program, if that is what the table consists of, into its first version."""
+        if not self.version() and (foreign := self._foreign_rows()) is not None:
+            self.replace(foreign)
 
-class Table(FileTable):
+
+class Table(ReplaceableTable):
     """A table that is appended to or replaced as a whole. It is the content of its newest version."""
 
     def read(self) -> DataFrame:
         current = self.versions.current()
-        return self._load(current) if current else self._load()
+        return self._load(current) if current else self._unwritten()
 
     def read_newest(self) -> DataFrame:
         """The rows of the greatest partition, which is found from folder names without opening a file."""
-        current = self.versions.current()
-        folders = glob(self.spark, f"{current}/{self.partition_by}=*") if current else []
-        folders.sort(key=lambda folder: folder_value(folder).replace(_NULL_PARTITION, ""))
-        return self._load(*folders[-1:])
+        return self.read_partitions(sorted(self._partitions())[-1:])
+
+    def read_partitions(self, values: Collection[str]) -> DataFrame:
+        """The rows of some partitions. The files of the others are not even listed."""
+        return self._load(*(folder for value, folder in self._partitions().items() if value in values))
+
+    def partition_sizes(self) -> dict[str, int]:
+        """The bytes of each partition. Within a version they change exactly when rows are appended to it."""
+        return {value: stored_bytes(self.spark, folder) for value, folder in self._partitions().items()}
 
     def folder(self) -> str:
         """The folder that holds the table now; a missing table is created empty."""
+        self.take_over()
         if current := self.versions.current():
             return current
         with self.versions.writing() as folder:
             make_folder(self.spark, folder)
         return folder
 
-    def replace(self, rows: DataFrame) -> None:
-        """Swap in new content in one step. ``rows`` may be computed from the table itself."""
-        self._save_version(rows)
+    def replace(self, rows: DataFrame, note: dict | None = None) -> None:
+        self.versions.reclaim()
+        with self.versions.writing({"note": self.note() if note is None else note}) as folder:
+            self._save(rows, folder)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving the stored ones untouched."""
@@ -129,26 +170,51 @@ class Table(FileTable):
         self.append(unseen_rows(conform(rows, self._struct), stored, key))
 
     def superseded(self) -> list[str]:
-        current = self.versions.current() or ""
-        return [folder for folder in self.versions.started() if folder < current]
+        return self.versions.superseded()
+
+    def _partitions(self) -> dict[str, str]:
+        self.take_over()
+        current = self.versions.current()
+        folders = glob(self.spark, f"{current}/{self.partition_by}=*") if current else []
+        return {folder_value(folder).replace(_NULL_PARTITION, ""): folder for folder in folders}
 
 
-class UpsertTable(FileTable):
+class UpsertTable(ReplaceableTable):
     """A table partitioned by calendar period, in which a change rewrites only the periods that it touches.
 
-    A version holds just those partitions, and each partition is read from the newest version that has it. The
-    partition column must never be null.
+    A version holds just those partitions, and its marker says in which version each period lies. So neither reading
+    nor writing gets slower as versions pile up.
     """
 
     def read(self) -> DataFrame:
-        return self._load(*self._partitions().values())
-
-    def changed_since(self, version: int) -> DataFrame:
-        """The rows of the partitions that were written after the table had that ``version``."""
-        folders = self._partitions().values()
-        return self._load(*(folder for folder in folders if Versions.number(parent(folder)) > version))
+        return self._load(*self._partitions().values()) if self.version() else self._unwritten()
 
-    def upsert(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def read_newest(self) -> DataFrame:
+        """The rows of the greatest period."""
+        self.take_over()
+        periods = sorted(self._partitions(), key=lambda period: period.replace(_NULL_PARTITION, ""))
+        return self.read_periods(periods[-1:])
+
+    def read_periods(self, periods: Collection[str]) -> DataFrame:
+        """The rows of some periods."""
+        return self._load(*(folder for period, folder in self._partitions().items() if period in periods))
+
+    def periods(self, written_after: int = 0) -> set[str]:
+        """The periods that the table has, or those that were written after it had the given version."""
+        folders = self._partitions()
+        return {period for period, folder in folders.items() if Versions.number(parent(folder)) > written_after}
+
+    def periods_of(self, rows: DataFrame) -> set[str]:
+        """The periods in which ``rows`` has a row. One value per calendar period is collected."""
+        name = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        return {period for (period,) in rows.select(name).distinct().collect()}
+
+    def replace(self, rows: DataFrame, note: dict | None = None) -> None:
+        self.rewrite(self.periods(), rows, note)
+
+    def upsert(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], note: dict | None = None
+    ) -> DataFrame:
         """Merge ``changes`` in one step, and return the new content of the partitions that they touch.
 
         ``combine`` gets the stored rows of those partitions together with the changes, and reduces them to the
@@ -156,38 +222,63 @@ class UpsertTable(FileTable):
         """
         changes = conform(changes, self._struct)
         touched = self._touched(changes)
-        return self._load(self._rewrite(touched, combine(self._load(*touched.values()).unionByName(changes))))
+        return self.rewrite(touched, combine(self.read_periods(touched).unionByName(changes)), note)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Swap in new content, in one step, for the partitions that ``rows`` has."""
-        self._rewrite(self._touched(rows), rows)
+        self.rewrite(self._touched(rows), rows)
+
+    def rewrite(self, periods: Iterable[str], rows: DataFrame, note: dict | None = None) -> DataFrame:
+        """In one step drop ``periods`` and make ``rows`` the whole content of theirs. Returns them as stored."""
+        folders = self._partitions()
+        self.versions.reclaim(in_use=folders.values())
+        places = {period: Versions.number(parent(folders[period])) for period in folders.keys() - set(periods)}
+        with self.versions.writing({"note": self.note() if note is None else note, "places": places}) as folder:
+            self._save(rows, folder)
+            written = glob(self.spark, f"{folder}/{self.partition_by}=*")
+            places.update(dict.fromkeys(map(folder_value, written), Versions.number(folder)))
+        return self._load(*written)
 
     def superseded(self) -> list[str]:
-        current = self.versions.current() or ""
-        live = set(self._partitions().values())
-        in_use = {parent(folder) for folder in live}
-        whole = [folder for folder in self.versions.started() if folder < current and folder not in in_use]
-        return whole + [folder for folder in self._all_folders() if parent(folder) in in_use and folder not in live]
-
-    def _all_folders(self) -> list[str]:
-        return glob(self.spark, f"{self.location}/version=*/{self.partition_by}=*")
+        return self.versions.superseded(in_use=self._partitions().values())
 
     def _partitions(self) -> dict[str, str]:
         """The current folder of every period."""
-        complete = set(self.versions.complete())
-        return {folder_value(folder): folder for folder in self._all_folders() if parent(folder) in complete}
-
-    def _touched(self, rows: DataFrame) -> dict[str, str]:
-        """The stored partitions in which ``rows`` has a row. One value per calendar period is collected."""
-        stored = self._partitions()
-        if not stored:
-            return {}
-        periods = rows.select(F.col(self.partition_by).cast("string")).distinct().collect()
-        return {period: stored[period] for (period,) in periods if period in stored}
-
-    def _rewrite(self, periods: Iterable[str], rows: DataFrame) -> str:
-        # A partition that loses all its rows still needs a folder, to hide its earlier version.
-        return self._save_version(rows, [f"{self.partition_by}={period}" for period in periods])
+        places = self.versions.contents().get("places")
+        if places is None:
+            # Markers from before they named places: each period lies in the newest version that has it.
+            versions = self.versions.complete()
+            return {folder_value(it): it for one in versions for it in glob(self.spark, f"{one}/{self.partition_by}=*")}
+        return {period: f"{self.versions.folder(at)}/{self.partition_by}={period}" for period, at in places.items()}
+
+    def _touched(self, rows: DataFrame) -> set[str]:
+        self.take_over()
+        return self.periods_of(rows) if self.version() else set()
+
+
+class BatchLog(FileTable):
+    """A table that only grows, by whole batches. Each is a version of its own, so it arrives in one step."""
+
+    def read(self) -> DataFrame:
+        return self.read_batches(self.batches())
+
+    def read_batches(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows of some batches."""
+        return self._load(*map(self.versions.folder, numbers))
+
+    def batches(self, after: int = 0) -> list[int]:
+        """The numbers of the complete batches beyond a given one. Earlier ones are not looked at."""
+        return [number for number in range(after + 1, self.version() + 1) if self.versions.is_complete(number)]
+
+    def append(self, rows: DataFrame) -> int:
+        """Add a batch, and return its number."""
+        with self.versions.writing() as folder:
+            self._save(rows, folder)
+        return Versions.number(folder)
+
+    def superseded(self) -> list[str]:
+        current, complete = self.versions.current() or "", set(self.versions.complete())
+        return [folder for folder in self.versions.started() if folder < current and folder not in complete]
 
 
 def superseded_in(owner: object) -> list[str]:

@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costlake.model import FILE_LISTING_SCHEMA
+from costlake.operators.relational import conform
 from costlake.sources.folders import qualified
 from costlake.sources.tables import Table
 
@@ -34,7 +36,7 @@ def read_landing_bucket(spark: SparkSession, bucket: str) -> DataFrame:
     """The files at every depth of a bucket, with the columns of the ``landing_files`` input table.
 
     Files are opened only if ``file_text`` is used. Spark does not list empty files or names that start with
-    '_' or '.'; to have those expire as well, pass an inventory of the bucket to the jobs instead.
+    '_' or '.'; to have those expire as well, give the jobs an inventory of the bucket too.
     """
     return _listing(spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(bucket), bucket)
 
@@ -45,6 +47,17 @@ def stream_landing_bucket(spark: SparkSession, bucket: str, files_per_batch: int
     return _listing(reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(bucket), bucket)
 
 
+def read_inventory(spark: SparkSession, location: str) -> DataFrame:
+    """A Parquet listing of a bucket with ``object_name``, ``modified_at`` and ``size_bytes``, as stores can export."""
+    return conform(spark.read.parquet(location), FILE_LISTING_SCHEMA)
+
+
+def list_files(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The data files in some folders under their full names, with the columns of an inventory. None is opened."""
+    files = spark.read.format("binaryFile").load(folders)
+    return conform(files.toDF("object_name", "modified_at", "size_bytes", "content"), FILE_LISTING_SCHEMA)
+
+
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The daily billing files of a folder, with the columns of the ``export_lines`` input table."""
     lines = spark.read.text(folder, pathGlobFilter="*.json")

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from costlake.functions.paths import landing_name
 from costlake.functions.records import WIRE_NAMES
-from costlake.functions.times import parse_day
+from costlake.functions.times import parse_compact_day
 from costlake.model import RECORD
 from costlake.operators.messages import decode_records, landing_flaw
 from costlake.operators.relational import greatest_row
 from costlake.session import side_by_side
-from costlake.sources.tables import Table, UpsertTable
+from costlake.sources.folders import read_text, write_text
+from costlake.sources.tables import BatchLog, UpsertTable
+from costlake.sources.text_files import list_files
 from costlake.streaming.job import TableJob
 
 # What makes two messages the same landed record. By name, resources that share a name overwrite each other.
@@ -25,7 +27,9 @@ _WIRE_SCHEMA = "PreTaxCost double, UsageDate string, ResourceGroup string, Resou
 class Landing(TableJob):
     """Keeps the last record written under each ``key``; ``position`` names the columns that order messages.
 
-    Records share JSON Lines files, one folder per hour, since an object for each would swamp any store.
+    The streaming job only appends each batch to ``arrivals`` as JSON Lines, so its cost never grows, and the last write
+    is settled on reading. Whoever loads the records folds the arrivals into ``settled``, one folder per hour. Each
+    table has a single writer, so landing and loading can be scheduled apart and may overlap.
     """
 
     def __init__(
@@ -39,10 +43,11 @@ class Landing(TableJob):
         self.key = key
         self.position = position
         positions = ", ".join(f"{name} bigint" for name in position)
-        schema = f"object_name string, {positions}, {_WIRE_SCHEMA}, usage_hour string"
-        self.records = UpsertTable(spark, f"{location}/records", schema, "usage_hour", file_format="json")
-        self.rejects = Table(spark, f"{location}/rejects", f"{positions}, payload string, flaw string")
-        self.handed_over = Table(spark, f"{location}/handed_over", "records_version bigint")
+        schema = f"object_name string, {positions}, {_WIRE_SCHEMA}"
+        self.arrivals = BatchLog(spark, f"{location}/arrivals", schema, file_format="json")
+        self.set_aside = BatchLog(spark, f"{location}/rejects", f"{positions}, payload string, flaw string")
+        settled = f"{schema}, settled_with bigint, usage_hour string"
+        self.settled = UpsertTable(spark, f"{location}/records", settled, "usage_hour", file_format="json")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         decoded = decode_records(stream).withColumn("flaw", landing_flaw())
@@ -55,21 +60,56 @@ class Landing(TableJob):
         )
 
     def merge(self, batch: DataFrame) -> None:
-        records = batch.where("flaw IS NULL").withColumn("usage_hour", _hour_in_name()).withColumnsRenamed(WIRE_NAMES)
         side_by_side(
             self.spark,
-            lambda: self.records.upsert(records, lambda rows: greatest_row(rows, self.key, self.position)),
-            lambda: self.rejects.append_unseen(batch.where("flaw IS NOT NULL"), self.position),
+            lambda: self.arrivals.append(batch.where("flaw IS NULL").withColumnsRenamed(WIRE_NAMES)),
+            lambda: self.set_aside.append(batch.where("flaw IS NOT NULL")),
         )
 
     def result(self) -> DataFrame:
-        return self._as_records(self.records.read())
-
-    def hand_over(self, load: Callable[[DataFrame], None]) -> None:
-        """Give ``load`` the records of every hour that has changed since it last succeeded."""
-        last, version = self.handed_over.read().first(), self.records.version()
-        load(self._as_records(self.records.changed_since(last.records_version if last else 0)))
-        self.handed_over.replace(self.spark.range(1, numPartitions=1).withColumn("records_version", F.lit(version)))
+        pending = self.arrivals.read_batches(self.arrivals.batches(after=self._settled_batch()))
+        return self._as_records(self._last_writes(pending.unionByName(self.settled.read().select(*pending.columns))))
+
+    def rejects(self) -> DataFrame:
+        """The messages that could not land, each once."""
+        return self.set_aside.read().distinct()
+
+    def settle(self) -> None:
+        """Fold new arrivals into the hours that they touch. Their files are not opened again."""
+        if batches := self.arrivals.batches(after=self._settled_batch()):
+            filed = {"settled_with": F.lit(batches[-1]), "usage_hour": _hour_in_name()}
+            arrived = self.arrivals.read_batches(batches).withColumns(filed)
+            self.settled.upsert(arrived, self._last_writes, {"batch": batches[-1]})
+
+    def hand_over(self, load: Callable[[DataFrame], None]) -> bool:
+        """Give ``load`` the records that have come since it last succeeded, if any. False if none has ever landed."""
+        self.settle()
+        handed, settled = self._progress("_HANDED_OVER", "0 0"), (self._settled_batch(), self.settled.version())
+        if hours := self.settled.periods(written_after=handed[1]):
+            load(self._as_records(self.settled.read_periods(hours).where(F.col("settled_with") > handed[0])))
+            write_text(self.spark, f"{self.location}/_HANDED_OVER", "{} {}".format(*settled))
+        return bool(self.settled.periods())
+
+    def retire_loaded(self, retire: Callable[[DataFrame], None]) -> None:
+        """Give ``retire`` a listing of the arrival files that were handed over since it last succeeded."""
+        (retired,), (handed, _) = self._progress("_RETIRED", "0"), self._progress("_HANDED_OVER", "0 0")
+        if batches := [batch for batch in self.arrivals.batches(after=retired) if batch <= handed]:
+            retire(list_files(self.spark, list(map(self.arrivals.versions.folder, batches))))
+            write_text(self.spark, f"{self.location}/_RETIRED", str(handed))
+
+    def superseded(self) -> list[str]:
+        settled = [batch for batch in self.arrivals.batches() if batch <= self._settled_batch()]
+        # The newest batch stays, so that its number is not given out again.
+        return [*super().superseded(), *map(self.arrivals.versions.folder, settled[:-1])]
+
+    def _settled_batch(self) -> int:
+        return self.settled.note().get("batch", 0)
+
+    def _progress(self, name: str, default: str) -> list[int]:
+        return list(map(int, (read_text(self.spark, f"{self.location}/{name}") or default).split()))
+
+    def _last_writes(self, rows: DataFrame) -> DataFrame:
+        return greatest_row(rows, self.key, self.position)
 
     def _as_records(self, landed: DataFrame) -> DataFrame:
         columns = [F.col(wire_name).alias(name) for name, wire_name in WIRE_NAMES.items()]
@@ -77,7 +117,12 @@ class Landing(TableJob):
 
 
 def _hour_in_name() -> Column:
-    """The hour that an object name ends in. Taken from the name, it is the same for all that overwrite it."""
+    """The hour that an object name ends in. Taken from the name, it is the same for all that overwrite it.
+
+    A misspelt time is filed under its day, so that only texts without any date share a folder for good.
+    """
     hour = F.regexp_extract("object_name", r"(\d{4}_\d\d_\d\d_[012]\d)_\d\d\.json\z", 1)
-    is_real = parse_day(F.translate(F.substring(hour, 1, 10), "_", "-")).isNotNull()
-    return F.when(is_real, hour).otherwise("undated")
+    day = F.regexp_extract("object_name", r"_(\d{4}_?\d\d_?\d\d)(?:\D.{0,16})?\.json\z", 1)
+    period = F.when(hour != "", hour).otherwise(F.translate(day, "_", ""))
+    is_real = parse_compact_day(F.substring(F.translate(period, "_", ""), 1, 8)).isNotNull()
+    return F.when(is_real, period).otherwise("undated")

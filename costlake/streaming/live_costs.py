@@ -15,7 +15,7 @@ _READING = "resource_path string, usage_ts timestamp, msg_offset bigint, cost do
 class CostTrend(TableJob):
     """Keeps the two newest readings of every path, which give its latest cost, change, trend and status.
 
-    Readings are filed by their own day, so those of resources long gone are never rewritten.
+    Two are kept for each day and the choice among days is made on reading, so a batch touches only its own days.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -26,12 +26,11 @@ class CostTrend(TableJob):
         return conform(accepted_snapshots(stream), _READING)
 
     def merge(self, batch: DataFrame) -> None:
-        # The readings that the batch may displace count as changes too, so that their days are rewritten.
-        displaced = self.readings.read().join(batch.select("resource_path").distinct(), "resource_path", "left_semi")
-        self.readings.upsert(batch.unionByName(displaced), _two_newest)
+        self.readings.upsert(batch, lambda rows: _two_newest(_last_writes(rows), "resource_path", "usage_day"))
 
     def result(self) -> DataFrame:
-        readings = self.readings.read()
+        stored = self.readings.read()
+        readings = _two_newest(stored, "resource_path")
         latest = readings.groupBy("resource_path").agg(
             F.max("usage_ts").alias("last_ts"),
             F.max_by("cost", "usage_ts").alias("cost"),
@@ -40,13 +39,16 @@ class CostTrend(TableJob):
         return (
             latest.withColumn("pct_change", percent_change(F.col("cost"), F.col("previous_cost")))
             .withColumn("trend", trend_label(F.col("pct_change")))
-            .withColumn("status", status_label(F.col("last_ts") == high_water_mark(readings, "usage_ts")))
+            .withColumn("status", status_label(F.col("last_ts") == high_water_mark(stored, "usage_ts")))
         )
 
 
-def _two_newest(readings: DataFrame) -> DataFrame:
-    minutes = greatest_row(readings, ["resource_path", "usage_ts"], ["msg_offset"])
-    age = F.row_number().over(Window.partitionBy("resource_path").orderBy(F.desc("usage_ts")))
+def _last_writes(readings: DataFrame) -> DataFrame:
+    return greatest_row(readings, ["resource_path", "usage_ts"], ["msg_offset"])
+
+
+def _two_newest(minutes: DataFrame, *key: str) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("usage_ts")))
     return minutes.withColumn("_age", age).where(F.col("_age") <= 2).drop("_age")
 
 

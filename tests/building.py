@@ -1,17 +1,19 @@
 """Building small inputs. Every path, id and cost in the tests is made up."""
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from costlake.plans.lake import Lake
 from costlake.sources.inputs import INPUT_SCHEMAS
 
 DAY = "2025-07-11"
@@ -78,6 +80,16 @@ def write_inputs(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     return str(folder)
 
 
+def local(location: str) -> Path:
+    """The path of a location on this machine."""
+    return Path(location.removeprefix("file://").removeprefix("file:"))
+
+
+def reopened(lake: Lake) -> Lake:
+    """The same lake as the next run of a job finds it."""
+    return Lake(lake.spark, lake.root, lake.catalog.database)
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -101,3 +113,12 @@ class StoppedError(Exception):
 def stop(*_args, **_kwargs) -> None:
     """A replacement for any function, at which the job then dies."""
     raise StoppedError
+
+
+@contextmanager
+def stopping(owner: object, name: str, when: Callable[..., bool] = lambda *_: True) -> Iterator[None]:
+    """Expect the job in a block to die at the first call of a function whose arguments satisfy ``when``."""
+    original = getattr(owner, name)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StoppedError):
+        patch.setattr(owner, name, lambda *args, **named: stop() if when(*args) else original(*args, **named))
+        yield

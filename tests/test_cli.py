@@ -9,7 +9,7 @@ import pytest
 
 from costlake.cli import main
 from costlake.sources.text_files import read_landing_bucket
-from tests.building import add_file, at, path, record, response
+from tests.building import add_file, at, frame, landed, path, record, response, snapshot
 from tests.comparing import assert_rows
 
 
@@ -112,3 +112,36 @@ def test_stream_and_query(spark, tmp_path, capsys):
 
     main(["query", "stream_dedupe", "--data", str(tmp_path), "--output", str(tmp_path / "result")], spark)
     assert spark.read.parquet(str(tmp_path / "result")).count() == 1
+
+
+def test_an_inventory_lets_hidden_and_empty_files_expire(lake, bucket, tmp_path, on_lake):
+    names = ["inbound/_x.json", "inbound/.x.json", "inbound/empty.json"]
+    add_file(tmp_path, "landing_files", [landed(name, "", "10:00") for name in names])
+    arguments = bucket, "--inventory", tmp_path / "landing_files.parquet", "--run-time", "2025-07-11T12:00"
+    listed = on_lake("cleanup", *arguments)
+    assert all(name in listed for name in names) and lake.retired_files.read().isEmpty()
+
+    on_lake("refresh", *arguments, "--retire-files")
+    assert_rows(lake.retired_files.read().select("object_name"), [(name,) for name in names])
+    assert "inbound" not in on_lake("cleanup", *arguments)
+
+
+def test_the_scheduled_jobs_carry_on_from_an_imported_history(spark, lake, tmp_path, on_lake, capsys):
+    history = [snapshot("vm", "2025-07-01T10:00", 1.0), snapshot("vm", "2025-07-01T11:00", 4.0)]
+    frame(spark, "bronze_costs", history).write.orc(str(tmp_path / "old"), partitionBy="data_ref")
+    on_lake("import-bronze", tmp_path / "old", "--layer-format", "orc")
+    for time in ("10:00", "10:05"):
+        add_file(tmp_path, "usage_charges", [(int(time[-1]), at(time), at(time), 0.5, "rg-app", path("vm"), "BRL")])
+        topic = on_lake("poll", tmp_path / "usage_charges.parquet", "--run-time", at(time).isoformat()).strip()
+        on_lake("land", "--topic", topic)
+        on_lake("refresh-landed", "--run-time", at(time).isoformat(), "--publish-changes")
+
+    assert_rows(lake.catalog.read("resource_totals"), [("vm", 4.5)])
+    assert on_lake("changes").count("|insert") == 2
+    on_lake("archive")
+    assert (lake.bronze.read().count(), on_lake("closes")) == (3, "2 ingest days applied\n")
+
+    add_file(tmp_path, "daily_exports", [("a", "f.json", 3.5, 20250710, "rg-app", path("vm"), "BRL")])
+    exports = str(tmp_path / "daily_exports.parquet")
+    main(["alerts", exports, "--factor", "1", "--topic", topic, "--location", str(tmp_path / "alerts")], spark)
+    assert "|0.5      |0.25       |2025-07-11" in capsys.readouterr().out

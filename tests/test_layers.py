@@ -97,7 +97,6 @@ def test_stable_keys_survive_new_resources(lake, bronze):
 
 def test_views_show_a_reload_without_being_defined_again(lake, bronze):
     serving.load_star_from_bronze(lake, bronze(snapshot("vm", "10:00", 1.0)))
-    serving.define_reports(lake)
     assert tuples(lake.catalog.read("resource_totals")) == [("vm", 1.0)]
 
     serving.load_star_from_bronze(lake, bronze(snapshot("db", "10:00", 2.0)))

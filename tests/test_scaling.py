@@ -18,11 +18,13 @@ from costlake.operators.relational import join_on, latest_partition, values_in
 from costlake.operators.silver import silver
 from costlake.operators.skew import CROWDED_ROWS_SETTING, crowded_keys, lookup
 from costlake.operators.snapshots import parsed_snapshots
-from costlake.operators.usage import in_lookback
+from costlake.operators.usage import in_lookback, poll_messages
+from costlake.plans import layers
 from costlake.sources.folders import materialize
 from costlake.sources.inputs import read_bronze
 from tests.building import at, frame, path, settings, snapshot
 from tests.comparing import assert_matches_plain_sql, assert_rows
+from tests.measuring import plan_of, rows_read
 
 ROWS = 60_000
 # Thresholds scaled down, so that a test-sized table is planned as a huge one would be.
@@ -50,10 +52,6 @@ def hot_bronze(spark):
     return materialize(rows)
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def assert_evenly_spread(rows) -> None:
     tasks = Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
     assert max(tasks.values()) < tasks.total() / 10
@@ -83,8 +81,18 @@ def test_no_task_gets_much_of_a_hot_series_even_if_it_is_all_one_minute(spark, h
 
 def test_ordinary_silver_shuffles_its_rows_once(hot_bronze):
     shuffle_keys = re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(silver(hot_bronze)))
-    # The shuffle by usage_date carries only the distinct minutes, on the way to the newest poll.
-    assert [key for key in shuffle_keys if key != "usage_date"] == ["_hash"]
+    assert shuffle_keys == ["_hash"]
+
+
+def test_silver_is_built_in_two_scans_of_bronze(spark, lake, hot_bronze):
+    assert 2 * ROWS <= rows_read(spark, lambda: layers.rebuild_silver(lake, hot_bronze)) < 2.1 * ROWS
+
+
+def test_the_period_of_one_poll_reaches_the_scan(spark):
+    charges = materialize(frame(spark, "usage_charges", [(1, at("10:00"), at("10:00"), 1.0, "rg", "vm", "BRL")]))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "500"}):
+        plan = plan_of(poll_messages(charges, at("2025-07-11T10:00:30")))
+    assert "GreaterThanOrEqual(used_at," in plan and "LessThan(used_at," in plan
 
 
 def test_no_task_gets_much_of_a_hot_resource_in_the_star(spark, hot_bronze):
@@ -137,7 +145,7 @@ def test_a_batch_reads_only_the_stored_partitions_and_minutes_it_shares(spark, l
     assert_rows(nearby, stored[:1])
     plan = plan_of(nearby)
     assert "EqualTo(usage_date,2025-07-11T10:00)" in plan and "PartitionFilters: []" not in plan
-    assert {file.split("/")[-2] for file in lake.bronze.read_newest().inputFiles()} == {"data_ref=2025-07-11"}
+    assert {file.split("/")[-3] for file in lake.bronze.read_newest().inputFiles()} == {"data_ref=2025-07-11"}
 
 
 @pytest.mark.parametrize(("batch_size", "kept"), [(3, 3), (4, 10), (31, 100)])

@@ -1,7 +1,6 @@
 """File tables: atomic writes, and what is and is not removed."""
 
 from datetime import date
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,17 +12,13 @@ from costlake.operators.relational import greatest_row
 from costlake.sources import folders
 from costlake.sources.tables import Table, UpsertTable
 from costlake.sources.text_files import csv_table
-from tests.building import arrow_table, at, frame
+from tests.building import arrow_table, at, frame, local
 from tests.comparing import assert_rows, tuples
 
 SCHEMA = "name string, amount int, day date"
 MONDAY, TUESDAY = date(2025, 7, 7), date(2025, 7, 8)
 
 
-def local(location: str) -> Path:
-    return Path(location.removeprefix("file:"))
-
-
 def keep_greatest(rows):
     return greatest_row(rows, ["name"], ["amount"])
 
@@ -111,6 +106,33 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path, rows
     assert len(table.superseded()) == 1
 
 
+def test_an_upsert_looks_at_as_few_folders_after_2000_versions_as_after_20(spark, tmp_path, rows, monkeypatch):
+    def lookups(versions: int) -> int:
+        location = tmp_path / str(versions)
+        for number in range(1, versions):
+            (location / f"version={number:09d}" / f"day={MONDAY}").mkdir(parents=True)
+            (location / f"version={number:09d}" / "_COMPLETE").write_text('{"places": {}}')
+        UpsertTable(spark, str(location), SCHEMA, "day").upsert(rows(("a", 1, MONDAY)), keep_greatest)
+        visited, locate = [], folders._locate
+        with monkeypatch.context() as patch:
+            patch.setattr(folders, "_locate", lambda *args: visited.append(args[1]) or locate(*args))
+            UpsertTable(spark, str(location), SCHEMA, "day").upsert(rows(("a", 2, MONDAY)), keep_greatest)
+        assert not any("version=*" in pattern for pattern in visited)
+        return len(visited)
+
+    assert lookups(20) == lookups(2_000)
+
+
+def test_a_stop_between_hint_and_marker_leaves_the_old_version(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), SCHEMA)
+    table.replace(rows(("a", 1, MONDAY)), {"built": "first"})
+    folders.make_folder(spark, table.versions.folder(2))
+    folders.write_text(spark, f"{tmp_path}/{table.versions.HINT}", "2")
+    assert (table.version(), table.note(), table.read().count()) == (1, {"built": "first"}, 1)
+    table.replace(rows())
+    assert (table.version(), table.note(), table.read().count()) == (3, {"built": "first"}, 0)
+
+
 def test_a_partition_that_loses_its_last_row_stays_empty(spark, tmp_path, rows):
     table = UpsertTable(spark, str(tmp_path), SCHEMA, "day")
     table.upsert(rows(("a", 1, MONDAY)), keep_greatest)
