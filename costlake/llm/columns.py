@@ -2,7 +2,6 @@
 
 import json
 import string
-from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,11 +20,6 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(or_empty("text")).alias("text_hash"))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often and however deep in a lambda ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def literal(value: object, data_type: str) -> Column:
     """Nested lists and dictionaries as one constant of the plan."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -109,7 +109,8 @@ class ByteGRU:
             gradient.recurrent[way] += states[time].T @ to_carried
             to_state = to_state * gates[_UPDATE] + (to_carried @ self.recurrent[way].swapaxes(1, 2)).sum(axis=0)
         for gate, unit in np.ndindex(3, errors.shape[-1]):
-            gradient.inputs[way, gate, :, unit] = np.bincount(sequences.ravel(), to_inputs[gate, ..., unit].ravel(), PAD + 1)
+            slopes = to_inputs[gate, ..., unit].ravel()
+            gradient.inputs[way, gate, :, unit] = np.bincount(sequences.ravel(), slopes, PAD + 1)
 
     def _softmax(self, states: list[np.ndarray]) -> np.ndarray:
         scores = sum(np.tensordot(self.outputs[way], states[way], (1, 2)) for way in range(2))

@@ -10,7 +10,8 @@ import xxhash
 # Element classes of the HTML standard.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 PROSE_TAGS = frozenset(
-    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td tfoot th thead tr ul".split()
+    "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td tfoot th thead "
+    "tr ul".split()
 )
 BOX_TAGS = frozenset(
     "address article aside center details dialog div fieldset footer form header hgroup legend main menu nav section "
@@ -62,8 +63,8 @@ class Page:
     """The text ``pieces`` of a page and its ``elements`` that hold text, both in page order.
 
     Scripts, styles, comments and the title are no text. References are decoded, and blocks and line breaks are set off
-    by white space. ``prose_chars`` of a block counts its own text outside links. A ``digest`` covers the tags and text of
-    a subtree but no attributes, which often carry counters. Missing end tags are implied and stray ones ignored.
+    by white space. ``prose_chars`` of a block counts its own text outside links. A ``digest`` covers the tags and text
+    of a subtree but no attributes, which often carry counters. Missing end tags are implied and stray ones ignored.
     """
 
     def __init__(self, source: str):

@@ -94,8 +94,8 @@ def train(documents: DataFrame, training: Training = Training()) -> LanguageMode
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: ``doc_id``, ``lang_pred``, its pooled probability as ``score``, and the ``shares`` of all languages.
 
-    Only the text is looked at. If it is null or has no letter, or the model knows no language, the prediction is ``und``
-    with a score of 0. Ties go to the language that sorts first.
+    Only the text is looked at. If it is null or has no letter, or the model knows no language, the prediction is
+    ``und`` with a score of 0. Ties go to the language that sorts first.
     """
     shared = share(documents.sparkSession, model)
 
@@ -106,7 +106,8 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.record_batch({"doc_id": chunk["doc_id"], "pooled": shares})
 
     readable = F.when(_has_letter(), F.col("text")).otherwise("").cast("binary").alias("text")
-    rows = documents.select(F.col("doc_id").cast("long"), readable).mapInArrow(predict, "doc_id long, pooled array<double>")
+    texts = documents.select(F.col("doc_id").cast("long"), readable)
+    rows = texts.mapInArrow(predict, "doc_id long, pooled array<double>")
     languages = literal(model.languages, "array<string>")
     best = F.coalesce(F.array_max("pooled"), F.lit(0.0))
     language = F.when(best > 0, languages[F.array_position("pooled", best) - 1]).otherwise(UNDETERMINED)

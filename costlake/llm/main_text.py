@@ -6,10 +6,11 @@ recur.
 """
 
 import re
+from collections import Counter
 from collections.abc import Container, Iterable, Iterator
 from itertools import compress
 
-from costlake.llm.html_tree import BLOCK_TAGS, PROSE_TAGS, Element, Page
+from costlake.llm.html_tree import BLOCK_TAGS, BOX_TAGS, PROSE_TAGS, Element, Page
 
 # Elements, and words in class names, ids and roles, that mark what is not the article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select svg template".split())
@@ -39,23 +40,23 @@ def content_digest(page: Page) -> int:
     return max(articles, key=lambda article: article.chars, default=page.root).digest
 
 
-def main_text(page: Page, recurring: Container[int], sitewide: Container[int], use_markup: bool) -> tuple[str, int, int]:
+def main_text(
+    page: Page, recurring: Container[int], sitewide: Container[int], use_markup: bool
+) -> tuple[str, int, int]:
     """The text that remains, and how many characters were removed as template and then by markup.
 
-    ``recurring`` subtrees are removed unless they are or hold prose of the article; that goes only if it is ``sitewide``.
+    ``recurring`` subtrees are removed, but the prose of the article only if it is ``sitewide``.
     """
     kept = bytearray(b"\1") * len(page.pieces)
     furniture = list(_furniture(page)) if use_markup else []
     visible = _outside(page.elements, furniture)
     body = _body(visible, recurring, sitewide)
     articles = _articles(visible, body) if use_markup else []
+    prose, frame = _prose_of(visible, [body, *articles]), _holders([body])
 
     def is_template(element: Element) -> bool:
-        if body and element.holds(body):
-            return False
-        if element.tag == "h1" or (body and _is_prose_of(element, [body, *articles])):
-            return element.digest in sitewide
-        return True
+        needed = sitewide if element.tag == "h1" or element in prose else recurring
+        return element.digest in needed and element not in frame
 
     def remove(spans: Iterable[tuple[int, int]]) -> int:
         before = sum(map(len, compress(page.pieces, kept)))
@@ -63,8 +64,7 @@ def main_text(page: Page, recurring: Container[int], sitewide: Container[int], u
             kept[start:end] = bytes(end - start)
         return before - sum(map(len, compress(page.pieces, kept)))
 
-    repeats = (element for element in page.elements if element.digest in recurring and is_template(element))
-    as_template = remove((element.start, element.end) for element in _outermost(repeats))
+    as_template = remove((element.start, element.end) for element in _outermost(filter(is_template, page.elements)))
     edges = [0, *(edge for article in articles for edge in (article.start, article.end)), len(kept)] if articles else []
     by_markup = remove([*((element.start, element.end) for element in furniture), *zip(edges[::2], edges[1::2])])
     text = "".join(piece for piece, stays in zip(page.pieces, kept) if stays or piece == " ")
@@ -72,22 +72,19 @@ def main_text(page: Page, recurring: Container[int], sitewide: Container[int], u
 
 
 def _furniture(page: Page) -> Iterator[Element]:
-    """The outermost elements that declare themselves as furniture, but for those that merely wrap the article."""
-    headlines = [element for element in page.elements if element.tag == "h1"]
-    articles = list(_outermost(element for element in page.elements if element.tag == "article"))
-    headed = [article for article in articles if any(map(article.holds, headlines))]
-    anchors = [*filter(_is_main, page.elements), *sorted(headed, key=lambda article: -article.chars)[:1]]
+    """The outermost elements that declare themselves as furniture, but for those that wrap or head the article."""
+    headed = _holders(_tagged(page.elements, "h1"))
+    articles, mains = _tagged(page.elements, "article"), list(filter(_is_main, page.elements))
+    leading = sorted(filter(headed.__contains__, articles), key=lambda article: -article.chars)[:1]
+    wrappers = _holders([*mains, *leading]) or {element for element in headed if 2 * element.chars > page.root.chars}
+    may_head = {*_inside(page.elements, articles), *headed.intersection(_inside(page.elements, mains))}
 
     def is_furniture(element: Element) -> bool:
         names = {word.lower() for name in _NAMES.findall(element.attributes) for word in _NAME_WORD.findall(name)}
         marks = (names & FURNITURE_WORDS) | ({element.tag} & FURNITURE_TAGS)
-        if not (marks or _HIDDEN.search(element.attributes)) or any(map(element.holds, anchors)):
-            return False
-        if marks == {"header"} and (names & ARTICLE_WORDS or any(article.holds(element) for article in articles)):
-            return False
-        in_main = marks == {"header"} and any(anchor.holds(element) for anchor in anchors)
-        wraps_page = not anchors and 2 * element.chars > page.root.chars
-        return not ((in_main or wraps_page) and any(map(element.holds, headlines)))
+        if element in may_head or names & ARTICLE_WORDS:
+            marks -= {"header"}
+        return bool(marks or _HIDDEN.search(element.attributes)) and element not in wrappers
 
     marked = (element for element in page.elements if element.attributes or element.tag in FURNITURE_TAGS)
     return _outermost(filter(is_furniture, marked))
@@ -95,31 +92,28 @@ def _furniture(page: Page) -> Iterator[Element]:
 
 def _body(visible: list[Element], recurring: Container[int], sitewide: Container[int]) -> Element | None:
     """The box with the most prose, looked for in marked articles first. Prose that recurs counts for little."""
-    weights: dict[Element, float] = {}
-    boxes: dict[Element, Element] = {}
     scope = _marked(visible)
+    # In a layout made of tables, the cell with the headline is a box.
+    frames = {*scope, *(headline.parent.block for headline in _tagged(visible, "h1"))}
+    boxes: dict[Element, Element] = {}
     for element in visible:
-        if element.block is element:
-            outer = element.parent.block
-            boxes[element] = boxes.get(outer, outer) if element.tag in PROSE_TAGS else element
+        outer = element.parent.block
+        boxes[element] = boxes.get(outer, outer) if element.tag in PROSE_TAGS and element not in frames else element
+    weights: Counter[Element] = Counter()
     for element in _inside(visible, scope) if scope else visible:
         if element.prose_chars and element.digest not in sitewide:
-            is_paragraph = element.tag == "div" and element not in scope
-            box = element.parent.block if is_paragraph else boxes[element]
-            weight = _RECURRING_PROSE_WEIGHT if element.digest in recurring else 1
-            weights[box] = weights.get(box, 0) + weight * element.prose_chars
+            box = element.parent.block if element.tag == "div" and element not in frames else boxes[element]
+            weights[box] += element.prose_chars * (_RECURRING_PROSE_WEIGHT if element.digest in recurring else 1)
     return max(weights, key=weights.get, default=None)
 
 
 def _marked(visible: list[Element]) -> list[Element]:
     """The outermost articles, or only those with a headline if there are such; failing that, the main element."""
-    articles = list(_outermost(element for element in visible if element.tag == "article"))
-    headlines = [element for element in visible if element.tag == "h1"]
-    headed = [article for article in articles if any(map(article.holds, headlines))]
-    prose = sum(element.prose_chars for element in visible)
+    articles, headed = list(_outermost(_tagged(visible, "article"))), _holders(_tagged(visible, "h1"))
     # Small articles beside a text that has a headline of its own are teasers.
-    are_teasers = headlines and 4 * sum(article.chars for article in articles) < prose
-    return headed or (not are_teasers and articles) or list(_outermost(filter(_is_main, visible)))
+    are_teasers = headed and 4 * sum(it.chars for it in articles) < sum(it.prose_chars for it in visible)
+    chosen = list(filter(headed.__contains__, articles)) or ([] if are_teasers else articles)
+    return chosen or list(_outermost(filter(_is_main, visible)))
 
 
 def _articles(visible: list[Element], body: Element | None) -> list[Element]:
@@ -136,19 +130,33 @@ def _articles(visible: list[Element], body: Element | None) -> list[Element]:
     return marked if marked and first.holds(marked[0]) else [first]
 
 
-def _is_prose_of(element: Element, parts: list[Element]) -> bool:
-    """Whether an element is running text in one of the parts, rather than in a named box that was set into it."""
-    while element.parent and (element.tag in PROSE_TAGS or element.block is not element or not element.attributes):
-        element = element.parent
-        if element in parts:
-            return True
-    return False
+def _prose_of(elements: list[Element], parts: list[Element]) -> set[Element]:
+    """The running text of the parts, as opposed to the named boxes that were set into them."""
+    prose = set(parts)
+    for element in elements:
+        if element.parent in prose and not (element.tag in BOX_TAGS and element.attributes):
+            prose.add(element)
+    return prose
 
 
 def _is_main(element: Element) -> bool:
     return element.tag == "main" or ("main" in element.attributes and bool(_MAIN_ROLE.search(element.attributes)))
 
 
+def _tagged(elements: list[Element], tag: str) -> list[Element]:
+    return [element for element in elements if element.tag == tag]
+
+
+def _holders(elements: Iterable[Element | None]) -> set[Element]:
+    """The elements and all that they lie in."""
+    holders = set()
+    for element in elements:
+        while element and element not in holders:
+            holders.add(element)
+            element = element.parent
+    return holders
+
+
 def _outermost(elements: Iterable[Element]) -> Iterator[Element]:
     covered = 0
     for element in elements:

@@ -64,7 +64,8 @@ class MinHash:
 
         def least(n: int) -> int:
             bound = self.miss_probability / 2 * (1 - t) / len(compared)
-            logs = (math.log(math.comb(n + 1, m)) + m * math.log(t) + (n + 1 - m) * math.log1p(-t) for m in range(n + 1))
+            hit, miss = math.log(t), math.log1p(-t)
+            logs = (math.log(math.comb(n + 1, m)) + m * hit + (n + 1 - m) * miss for m in range(n + 1))
             return next(m for m, mass in enumerate(accumulate(map(math.exp, logs))) if mass >= bound)
 
         return {n: least(n) for n in compared}

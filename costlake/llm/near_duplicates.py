@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from costlake.llm.columns import document_key, or_empty
 from costlake.llm.components import connected_components
-from costlake.llm.joins import SaltedGroups, lookup, salted_join
+from costlake.llm.joins import SaltedGroups, lookup
 from costlake.llm.minhash import SIGNATURE_TYPE, MinHash
 from costlake.llm.tasks import as_lists, bounded_ranges, chunks, expand_ranges, whole_groups
 from costlake.sources.folders import materialize, scratch_folder, scratch_scope
@@ -46,7 +46,9 @@ def find_components(documents: DataFrame, minhash: MinHash = MinHash(), block_no
     return rows.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash(), block_nodes: int = BLOCK_NODES) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, minhash: MinHash = MinHash(), block_nodes: int = BLOCK_NODES
+) -> DataFrame:
     """One row of each component, with all its columns: that of the smallest id, once even if it is repeated."""
     classes = _classify(documents, minhash, block_nodes)
     surplus = classes.where(F.col("row") != F.col("keeper.row"))
@@ -138,14 +140,15 @@ class _Linker:
         blocks = self._blocks(F.col("bucket_load"))
         is_pivot = F.pmod(F.xxhash64("node", "bucket"), F.col("size")) < PIVOTS
         own = F.when(is_pivot, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block_among(blocks)))
-        placed = members.withColumn("block", F.explode(own))
-        return placed.withColumns({"tile": F.xxhash64("bucket", "block"), "side": F.lit(_ANY), "component": F.col("node")})
+        placed = members.withColumn("block", F.explode(own)).withColumn("tile", F.xxhash64("bucket", "block"))
+        return placed.withColumns({"side": F.lit(_ANY), "component": F.col("node")})
 
     def _tiles_across_blocks(self, members: DataFrame) -> DataFrame:
         """Tile (i, j) compares block i with block j >= i. The blocks of the largest component come last, never as i."""
         shares = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
-        leaders = shares.groupBy("bucket").agg(F.max(F.struct("load", "component")).alias("leader"), F.count("*").alias("n"))
-        mixed = lookup(members, leaders.where("n > 1"), ["bucket"], spread_by="node", how="inner")
+        largest = F.max(F.struct("load", "component")).alias("leader")
+        leaders = shares.groupBy("bucket").agg(largest, F.count("*").alias("components"))
+        mixed = lookup(members, leaders.where("components > 1"), ["bucket"], spread_by="node", how="inner")
         minor, major = self._blocks(F.col("bucket_load") - F.col("leader.load")), self._blocks(F.col("leader.load"))
         leads = F.col("component") == F.col("leader.component")
         own = F.when(leads, minor + _block_among(major)).otherwise(_block_among(minor))
@@ -194,7 +197,8 @@ def _block_among(blocks: Column) -> Column:
 
 def _surviving_pairs(rows: pa.RecordBatch, minhash: MinHash) -> pa.RecordBatch:
     """Test the pairs of some tiles, each only in the first band in which it meets."""
-    tile, side, band, node, component = (rows[name].to_numpy() for name in ("tile", "side", "band", "node", "component"))
+    columns = "tile", "side", "band", "node", "component"
+    tile, side, band, node, component = (rows[name].to_numpy() for name in columns)
     signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), SIGNATURE_TYPE).reshape(len(rows), -1)
     keys = minhash.band_keys(signatures)
     tile_end = np.searchsorted(tile, tile, side="right")
@@ -211,7 +215,8 @@ def _surviving_pairs(rows: pa.RecordBatch, minhash: MinHash) -> pa.RecordBatch:
         survivors.append(pairs[:, minhash.plausible(*pairs, signatures)])
     pairs = np.concatenate(survivors, axis=1)
     partners = as_lists(node[pairs[1]], np.bincount(pairs[0], minlength=len(rows)))
-    return rows.select(["tile", "node", "component", "document"]).append_column("partners", partners).take(np.unique(pairs))
+    members = rows.select(["tile", "node", "component", "document"]).append_column("partners", partners)
+    return members.take(np.unique(pairs))
 
 
 def _confirmed_links(rows: pa.RecordBatch, minhash: MinHash) -> pa.RecordBatch:

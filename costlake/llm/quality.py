@@ -11,7 +11,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlake.llm.columns import WORD, let, literal, or_empty
+from costlake.functions.binding import let
+from costlake.llm.columns import WORD, literal, or_empty
 from costlake.operators.relational import with_once
 from costlake.sources.folders import materialize, scratch_scope
 

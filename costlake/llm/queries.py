@@ -1,9 +1,7 @@
-"""Ready-made corpus reports. Each takes a session and the folder of the input tables, and returns a DataFrame.
-
-``sql/`` states in plain SQL those of their columns that do not depend on a learned model.
-"""
+"""Ready-made corpus reports. Each takes a session and the folder of the input tables, and returns a DataFrame."""
 
 import os
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +33,8 @@ URL_POLICY = (
 )
 # Words that are typical of the names of adult, advertising, gambling, drug and spam sites.
 ABUSE_TERMS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
+# What ``contamination_report`` returns, in plain DuckDB SQL. The other reports depend on models that SQL cannot state.
+CONTAMINATION_REPORT_SQL = (files(__package__) / "sql" / "contamination_report.sql").read_text(encoding="utf-8")
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -115,7 +115,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document come from benchmark items, from which items, and at which code points."""
     documents, benchmark = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
-    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end_word"] - span["first_word"])
+    n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, at: total + at["end_word"] - at["first_word"])
+    places = F.transform("spans", lambda at: F.concat_ws(":", at["start"], at["end"]))
     return decontamination.find_contamination(documents, benchmark).select(
         "doc_id",
         "n_words",
@@ -123,7 +124,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
-        F.array_join(F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"])), ",").alias("spans"),
+        F.array_join(places, ",").alias("spans"),
     )
 
 

@@ -122,7 +122,8 @@ def shard_manifest(records: DataFrame, slot_map: SlotMap) -> DataFrame:
     """
     slot = slot_map.slot(F.col("doc_id"), F.col("text_hash"))
     filled, first_positions = [0] * slot_map.shards, []
-    for shard, rows in zip(slot_map.shard_of_slot, _slot_totals(records, slot, len(slot_map.shard_of_slot), F.count("*"))):
+    slot_rows = _slot_totals(records, slot, len(slot_map.shard_of_slot), F.count("*"))
+    for shard, rows in zip(slot_map.shard_of_slot, slot_rows):
         first_positions.append(filled[shard])
         filled[shard] += rows
     in_slot = F.row_number().over(Window.partitionBy("virtual_slot").orderBy("doc_id", "text_hash")) - 1
@@ -149,7 +150,8 @@ def _heavy_groups(records: DataFrame, shards: int) -> list[int]:
     totals = F.count("*").alias("rows"), F.sum("size").alias("bytes")
     most_rows, most_bytes = ((total or 0) * MAX_GROUP_SHARE / shards for total in records.agg(*totals).first())
     groups = records.groupBy("text_hash").agg(*totals).where(F.col("rows") > 1)
-    return [row.text_hash for row in groups.where((F.col("rows") > most_rows) | (F.col("bytes") > most_bytes)).collect()]
+    heavy = groups.where((F.col("rows") > most_rows) | (F.col("bytes") > most_bytes))
+    return [row.text_hash for row in heavy.collect()]
 
 
 def _slot_totals(records: DataFrame, slot: Column, slots: int, total: Column) -> list[int]:

@@ -214,7 +214,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_extensions(texts: DataFrame, tree: ContextTree) -> DataFrame:
-    """Count the phrases one word longer than the tree's whose prefix and suffix are both in it; no other is frequent."""
+    """Count the next longer phrases whose prefix and suffix are both in the tree; no other can be frequent."""
     shared = share(texts.sparkSession, tree)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

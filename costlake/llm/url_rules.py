@@ -91,7 +91,8 @@ def mine_rules(labels: DataFrame, mining: Mining = Mining()) -> DataFrame:
     tokens = materialize(uses.aggregate(hits=F.count_if("blocked"), uses=F.count("*")).where(F.col("hits") >= least))
     candidates = materialize(_frequent_combinations(uses.attach(tokens).where("blocked"), tokens, least, mining))
 
-    counted = _matches(urls, candidates).groupBy("tokens").agg(F.count_if("blocked").alias("hits"), F.count("*").alias("uses"))
+    covered = _matches(urls, candidates).groupBy("tokens")
+    counted = covered.agg(F.count_if("blocked").alias("hits"), F.count("*").alias("uses"))
     measured = counted.where(F.col("hits") >= least).select(
         "tokens", (F.col("hits") / blocked_urls).alias("support"), (F.col("hits") / F.col("uses")).alias("confidence")
     )
@@ -105,8 +106,8 @@ def judge_urls(pages: DataFrame, policy: Sequence[PolicyRule], mined: DataFrame)
     """Per row: ``page_id``, ``host``, ``path``, the policy's ``rule``, the ``verdict``, and the best mined rule.
 
     The policy decides where it has a rule. Elsewhere a URL is blocked if it meets one of the rules from ``mine_rules``,
-    of which the most confident, then the best supported, is shown. A URL that is null or has no ``://`` has an empty host
-    and path, and is allowed.
+    of which the most confident, then the best supported, is shown. A URL that is null or has no ``://`` has an empty
+    host and path, and is allowed.
     """
     url = F.col("url")
     matched = _matches(pages.select("url", url_tokens(url).alias("url_tokens")), mined)
@@ -135,7 +136,8 @@ def _frequent_combinations(blocked_uses: DataFrame, tokens: DataFrame, least: fl
     itemsets = FPGrowth(minSupport=max(least - 0.5, 0) / count).fit(baskets).freqItemsets
     members = itemsets.where(F.size("items") <= mining.max_tokens).select("items", F.explode("items").alias("token"))
     rarest_first = F.sort_array(F.collect_list(F.struct("uses", "token")))["token"]
-    return members.join(tokens.select("token", "uses"), "token").groupBy("items").agg(rarest_first.alias("tokens")).drop("items")
+    weighed = members.join(tokens.select("token", "uses"), "token")
+    return weighed.groupBy("items").agg(rarest_first.alias("tokens")).drop("items")
 
 
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
