@@ -145,14 +145,15 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, packing: Packing =
 
 
 def piece_manifest(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with a checksum of its ids as they stand in the sequence."""
+    """One row per piece of packed sequences, with its ``token_ids`` as they stand there and their checksum."""
 
-    def checked(piece: Column) -> Column:
+    def with_ids(piece: Column) -> Column:
         ids = F.substr("token_ids", piece["offset"] * ID_BYTES + 1, piece["length"] * ID_BYTES)
-        return piece.withField("ids_crc32", F.crc32(ids))
+        return piece.withField("token_ids", ids)
 
-    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", checked)))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    pieces = sequences.select("sequence_id", F.inline(F.transform("pieces", with_ids)))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
 
 
 def _merge(leftovers: DataFrame, packing: Packing, final: bool) -> DataFrame:

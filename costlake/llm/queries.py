@@ -145,7 +145,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in the training sequences."""
     documents = read_table(spark, data_dir, "documents")
-    return packing.piece_manifest(packing.pack_documents(documents, default_tokenizer_file()))
+    return packing.piece_manifest(packing.pack_documents(documents, default_tokenizer_file())).drop("token_ids")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,7 +131,8 @@ def score(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``n_known``, the mean length of the states used, and two log10 probabilities.
 
     ``score`` is that of the tree and ``base_score`` that of its root alone. A null or empty text is the token ``END``.
-    Only words too rare for the tree are shuffled, to fetch their counts from the vocabulary.
+    Only words too rare for the tree are shuffled, to fetch their counts from the vocabulary. Each is below the
+    least share of the training text, so that join has no hot key unless a very different corpus is scored.
     """
     tree = share(documents.sparkSession, model.tree)
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
