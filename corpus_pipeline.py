@@ -33,7 +33,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, a null text as an empty one, into sequences of 2,048 tokens, and list where each piece lies."""
+    """Pack every row, null as the empty text, into sequences of 2,048 tokens, and return the pieces with their ids."""
     return packing.piece_manifest(packing.pack_documents(docs, default_tokenizer_file()))
 
 
