@@ -65,12 +65,6 @@ def holds_data(spark: SparkSession, location: str) -> bool:
     return status.getLen() > 0 if status.isFile() else any(holds_data(spark, it) for it in children(spark, location))
 
 
-def stored_bytes(spark: SparkSession, location: str) -> int:
-    """The size of all files under a location."""
-    file_system, path = _locate(spark, location)
-    return file_system.getContentSummary(path).getLength()
-
-
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small file; empty if it is missing."""
     file_system, path = _locate(spark, location)

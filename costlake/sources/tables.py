@@ -6,22 +6,34 @@ Those of earlier runs are only listed, by ``superseded``, for the lifecycle tool
 Files that another program left at a table's location are its content until the first write, which takes them over.
 """
 
+import re
 import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from costlake.operators.relational import conform, unseen_rows, values_in
-from costlake.sources.folders import Versions, folder_value, glob, make_folder, parent, stored_bytes
+from costlake.sources.folders import Versions, folder_value, glob, make_folder, parent
 from costlake.sources.plain_folders import read_plain_folder
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _MAX_FILES_PER_PARTITION = 32
+# Spark puts the same random id into the names of all files of one write.
+_WRITE_IN_FILE_NAME = re.compile(r"part-\d+-([0-9a-f-]{18})")
+
+
+class Load(NamedTuple):
+    """The files that one write has put into one partition."""
+
+    partition: str
+    files: list[str]
 
 
 @dataclass(frozen=True)
@@ -136,9 +148,23 @@ class Table(ReplaceableTable):
         """The rows of some partitions. The files of the others are not even listed."""
         return self._load(*(folder for value, folder in self._partitions().items() if value in values))
 
-    def partition_sizes(self) -> dict[str, int]:
-        """The bytes of each partition. Within a version they change exactly when rows are appended to it."""
-        return {value: stored_bytes(self.spark, folder) for value, folder in self._partitions().items()}
+    def loads(self) -> dict[str, Load]:
+        """What each write has put into each partition, under a name that stays until the table is replaced.
+
+        A job that remembers these names can tell exactly which rows are new, from a listing alone.
+        """
+        self.take_over()
+        found: dict[str, Load] = {}
+        for file in map(unquote, self.read().inputFiles()):
+            partition = _partition_value(re.findall(f"/({self.partition_by}=[^/]*)", file)[-1])
+            file_name = file.rpartition("/")[2]
+            write = match[1] if (match := _WRITE_IN_FILE_NAME.match(file_name)) else file_name
+            found.setdefault(f"{partition}/{write}", Load(partition, [])).files.append(file)
+        return found
+
+    def read_loads(self, loads: Iterable[Load]) -> DataFrame:
+        """The rows of some of the ``loads``."""
+        return self._load(*(file for load in loads for file in load.files))
 
     def folder(self) -> str:
         """The folder that holds the table now; a missing table is created empty."""
@@ -176,7 +202,7 @@ class Table(ReplaceableTable):
         self.take_over()
         current = self.versions.current()
         folders = glob(self.spark, f"{current}/{self.partition_by}=*") if current else []
-        return {folder_value(folder).replace(_NULL_PARTITION, ""): folder for folder in folders}
+        return {_partition_value(folder): folder for folder in folders}
 
 
 class UpsertTable(ReplaceableTable):
@@ -287,6 +313,10 @@ def superseded_in(owner: object) -> list[str]:
     return [folder for table in tables for folder in table.superseded()]
 
 
+def _partition_value(folder: str) -> str:
+    return folder_value(folder).replace(_NULL_PARTITION, "")
+
+
 def _tasks_per_shuffle(spark: SparkSession) -> int:
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

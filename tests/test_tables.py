@@ -80,6 +80,12 @@ def test_any_text_survives_as_a_partition_value(spark, tmp_path):
     assert_rows(table.read(), values)
     assert_rows(table.read_newest(), [(5, "a:")])
 
+    before = table.loads()
+    table.append(frame(spark, table.schema, [(6, "a/b=c%20"), (7, "a b")]))
+    assert {load.partition for load in before.values()} == {label for _, label in values}
+    added = [load for name, load in table.loads().items() if name not in before]
+    assert_rows(table.read_loads(added), [(6, "a/b=c%20"), (7, "a b")])
+
 
 def test_only_versions_of_the_same_run_are_removed(spark, tmp_path, rows):
     Table(spark, str(tmp_path), SCHEMA).replace(rows(("earlier run", 0, MONDAY)))
