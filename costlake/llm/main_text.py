@@ -27,6 +27,8 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""^(?:[^"']|"[^"]*"|'[^']*')*?\shidden(?![\w-])|display\s*:\s*none""", re.IGNORECASE)
 _MAIN_ROLE = re.compile(r"""role\s*=\s*["']?main\b""", re.IGNORECASE)
 _RECURRING_PROSE_WEIGHT = 0.1
+_HEADED_BOX_WEIGHT = 10
+_PARAGRAPH_CHARS = 40
 
 
 def subtrees(page: Page) -> set[int]:
@@ -52,7 +54,7 @@ def main_text(
     visible = _outside(page.elements, furniture)
     body = _body(visible, recurring, sitewide)
     articles = _articles(visible, body) if use_markup else []
-    prose, frame = _prose_of(visible, [body, *articles]), _holders([body])
+    prose, frame = _prose_of(visible, [body, *articles], recurring), _holders([body, *articles])
 
     def is_template(element: Element) -> bool:
         needed = sitewide if element.tag == "h1" or element in prose else recurring
@@ -66,6 +68,7 @@ def main_text(
 
     as_template = remove((element.start, element.end) for element in _outermost(filter(is_template, page.elements)))
     edges = [0, *(edge for article in articles for edge in (article.start, article.end)), len(kept)] if articles else []
+    furniture += _link_boxes(visible) if use_markup else ()
     by_markup = remove([*((element.start, element.end) for element in furniture), *zip(edges[::2], edges[1::2])])
     text = "".join(piece for piece, stays in zip(page.pieces, kept) if stays or piece == " ")
     return " ".join(text.split()), as_template, by_markup
@@ -91,20 +94,26 @@ def _furniture(page: Page) -> Iterator[Element]:
 
 
 def _body(visible: list[Element], recurring: Container[int], sitewide: Container[int]) -> Element | None:
-    """The box with the most prose, looked for in marked articles first. Prose that recurs counts for little."""
-    scope = _marked(visible)
+    """The box with the most prose, in marked articles if there are any.
+
+    Prose counts for little if it recurs, and for much if it stands right under a headline.
+    """
+    scope, headed = _marked(visible), {headline.parent.block for headline in _headlines(visible)}
     # In a layout made of tables, the cell with the headline is a box.
-    frames = {*scope, *(headline.parent.block for headline in _tagged(visible, "h1"))}
+    frames = {*scope, *headed}
     boxes: dict[Element, Element] = {}
     for element in visible:
         outer = element.parent.block
         boxes[element] = boxes.get(outer, outer) if element.tag in PROSE_TAGS and element not in frames else element
-    weights: Counter[Element] = Counter()
+    weights, paragraphs = Counter(), Counter()
     for element in _inside(visible, scope) if scope else visible:
-        if element.prose_chars and element.digest not in sitewide:
+        if element.prose_chars and element.digest not in sitewide and element.tag != "h1":
             box = element.parent.block if element.tag == "div" and element not in frames else boxes[element]
             weights[box] += element.prose_chars * (_RECURRING_PROSE_WEIGHT if element.digest in recurring else 1)
-    return max(weights, key=weights.get, default=None)
+            paragraphs[box] += element.prose_chars >= _PARAGRAPH_CHARS
+    # One paragraph under a headline may be just a summary, with the story in a box of its own.
+    stories = {box for box in headed if paragraphs[box] > 1}
+    return max(weights, key=lambda box: weights[box] * (_HEADED_BOX_WEIGHT if box in stories else 1), default=None)
 
 
 def _marked(visible: list[Element]) -> list[Element]:
@@ -120,7 +129,8 @@ def _articles(visible: list[Element], body: Element | None) -> list[Element]:
     """The parts of the page outside of which nothing is kept, in page order; none if that cannot be told."""
     marked = _marked(visible)
     first = marked[0] if marked and marked[0].tag == "article" else body
-    headlines = [element for element in visible if first and element.tag == "h1" and element.start < first.end]
+    candidates = _tagged(visible, "h1") if marked else _headlines(visible)
+    headlines = [headline for headline in candidates if first and headline.start < first.end]
     if not headlines:
         return marked
     if first in marked:
@@ -130,19 +140,31 @@ def _articles(visible: list[Element], body: Element | None) -> list[Element]:
     return marked if marked and first.holds(marked[0]) else [first]
 
 
-def _prose_of(elements: list[Element], parts: list[Element]) -> set[Element]:
-    """The running text of the parts, as opposed to the named boxes that were set into them."""
+def _prose_of(elements: list[Element], parts: list[Element], recurring: Container[int]) -> set[Element]:
+    """The running text of the parts. A named box belongs to it only if one like it beside it does not recur."""
     prose = set(parts)
+    own_kinds = {(it.parent, it.tag, it.attributes) for it in elements if it.digest not in recurring}
     for element in elements:
-        if element.parent in prose and not (element.tag in BOX_TAGS and element.attributes):
+        is_plain = element.tag not in BOX_TAGS or not element.attributes
+        if element.parent in prose and (is_plain or (element.parent, element.tag, element.attributes) in own_kinds):
             prose.add(element)
     return prose
 
 
+def _link_boxes(visible: list[Element]) -> Iterator[Element]:
+    """Boxes with nothing but links in them: menus, whatever they are called."""
+    worded = _holders(element for element in visible if element.prose_chars or element.tag == "h1")
+    return _outermost(element for element in visible if element.tag in BOX_TAGS and element not in worded)
+
+
 def _is_main(element: Element) -> bool:
     return element.tag == "main" or ("main" in element.attributes and bool(_MAIN_ROLE.search(element.attributes)))
 
 
+def _headlines(elements: list[Element]) -> list[Element]:
+    return _tagged(elements, "h1") or _tagged(elements, "h2")[:1]
+
+
 def _tagged(elements: list[Element], tag: str) -> list[Element]:
     return [element for element in elements if element.tag == tag]
 

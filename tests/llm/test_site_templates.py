@@ -65,6 +65,8 @@ def test_a_box_that_recurs_inside_articles_goes(spark):
         "<article><header><h1>Title</h1></header><section><p>First part of the story.</section><p>Second part of it.",
         "<div>Up</div><h1>Title</h1><article><p>First part of the story.<p>Second part of it.</article><p>Down",
         "<div>Up</div><div><h1>Title</h1><div><div>First part of the story.</div><div>Second part of it.</div></div>",
+        f'<div class="x"><ul><li><a href=/>Home</a><li><a href=/n>News</a></ul></div>{STORY}',
+        f"<div>Up</div><div>{STORY.replace('h1', 'h2')}</div><div>Down</div>",
         f"<table><tr><td><a href=/>Home</a><td>{STORY}<td>Buy now</table>",
         f"<div><h1>Site</h1></div><div>{STORY}</div><div><article>Nice</article></div>",
     ],
@@ -73,6 +75,12 @@ def test_markup_gives_away_furniture_that_does_not_recur(source):
     assert text_of(source) == TOLD
 
 
+def test_the_story_under_the_headline_wins_over_longer_remarks_but_not_over_its_own_continuation():
+    first, second, long = prose(1, 20), prose(2, 20), prose(3, 150)
+    assert text_of(f"<div><h1>T</h1><p>{first}<p>{second}</div><div><p>{long}</div>") == f"T {first} {second}"
+    assert text_of(f"<div><h1>T</h1><p>{first}</div><div><p>{long}</div>") == f"T {first} {long}"
+
+
 @pytest.mark.parametrize(
     ("source", "expected"),
     [
