@@ -1,8 +1,8 @@
 """Identifying languages with a bidirectional recurrent network over bytes.
 
 The network is trained on a bounded, balanced sample. It then labels every byte of every text, and a document's
-probabilities are the mean of those of its bytes, so a mixed text shows the share of each language. Nothing is shuffled
-but one count per language.
+probabilities are the mean of those of its bytes, so a mixed text shows the share of each language. No whole text is
+shuffled.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
