@@ -130,7 +130,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, packing: Packing =
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         for chunk in chunks(batches):
-            for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.value.encode(chunk["text"].to_pylist())):
+            for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.value.encode(chunk["text"])):
                 yield Piece(doc_id, 0, len(ids) // ID_BYTES + 1, ids + end)
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

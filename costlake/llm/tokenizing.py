@@ -2,19 +2,20 @@
 
 import json
 import re
+import string
 from functools import cached_property
-from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_WORDS = 500_000
+MAX_REMEMBERED_WORDS = 600_000
 
-# A byte-level pre-tokenizer always starts a new unit at a space that stands before a letter or digit.
-_WORD_START = re.compile(r" (?=\w)")
-_WORDS_PER_CALL = 64
+_WORDS_PER_CALL = 256
+_OTHER, _LETTER, _SPACE, _MARK = range(4)
 
 
 class TextEncoder:
@@ -27,18 +28,56 @@ class TextEncoder:
     def __init__(self, tokenizer_file: str):
         self.definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self.by_word = _encodes_words_alone(json.loads(self.definition))
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids, self._uses = pa.array([], pa.string()), pa.array([], pa.binary()), np.zeros(0, int)
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
+    def encode(self, texts: pa.StringArray) -> list[bytes]:
+        """The ids of each text. None may be null."""
         if not self.by_word:
-            return self._encode_whole(texts)
-        split = [_WORD_START.split(text) for text in texts]
-        openings = self._encode_whole([words.pop(0) for words in split])
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            self._forget_newer_half()
-        self._learn(list(set(chain.from_iterable(split)).difference(self._known)))
-        return [opening + b"".join(map(self._known.get, words)) for opening, words in zip(openings, split)]
+            return list(map(self._encode_one, texts.to_pylist()))
+        data, text_starts = _bytes_and_offsets(texts.cast(pa.string()))
+        word_starts = self._word_starts(data, text_starts)
+        words = _cut(data, word_starts, pa.string()).dictionary_encode()
+        ids, id_starts = _bytes_and_offsets(self._ids_of(words.dictionary).take(words.indices))
+        return _cut(ids, id_starts[np.searchsorted(word_starts, text_starts)], pa.binary()).to_pylist()
+
+    def _word_starts(self, data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        """Places where a byte-level pre-tokenizer always cuts: between a letter and ASCII that is none, and before a
+        space that precedes a letter.
+        """
+        kinds = np.frombuffer(data.tobytes().translate(self._byte_kinds), np.uint8)
+        is_start = np.zeros(len(data) + 1, bool)
+        is_start[1:-1] = (kinds[:-1] == _LETTER) & (kinds[1:] >= _SPACE)
+        is_start[:-2] |= (kinds[:-1] == _SPACE) & (kinds[1:] == _LETTER)
+        is_start[text_starts] = True
+        return np.flatnonzero(is_start)
+
+    def _ids_of(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The ids of distinct words. When the memory is full, the half that was used least is forgotten."""
+        if len(self._words) > MAX_REMEMBERED_WORDS:
+            kept = np.argsort(-self._uses, kind="stable")[: MAX_REMEMBERED_WORDS // 2]
+            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
+        # The remembered words are looked up among these few, so that no hash table of the many is built.
+        asked_as = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(new)])
+        self._uses = np.append(self._uses + (asked_as >= 0), np.ones(len(new), int))
+        return self._ids.take(entries)
+
+    def _encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        spelt = words.to_numpy(zero_copy_only=False).tolist()
+        calls = (spelt[start : start + _WORDS_PER_CALL] for start in range(0, len(spelt), _WORDS_PER_CALL))
+        ids = np.frombuffer(b"".join(map(self._encode_one, calls)), ID_TYPE)
+        tokens_before = np.searchsorted(np.cumsum(self._token_bytes[ids]), _bytes_and_offsets(words)[1], side="right")
+        return _cut(ids, tokens_before * ID_TYPE.itemsize, pa.binary())
+
+    def _encode_one(self, text: str | list[str]) -> bytes:
+        # One text per call keeps the library on the core of the task.
+        (encoding,) = self._tokenizer.encode_batch_fast([text], isinstance(text, list), add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE).tobytes()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -55,23 +94,25 @@ class TextEncoder:
         lengths[list(vocabulary.values())] = list(map(len, vocabulary))
         return lengths
 
-    def _encode_whole(self, texts: list[str]) -> list[bytes]:
-        encode = self._tokenizer.encode_batch_fast
-        # One text per call keeps the library on the core of the task.
-        return [np.array(encode([text], add_special_tokens=False)[0].ids, ID_TYPE).tobytes() for text in texts]
+    @cached_property
+    def _byte_kinds(self) -> bytes:
+        """Marks that occur in an added token do not count as such, so that no added token is cut."""
+        added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        kinds = {chr(byte): _MARK for byte in range(128) if chr(byte) not in added}
+        kinds |= dict.fromkeys(string.ascii_letters, _LETTER) | {" ": _SPACE}
+        return bytes(kinds.get(chr(byte), _OTHER) for byte in range(256))
+
+
+def _bytes_and_offsets(values: pa.StringArray | pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """All values in a row, and where each starts; the last offset is the end."""
+    lengths = pc.binary_length(values).to_numpy()
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(values)], values), pa.scalar("", values.type))
+    return np.frombuffer(joined[0].as_buffer(), np.uint8), np.append(0, np.cumsum(lengths))
 
-    def _learn(self, words: list[str]) -> None:
-        lines = [" " + " ".join(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL)]
-        ids = b"".join(self._encode_whole(lines))
-        token_ends = np.cumsum(self._token_bytes[np.frombuffer(ids, ID_TYPE)])
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
-        cuts = np.searchsorted(token_ends, word_ends, side="right") * ID_TYPE.itemsize
-        self._known.update(zip(words, [ids[start:end] for start, end in pairwise([0, *cuts.tolist()])]))
 
-    def _forget_newer_half(self) -> None:
-        """Frequent words are met early, so the older half of the entries is the one worth keeping."""
-        for _ in range(len(self._known) - MAX_REMEMBERED_WORDS // 2):
-            self._known.popitem()
+def _cut(data: np.ndarray, byte_offsets: np.ndarray, data_type: pa.DataType) -> pa.Array:
+    buffers = [None, pa.py_buffer(byte_offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(data_type, len(byte_offsets) - 1, buffers)
 
 
 def _encodes_words_alone(definition: dict) -> bool:
@@ -84,7 +125,8 @@ def _encodes_words_alone(definition: dict) -> bool:
         and model.get("type") == "BPE"
         and not any(model.get(mark) for mark in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and all(
-            re.fullmatch("[!-~]+", token["content"]) and not (token["lstrip"] or token["rstrip"])
+            re.fullmatch("(?![A-Za-z])[!-~]+", token["content"])
+            and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
             for token in definition["added_tokens"]
         )
     )
