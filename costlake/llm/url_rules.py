@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlake.llm.columns import url_host, url_path
-from costlake.llm.joins import SaltedGroups, lookup
+from costlake.llm.joins import SaltedGroups, salted_join
 from costlake.sources.folders import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -91,8 +91,10 @@ def mine_rules(labels: DataFrame, mining: Mining = Mining()) -> DataFrame:
     tokens = materialize(uses.aggregate(hits=F.count_if("blocked"), uses=F.count("*")).where(F.col("hits") >= least))
     candidates = materialize(_frequent_combinations(uses.attach(tokens).where("blocked"), tokens, least, mining))
 
-    covered = _matches(urls, candidates).groupBy("tokens")
-    counted = covered.agg(F.count_if("blocked").alias("hits"), F.count("*").alias("uses"))
+    # Numbers are no tokens, so most URLs of a site have the same ones and are matched together.
+    alike = urls.groupBy("url_tokens").agg(F.count_if("blocked").alias("hits"), F.count("*").alias("uses"))
+    covered = _matches(alike, candidates).groupBy("tokens")
+    counted = covered.agg(F.sum("hits").alias("hits"), F.sum("uses").alias("uses"))
     measured = counted.where(F.col("hits") >= least).select(
         "tokens", (F.col("hits") / blocked_urls).alias("support"), (F.col("hits") / F.col("uses")).alias("confidence")
     )
@@ -112,7 +114,7 @@ def judge_urls(pages: DataFrame, policy: Sequence[PolicyRule], mined: DataFrame)
     url = F.col("url")
     matched = _matches(pages.select("url", url_tokens(url).alias("url_tokens")), mined)
     best = matched.groupBy("url").agg(F.max(F.struct("confidence", "support", "tokens")).alias("mined"))
-    rows = lookup(pages.select("page_id", "url"), best, ["url"], spread_by="page_id")
+    rows = salted_join(pages.select("page_id", "url"), best, ["url"], spread_by="page_id", how="left")
     listed = policy_match(url, policy)
     return rows.select(
         "page_id",
