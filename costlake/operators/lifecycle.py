@@ -10,8 +10,8 @@ from costlake.functions.times import add_seconds, minutes_between, utc_day
 from costlake.model import ACTIVE, RESOURCE, RISING
 from costlake.operators.gold import partition_forecasts, with_trend
 from costlake.operators.ordering import with_row_number
-from costlake.operators.relational import greatest_row, join_on, latest_rows
-from costlake.operators.skew import lookup
+from costlake.operators.relational import greatest_row, join_on
+from costlake.operators.skew import latest_rows, lookup
 from costlake.operators.snapshots import SNAPSHOT_IDENTITY, newest_poll, parsed_snapshots, typed_snapshots
 from costlake.sources.folders import materialize
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from costlake.functions.times import EPOCH
-from costlake.sources.folders import materialize
 
 MAX_LISTED_VALUES = 10_000
 
@@ -50,16 +49,6 @@ def greatest_row(rows: DataFrame, key: Sequence[str], order: Sequence[str], **ag
     return best.select(*key, "_best.*", *aggregates).select(*rows.columns, *aggregates)
 
 
-def latest_rows(rows: DataFrame, key: Sequence[str], time: str = "usage_ts") -> DataFrame:
-    """All rows at each key's greatest time.
-
-    Those times are written down first, so that Spark knows their size when it picks the join. If it shuffles,
-    the time in the join key spreads the rows of a hot key.
-    """
-    latest = materialize(rows.groupBy(*key).agg(F.max(time).alias(time)))
-    return join_on(rows, latest, [*key, time], "left_semi")
-
-
 def unseen_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row for each key that is in ``rows`` but not in ``stored``. Rows of one key must be copies.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlake.operators.relational import join_on
+from costlake.sources.folders import materialize
 
 CROWDED_ROWS_SETTING = "spark.costlake.crowdedRows"
 DEFAULT_CROWDED_ROWS = 50_000
@@ -47,6 +48,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return join_on(scattered, repeated, [*key, "_salt"], how).drop("_salt")
 
 
+def latest_rows(rows: DataFrame, key: Sequence[str], time: str = "usage_ts") -> DataFrame:
+    """All rows at each key's greatest time, however many tie there."""
+    latest = materialize(rows.groupBy(*key).agg(F.max(time).alias(time)))
+    return lookup(rows, latest, [*key, time], "inner")
+
+
 def _will_be_broadcast(table: DataFrame) -> bool:
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
