@@ -6,6 +6,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlake.functions.binding import let
-from costlake.llm.columns import WORD, literal, or_empty
+from costlake.llm.columns import WHITE_SPACE, WORD, literal, or_empty
 from costlake.operators.relational import with_once
 from costlake.sources.folders import materialize, scratch_scope
 
@@ -184,8 +184,7 @@ def _best_match(profile: Column, references: Sequence[LanguageReference], rules:
     words_count = lang.isNull() | lang.isin([reference.lang for reference in references])
 
     def distances(reference: Column) -> Column:
-        short, n_words = profile["short_words"], profile["n_words"]
-        uses = F.transform(reference["words"], lambda word: F.size(short) - F.size(F.array_remove(short, word)))
+        n_words, uses = profile["n_words"], _occurrences(reference["words"], profile["short_words"])
         counts = let(uses, lambda common: F.concat(common, F.array(n_words - _sum(common))))
         return F.struct(
             jensen_shannon(profile["classes"], profile["n_chars"], reference["class_shares"]).alias("chars"),
@@ -218,16 +217,27 @@ def _profile(text: Column, words: Column) -> Column:
         return let(counts, lambda known: F.concat(F.array(spaces, plain, F.length(marked) - _sum(known)), known))
 
     def describe(sizes: Column) -> Column:
+        # The simple pattern takes away most of the text, and leaves little for the slow one.
+        unplain = F.regexp_replace(F.regexp_replace(text, "[a-z ]+", ""), PLAIN_CHARACTERS, "")
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             sizes[0].cast("long").alias("n_chars"),
-            let(F.regexp_replace(text, PLAIN_CHARACTERS, ""), lambda marked: classes(sizes, marked)).alias("classes"),
+            let(unplain, lambda marked: classes(sizes, marked)).alias("classes"),
             F.filter(words, lambda word: F.length(word) <= COMMON_WORD_CHARS).alias("short_words"),
         )
 
     return let(F.array(F.length(text), F.length(F.concat_ws("", words))), describe)
 
 
+def _occurrences(wanted: Column, words: Column) -> Column:
+    """How often each wanted word is among ``words``. Hashes are compared, which is faster than comparing texts."""
+
+    def count(hashes: Column) -> Column:
+        return F.transform(wanted, lambda word: F.size(hashes) - F.size(F.array_remove(hashes, F.xxhash64(word))))
+
+    return let(F.transform(words, lambda word: F.xxhash64(word)), count)
+
+
 def _duplicate_lines(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     return let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded))).cast("long")
@@ -237,8 +247,7 @@ def _repeated_words(words: Column) -> Column:
     """How many words lie in a window of ``REPEAT_WINDOW`` words that occurs more than once."""
 
     def doubled(hashes: Column, width: int) -> Column:
-        count = F.size(hashes) - width
-        return F.zip_with(F.slice(hashes, 1, count), F.slice(hashes, width + 1, count), lambda a, b: F.xxhash64(a, b))
+        return F.zip_with(hashes, F.slice(hashes, width + 1, F.size(hashes)), lambda a, b: F.xxhash64(a, b))
 
     def has_twin(ordered: Column, window: Column, at: Column) -> Column:
         return (F.get(ordered, at - 1)["hash"] == window["hash"]) | (F.get(ordered, at + 1)["hash"] == window["hash"])
@@ -252,15 +261,16 @@ def _repeated_words(words: Column) -> Column:
         repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
         return F.when(repeats, let(F.sort_array(twins["start"]), covered)).otherwise(0)
 
-    # Hashes of 1, 2, 4 and then 8 words take four steps per word instead of eight.
-    windows = F.transform(words, lambda word: F.xxhash64(word))
+    # Hashes of 2, 4 and then 8 words take three steps per word instead of eight.
+    windows = words
     for step in range(REPEAT_WINDOW.bit_length() - 1):
         windows = let(windows, lambda hashes: doubled(hashes, 2**step))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count_repeats)).otherwise(0)
+    whole_windows = F.slice(windows, 1, F.size(words) - REPEAT_WINDOW + 1)
+    return F.when(F.size(words) > REPEAT_WINDOW, let(whole_windows, count_repeats)).otherwise(0)
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(text, WHITE_SPACE), "")
 
 
 def _sum(values: Column, data_type: str = "long") -> Column:
