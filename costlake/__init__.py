@@ -4,4 +4,4 @@ A cost service is polled every five minutes for what each cloud resource has cos
 package carries those snapshots through bronze, silver and gold tables to a star schema and reports on them.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

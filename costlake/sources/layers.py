@@ -38,6 +38,12 @@ class BronzeTable(Table):
         stored = self._scan(current)
         return conform(rows_at_minutes_of(records, stored, is_timed=stored["timed"]), self.schema)
 
+    def take_over(self) -> None:
+        super().take_over()
+        # Versions from before markers had contents do not file the two kinds of rows apart.
+        if self.version() and not self.versions.contents():
+            self.replace(self.read())
+
     def _subfolders(self) -> dict[str, Column]:
         return {"timed": has_valid_minute()}
 

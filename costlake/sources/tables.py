@@ -171,7 +171,7 @@ class Table(ReplaceableTable):
         self.take_over()
         if current := self.versions.current():
             return current
-        with self.versions.writing() as folder:
+        with self.versions.writing({"note": {}}) as folder:
             make_folder(self.spark, folder)
         return folder
 

@@ -98,7 +98,8 @@ class Landing(TableJob):
             write_text(self.spark, f"{self.location}/_RETIRED", str(handed))
 
     def superseded(self) -> list[str]:
-        settled = [batch for batch in self.arrivals.batches() if batch <= self._settled_batch()]
+        last_settled = self._settled_batch()
+        settled = [batch for batch in self.arrivals.batches() if batch <= last_settled]
         # The newest batch stays, so that its number is not given out again.
         return [*super().superseded(), *map(self.arrivals.versions.folder, settled[:-1])]
 

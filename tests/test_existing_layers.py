@@ -8,7 +8,7 @@ from costlake.operators.silver import silver
 from costlake.plans import ingest, refresh
 from costlake.plans.lake import Lake
 from costlake.sources.layers import LEGACY_NAMES, read_layer
-from tests.building import at, frame, landed, record, snapshot
+from tests.building import at, frame, landed, local, record, snapshot
 from tests.comparing import assert_rows, tuples
 
 ROWS = [
@@ -67,6 +67,13 @@ def test_a_refresh_takes_over_an_existing_bronze_with_all_its_history(spark, lak
     assert [cost for _, cost in tuples(adopted.catalog.read("cost_by_date"))] == [1e-300, 2.0]
 
 
+def test_bronze_in_the_earlier_layout_is_upgraded_by_the_next_load(lake, bronze):
+    bronze.write.parquet(lake.bronze.versions.folder(1), partitionBy="data_ref")
+    (local(lake.bronze.versions.folder(1)) / "_COMPLETE").touch()
+    ingest.import_bronze(lake, bronze)
+    assert_rows(lake.bronze.read(), ROWS)
+
+
 def test_importing_twice_adds_each_row_once(lake, bronze):
     for _ in range(2):
         ingest.import_bronze(lake, bronze)
