@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlake.llm.columns import literal, or_empty
-from costlake.llm.tasks import share
+from costlake.llm.tasks import in_small_batches, share
 from costlake.sources.folders import materialize
 
 WINDOW_WORDS = 10
@@ -118,7 +118,7 @@ def _with_findings(
     parts = math.ceil((size or 1) / max_automaton_text)
 
     nothing = literal({"n_words": 0, "item_ids": [], "spans": []}, _FINDINGS_TYPE)
-    rows = documents.select(F.struct("*").alias("row"), nothing.alias("findings"))
+    rows = in_small_batches(documents).select(F.struct("*").alias("row"), nothing.alias("findings"))
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "data"), F.lit(parts)) == part).collect()
         matcher = BenchmarkMatcher([(item.item_id, bytes(item.data)) for item in own], window_words)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from costlake.llm.columns import literal
 from costlake.llm.gru import PAD, ByteGRU
-from costlake.llm.tasks import as_lists, chunks, expand_ranges, share
+from costlake.llm.tasks import as_lists, chunks, expand_ranges, in_small_batches, share
 
 UNDETERMINED = "und"
 # Texts are read in stretches of this many bytes side by side, so that a long one takes no more steps than a short one.
@@ -106,7 +106,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.record_batch({"doc_id": chunk["doc_id"], "pooled": shares})
 
     readable = F.when(_has_letter(), F.col("text")).otherwise("").cast("binary").alias("text")
-    texts = documents.select(F.col("doc_id").cast("long"), readable)
+    texts = in_small_batches(documents).select(F.col("doc_id").cast("long"), readable)
     rows = texts.mapInArrow(predict, "doc_id long, pooled array<double>")
     languages = literal(model.languages, "array<string>")
     best = F.coalesce(F.array_max("pooled"), F.lit(0.0))

@@ -22,7 +22,7 @@ from costlake.llm.columns import document_key, or_empty
 from costlake.llm.components import connected_components
 from costlake.llm.joins import SaltedGroups, lookup
 from costlake.llm.minhash import SIGNATURE_TYPE, MinHash
-from costlake.llm.tasks import as_lists, bounded_ranges, chunks, expand_ranges, whole_groups
+from costlake.llm.tasks import as_lists, bounded_ranges, chunks, expand_ranges, in_small_batches, whole_groups
 from costlake.sources.folders import materialize, scratch_folder, scratch_scope
 
 BLOCK_NODES = 256
@@ -97,7 +97,7 @@ def _sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:
             )
 
     schema = "document struct<doc_id: long, text_hash: long>, n_shingles long, digest binary, signature binary"
-    return texts.mapInArrow(sketch, schema).withColumn("row", F.monotonically_increasing_id())
+    return in_small_batches(texts).mapInArrow(sketch, schema).withColumn("row", F.monotonically_increasing_id())
 
 
 def _with_component(nodes: DataFrame, links: DataFrame) -> DataFrame:

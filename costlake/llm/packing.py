@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from costlake.llm.columns import or_empty
-from costlake.llm.tasks import chunks, share
+from costlake.llm.tasks import chunks, in_small_batches, share
 from costlake.llm.tokenizing import ID_TYPE, TextEncoder
 from costlake.sources.folders import materialize
 
@@ -138,7 +138,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, packing: Packing =
         return _as_batches(TaskContext.get().partitionId(), packer.pack(tokenize(batches)), packer.leftovers())
 
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8(or_empty("text")).alias("text"))
-    levels = [materialize(texts.mapInArrow(pack_partition, from_arrow_schema(_WINDOWS)))]
+    levels = [materialize(in_small_batches(texts).mapInArrow(pack_partition, from_arrow_schema(_WINDOWS)))]
     while (last_part := levels[-1].where("open").agg(F.max("part")).first()[0]) is not None:
         levels.append(materialize(_merge(levels[-1].where("open"), packing, final=last_part < MERGE_FAN_IN)))
     return _as_sequences(levels, packing)

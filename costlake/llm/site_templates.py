@@ -16,7 +16,7 @@ from costlake.llm.columns import or_empty, url_host
 from costlake.llm.html_tree import Page
 from costlake.llm.joins import lookup
 from costlake.llm.main_text import content_digest, main_text, subtrees
-from costlake.llm.tasks import chunks
+from costlake.llm.tasks import chunks, in_small_batches
 from costlake.sources.folders import materialize
 
 
@@ -79,7 +79,8 @@ def extract_text(pages: DataFrame, templates: DataFrame, use_markup: bool = True
 
 def _with_host(pages: DataFrame) -> DataFrame:
     source = F.make_valid_utf8(or_empty("html")).alias("html")
-    return pages.select(F.col("page_id").cast("long"), "url", url_host(F.col("url")).alias("host"), source)
+    host = url_host(F.col("url")).alias("host")
+    return in_small_batches(pages).select(F.col("page_id").cast("long"), "url", host, source)
 
 
 def _hash_subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

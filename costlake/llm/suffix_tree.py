@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlake.llm.columns import or_empty
-from costlake.llm.tasks import as_lists, chunks, share
+from costlake.llm.tasks import as_lists, chunks, in_small_batches, share
 from costlake.sources.folders import materialize
 
 # The token that ends a text, and the context of its first word. No word is empty.
@@ -111,7 +111,7 @@ def train(documents: DataFrame, settings: TreeSettings = TreeSettings()) -> Suff
     Tokens are the runs between ASCII white space, with A-Z in lower case, and then ``END``. Every row counts, a
     repeated one too. Without rows the model knows nothing and gives every token the probability 1.
     """
-    texts = documents.select(or_empty("text").alias("text"))
+    texts = in_small_batches(documents).select(or_empty("text").alias("text"))
     vocabulary = materialize(_total_counts(texts.mapInArrow(_count_words, "word string, count long"), "word"))
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     root_total = tokens + ROOT_PSEUDO_COUNT * (distinct + 1)
@@ -135,7 +135,7 @@ def score(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
     least share of the training text, so that join has no hot key unless a very different corpus is scored.
     """
     tree = share(documents.sparkSession, model.tree)
-    texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    texts = in_small_batches(documents).select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     in_tree = texts.mapInArrow(
         lambda batches: (_score_chunk(chunk, tree.value) for chunk in chunks(batches)),
         "doc_id long, n_tokens long, n_rare long, frequent double, gain double, depths long, rare array<string>",

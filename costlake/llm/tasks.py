@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHUNK_BYTES = 2**21
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class _WithCode:
@@ -28,6 +29,16 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Have Spark pass texts to Python in batches of ``CHUNK_BYTES``, unless the session has chosen a size itself.
+
+    A batch is held several times over, on both sides and outside the heap. The setting changes no result.
+    """
+    if texts.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        texts.sparkSession.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES)
+    return texts
+
+
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterable[tuple[int, int]]:
     """Cut a sequence into ranges whose ``sizes`` add up to less than ``limit`` before their last element."""
     cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit)) + 1
@@ -40,6 +51,8 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, stop in bounded_ranges(sizes, CHUNK_BYTES):
             yield batch.slice(start, stop - start)
+        # Workers outlive their tasks, and Arrow would keep for good all the memory that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
