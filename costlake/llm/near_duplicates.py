@@ -117,12 +117,13 @@ class _Linker:
     def components(self) -> DataFrame:
         """Every linked ``node`` with the smallest of its component as ``peer``."""
         members = materialize(self._bucket_members())
-        links = connected_components(self._confirm(self._prune(self._tiles_within_blocks(members))))
+        candidates = materialize(lookup(self.nodes, members.select("node").distinct(), ["node"], how="left_semi"))
+        links = connected_components(self._confirm(self._prune(self._tiles_within_blocks(members), candidates)))
         divided = members.where(F.col("bucket_load") > self.block_nodes)
         if divided.isEmpty():
             return links
         labelled = materialize(_with_component(divided, links))
-        survivors = self._prune(self._tiles_across_blocks(labelled))
+        survivors = self._prune(self._tiles_across_blocks(labelled), candidates)
         return links if survivors.isEmpty() else connected_components(links.union(self._confirm(survivors)))
 
     def _bucket_members(self) -> DataFrame:
@@ -158,10 +159,10 @@ class _Linker:
         side = F.when(own == other, _ANY).when(own < other, _LEFT).otherwise(_RIGHT)
         return mixed.withColumn("other", F.explode(others)).withColumns({"tile": tile, "side": side})
 
-    def _prune(self, tiles: DataFrame) -> DataFrame:
+    def _prune(self, tiles: DataFrame, candidates: DataFrame) -> DataFrame:
         """The tile members that are in a pair which survives the Bayesian test, each with its later ``partners``."""
         minhash = self.minhash
-        signed = tiles.select("tile", "side", "band", "node", "component").join(self.nodes.drop("load"), "node")
+        signed = tiles.select("tile", "side", "band", "node", "component").join(candidates.drop("load"), "node")
         schema = "tile long, node long, component long, document struct<doc_id: long, text_hash: long>"
         return materialize(
             signed.repartition("tile")
