@@ -1,8 +1,5 @@
 """From raw bronze rows to typed cost snapshots."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,9 +69,10 @@ def overview(bronze: DataFrame) -> DataFrame:
 
     It has the ``stored_rows`` and ``last_ts`` of each path and group, and a row for each distinct ``reject``.
     """
-    reject = F.when(reduce(or_, _fatal_checks().values()), F.struct(*RECORD, "data_ref")).alias("reject")
-    groups = bronze.groupBy("resource_id", "resource_group", reject)
-    sizes = groups.agg(F.count("*").alias("stored_rows"), F.max(parse_minute(F.col("usage_date"))).alias("last_ts"))
+    timed = with_once(bronze, "usage_ts", parse_minute(F.col("usage_date")))
+    reject = F.when(F.isnull("usage_ts") | F.isnull("resource_id"), F.struct(*RECORD, "data_ref")).alias("reject")
+    groups = timed.groupBy("resource_id", "resource_group", reject)
+    sizes = groups.agg(F.count("*").alias("stored_rows"), F.max("usage_ts").alias("last_ts"))
     return sizes.withColumns(path_parts(F.col("resource_id")))
 
 
