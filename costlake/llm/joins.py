@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costlake.llm.key_filter import KeyFilter
 from costlake.operators.relational import join_on
 from costlake.sources.folders import materialize
 
@@ -55,8 +56,31 @@ def lookup(
     return salted_join(rows, table, key, spread_by, how) if spread_by else join_on(rows, table, key, how)
 
 
+def sparse_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup`` for wide rows, such as whole documents, many of which have no partner in the ``table``.
+
+    If the table is too large to broadcast, a filter of its keys is broadcast instead, and only the rows that pass it
+    are shuffled. ``left`` and ``left_anti`` then read the rows a second time, for those that do not.
+    """
+    table = materialize(table)
+    if _fits_broadcast(table):
+        return join_on(rows, F.broadcast(table), key, how)
+    suspects, cleared = KeyFilter(table, key, _broadcast_limit(table)).split(rows)
+    joined = join_on(suspects, table, key, how)
+    return joined.unionByName(cleared, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
+def possible_partners(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key is among those of ``others``, and a few more, which a join that follows will drop."""
+    keys = materialize(others.select(*key).distinct())
+    return KeyFilter(keys, key, _broadcast_limit(keys)).split(rows)[0]
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _fits_broadcast(table: DataFrame) -> bool:
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_overhead = 64
     (size,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + row_overhead)).first()
-    return (size or 0) <= limit
+    return (size or 0) <= _broadcast_limit(table)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from costlake.llm.columns import document_key, or_empty
 from costlake.llm.components import connected_components
-from costlake.llm.joins import SaltedGroups, lookup
+from costlake.llm.joins import SaltedGroups, lookup, possible_partners, sparse_lookup
 from costlake.llm.minhash import SIGNATURE_TYPE, MinHash
 from costlake.llm.tasks import as_lists, bounded_ranges, chunks, expand_ranges, in_small_batches, whole_groups
 from costlake.sources.folders import materialize, scratch_folder, scratch_scope
@@ -53,10 +53,10 @@ def drop_near_duplicates(
     classes = _classify(documents, minhash, block_nodes)
     surplus = classes.where(F.col("row") != F.col("keeper.row"))
     rows = documents.select(F.struct("*").alias("row"), document_key().alias("document"))
-    kept = lookup(rows, surplus.select("document").distinct(), ["document"], how="left_anti")
+    kept = sparse_lookup(rows, surplus.select("document").distinct(), ["document"], how="left_anti")
     repeated = surplus.where(F.col("document") == F.col("keeper.document")).select("document")
     if not repeated.isEmpty():
-        copies = lookup(rows, repeated.distinct(), ["document"], how="left_semi")
+        copies = sparse_lookup(rows, repeated.distinct(), ["document"], how="left_semi")
         kept = kept.unionByName(copies.dropDuplicates(["document"]))
     return kept.select("row.*")
 
@@ -117,7 +117,7 @@ class _Linker:
     def components(self) -> DataFrame:
         """Every linked ``node`` with the smallest of its component as ``peer``."""
         members = materialize(self._bucket_members())
-        candidates = materialize(lookup(self.nodes, members.select("node").distinct(), ["node"], how="left_semi"))
+        candidates = materialize(sparse_lookup(self.nodes, members.select("node").distinct(), ["node"], "left_semi"))
         links = connected_components(self._confirm(self._prune(self._tiles_within_blocks(members), candidates)))
         divided = members.where(F.col("bucket_load") > self.block_nodes)
         if divided.isEmpty():
@@ -176,9 +176,9 @@ class _Linker:
     def _confirm(self, survivors: DataFrame) -> DataFrame:
         """Links between components, checked on full sets. Only the texts of survivors are fetched for it."""
         minhash = self.minhash
-        wanted = lookup(self.texts, survivors.select("document").distinct(), ["document"], how="left_semi")
+        wanted = possible_partners(self.texts, survivors, ["document"]).dropDuplicates(["document"])
         return (
-            survivors.join(wanted.distinct(), "document")
+            survivors.join(wanted, "document")
             .drop("document")
             .repartition("tile")
             .sortWithinPartitions("tile", "node")

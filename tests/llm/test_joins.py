@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from costlake.llm.components import connected_components
-from costlake.llm.joins import SaltedGroups, lookup
+from costlake.llm.joins import BROADCAST_BYTES_SETTING, SaltedGroups, lookup, sparse_lookup
+from costlake.llm.key_filter import BLOCK_BYTES, KeyFilter
 from costlake.operators.relational import join_on
 from tests.building import frame, settings
 from tests.comparing import assert_rows, tuples
@@ -43,6 +44,30 @@ def test_a_lookup_broadcasts_only_what_is_measured_to_fit(spark, skewed, how):
     assert_rows(small, large)
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti", "left_semi", "inner"])
+@pytest.mark.parametrize("limit", [-1, BLOCK_BYTES])
+def test_a_sparse_lookup_equals_a_plain_join_with_a_crowded_filter_or_none(spark, how, limit):
+    key = "IF(id = 0, NULL, named_struct('id', NULLIF(id, 3), 'hash', id % 7)) AS key"
+    rows = spark.range(600).selectExpr("id % 300 AS id").selectExpr("id", key)
+    table = spark.range(0, 45_000, 3).selectExpr(key, "-id AS label")
+    with settings(spark, NO_BROADCASTS | {BROADCAST_BYTES_SETTING: str(limit)}):
+        assert_rows(sparse_lookup(rows, table, ["key"], how), join_on(rows, table, ["key"], how))
+
+
+def test_a_key_filter_passes_all_its_keys_and_few_others_without_a_shuffle(spark):
+    suspects, cleared = KeyFilter(spark.range(10_000), ["id"], 2**20).split(spark.range(110_000))
+    assert suspects.where("id < 10000").count() == 10_000
+    assert 99_000 < cleared.count() == 110_000 - suspects.count()
+    assert "hashpartitioning" not in plan_of(cleared)
+
+
+def test_a_key_filter_without_keys_passes_nothing_and_refuses_other_types(spark):
+    nothing = KeyFilter(spark.range(0), ["id"], 2**20)
+    assert [part.count() for part in nothing.split(spark.range(5))] == [0, 5]
+    with pytest.raises(TypeError):
+        nothing.split(spark.range(5).selectExpr("int(id) AS id"))
+
+
 def test_components_of_a_chain_a_hub_and_random_links(spark):
     random = Random(1)
     chain = random.sample(range(200), 200)
