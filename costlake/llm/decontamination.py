@@ -2,14 +2,14 @@
 
 Questions and answers are normalised to lower-case words between single spaces, and every window of their words
 becomes a pattern. A document is normalised alike and read once, however many patterns there are. Hits are mapped
-back to offsets in its original text. Nothing is shuffled.
+back to offsets in its original text. Nothing is shuffled while the benchmark fits one automaton.
 """
 
 import math
 import re
 import string
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 import ahocorasick
 import pyarrow as pa
@@ -17,7 +17,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlake.llm.columns import literal, or_empty
+from costlake.llm.columns import document_key, literal, or_empty
+from costlake.llm.joins import sparse_lookup
 from costlake.llm.tasks import in_small_batches, share
 from costlake.sources.folders import materialize
 
@@ -90,7 +91,7 @@ def find_contamination(
     points of the original text.
 
     One automaton holds about ``max_automaton_text`` bytes of benchmark text, at some 600 bytes of memory for each. A
-    larger benchmark is divided, and the corpus is read once per part; the result is the same.
+    larger benchmark is divided; the corpus is read once per part, only hits are stored, and the result is the same.
     """
     rows = documents.select("doc_id", "text")
     return _with_findings(rows, benchmark, fields, window_words, max_automaton_text).select("row.doc_id", "findings.*")
@@ -117,25 +118,39 @@ def _with_findings(
     (size,) = items.agg(F.sum(F.octet_length("data") + F.octet_length("item_id") + 1)).first()
     parts = math.ceil((size or 1) / max_automaton_text)
 
-    nothing = literal({"n_words": 0, "item_ids": [], "spans": []}, _FINDINGS_TYPE)
-    rows = in_small_batches(documents).select(F.struct("*").alias("row"), nothing.alias("findings"))
-    for part in range(parts):
+    def scan(rows: DataFrame, part: int, earlier: Column) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id", "data"), F.lit(parts)) == part).collect()
         matcher = BenchmarkMatcher([(item.item_id, bytes(item.data)) for item in own], window_words)
-        # Ending the stage between two parts keeps one automaton in a task at a time.
-        rows = materialize(rows) if part else rows
-        rows = rows.withColumn("findings", _scanned(share(documents.sparkSession, matcher)))
-    return rows
+        return rows.withColumn("findings", _scanned(share(documents.sparkSession, matcher), earlier))
+
+    nothing = literal({"n_words": 0, "item_ids": [], "spans": []}, _FINDINGS_TYPE)
+    rows = in_small_batches(documents).select(F.struct("*").alias("row"), document_key().alias("document"))
+    if parts == 1:
+        return scan(rows, 0, nothing)
+    hits = _gathered([_stored_hits(scan(rows, part, nothing)) for part in range(1, parts)])
+    return scan(sparse_lookup(rows, hits, ["document"]), 0, F.coalesce("findings", nothing))
+
+
+def _stored_hits(scanned: DataFrame) -> DataFrame:
+    """Finish one scan before the next begins, so that no task needs two automatons."""
+    return materialize(scanned.where(F.size("findings.spans") > 0).select("document", "findings.*"))
+
+
+def _gathered(hits: Sequence[DataFrame]) -> DataFrame:
+    """The findings of several scans by document, with their lists joined but not yet merged."""
+    lists = (F.flatten(F.collect_set(name)).alias(name) for name in ("item_ids", "spans"))
+    findings = F.struct(F.max("n_words").alias("n_words"), *lists).alias("findings")
+    return reduce(DataFrame.unionByName, hits).groupBy("document").agg(findings)
 
 
-def _scanned(matcher: Broadcast) -> Column:
+def _scanned(matcher: Broadcast, earlier: Column) -> Column:
     @F.arrow_udf(_FINDINGS_TYPE)
     def scan(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, earlier in batches:
-            found = [matcher.value.scan(text.as_py(), known) for text, known in zip(texts, earlier.to_pylist())]
-            yield pa.array(found, earlier.type)
+        for texts, findings in batches:
+            found = [matcher.value.scan(text.as_py(), known) for text, known in zip(texts, findings.to_pylist())]
+            yield pa.array(found, findings.type)
 
-    return scan(or_empty("row.text").cast("binary"), "findings")
+    return scan(or_empty("row.text").cast("binary"), earlier)
 
 
 def _spaced(words: Sequence[bytes]) -> str:

@@ -46,6 +46,16 @@ def test_odd_rows_are_scanned_once(spark):
     assert by_id(find_contamination(rows, benchmark).where("size(spans) > 0"), "item_ids") == [[""], ["1"]]
 
 
+def test_a_divided_benchmark_gives_odd_rows_the_findings_of_one_automaton(spark):
+    rows = odd_documents(spark)
+    words = prose(6, 80).split()
+    quotes = [" ".join(words[start : start + 12]) for start in (0, 8, 16, 40, 60)]
+    benchmark = frame(spark, BENCHMARK, list(enumerate([*quotes, prose(8, 10), "one"])))
+    divided = find_contamination(rows, benchmark, max_automaton_text=200)
+    assert sorted(map(str, divided.collect())) == sorted(map(str, find_contamination(rows, benchmark).collect()))
+    assert divided.where("size(spans) > 0").count() == 6
+
+
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), frame(spark, BENCHMARK, [(1, "a")])).isEmpty()
     assert drop_contaminated(documents(spark, ["a"]), frame(spark, BENCHMARK, [])).count() == 1
