@@ -4,11 +4,12 @@ The root of the tree is the distribution of all words. A frequent context become
 diverges from what its shorter suffixes predict. Each word is scored in the longest state that the text before it ends
 with, whose distribution is smoothed with those of its suffixes down to the root.
 
-The vocabulary grows with the corpus and stays a table. The rest of the tree is made of phrases that hold at least a
-fixed share of all positions, of which there are at most one over that share per length, and is sent to the tasks.
+The tree grows with the corpus, so it is learned and kept as tables of hashed phrases. Its most frequent nodes, the
+head, are sent to the tasks, and each text fetches the others that it needs by a join.
 """
 
 import math
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -19,90 +20,85 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlake.llm.columns import or_empty
-from costlake.llm.tasks import as_lists, chunks, in_small_batches, share
+from costlake.llm.phrases import PhraseFilter, count_extensions, phrase_keys, tokenize, word_keys
+from costlake.llm.tasks import chunks, in_small_batches, share
 from costlake.sources.folders import materialize
 
-# The token that ends a text, and the context of its first word. No word is empty.
-END = ""
 ROOT_PSEUDO_COUNT = 0.5
 
+_NODE = ("key", "mass", "backoff")
+
 
 @dataclass(frozen=True)
 class TreeSettings:
     """What is learned.
 
-    A phrase is considered if it occurs ``min_count`` times and at ``min_share`` of all positions. A context is retained
-    if the log-likelihood that it gains exceeds ``penalty`` times the log of the corpus size for each word that it
-    predicts; 0.5 is the Bayesian information criterion. ``discount`` is taken off each count for the shorter context.
+    A phrase is considered if it occurs ``min_count`` times. A context is retained if the log-likelihood that it gains
+    exceeds ``penalty`` times the log of the corpus size for each word that it predicts; 0.5 is the Bayesian information
+    criterion. ``discount`` is taken off each count for the shorter context. At most ``head_nodes`` nodes are broadcast,
+    which changes no score.
     """
 
     max_context: int = 4
     min_count: int = 3
-    min_share: float = 1e-6
     penalty: float = 0.5
     discount: float = 0.75
+    head_nodes: int = 2**18
 
 
 @dataclass(frozen=True)
-class Level:
-    """The contexts of one length and the phrases that extend them by a word.
+class ContextTree:
+    """Some nodes of the tree in memory, enough for the texts in which no other node occurs.
 
-    A phrase's key is its context's number times the number of frequent words, plus its last word's. ``lift`` is its
-    own probability mass over the root's, and ``backoff`` the mass that a context leaves to its suffix: 1 unless it is
-    a state. Both have a last entry that stands for anything not in the tree.
+    A node is a phrase. Its mass is the probability that its context itself gives its last word; for a single word that
+    is the root. Its backoff is the mass that it leaves to its suffix as a context: 1 unless it is a state.
     """
 
     keys: np.ndarray
-    lift: np.ndarray
-    backoff: np.ndarray
-
+    masses: np.ndarray
+    backoffs: np.ndarray
+    unknown_mass: float
+    max_context: int
 
-@dataclass(frozen=True)
-class ContextTree:
-    """The bounded part of the model: frequent words with their root probabilities, and the levels above them."""
-
-    words: pa.StringArray
-    root: np.ndarray
-    levels: tuple[Level, ...] = ()
+    def with_nodes(self, nodes: pa.StructArray) -> "ContextTree":
+        """This part of the tree and some more nodes, which may be repeated."""
+        own = zip((self.keys, self.masses, self.backoffs), _NODE)
+        columns = (np.append(values, nodes.field(name).to_numpy()) for values, name in own)
+        return ContextTree(*columns, self.unknown_mass, self.max_context)
 
     def symbols(self, tokens: pa.StringArray) -> np.ndarray:
-        """The number of each token among the frequent words, or -1."""
-        return _numbers(tokens, self.words)
-
-    def walk(self, symbols: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each level, and one beyond: the number of the context before every position and of the phrase there.
-
-        Beyond the last level phrases have no numbers yet, and their keys are given. -1 means not frequent.
-        """
-        starts, phrases = np.cumsum(lengths) - lengths, symbols
-        for depth in range(len(self.levels) + 1):
-            contexts = np.roll(phrases, 1)
-            if depth:
-                contexts[starts] = -1
-            possible = np.flatnonzero((contexts >= 0) & (phrases >= 0))
-            keys = contexts[possible] * len(self.words) + symbols[possible]
-            phrases = np.full(len(symbols), -1)
-            phrases[possible] = _numbers(keys, self.levels[depth].keys) if depth < len(self.levels) else keys
-            yield contexts, phrases
-
-    def predict(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For every position: its probability in the longest state over that at the root, and that state's length."""
+        """The key of each token."""
+        return word_keys(tokens)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of the node of each key, or -1."""
+        return pc.index_in(pa.array(keys.ravel()), pa.array(self.keys)).fill_null(-1).to_numpy().reshape(keys.shape)
+
+    def predict(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per position: its probability in the longest state over the root's, that state's length, and the root's."""
+        nodes = self.find(phrase_keys(symbols, lengths, self.max_context))
+        masses, backoffs = np.append(self.masses, 0.0), np.append(self.backoffs, 1.0)
+        root = np.maximum(masses[nodes[0]], self.unknown_mass)
         ratios, depths = np.ones(len(symbols)), np.zeros(len(symbols), np.int64)
-        for depth, (level, (contexts, phrases)) in enumerate(zip(self.levels, self.walk(symbols, lengths)), 1):
-            backoff = level.backoff[contexts]
-            ratios = level.lift[phrases] + backoff * ratios
+        for depth in range(1, len(nodes)):
+            backoff = np.roll(backoffs[nodes[depth - 1]], 1)
+            ratios = masses[nodes[depth]] / root + backoff * ratios
             depths[backoff < 1] = depth
-        return ratios, depths
+        return ratios, depths, root
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained model. ``vocabulary`` has every training ``word`` with its ``count``."""
+    """A trained model. ``vocabulary`` has every training ``word`` with its ``count``.
+
+    ``tree`` holds the most frequent nodes, and the table ``tail`` all others.
+    """
 
     vocabulary: DataFrame
     train_tokens: int
     root_total: float
     tree: ContextTree
+    tail: DataFrame
 
 
 def train(documents: DataFrame, settings: TreeSettings = TreeSettings()) -> SuffixTreeModel:
@@ -112,139 +108,130 @@ def train(documents: DataFrame, settings: TreeSettings = TreeSettings()) -> Suff
     repeated one too. Without rows the model knows nothing and gives every token the probability 1.
     """
     texts = in_small_batches(documents).select(or_empty("text").alias("text"))
-    vocabulary = materialize(_total_counts(texts.mapInArrow(_count_words, "word string, count long"), "word"))
+    counts = texts.mapInArrow(_count_words, "word string, count long")
+    vocabulary = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     root_total = tokens + ROOT_PSEUDO_COUNT * (distinct + 1)
-    is_frequent = F.col("count") >= max(settings.min_count, math.ceil(settings.min_share * tokens))
 
-    frequent = vocabulary.where(is_frequent).toArrow().sort_by("word")
-    grower = _Grower(frequent["word"].combine_chunks(), frequent["count"].to_numpy(), root_total, settings)
-    for _ in range(settings.max_context):
-        phrases = _count_extensions(texts, grower.tree).where(is_frequent).toArrow().sort_by("key")
-        if not len(phrases):
+    at_root = (F.col("count") + ROOT_PSEUDO_COUNT) / root_total
+    parts = vocabulary.select(F.xxhash64("word").alias("key"), "count", at_root.alias("mass"), F.expr("1D AS backoff"))
+    level = parts.where(F.col("count") >= settings.min_count)
+    level = level.withColumns({"probability": F.col("mass"), "suffix": F.lit(None).cast("long")})
+    for depth in range(1, settings.max_context + 1):
+        frequent = PhraseFilter.of(level)
+        if not frequent.blocks.any():
             break
-        grower.add_level(phrases["key"].to_numpy(), phrases["count"].to_numpy())
-    return SuffixTreeModel(vocabulary, tokens, root_total, grower.tree)
+        counts = count_extensions(texts, frequent, depth, settings.min_count, tokens)
+        phrases = materialize(_with_shorter(counts, level))
+        states = materialize(_states(phrases, settings.penalty * math.log(root_total), settings.discount))
+        level = materialize(_smoothed(phrases, states, settings.discount))
+        parts = parts.union(level.where("mass > 0").select("key", "count", "mass", F.lit(1.0)))
+        parts = parts.union(states.select("context", "context_count", F.lit(0.0), "backoff"))
+
+    merged = F.max("count").alias("count"), F.max("mass").alias("mass"), F.min("backoff").alias("backoff")
+    nodes = materialize(parts.groupBy("key").agg(*merged))
+    in_head = F.col("count") > _largest_count_beyond(nodes, settings.head_nodes)
+    head = nodes.where(in_head).select(*_NODE).toArrow()
+    tree = ContextTree(*(head[name].to_numpy() for name in _NODE), ROOT_PSEUDO_COUNT / root_total, settings.max_context)
+    return SuffixTreeModel(vocabulary, tokens, root_total, tree, nodes.where(~in_head).select(*_NODE))
 
 
 def score(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``n_known``, the mean length of the states used, and two log10 probabilities.
 
     ``score`` is that of the tree and ``base_score`` that of its root alone. A null or empty text is the token ``END``.
-    Only words too rare for the tree are shuffled, to fetch their counts from the vocabulary. Each is below the
-    least share of the training text, so that join has no hot key unless a very different corpus is scored.
+    Texts are shuffled once, to meet their nodes of the tail. Each of those is rarer than all of the head, so fetching
+    them has no hot key unless a very different corpus is scored.
     """
-    tree = share(documents.sparkSession, model.tree)
+    head, in_tail = (share(documents.sparkSession, it) for it in (model.tree, PhraseFilter.of(model.tail)))
     texts = in_small_batches(documents).select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    in_tree = texts.mapInArrow(
-        lambda batches: (_score_chunk(chunk, tree.value) for chunk in chunks(batches)),
-        "doc_id long, n_tokens long, n_rare long, frequent double, gain double, depths long, rare array<string>",
+    # Rows with the same hash get each other's nodes as well, which does no harm.
+    texts = texts.withColumn("row", F.hash("doc_id", "text"))
+    wanted = texts.mapInArrow(
+        lambda batches: (_wanted_nodes(chunk, head.value, in_tail.value) for chunk in chunks(batches)),
+        "row int, key long",
     )
-    scored = materialize(in_tree.withColumn("row", F.monotonically_increasing_id()))
-
-    known = scored.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word")
-    above_unknown = F.log10(F.col("count") / ROOT_PSEUDO_COUNT + 1)
-    rare = known.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(above_unknown).alias("rare_bonus"))
-    base = F.col("frequent") + F.col("n_rare") * math.log10(ROOT_PSEUDO_COUNT / model.root_total) + F.col("rare_bonus")
-    return (
-        scored.join(rare, "row", "left")
-        .fillna(0, ["rare_known", "rare_bonus"])
-        .select(
-            "doc_id",
-            "n_tokens",
-            F.expr("n_tokens - n_rare + rare_known").alias("n_known"),
-            base.alias("base_score"),
-            (base + F.col("gain")).alias("score"),
-            F.expr("depths / n_tokens").alias("mean_context"),
-        )
+    # Both tables grow with the corpus, so neither is broadcast.
+    found = wanted.join(model.tail.hint("shuffle_merge"), "key").repartition("row").distinct()
+    fetched = found.groupBy("row").agg(F.collect_list(F.struct(*_NODE)).alias("nodes"))
+    return texts.join(fetched.hint("shuffle_merge"), "row", "left").mapInArrow(
+        lambda batches: (_score_chunk(chunk, head.value) for chunk in chunks(batches)),
+        "doc_id long, n_tokens long, n_known long, base_score double, score double, mean_context double",
     )
 
 
-class _Grower:
-    """Adds levels to a tree, and remembers counts, probabilities and suffixes of the phrases of the newest."""
+def _with_shorter(counts: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Give phrases the count of their context, and the probability that they inherit from their suffix.
 
-    def __init__(self, words: pa.StringArray, counts: np.ndarray, root_total: float, settings: TreeSettings):
-        self.tree = ContextTree(words, (counts + ROOT_PSEUDO_COUNT) / root_total)
-        self._counts, self._probabilities, self._suffixes = counts, self.tree.root, None
-        self._discount = settings.discount
-        self._cost_per_word = settings.penalty * math.log(root_total)
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        tree = self.tree
-        contexts, symbols = np.divmod(keys, len(tree.words))
-        suffixes = symbols
-        if tree.levels:
-            # The suffix of a frequent phrase is at least as frequent, so it is always found.
-            suffixes = np.searchsorted(tree.levels[-1].keys, self._suffixes[contexts] * len(tree.words) + symbols)
-        inherited = self._probabilities[suffixes]
-        retained = self._diverges(contexts, counts, inherited)
-        own = np.where(retained[contexts], (counts - self._discount) / self._counts[contexts], 0.0)
-        backoff = 1 - self._per_context(contexts, own)
-        level = Level(keys, np.append(own / tree.root[symbols], 0.0), np.append(backoff, 1.0))
-        self.tree = ContextTree(tree.words, tree.root, (*tree.levels, level))
-        self._counts, self._probabilities, self._suffixes = counts, own + backoff[contexts] * inherited, suffixes
+    Both are at least as frequent as the phrase, so they are always found.
+    """
+    contexts = shorter.selectExpr("key AS context", "count AS context_count", "suffix AS context_suffix")
+    suffix = F.when(F.col("context_suffix").isNull(), F.col("word")).otherwise(F.xxhash64("context_suffix", "word"))
+    phrases = counts.join(contexts, "context").select(
+        F.xxhash64("context", "word").alias("key"), "count", "context", "context_count", suffix.alias("suffix")
+    )
+    return phrases.join(shorter.selectExpr("key AS suffix", "probability AS inherited"), "suffix")
 
-    def _diverges(self, contexts: np.ndarray, counts: np.ndarray, inherited: np.ndarray) -> np.ndarray:
-        """Test each context's count times its Kullback-Leibler divergence; infrequent next words form one class."""
-        gain = self._per_context(contexts, counts * np.log(counts / (self._counts[contexts] * inherited)))
-        rest = self._counts - self._per_context(contexts, counts)
-        expected_rest = self._counts * np.maximum(1 - self._per_context(contexts, inherited), np.finfo(float).eps)
-        gain = gain + rest * np.log(np.maximum(rest, 1) / expected_rest)
-        return gain > self._cost_per_word * self._per_context(contexts, None)
 
-    def _per_context(self, contexts: np.ndarray, values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(contexts, values, len(self._counts))
+def _states(phrases: DataFrame, cost_per_word: float, discount: float) -> DataFrame:
+    """Test each context's count times its Kullback-Leibler divergence; infrequent next words form one class."""
+    count, total = F.col("count"), F.col("context_count")
+    contexts = phrases.groupBy("context", "context_count").agg(
+        F.count("*").alias("words"),
+        F.sum(count).alias("predicted"),
+        F.sum("inherited").alias("expected"),
+        F.sum(count * F.log(count / (total * F.col("inherited")))).alias("gain"),
+    )
+    rest = total - F.col("predicted")
+    expected_rest = total * F.greatest(1 - F.col("expected"), F.lit(sys.float_info.epsilon))
+    gain = F.col("gain") + rest * F.log(F.greatest(rest, F.lit(1)) / expected_rest)
+    backoff = (rest + discount * F.col("words")) / total
+    return contexts.where(gain > cost_per_word * F.col("words")).select("context", total, backoff.alias("backoff"))
 
 
-def _tokenize(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """The tokens of all texts in a row, and how many each has."""
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string())))
-    # Splitting after a last space, like splitting an empty text, leaves the empty token that is END.
-    ended = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(trimmed, END, " "))
-    tokens = pc.ascii_split_whitespace(ended)
-    return tokens.flatten(), tokens.value_lengths().to_numpy().astype(np.int64)
+def _smoothed(phrases: DataFrame, states: DataFrame, discount: float) -> DataFrame:
+    """Each phrase with the ``mass`` that its own context gives it, and its whole ``probability``."""
+    mass = F.when(F.col("backoff").isNull(), 0.0).otherwise((F.col("count") - discount) / F.col("context_count"))
+    probability = mass + F.coalesce("backoff", F.lit(1.0)) * F.col("inherited")
+    rows = phrases.join(states.select("context", "backoff"), "context", "left")
+    return rows.select("key", "count", "suffix", mass.alias("mass"), probability.alias("probability"))
 
 
-def _numbers(values: pa.Array | np.ndarray, known: pa.Array | np.ndarray) -> np.ndarray:
-    return pc.index_in(pa.array(values), pa.array(known)).fill_null(-1).to_numpy().astype(np.int64)
+def _largest_count_beyond(nodes: DataFrame, places: int) -> int:
+    """The count of the most frequent node that is not among the first ``places``, or 0 if all are."""
+    for count, alike in nodes.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).take(places + 1):
+        places -= alike
+        if places < 0:
+            return count
+    return 0
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        yield pa.record_batch(_tokenize(chunk["text"])[0].value_counts().flatten(), ["word", "count"])
-
-
-def _count_extensions(texts: DataFrame, tree: ContextTree) -> DataFrame:
-    """Count the next longer phrases whose prefix and suffix are both in the tree; no other can be frequent."""
-    shared = share(texts.sparkSession, tree)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            tokens, lengths = _tokenize(chunk["text"])
-            *_, (_, keys) = shared.value.walk(shared.value.symbols(tokens), lengths)
-            yield pa.record_batch(list(np.unique(keys[keys >= 0], return_counts=True)), ["key", "count"])
-
-    return _total_counts(texts.mapInArrow(count, "key long, count long"), "key")
+        yield pa.record_batch(tokenize(chunk["text"])[0].value_counts().flatten(), ["word", "count"])
 
 
-def _total_counts(counts: DataFrame, key: str) -> DataFrame:
-    return counts.groupBy(key).agg(F.sum("count").alias("count"))
+def _wanted_nodes(chunk: pa.RecordBatch, head: ContextTree, in_tail: PhraseFilter) -> pa.RecordBatch:
+    tokens, lengths = tokenize(chunk["text"])
+    keys = phrase_keys(head.symbols(tokens), lengths, head.max_context)
+    depths, positions = np.nonzero([in_tail.passes(of_length) for of_length in keys])
+    rows, keys = np.repeat(chunk["row"].to_numpy(), lengths)[positions], keys[depths, positions]
+    return pa.record_batch({"row": rows, "key": keys}).filter(head.find(keys) < 0)
 
 
-def _score_chunk(chunk: pa.RecordBatch, tree: ContextTree) -> pa.RecordBatch:
-    tokens, lengths = _tokenize(chunk["text"])
-    symbols = tree.symbols(tokens)
-    ratios, depths = tree.predict(symbols, lengths)
+def _score_chunk(chunk: pa.RecordBatch, head: ContextTree) -> pa.RecordBatch:
+    tree = head.with_nodes(chunk["nodes"].flatten())
+    tokens, lengths = tokenize(chunk["text"])
+    ratios, depths, root = tree.predict(tree.symbols(tokens), lengths)
     starts = np.cumsum(lengths) - lengths
-    n_rare = np.add.reduceat(symbols < 0, starts, dtype=np.int64)
+    base = np.add.reduceat(np.log10(root), starts)
     return pa.record_batch(
         {
             "doc_id": chunk["doc_id"],
             "n_tokens": lengths,
-            "n_rare": n_rare,
-            "frequent": np.add.reduceat(np.append(np.log10(tree.root), 0.0)[symbols], starts),
-            "gain": np.add.reduceat(np.log10(ratios), starts),
-            "depths": np.add.reduceat(depths, starts),
-            "rare": as_lists(tokens.filter(symbols < 0), n_rare),
+            "n_known": np.add.reduceat(root > tree.unknown_mass, starts, dtype=np.int64),
+            "base_score": base,
+            "score": base + np.add.reduceat(np.log10(ratios), starts),
+            "mean_context": np.add.reduceat(depths, starts) / lengths,
         }
     )

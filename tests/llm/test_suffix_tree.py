@@ -7,10 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from costlake.llm.suffix_tree import END, TreeSettings, score, train
+from costlake.llm import phrases
+from costlake.llm.phrases import END
+from costlake.llm.suffix_tree import TreeSettings, score, train
+from tests.building import settings
 from tests.comparing import assert_rows
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_ROWS, by_id, documents, odd_documents
+from tests.llm.corpus import NO_BROADCASTS, ODD_ROWS, by_id, documents, odd_documents
 
 
 def clauses(seed: int) -> str:
@@ -61,11 +64,28 @@ def test_held_out_text_beats_the_root_and_its_shuffled_words(spark, model):
     assert shuffled < base < ordered and same_base == pytest.approx(base)
 
 
-def test_the_least_share_bounds_the_tree_but_not_the_vocabulary(spark, model):
-    small = train(documents(spark, TRAINING), TreeSettings(min_share=0.02))
-    assert max(len(small.tree.words), *(len(level.keys) for level in small.tree.levels)) <= 50
-    texts = documents(spark, TRAINING[:20])
-    assert_rows(*(score(texts, each).select("doc_id", "n_known", "base_score") for each in (small, model)))
+@pytest.mark.parametrize("head_nodes", [0, 50])
+def test_the_size_of_the_head_changes_no_score(spark, model, head_nodes):
+    small = train(documents(spark, TRAINING), TreeSettings(head_nodes=head_nodes))
+    assert len(small.tree.keys) <= head_nodes
+    texts = documents(spark, [*TRAINING[:20], clauses(999), "Never SEEN words", "", None])
+    with settings(spark, NO_BROADCASTS):
+        assert_rows(*(score(texts.union(texts), each) for each in (small, model)))
+
+
+def test_a_full_filter_changes_no_score(spark, model, monkeypatch):
+    monkeypatch.setattr(phrases, "_MAX_BLOCKS", 1)
+    unfiltered = train(documents(spark, TRAINING), TreeSettings(head_nodes=50))
+    texts = documents(spark, [*TRAINING[:20], clauses(999), "Never SEEN words"])
+    assert_rows(*(score(texts, each) for each in (unfiltered, model)))
+
+
+def test_a_phrase_seen_three_times_is_learned_in_a_large_corpus(spark):
+    large = train(documents(spark, ["a " * 100_000] * 32 + ["open sesame"] * 3))
+    assert large.train_tokens > 3_000_000
+    scores = score(documents(spark, ["open sesame", "sesame open"]), large)
+    (ordered, swapped), (base, same_base) = by_id(scores, "score"), by_id(scores, "base_score")
+    assert swapped < base < ordered - 10 and same_base == pytest.approx(base)
 
 
 def test_odd_rows(spark):
