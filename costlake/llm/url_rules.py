@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlake.llm.columns import url_host, url_path
-from costlake.llm.joins import SaltedGroups, salted_join
+from costlake.llm.joins import SaltedGroups, lookup, salted_join
 from costlake.sources.folders import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -33,9 +33,9 @@ class Mining:
     """Which combinations of at most ``max_tokens`` tokens become rules.
 
     A rule must cover ``min_count`` blocked URLs and ``min_support`` of all blocked ones, and ``min_confidence`` of
-    the URLs that it covers must be blocked. A blocked URL proposes combinations of its ``basket_tokens`` most telling
-    tokens, so there are at most 2 ** basket_tokens / min_support candidates however long and many the URLs are.
-    Candidates are then counted on all tokens of all labelled URLs.
+    the URLs that it covers must be blocked. FP-growth lists combinations of every length, so it gets the URLs with at
+    most ``basket_tokens`` frequent tokens; the combinations in longer ones are counted length by length. That division
+    changes no rule.
     """
 
     min_count: int = 3
@@ -89,10 +89,16 @@ def mine_rules(labels: DataFrame, mining: Mining = Mining()) -> DataFrame:
 
     uses = SaltedGroups(urls.select("url", "blocked", F.explode("url_tokens").alias("token")), ["token"], "url")
     tokens = materialize(uses.aggregate(hits=F.count_if("blocked"), uses=F.count("*")).where(F.col("hits") >= least))
-    candidates = materialize(_frequent_combinations(uses.attach(tokens).where("blocked"), tokens, least, mining))
+    by_url = uses.attach(tokens).groupBy("url", "blocked").agg(_rarest_first().alias("url_tokens"))
+    baskets = materialize(by_url.drop("url").withColumn("is_long", F.size("url_tokens") > mining.basket_tokens))
 
     # Numbers are no tokens, so most URLs of a site have the same ones and are matched together.
-    alike = urls.groupBy("url_tokens").agg(F.count_if("blocked").alias("hits"), F.count("*").alias("uses"))
+    sizes = F.count_if("blocked").alias("hits"), F.count("*").alias("uses")
+    alike = materialize(baskets.groupBy("url_tokens", "is_long").agg(*sizes))
+    # A frequent combination is in a long blocked URL, or else it is frequent among the short ones alone.
+    in_short = _frequent_combinations(baskets.where("blocked AND NOT is_long"), tokens, least, mining)
+    candidates = in_short.union(_grown_combinations(alike, tokens, least, mining)).distinct()
+
     covered = _matches(alike, candidates).groupBy("tokens")
     counted = covered.agg(F.sum("hits").alias("hits"), F.sum("uses").alias("uses"))
     measured = counted.where(F.col("hits") >= least).select(
@@ -112,7 +118,7 @@ def judge_urls(pages: DataFrame, policy: Sequence[PolicyRule], mined: DataFrame)
     host and path, and is allowed.
     """
     url = F.col("url")
-    matched = _matches(pages.select("url", url_tokens(url).alias("url_tokens")), mined)
+    matched = _matches(pages.select("url", url_tokens(url).alias("url_tokens")), mined, spread_by="url")
     best = matched.groupBy("url").agg(F.max(F.struct("confidence", "support", "tokens")).alias("mined"))
     rows = salted_join(pages.select("page_id", "url"), best, ["url"], spread_by="page_id", how="left")
     listed = policy_match(url, policy)
@@ -127,27 +133,53 @@ def judge_urls(pages: DataFrame, policy: Sequence[PolicyRule], mined: DataFrame)
     )
 
 
-def _frequent_combinations(blocked_uses: DataFrame, tokens: DataFrame, least: float, mining: Mining) -> DataFrame:
-    most_telling_first = F.sort_array(F.collect_list(F.struct(-F.col("hits") / F.col("uses"), "token")))["token"]
-    basket = F.slice(most_telling_first, 1, mining.basket_tokens).alias("items")
-    baskets = materialize(blocked_uses.groupBy("url").agg(basket).select("items"))
+def _frequent_combinations(blocked: DataFrame, tokens: DataFrame, least: float, mining: Mining) -> DataFrame:
+    baskets = blocked.select(F.col("url_tokens").alias("items"))
     count = baskets.count()
-    if not count:
-        return baskets.select(F.col("items").alias("tokens"))
+    if count < max(least, 1):
+        return baskets.select(F.col("items").alias("tokens")).limit(0)
     # Half a URL less, so that rounding cannot cost a combination that has just the least count.
     itemsets = FPGrowth(minSupport=max(least - 0.5, 0) / count).fit(baskets).freqItemsets
     members = itemsets.where(F.size("items") <= mining.max_tokens).select("items", F.explode("items").alias("token"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "token")))["token"]
     weighed = members.join(tokens.select("token", "uses"), "token")
-    return weighed.groupBy("items").agg(rarest_first.alias("tokens")).drop("items")
+    return weighed.groupBy("items").agg(_rarest_first().alias("tokens")).drop("items")
+
+
+def _grown_combinations(alike: DataFrame, tokens: DataFrame, least: float, mining: Mining) -> DataFrame:
+    """The tokens that are rules alone, and the rules in long blocked URLs, grown by one more common token at a time.
+
+    A combination grows no further if it is a rule, or if its last token excluded no URL: any rule that it led to would
+    have a shorter one as a part.
+    """
+    is_rule = F.col("hits") / F.col("uses") >= mining.min_confidence
+    last = F.array_position("url_tokens", F.element_at("tokens", -1)).cast("int")
+    later = F.slice("url_tokens", last + 1, F.size("url_tokens"))
+    level = tokens.select(F.array("token").alias("tokens"), "hits", "uses")
+    rules = level.where(is_rule).select("tokens")
+    if alike.where("is_long AND hits > 0").isEmpty():
+        return rules
+    for _ in range(mining.max_tokens - 1):
+        stems = level.where(~is_rule).select("tokens", F.col("uses").alias("stem_uses"))
+        grown = _matches(alike, stems).withColumn("added", F.explode(later))
+        counted = grown.groupBy(F.array_append("tokens", F.col("added")).alias("tokens"), "stem_uses").agg(
+            F.sum("hits").alias("hits"), F.sum("uses").alias("uses"), F.expr("any(is_long AND hits > 0) AS in_long")
+        )
+        level = materialize(counted.where(F.col("hits") >= least).where("in_long AND uses < stem_uses"))
+        rules = rules.union(level.where(is_rule).select("tokens"))
+    return rules
+
+
+def _rarest_first() -> Column:
+    return F.sort_array(F.collect_list(F.struct("uses", "token")))["token"]
 
 
-def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:
+def _matches(urls: DataFrame, rules: DataFrame, spread_by: str = "url_tokens") -> DataFrame:
     """Each row with every rule whose ``tokens`` are all among its ``url_tokens``.
 
     A rule is listed in the index under its rarest token only, so a URL meets it once at most, and common tokens have
-    short lists. ``Mining`` bounds the number of rules, and so the broadcast.
+    short lists. The index is broadcast only if it is measured to be small.
     """
     index = rules.withColumn("token", F.col("tokens")[0])
     probes = urls.withColumn("token", F.explode_outer("url_tokens"))
-    return probes.join(F.broadcast(index), "token").where(F.size(F.array_except("tokens", "url_tokens")) == 0)
+    listed = lookup(probes, index, ["token"], spread_by, how="inner")
+    return listed.where(F.size(F.array_except("tokens", "url_tokens")) == 0)

@@ -80,6 +80,17 @@ def test_the_longest_policy_rule_wins_also_over_mined_ones(spark, rules):
     assert_rows(verdicts, [(page_id, *expected) for page_id, expected in enumerate(cases.values())] * 2)
 
 
+@pytest.mark.parametrize(("weak", "changed"), [(("x", "y"), {}), (("x", "y", "z"), NO_BROADCASTS)])
+def test_tokens_that_are_weak_alone_form_a_rule_in_long_urls(spark, weak, changed):
+    telling = tuple("abcdefgh")
+    paths = [(telling + weak, True)] * 2 + [(weak, True), (telling, True)]
+    for some in combinations(weak, len(weak) - 1):
+        paths += [(telling + some, False), *[(some, False)] * 10]
+    rows = [(f"http://site.test/{'/'.join(path)}/{n}", blocked) for n, (path, blocked) in enumerate(paths)]
+    with settings(spark, changed):
+        assert_rows(mine_rules(frame(spark, LABELS, rows)), [([f"path:{token}" for token in weak], 0.75, 1.0)])
+
+
 def test_very_long_urls_do_not_make_the_mining_explode(spark):
     tail = "/".join(f"part{number}" for number in range(300))
     urls = [f"http://{host}.test/{tail}/{number}" for host in ("poker", "news") for number in range(20)]
