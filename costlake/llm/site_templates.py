@@ -1,13 +1,12 @@
 """Extracting the main text of web pages by removing what recurs across the pages of their host.
 
-One pass hashes the element subtrees of every page, and Spark counts them per host. A second pass deletes those that
-recur. Only hashes are shuffled for the counting, so the HTML moves at most once.
+One pass hashes the element subtrees of every page, and Spark counts them per host. Those that recur stay a table. To
+extract, a page's hashes are joined to it and the matches deleted, so the HTML moves at most once.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,31 +27,24 @@ class Recurrence:
     share: float
 
 
-RECURRING = Recurrence(pages=3, share=0.005)
+RECURRING_PAGES = 3
 SITEWIDE = Recurrence(pages=8, share=0.9)
 
 
-def learn_templates(pages: DataFrame, recurring: Recurrence = RECURRING, sitewide: Recurrence = SITEWIDE) -> DataFrame:
-    """Per ``host``: the sorted digests of its ``recurring`` subtrees, and of those among them that are ``sitewide``.
+def learn_templates(pages: DataFrame, min_pages: int = RECURRING_PAGES, sitewide: Recurrence = SITEWIDE) -> DataFrame:
+    """Each ``host`` and ``subtree`` digest that is on ``min_pages`` of its pages, and whether it is ``sitewide``.
 
-    Copies of a page count once, so an article does not become a template by being copied. The least share bounds the
-    lists, whatever the size of the host, at the mean number of blocks per page over that share. Pages whose URL is null
-    or has no host belong to no site.
+    Copies of a page count once, so an article does not become a template by being copied. Pages whose URL is null or
+    has no host belong to no site.
     """
     hosted = _with_host(pages).where(F.col("host") != "").select("host", "html")
     hashed = materialize(hosted.mapInArrow(_hash_subtrees, "host string, content long, subtrees array<long>"))
     distinct = hashed.groupBy("host", "content").agg(F.min("subtrees").alias("subtrees"))
     counts = distinct.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count()
     sizes = hashed.groupBy("host").agg(F.count_distinct("content").alias("host_pages"))
-    repeated = lookup(counts.where(F.col("count") >= recurring.pages), sizes, ["host"], spread_by="subtree")
-
-    pages_with = F.col("count")
-    templates = repeated.where(pages_with >= recurring.share * F.col("host_pages"))
-    is_sitewide = pages_with >= F.greatest(sitewide.share * F.col("host_pages"), F.lit(sitewide.pages))
-    return templates.groupBy("host").agg(
-        F.sort_array(F.collect_list("subtree")).alias("recurring"),
-        F.sort_array(F.collect_list(F.when(is_sitewide, F.col("subtree")))).alias("sitewide"),
-    )
+    repeated = lookup(counts.where(F.col("count") >= min_pages), sizes, ["host"], spread_by="subtree")
+    is_sitewide = F.col("count") >= F.greatest(sitewide.share * F.col("host_pages"), F.lit(sitewide.pages))
+    return repeated.select("host", "subtree", is_sitewide.alias("sitewide"))
 
 
 def extract_text(pages: DataFrame, templates: DataFrame, use_markup: bool = True) -> DataFrame:
@@ -62,14 +54,16 @@ def extract_text(pages: DataFrame, templates: DataFrame, use_markup: bool = True
     marks as furniture or leaves outside its article (``markup_chars``); see ``main_text``. Blocks are joined by one
     space. Null or empty HTML gives the empty text, and broken HTML what a browser would roughly show.
     """
-    rows = lookup(_with_host(pages), templates, ["host"], spread_by="page_id")
+    # Pages of a host with the same hash get each other's templates as well, which does no harm.
+    keyed = _with_host(pages).withColumn("page", F.xxhash64("page_id", "url", "html"))
+    rows = lookup(keyed, _templates_by_page(keyed, templates), ["host", "page"])
     lists = (F.coalesce(name, F.array()).alias(name) for name in ("recurring", "sitewide"))
     schema = "page_id long, url string, text string, n_chars long, template_chars long, markup_chars long"
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "html"):
-            rows = zip(map(Page, chunk["html"].to_pylist()), chunk["recurring"], chunk["sitewide"])
-            found = (main_text(page, _among(page, some), _among(page, most), use_markup) for page, some, most in rows)
+            rows = zip(*(chunk[name].to_pylist() for name in ("html", "recurring", "sitewide")))
+            found = (main_text(Page(source), set(some), set(most), use_markup) for source, some, most in rows)
             texts, as_template, by_markup = zip(*found)
             columns = [chunk["page_id"], chunk["url"], texts, list(map(len, texts)), as_template, by_markup]
             yield pa.record_batch(columns, ["page_id", "url", "text", "n_chars", "template_chars", "markup_chars"])
@@ -91,7 +85,19 @@ def _hash_subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch(columns, ["host", "content", "subtrees"])
 
 
-def _among(page: Page, templates: pa.ListScalar) -> set[int]:
-    """The subtrees of a page that are in a sorted list, which may be far longer."""
-    known, own = templates.values.to_numpy(), np.fromiter(subtrees(page), np.int64)
-    return set(own[known.take(np.searchsorted(known, own), mode="clip") == own].tolist()) if len(known) else set()
+def _templates_by_page(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """Per ``host`` and ``page``: its own ``recurring`` subtrees, and those among them that are ``sitewide``."""
+    hosted = pages.where(F.col("host") != "").select("host", "page", "html")
+    hashed = materialize(hosted.mapInArrow(_list_subtrees, "host string, page long, subtrees array<long>"))
+    own = hashed.select("host", "page", F.explode("subtrees").alias("subtree"))
+    found = lookup(own, templates, ["host", "subtree"], spread_by="page", how="inner")
+    return found.groupBy("host", "page").agg(
+        F.collect_set("subtree").alias("recurring"),
+        F.collect_set(F.when(F.col("sitewide"), F.col("subtree"))).alias("sitewide"),
+    )
+
+
+def _list_subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "html"):
+        digests = [sorted(subtrees(Page(source))) for source in chunk["html"].to_pylist()]
+        yield chunk.select(["host", "page"]).append_column("subtrees", pa.array(digests, pa.list_(pa.int64())))

@@ -52,6 +52,13 @@ def test_a_box_that_recurs_inside_articles_goes(spark):
     assert texts == [f"T{n} {prose(n, 30)} {COMMON_LINE}" for n in range(6)]
 
 
+def test_a_box_on_three_pages_goes_however_large_the_host_is(spark):
+    box = '<div class="x"><p>This section has moved</p></div>'
+    pages = [f"<article><h1>T{n}</h1><p>{prose(n, 30)}</p>{box * (n < 3)}</article>" for n in range(1_000)]
+    texts = by_id(extracted(spark, [(n, "http://a.test", page) for n, page in enumerate(pages)]), "text")
+    assert texts == [f"T{n} {prose(n, 30)}" for n in range(1_000)]
+
+
 @pytest.mark.parametrize(
     "source",
     [
