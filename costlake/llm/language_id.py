@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 # Texts are read in stretches of this many bytes side by side, so that a long one takes no more steps than a short one.
 STRETCH_BYTES = 128
 _STRETCHES_AT_ONCE = 1_024
+_PROBABILITIES_AT_ONCE = 2**23
 _SAMPLING_GRID = 2**40
 
 
@@ -29,12 +30,11 @@ class Training:
     """The size of the network and the bounds of its training.
 
     The sample has one excerpt of ``excerpt_chars`` from each of at most ``max_documents`` documents, in equal parts
-    from the ``max_languages`` largest languages as far as they reach. Many languages need more ``hidden`` units.
+    from all languages as far as they reach, and at least one from each. Many languages need more ``hidden`` units.
     """
 
     max_documents: int = 8_000
     excerpt_chars: int = 512
-    max_languages: int = 256
     hidden: int = 8
     steps: int = 200
     batch: int = 64
@@ -60,18 +60,20 @@ class LanguageModel:
         grid, owners = grid.reshape(-1, STRETCH_BYTES), np.repeat(np.arange(len(texts)), stretches)
 
         totals = np.zeros((len(texts), len(self.languages)))
-        for start in range(0, len(grid) if self.languages else 0, _STRETCHES_AT_ONCE):
-            sequences = np.ascontiguousarray(grid[start : start + _STRETCHES_AT_ONCE].T, np.intp)
+        at_once = min(_STRETCHES_AT_ONCE, _PROBABILITIES_AT_ONCE // (STRETCH_BYTES * len(self.languages) or 1) + 1)
+        for start in range(0, len(grid) if self.languages else 0, at_once):
+            sequences = np.ascontiguousarray(grid[start : start + at_once].T, np.intp)
             probabilities = self.network.probabilities(sequences)
             probabilities *= sequences != PAD
-            np.add.at(totals, owners[start : start + _STRETCHES_AT_ONCE], probabilities.sum(axis=1).T)
+            np.add.at(totals, owners[start : start + at_once], probabilities.sum(axis=1).T)
         return np.minimum(totals / np.maximum(lengths, 1)[:, None], 1)
 
 
 def train(documents: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have both a language and a letter.
 
-    The sample depends on the texts alone, not on their order or partitioning, and copies of a text count once.
+    The sample depends on the texts alone, not on their order or partitioning, and copies of a text count once. More
+    languages than the sample has places raise a ``ValueError``.
     """
     sample = _sample(documents.where(F.col("lang").isNotNull() & _has_letter()), training)
     languages = sorted({lang for lang, _ in sample})
@@ -118,10 +120,13 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def _sample(labelled: DataFrame, training: Training) -> list[tuple[str, bytes]]:
     """Draw by the hash of the text, with a chance in inverse proportion to the size of the language."""
     text_hash = F.xxhash64("text")
-    counts = labelled.groupBy("lang").agg(F.count_distinct(text_hash).alias("texts"))
-    sizes = dict(counts.orderBy(F.desc("texts"), "lang").take(training.max_languages))
-    size = F.try_element_at(literal(sizes, "map<string, long>"), F.col("lang"))
-    expected_rank = F.pmod(text_hash, F.lit(_SAMPLING_GRID)) / _SAMPLING_GRID * size
+    draw = F.pmod(text_hash, F.lit(_SAMPLING_GRID))
+    counts = labelled.groupBy("lang").agg(F.count_distinct(text_hash), F.min(draw))
+    sizes = {lang: {"texts": texts, "first": first} for lang, texts, first in counts.take(training.max_documents + 1)}
+    if len(sizes) > training.max_documents:
+        raise ValueError(f"There are more languages than max_documents ({training.max_documents}); raise it.")
+    own = F.try_element_at(literal(sizes, "map<string, struct<texts: long, first: long>>"), F.col("lang"))
+    expected_rank = F.when(draw == own["first"], -1.0).otherwise(draw / _SAMPLING_GRID * own["texts"])
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - training.excerpt_chars, F.lit(1))) + 1
     excerpt = F.substr("text", start, F.lit(training.excerpt_chars)).cast("binary")
     drawn = labelled.select(expected_rank.alias("rank"), "lang", excerpt.alias("excerpt"))

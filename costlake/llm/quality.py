@@ -67,10 +67,8 @@ class QualityRules:
     common_words: DistanceLimit = DistanceLimit(distance=0.17, noise=6.0, min_length=50)
 
 
-def learn_references(
-    documents: DataFrame, common_words: int = 16, min_documents: int = 5, max_languages: int = 256
-) -> list[LanguageReference]:
-    """Derive a reference for each ``lang`` from all documents; at most ``max_languages``, the largest first.
+def learn_references(documents: DataFrame, common_words: int = 16, min_documents: int = 5) -> list[LanguageReference]:
+    """Derive a reference for each ``lang`` from all documents, the largest language first.
 
     Every distinct text has one vote whatever its length and number of copies, and character classes take the median,
     so that junk in the corpus hardly moves a reference. A language with fewer than ``min_documents`` texts gets none.
@@ -80,8 +78,8 @@ def learn_references(
         classes = range(len(MARKED_CLASSES) + 3)
         medians = F.array(*(F.median(F.col("class_shares")[at]) for at in classes))
         languages = profiles.groupBy("lang").agg(F.count("*").alias("texts"), medians.alias("medians"))
-        largest = languages.where(F.col("texts") >= min_documents).orderBy(F.desc("texts"), "lang").take(max_languages)
-        shares = _common_word_shares(profiles, {row.lang: row.texts for row in largest})
+        learned = languages.where(F.col("texts") >= min_documents).collect()
+        shares = _common_word_shares(profiles, {row.lang: row.texts for row in learned})
 
     def reference(lang: str, medians: list[float]) -> LanguageReference:
         ranked = sorted(shares.get(lang, {}).items(), key=lambda entry: (-entry[1], entry[0]))
@@ -89,7 +87,7 @@ def learn_references(
         class_shares = [median / (sum(medians) or 1) for median in medians]
         return LanguageReference(lang, class_shares, list(common), [*common.values(), max(1 - sum(common.values()), 0)])
 
-    return [reference(row.lang, row.medians) for row in largest]
+    return [reference(row.lang, row.medians) for row in sorted(learned, key=lambda row: (-row.texts, row.lang))]
 
 
 def assess(

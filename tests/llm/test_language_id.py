@@ -63,6 +63,16 @@ def test_the_model_does_not_depend_on_order_partitioning_or_copies(spark, model)
     assert all(map(np.array_equal, model.network.weights, again.network.weights))
 
 
+def test_every_language_is_sampled_or_training_refuses(spark):
+    languages = [f"l{number:03d}" for number in range(300)]
+    rows = from_rows(spark, [(n, prose(n, 10), lang, "s") for n, lang in enumerate(languages * 3)])
+    many = train(rows, Training(max_documents=300, steps=1))
+    assert many.languages == languages
+    assert many.pooled([b"long text " * 5_000]).sum() == pytest.approx(1, abs=1e-4)
+    with pytest.raises(ValueError, match="more languages"):
+        train(rows, Training(max_documents=299))
+
+
 def test_odd_rows(spark, model):
     rows = odd_documents(spark)
     predictions = identify(rows, train(rows, BRIEF)).collect()

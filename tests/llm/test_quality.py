@@ -70,6 +70,15 @@ def test_a_wrong_missing_or_unknown_label_costs_clean_text_nothing(spark, refere
     assert by_id(verdicts, "reference_lang")[:2] == ["bb", "bb"]
 
 
+def test_the_last_of_many_languages_is_judged_by_its_words_too(spark):
+    languages = [f"l{number:03d}" for number in range(260)]
+    rows = [(seed, prose(seed, 200), lang, "s") for lang in languages for seed in range(5)]
+    many = learn_references(from_rows(spark, rows))
+    assert [reference.lang for reference in many] == languages
+    texts = documents(spark, [prose(9, 200), junk(9)[-1]], lang=languages[-1])
+    assert by_id(assess(texts, many), "kept") == [True, False]
+
+
 def test_jensen_shannon_distance(spark):
     cases = [([2, 6], 8, [0.25, 0.75]), ([3, 0], 3, [0.0, 1.0]), ([4, 0], 4, [0.5, 0.5]), ([0, 0], 0, [0.5, 0.5])]
     rows = frame(spark, "counts array<int>, total int, shares array<double>", cases)
