@@ -1,6 +1,7 @@
-"""Words and phrases as 64-bit keys, which numpy and Spark compute alike, and counting them over a corpus.
+"""Words and phrases as 64-bit keys, and counting them over a corpus.
 
-A word's key is its ``xxhash64``. A longer phrase's is the ``xxhash64`` of the keys of its context and of its last word.
+A word's key is a hash of its bytes. A longer phrase's is a hash of the keys of its context and of its last word, which
+numpy and Spark compute alike.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlake.llm.tasks import as_lists, chunks, share, whole_groups
@@ -24,10 +25,14 @@ _SPARK_SEED = 42
 _PRIMES = np.array(
     [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
 )
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+_LONG_WORD_BYTES = 64
 _KEYS_PER_BLOCK = 4
 _MAX_BLOCKS = 2**21
 _TOKENS_PER_BUCKET = 2**19
 _MIN_BUCKET_BITS = 11
+# So many keys and their intermediate results stay in the processor's cache.
+_CACHED_KEYS = 2**13
 
 
 @dataclass(frozen=True)
@@ -46,10 +51,22 @@ class PhraseFilter:
         blocks[filled["block"].to_numpy()] = filled["bits"].to_numpy()
         return cls(blocks)
 
+    def with_keys(self, keys: np.ndarray) -> "PhraseFilter":
+        """A filter that ``keys`` pass as well."""
+        # Repeating the blocks gives room and keeps every key in a block with its bits.
+        room = min(len(keys) // _KEYS_PER_BLOCK, _MAX_BLOCKS - len(self.blocks))
+        blocks = np.tile(self.blocks, room // len(self.blocks) + 1)
+        np.bitwise_or.at(blocks, (keys >> 18) % len(blocks), _bits(keys))
+        return PhraseFilter(blocks)
+
     def passes(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key may be among those of the filter."""
-        bits = 1 << (keys & 63) | 1 << (keys >> 6 & 63) | 1 << (keys >> 12 & 63)
-        return (self.blocks[(keys >> 18) % len(self.blocks)] & bits == bits) & (keys != NO_PHRASE)
+        passed = keys != NO_PHRASE
+        for start in range(0, len(keys), _CACHED_KEYS):
+            some = keys[start : start + _CACHED_KEYS]
+            bits = _bits(some)
+            passed[start : start + _CACHED_KEYS] &= self.blocks[(some >> 18) % len(self.blocks)] & bits == bits
+        return passed
 
 
 def tokenize(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
@@ -62,11 +79,20 @@ def tokenize(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
 
 
 def word_keys(tokens: pa.StringArray) -> np.ndarray:
-    """The key of each token."""
-    encoded = tokens.dictionary_encode()
-    distinct = encoded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    digests = (xxhash.xxh64_intdigest(word, _SPARK_SEED) for word in distinct)
-    return np.fromiter(digests, np.uint64).view(np.int64)[encoded.indices.to_numpy()]
+    """The key of each token. All are hashed together, eight bytes at a time; only very long ones go one by one."""
+    _, offsets, data = tokens.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(tokens) + 1, 4 * tokens.offset).astype(np.int64)
+    starts, sizes, data = offsets[:-1], np.diff(offsets), data.to_pybytes() + bytes(8)
+    lanes = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    keys = _extended(sizes.view(np.uint64) * _PRIMES[0], lanes[starts] & _LOW_BYTES[np.minimum(sizes, 8)])
+    at = np.flatnonzero(sizes > 8)
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        left = sizes[at] - done
+        keys[at] = _extended(keys[at], lanes[starts[at] + done] & _LOW_BYTES[np.minimum(left, 8)])
+        at = at[left > 8]
+    digests = (xxhash.xxh64_intdigest(data[start:end]) for start, end in zip(starts[at], offsets[at + 1]))
+    keys[at] = np.fromiter(digests, np.uint64).view(np.int64)
+    return keys
 
 
 def phrase_keys(words: np.ndarray, lengths: np.ndarray, max_context: int) -> np.ndarray:
@@ -81,6 +107,12 @@ def phrase_keys(words: np.ndarray, lengths: np.ndarray, max_context: int) -> np.
     return keys
 
 
+def extended_key(context: str, word: str) -> Column:
+    """The key of a phrase, from the columns with the keys of its context and of its last word."""
+    rotated = F.shiftleft(context, 1).bitwiseOR(F.shiftrightunsigned(context, 63))
+    return F.xxhash64(rotated.bitwiseXOR(F.col(word)))
+
+
 def count_extensions(texts: DataFrame, shorter: PhraseFilter, depth: int, min_count: int, tokens: int) -> DataFrame:
     """Every ``context`` of ``depth`` words and next ``word`` whose ``count`` together is at least ``min_count``.
 
@@ -114,6 +146,10 @@ def count_extensions(texts: DataFrame, shorter: PhraseFilter, depth: int, min_co
     return by_bucket.mapInArrow(total, "context long, word long, count long")
 
 
+def _bits(keys: np.ndarray) -> np.ndarray:
+    return 1 << (keys & 63) | 1 << (keys >> 6 & 63) | 1 << (keys >> 12 & 63)
+
+
 def _added_up(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
     """The key, context, word and total count of each distinct phrase, in the order of the keys."""
     keys = _extended(contexts, words)
@@ -125,15 +161,21 @@ def _added_up(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tu
 
 
 def _extended(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Spark's ``xxhash64`` of two columns of longs."""
+    """As ``extended_key``."""
+    keys, contexts, words = np.empty(len(words), np.uint64), contexts.view(np.uint64), words.view(np.uint64)
+    for start in range(0, len(keys), _CACHED_KEYS):
+        some = slice(start, start + _CACHED_KEYS)
+        keys[some] = _xxhash64((contexts[some] << 1 | contexts[some] >> 63) ^ words[some])
+    return keys.view(np.int64)
+
+
+def _xxhash64(values: np.ndarray) -> np.ndarray:
+    """Spark's ``xxhash64`` of a column of longs."""
     first, second, third, fourth, fifth = _PRIMES
-    state = np.uint64(_SPARK_SEED)
-    for values in (contexts, words):
-        lane = values.view(np.uint64) * second
-        state = (state + fifth + np.uint64(8)) ^ ((lane << 31 | lane >> 33) * first)
-        state = (state << 27 | state >> 37) * first + fourth
-        for shift, prime in ((33, second), (29, third)):
-            state ^= state >> shift
-            state *= prime
-        state ^= state >> 32
-    return state.view(np.int64)
+    lane = values * second
+    state = (fifth + np.uint64(_SPARK_SEED + 8)) ^ ((lane << 31 | lane >> 33) * first)
+    state = (state << 27 | state >> 37) * first + fourth
+    for shift, prime in ((33, second), (29, third)):
+        state ^= state >> shift
+        state *= prime
+    return state ^ state >> 32

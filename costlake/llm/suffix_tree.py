@@ -5,28 +5,32 @@ diverges from what its shorter suffixes predict. Each word is scored in the long
 with, whose distribution is smoothed with those of its suffixes down to the root.
 
 The tree grows with the corpus, so it is learned and kept as tables of hashed phrases. Its most frequent nodes, the
-head, are sent to the tasks, and each text fetches the others that it needs by a join.
+head, are sent to the tasks, and the others are reached by a join. In logarithms every node adds a fixed amount wherever
+it occurs, so only keys and sums go through that join, and no text.
 """
 
 import math
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlake.llm.columns import or_empty
-from costlake.llm.phrases import PhraseFilter, count_extensions, phrase_keys, tokenize, word_keys
-from costlake.llm.tasks import chunks, in_small_batches, share
-from costlake.sources.folders import materialize
+from costlake.llm.phrases import PhraseFilter, count_extensions, extended_key, phrase_keys, tokenize, word_keys
+from costlake.llm.tasks import as_lists, chunks, in_small_batches, releasing_shuffles, share
+from costlake.sources.folders import materialize, scratch_folder, scratch_scope
 
 ROOT_PSEUDO_COUNT = 0.5
 
-_NODE = ("key", "mass", "backoff")
+_WEIGHTS = ("base", "gain", "backoff", "reach")
+_SUMS = "n_known long, base_score double, lift double, depths long"
+_SCORING_PARTS = 2
+_HASHED_ROWS_PER_TASK = 2**19
 
 
 @dataclass(frozen=True)
@@ -50,41 +54,54 @@ class TreeSettings:
 class ContextTree:
     """Some nodes of the tree in memory, enough for the texts in which no other node occurs.
 
-    A node is a phrase. Its mass is the probability that its context itself gives its last word; for a single word that
-    is the root. Its backoff is the mass that it leaves to its suffix as a context: 1 unless it is a state.
+    A node is a phrase, and its weights are log10 factors. ``base`` raises a word above an unknown one at the root.
+    ``gain`` raises a phrase's last word above what its context inherits. If the phrase is a state, ``backoff`` is the
+    share that it leaves to its suffixes, and ``reach`` is how many words it has more than the longest state among them.
     """
 
     keys: np.ndarray
-    masses: np.ndarray
-    backoffs: np.ndarray
+    base: np.ndarray
+    gain: np.ndarray
+    backoff: np.ndarray
+    reach: np.ndarray
     unknown_mass: float
     max_context: int
 
-    def with_nodes(self, nodes: pa.StructArray) -> "ContextTree":
-        """This part of the tree and some more nodes, which may be repeated."""
-        own = zip((self.keys, self.masses, self.backoffs), _NODE)
-        columns = (np.append(values, nodes.field(name).to_numpy()) for values, name in own)
-        return ContextTree(*columns, self.unknown_mass, self.max_context)
-
     def symbols(self, tokens: pa.StringArray) -> np.ndarray:
         """The key of each token."""
         return word_keys(tokens)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The number of the node of each key, or -1."""
-        return pc.index_in(pa.array(keys.ravel()), pa.array(self.keys)).fill_null(-1).to_numpy().reshape(keys.shape)
+        first, following = self._chains
+        flat, nodes = keys.ravel(), np.full(keys.size, -1, np.int32)
+        tried = first[flat & (len(first) - 1)]
+        at = np.flatnonzero(tried >= 0)
+        tried = tried[at]
+        while len(at):
+            is_it = self.keys[tried] == flat[at]
+            nodes[at] = np.where(is_it, tried, -1)
+            tried = following[tried]
+            goes_on = np.flatnonzero(~is_it & (tried >= 0))
+            at, tried = at[goes_on], tried[goes_on]
+        return nodes.reshape(keys.shape)
 
     def predict(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per position: its probability in the longest state over the root's, that state's length, and the root's."""
         nodes = self.find(phrase_keys(symbols, lengths, self.max_context))
-        masses, backoffs = np.append(self.masses, 0.0), np.append(self.backoffs, 1.0)
-        root = np.maximum(masses[nodes[0]], self.unknown_mass)
-        ratios, depths = np.ones(len(symbols)), np.zeros(len(symbols), np.int64)
-        for depth in range(1, len(nodes)):
-            backoff = np.roll(backoffs[nodes[depth - 1]], 1)
-            ratios = masses[nodes[depth]] / root + backoff * ratios
-            depths[backoff < 1] = depth
-        return ratios, depths, root
+        base, gain, backoff, reach = (np.append(getattr(self, name), 0)[nodes].sum(axis=0) for name in _WEIGHTS)
+        return 10 ** (gain + np.roll(backoff, 1)), np.roll(reach, 1), self.unknown_mass * 10**base
+
+    @cached_property
+    def _chains(self) -> tuple[np.ndarray, np.ndarray]:
+        """By the low bits of a key the first node that has them, and by node the next one; -1 if there is none."""
+        first = np.full(4 << len(self.keys).bit_length(), -1, np.int32)
+        following, slots = np.full(len(self.keys), -1, np.int32), self.keys & (len(first) - 1)
+        order = np.argsort(slots)
+        opens = np.diff(slots[order], prepend=-1) != 0
+        first[slots[order[opens]]] = order[opens]
+        following[order[:-1]] = np.where(opens[1:], -1, order[1:])
+        return first, following
 
 
 @dataclass(frozen=True)
@@ -107,73 +124,96 @@ def train(documents: DataFrame, settings: TreeSettings = TreeSettings()) -> Suff
     Tokens are the runs between ASCII white space, with A-Z in lower case, and then ``END``. Every row counts, a
     repeated one too. Without rows the model knows nothing and gives every token the probability 1.
     """
+    spark, location = documents.sparkSession, f"{scratch_folder(documents.sparkSession)}/nodes"
     texts = in_small_batches(documents).select(or_empty("text").alias("text"))
-    counts = texts.mapInArrow(_count_words, "word string, count long")
-    vocabulary = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
-    tokens, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    root_total = tokens + ROOT_PSEUDO_COUNT * (distinct + 1)
-
-    at_root = (F.col("count") + ROOT_PSEUDO_COUNT) / root_total
-    parts = vocabulary.select(F.xxhash64("word").alias("key"), "count", at_root.alias("mass"), F.expr("1D AS backoff"))
-    level = parts.where(F.col("count") >= settings.min_count)
-    level = level.withColumns({"probability": F.col("mass"), "suffix": F.lit(None).cast("long")})
+    with releasing_shuffles(spark):
+        counts = texts.mapInArrow(_count_words, "word string, count long").groupBy("word")
+        keyed = counts.agg(F.sum("count").alias("count")).mapInArrow(_with_keys, "word string, count long, key long")
+        words = materialize(keyed)
+        tokens, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        root_total = tokens + ROOT_PSEUDO_COUNT * (distinct + 1)
+        with scratch_scope():
+            nodes = _learn(texts, words.drop("word"), tokens, root_total, settings)
+            nodes.write.parquet(location)
+        nodes = spark.read.schema(nodes.schema).parquet(location)
+        in_head = F.col("count") > _largest_count_beyond(nodes, settings.head_nodes)
+    head = nodes.where(in_head).select("key", *_WEIGHTS).toArrow()
+    tree = ContextTree(*(it.to_numpy() for it in head.columns), ROOT_PSEUDO_COUNT / root_total, settings.max_context)
+    return SuffixTreeModel(words.drop("key"), tokens, root_total, tree, nodes.where(~in_head).drop("count"))
+
+
+def score(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
+    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, the mean length of the states used, and two log10 probabilities.
+
+    ``score`` is that of the tree and ``base_score`` that of its root alone. A null or empty text is the token ``END``.
+    The rows are scored in a few parts, each of which frees its scratch space before the next begins.
+    """
+    spark, location = documents.sparkSession, f"{scratch_folder(documents.sparkSession)}/rows"
+    texts = in_small_batches(documents).select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    with releasing_shuffles(spark):
+        head, in_tree = share(spark, model.tree), share(spark, PhraseFilter.of(model.tail).with_keys(model.tree.keys))
+        parts = 1 if model.tail.isEmpty() else _SCORING_PARTS
+        for part in range(parts):
+            begun = texts.where(F.pmod(F.hash("doc_id", "text"), F.lit(parts)) == part).mapInArrow(
+                lambda batches: (_head_sums(chunk, head.value, in_tree.value) for chunk in chunks(batches)),
+                f"doc_id long, n_tokens long, {_SUMS}, wanted array<long>",
+            )
+            with scratch_scope():
+                scores = _with_tail(materialize(begun.withColumn("row", F.monotonically_increasing_id())), model.tail)
+                scores.write.parquet(location, "append")
+    return spark.read.schema(scores.schema).parquet(location)
+
+
+def _learn(texts: DataFrame, words: DataFrame, tokens: int, root_total: float, settings: TreeSettings) -> DataFrame:
+    """Every node of the tree with its ``count`` and weights."""
+    at_root = F.col("count") + ROOT_PSEUDO_COUNT
+    parts = _nodes(words, base=F.log10(at_root / ROOT_PSEUDO_COUNT))
+    level = words.where(F.col("count") >= settings.min_count).withColumns(
+        {"probability": at_root / root_total, "suffix": F.lit(None).cast("long"), "depth": F.lit(0)}
+    )
     for depth in range(1, settings.max_context + 1):
         frequent = PhraseFilter.of(level)
         if not frequent.blocks.any():
             break
         counts = count_extensions(texts, frequent, depth, settings.min_count, tokens)
-        phrases = materialize(_with_shorter(counts, level))
-        states = materialize(_states(phrases, settings.penalty * math.log(root_total), settings.discount))
+        phrases = materialize(_with_shorter(materialize(counts), level))
+        states = materialize(_states(phrases, settings.penalty * math.log(root_total), settings.discount, depth))
         level = materialize(_smoothed(phrases, states, settings.discount))
-        parts = parts.union(level.where("mass > 0").select("key", "count", "mass", F.lit(1.0)))
-        parts = parts.union(states.select("context", "context_count", F.lit(0.0), "backoff"))
+        parts = parts.union(_nodes(level.where("gain > 0"), gain=F.col("gain")))
+        contexts = states.withColumnsRenamed({"context": "key", "context_count": "count"})
+        parts = parts.union(_nodes(contexts, backoff=F.log10("backoff"), reach=F.col("reach")))
 
-    merged = F.max("count").alias("count"), F.max("mass").alias("mass"), F.min("backoff").alias("backoff")
-    nodes = materialize(parts.groupBy("key").agg(*merged))
-    in_head = F.col("count") > _largest_count_beyond(nodes, settings.head_nodes)
-    head = nodes.where(in_head).select(*_NODE).toArrow()
-    tree = ContextTree(*(head[name].to_numpy() for name in _NODE), ROOT_PSEUDO_COUNT / root_total, settings.max_context)
-    return SuffixTreeModel(vocabulary, tokens, root_total, tree, nodes.where(~in_head).select(*_NODE))
+    merged = F.max("count").alias("count"), *(F.sum(name).alias(name) for name in _WEIGHTS)
+    return parts.groupBy("key").agg(*merged)
 
 
-def score(documents: DataFrame, model: SuffixTreeModel) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, the mean length of the states used, and two log10 probabilities.
+def _nodes(phrases: DataFrame, **weights: Column) -> DataFrame:
+    """Phrases with the given ``weights``, and zero for the others."""
+    return phrases.select("key", "count", *(weights.get(name, F.lit(0)).alias(name) for name in _WEIGHTS))
 
-    ``score`` is that of the tree and ``base_score`` that of its root alone. A null or empty text is the token ``END``.
-    Texts are shuffled once, to meet their nodes of the tail. Each of those is rarer than all of the head, so fetching
-    them has no hot key unless a very different corpus is scored.
-    """
-    head, in_tail = (share(documents.sparkSession, it) for it in (model.tree, PhraseFilter.of(model.tail)))
-    texts = in_small_batches(documents).select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-    # Rows with the same hash get each other's nodes as well, which does no harm.
-    texts = texts.withColumn("row", F.hash("doc_id", "text"))
-    wanted = texts.mapInArrow(
-        lambda batches: (_wanted_nodes(chunk, head.value, in_tail.value) for chunk in chunks(batches)),
-        "row int, key long",
-    )
-    # Both tables grow with the corpus, so neither is broadcast.
-    found = wanted.join(model.tail.hint("shuffle_merge"), "key").repartition("row").distinct()
-    fetched = found.groupBy("row").agg(F.collect_list(F.struct(*_NODE)).alias("nodes"))
-    return texts.join(fetched.hint("shuffle_merge"), "row", "left").mapInArrow(
-        lambda batches: (_score_chunk(chunk, head.value) for chunk in chunks(batches)),
-        "doc_id long, n_tokens long, n_known long, base_score double, score double, mean_context double",
-    )
+
+def _join_method(stored: DataFrame) -> str:
+    """How to join to a table that grows with the corpus: without sorting, if each task's part of it fits in memory."""
+    tasks = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return "shuffle_hash" if stored.count() <= tasks * _HASHED_ROWS_PER_TASK else "shuffle_merge"
 
 
 def _with_shorter(counts: DataFrame, shorter: DataFrame) -> DataFrame:
-    """Give phrases the count of their context, and the probability that they inherit from their suffix.
+    """Give phrases the count of their context, and the probability and state that they inherit from their suffix.
 
     Both are at least as frequent as the phrase, so they are always found.
     """
     contexts = shorter.selectExpr("key AS context", "count AS context_count", "suffix AS context_suffix")
-    suffix = F.when(F.col("context_suffix").isNull(), F.col("word")).otherwise(F.xxhash64("context_suffix", "word"))
-    phrases = counts.join(contexts, "context").select(
-        F.xxhash64("context", "word").alias("key"), "count", "context", "context_count", suffix.alias("suffix")
+    suffix = F.when(F.col("context_suffix").isNull(), F.col("word")).otherwise(extended_key("context_suffix", "word"))
+    method = _join_method(shorter)
+    phrases = counts.join(contexts.hint(method), "context").select(
+        extended_key("context", "word").alias("key"), "count", "context", "context_count", suffix.alias("suffix")
     )
-    return phrases.join(shorter.selectExpr("key AS suffix", "probability AS inherited"), "suffix")
+    suffixes = shorter.selectExpr("key AS suffix", "probability AS inherited", "depth AS inherited_depth")
+    return phrases.join(suffixes.hint(method), "suffix")
 
 
-def _states(phrases: DataFrame, cost_per_word: float, discount: float) -> DataFrame:
+def _states(phrases: DataFrame, cost_per_word: float, discount: float, depth: int) -> DataFrame:
     """Test each context's count times its Kullback-Leibler divergence; infrequent next words form one class."""
     count, total = F.col("count"), F.col("context_count")
     contexts = phrases.groupBy("context", "context_count").agg(
@@ -181,20 +221,27 @@ def _states(phrases: DataFrame, cost_per_word: float, discount: float) -> DataFr
         F.sum(count).alias("predicted"),
         F.sum("inherited").alias("expected"),
         F.sum(count * F.log(count / (total * F.col("inherited")))).alias("gain"),
+        (depth - F.max("inherited_depth")).alias("reach"),
     )
     rest = total - F.col("predicted")
     expected_rest = total * F.greatest(1 - F.col("expected"), F.lit(sys.float_info.epsilon))
     gain = F.col("gain") + rest * F.log(F.greatest(rest, F.lit(1)) / expected_rest)
-    backoff = (rest + discount * F.col("words")) / total
-    return contexts.where(gain > cost_per_word * F.col("words")).select("context", total, backoff.alias("backoff"))
+    backoff = F.greatest((rest + discount * F.col("words")) / total, F.lit(sys.float_info.epsilon)).alias("backoff")
+    return contexts.where(gain > cost_per_word * F.col("words")).select("context", total, backoff, "reach")
 
 
 def _smoothed(phrases: DataFrame, states: DataFrame, discount: float) -> DataFrame:
-    """Each phrase with the ``mass`` that its own context gives it, and its whole ``probability``."""
+    """Each phrase with its ``probability``, the ``gain`` that its own context gives it, and its state's ``depth``."""
     mass = F.when(F.col("backoff").isNull(), 0.0).otherwise((F.col("count") - discount) / F.col("context_count"))
-    probability = mass + F.coalesce("backoff", F.lit(1.0)) * F.col("inherited")
-    rows = phrases.join(states.select("context", "backoff"), "context", "left")
-    return rows.select("key", "count", "suffix", mass.alias("mass"), probability.alias("probability"))
+    inherited = F.coalesce("backoff", F.lit(1.0)) * F.col("inherited")
+    return phrases.join(states.drop("context_count"), "context", "left").select(
+        "key",
+        "count",
+        "suffix",
+        (mass + inherited).alias("probability"),
+        F.log10(1 + mass / inherited).alias("gain"),
+        (F.col("inherited_depth") + F.zeroifnull("reach")).alias("depth"),
+    )
 
 
 def _largest_count_beyond(nodes: DataFrame, places: int) -> int:
@@ -211,27 +258,53 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(tokenize(chunk["text"])[0].value_counts().flatten(), ["word", "count"])
 
 
-def _wanted_nodes(chunk: pa.RecordBatch, head: ContextTree, in_tail: PhraseFilter) -> pa.RecordBatch:
-    tokens, lengths = tokenize(chunk["text"])
-    keys = phrase_keys(head.symbols(tokens), lengths, head.max_context)
-    depths, positions = np.nonzero([in_tail.passes(of_length) for of_length in keys])
-    rows, keys = np.repeat(chunk["row"].to_numpy(), lengths)[positions], keys[depths, positions]
-    return pa.record_batch({"row": rows, "key": keys}).filter(head.find(keys) < 0)
+def _with_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks(batches, "word"):
+        yield chunk.append_column("key", pa.array(word_keys(chunk["word"].cast(pa.string()))))
 
 
-def _score_chunk(chunk: pa.RecordBatch, head: ContextTree) -> pa.RecordBatch:
-    tree = head.with_nodes(chunk["nodes"].flatten())
+def _head_sums(chunk: pa.RecordBatch, head: ContextTree, in_tree: PhraseFilter) -> pa.RecordBatch:
+    """What the head adds up to in each text, and as ``wanted`` the keys of its phrases that may be in the tail."""
     tokens, lengths = tokenize(chunk["text"])
-    ratios, depths, root = tree.predict(tree.symbols(tokens), lengths)
-    starts = np.cumsum(lengths) - lengths
-    base = np.add.reduceat(np.log10(root), starts)
+    keys = phrase_keys(head.symbols(tokens), lengths, head.max_context).T.ravel()
+    rows = np.repeat(np.arange(len(chunk), dtype=np.int32), lengths * (head.max_context + 1))
+    passed = np.flatnonzero(in_tree.passes(keys))
+    keys, rows = keys[passed], rows[passed]
+    nodes = head.find(keys)
+    found, wanted = np.flatnonzero(nodes >= 0), np.flatnonzero(nodes < 0)
+    nodes, holders = nodes[found], rows[found]
+
+    def total(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(holders, weights, len(chunk)).astype(np.float64)
+
     return pa.record_batch(
         {
             "doc_id": chunk["doc_id"],
             "n_tokens": lengths,
-            "n_known": np.add.reduceat(root > tree.unknown_mass, starts, dtype=np.int64),
-            "base_score": base,
-            "score": base + np.add.reduceat(np.log10(ratios), starts),
-            "mean_context": np.add.reduceat(depths, starts) / lengths,
+            "n_known": total(head.base[nodes] > 0).astype(np.int64),
+            "base_score": lengths * math.log10(head.unknown_mass) + total(head.base[nodes]),
+            "lift": total(head.gain[nodes] + head.backoff[nodes]),
+            "depths": total(head.reach[nodes]).astype(np.int64),
+            "wanted": as_lists(keys[wanted], np.bincount(rows[wanted], minlength=len(chunk))),
         }
     )
+
+
+def _with_tail(begun: DataFrame, tail: DataFrame) -> DataFrame:
+    """Complete stored ``_head_sums``, each with a ``row`` number of its own, to scores.
+
+    Each node of the tail is rarer than all of the head, so none is a hot key unless a very different corpus is scored.
+    """
+    tail = tail.selectExpr("key", "base", "gain + backoff AS lift", "reach")
+    found = begun.select("row", F.explode("wanted").alias("key")).join(tail.hint(_join_method(tail)), "key")
+    sums = {
+        "n_known": F.count_if(F.col("base") > 0),
+        "base_score": F.sum("base"),
+        "lift": F.sum("lift"),
+        "depths": F.sum("reach"),
+    }
+    rest = found.groupBy("row").agg(*(value.alias(f"tail_{name}") for name, value in sums.items()))
+    rows = begun.join(rest.hint("shuffle_merge"), "row", "left")
+    return rows.withColumns({name: F.col(name) + F.zeroifnull(f"tail_{name}") for name in sums}).selectExpr(
+        "doc_id", "n_tokens", "n_known", "base_score", "base_score + lift AS score", "depths / n_tokens AS mean_context"
+    )

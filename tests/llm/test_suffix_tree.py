@@ -14,6 +14,7 @@ from tests.building import settings
 from tests.comparing import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpus import NO_BROADCASTS, ODD_ROWS, by_id, documents, odd_documents
+from tests.measuring import shuffle_files
 
 
 def clauses(seed: int) -> str:
@@ -80,6 +81,22 @@ def test_a_full_filter_changes_no_score(spark, model, monkeypatch):
     assert_rows(*(score(texts, each) for each in (unfiltered, model)))
 
 
+def test_training_and_scoring_leave_no_shuffle_files_behind(spark):
+    before = shuffle_files(spark)
+    texts = spark.createDataFrame(list(enumerate(TRAINING)), "doc_id long, text string")
+    scores = score(texts, train(texts, TreeSettings(max_context=1, head_nodes=0)))
+    assert len(scores.collect()) == len(TRAINING)
+    assert shuffle_files(spark) <= before
+
+
+def test_a_key_depends_on_every_byte_of_a_word_and_on_nothing_around_it():
+    variants = (f"{'a' * before}{odd}{'a' * after}" for before in range(80) for odd in "a\0é" for after in (0, 9))
+    words = sorted({END, *variants})
+    keys = phrases.word_keys(pa.array(words))
+    assert len(set(keys) - {phrases.NO_PHRASE}) == len(words)
+    assert list(phrases.word_keys(pa.array(["other", *words[::-1]])[1:])) == list(keys[::-1])
+
+
 def test_a_phrase_seen_three_times_is_learned_in_a_large_corpus(spark):
     large = train(documents(spark, ["a " * 100_000] * 32 + ["open sesame"] * 3))
     assert large.train_tokens > 3_000_000

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffle_files(spark: SparkSession) -> set[str]:
+    """The names of the shuffle files that a local session has on disk."""
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {file.name for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the scans of an action deliver."""
     context, group = spark.sparkContext, uuid.uuid4().hex
