@@ -20,6 +20,15 @@ def shuffle_files(spark: SparkSession) -> set[str]:
 
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the scans of an action deliver."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows an action writes to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -29,4 +38,5 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    # A long session forgets skipped stages at once. They did no work.
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
