@@ -12,7 +12,7 @@ from costlake.operators.lifecycle import last_observations
 from costlake.operators.relational import join_on
 from costlake.operators.revisions import Revision
 from costlake.operators.silver import silver
-from costlake.operators.skew import CROWDED_ROWS_SETTING, lookup
+from costlake.operators.skew import CROWDED_ROWS_SETTING, TASK_ROWS_SETTING, lookup
 from costlake.operators.snapshots import typed_snapshots
 from costlake.plans import layers
 from costlake.queries import all_queries
@@ -23,7 +23,7 @@ from tests.measuring import plan_of, rows_shuffled
 
 ROWS, RESOURCES = 20_000, 200
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-SMALL_TASKS = {**NO_BROADCASTS, CROWDED_ROWS_SETTING: "500"}
+SMALL_TASKS = {**NO_BROADCASTS, CROWDED_ROWS_SETTING: "500", TASK_ROWS_SETTING: "1000"}
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +57,23 @@ def test_silver_and_gold_of_few_days_shuffle_their_rows_once_each(spark, lake, b
     with settings(spark, {**NO_BROADCASTS, "spark.sql.shuffle.partitions": "64"}):
         assert rows_shuffled(spark, lambda: layers.rebuild_silver(lake, bronze)) < 1.5 * ROWS
         assert rows_shuffled(spark, lambda: layers.rebuild_gold(lake)) < 1.5 * ROWS
+
+
+def test_a_revision_is_joined_once_for_all_that_is_written_from_it(bronze):
+    stored = materialize(gold(silver(bronze)))
+    slices = stored.select(*RESOURCE, "partition_date", F.lit(INACTIVE).alias("new_status")).distinct()
+    applied = Revision(materialize(slices), stored.limit(0)).applied_to(stored)
+    assert "Join" not in plan_of(applied.rows()) + plan_of(applied.feed())
+    assert_rows(applied.rows().groupBy("status").count(), [(INACTIVE, ROWS)])
+    assert applied.feed().count() == 2 * ROWS
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "gold_change_feed",
+    ],
+)
+def test_the_plans_for_large_tables_change_no_row(spark, awkward_dir, name):
+    with settings(spark, {**NO_BROADCASTS, CROWDED_ROWS_SETTING: "12", TASK_ROWS_SETTING: "100"}):
+        assert_matches_plain_sql(all_queries()[name](spark, awkward_dir), name, awkward_dir)
