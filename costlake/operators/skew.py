@@ -89,10 +89,22 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return join_on(scattered, repeated, [*key, "_salt"], how).drop("_salt")
 
 
+def lookup_few(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """A ``left`` or ``inner`` ``lookup`` in a stored table in which few of the rows have a partner.
+
+    If the table is too large to broadcast, a filter of its keys is, and only the rows that pass it are shuffled.
+    """
+    if _will_be_broadcast(table):
+        return join_on(rows, table, key, how)
+    suspects, cleared = KeyFilter(table, key, _FILTER_BYTES).split(rows)
+    joined = lookup(materialize(suspects), table, key, how)
+    return joined.unionByName(cleared, allowMissingColumns=True) if how == "left" else joined
+
+
 def latest_rows(rows: DataFrame, key: Sequence[str], time: str = "usage_ts") -> DataFrame:
     """All rows at each key's greatest time, however many tie there."""
     latest = materialize(rows.groupBy(*key).agg(F.max(time).alias(time)))
-    return lookup(rows, latest, [*key, time], "inner")
+    return lookup_few(rows, latest, [*key, time], "inner")
 
 
 def _tasks_for(rows: DataFrame, count: int) -> int:

@@ -68,10 +68,16 @@ def test_a_revision_is_joined_once_for_all_that_is_written_from_it(bronze):
     assert applied.feed().count() == 2 * ROWS
 
 
+def test_last_observations_are_found_without_shuffling_the_others(spark, bronze):
+    with settings(spark, NO_BROADCASTS):
+        assert rows_shuffled(spark, lambda: last_observations(bronze).collect()) < ROWS / 4
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "gold_change_feed",
+        "last_observation",
     ],
 )
 def test_the_plans_for_large_tables_change_no_row(spark, awkward_dir, name):
