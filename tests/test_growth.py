@@ -78,6 +78,7 @@ def test_last_observations_are_found_without_shuffling_the_others(spark, bronze)
     [
         "gold_change_feed",
         "last_observation",
+        "vanished_resources",
     ],
 )
 def test_the_plans_for_large_tables_change_no_row(spark, awkward_dir, name):
