@@ -13,8 +13,8 @@ from costlake.functions.paths import path_parts
 from costlake.functions.times import format_minute, midnight, parse_minute, utc_day
 from costlake.model import BRONZE_SCHEMA, RECORD, RESOURCE
 from costlake.operators.billing import once_each
-from costlake.operators.relational import conform, high_water_mark, with_once
-from costlake.operators.skew import lookup
+from costlake.operators.relational import conform, with_once
+from costlake.operators.skew import lookup_few
 from costlake.sources.folders import materialize
 
 MAX_TIME_RANGES = 32
@@ -62,11 +62,13 @@ def with_expiry(bronze: DataFrame, keep_days: int) -> DataFrame:
     """
     located = with_once(bronze, "usage_ts", F.when(F.col("resource_id").isNotNull(), parse_minute(F.col("usage_date"))))
     rows = located.withColumns({**path_parts(F.col("resource_id")), "usage_day": utc_day("usage_ts")})
-    key = [*RESOURCE, "usage_day"]
-    closes = materialize(rows.groupBy(*key).agg(F.max("usage_ts").alias("close_ts")))
-    old = closes.where(F.date_diff(high_water_mark(closes, "usage_day"), "usage_day") >= keep_days)
-    is_expired = F.coalesce(F.col("usage_ts") < F.col("close_ts"), F.lit(False))
-    return lookup(rows, old, key).select(*bronze.columns, is_expired.alias("is_expired"))
+    days = rows.dropna(subset="usage_ts").groupBy(*RESOURCE, "usage_day")
+    closes = materialize(days.agg(F.max("usage_ts").alias("usage_ts")))
+    (newest_day,) = closes.select(F.unix_date(F.max("usage_day"))).first()
+    is_old = F.lit(newest_day) - F.unix_date("usage_day") >= keep_days
+    key = [*RESOURCE, "usage_ts"]
+    marked = lookup_few(rows, closes.where(is_old).select(*key, F.lit(True).alias("is_close")), key)
+    return marked.select(*bronze.columns, F.coalesce(is_old & F.isnull("is_close"), F.lit(False)).alias("is_expired"))
 
 
 def partition_marks(bronze: DataFrame) -> DataFrame:

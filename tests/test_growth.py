@@ -73,12 +73,18 @@ def test_last_observations_are_found_without_shuffling_the_others(spark, bronze)
         assert rows_shuffled(spark, lambda: last_observations(bronze).collect()) < ROWS / 4
 
 
+def test_expired_snapshots_are_marked_without_shuffling_them(spark, bronze):
+    with settings(spark, NO_BROADCASTS):
+        assert rows_shuffled(spark, lambda: with_expiry(bronze, 3).toArrow()) < ROWS / 4
+
+
 @pytest.mark.parametrize(
     "name",
     [
         "gold_change_feed",
         "last_observation",
         "vanished_resources",
+        "bronze_retention",
     ],
 )
 def test_the_plans_for_large_tables_change_no_row(spark, awkward_dir, name):
