@@ -13,7 +13,7 @@ from costlake.functions.times import midnight, utc_day
 from costlake.model import INACTIVE, RESOURCE, SILVER_SCHEMA
 from costlake.operators.ordering import with_previous
 from costlake.operators.relational import conform, high_water_mark, join_on
-from costlake.operators.skew import crowded_keys
+from costlake.operators.skew import census, gather
 from costlake.operators.snapshots import SNAPSHOT_IDENTITY, overview, parsed_snapshots, typed_snapshots
 from costlake.sources.folders import materialize
 
@@ -38,11 +38,11 @@ def silver(
     """
     paths = (materialize(overview(bronze)) if summary is None else summary).where(F.col("reject").isNull())
     newest_ts = high_water_mark(paths, "last_ts") if newest_ts is None else newest_ts
-    is_crowded = crowded_keys(paths, series, weight="stored_rows")
+    count, is_crowded = census(paths, series, weight="stored_rows")
     located = bronze.dropna(subset="resource_id").withColumns(path_parts(F.col("resource_id")))
     if is_crowded is None:
-        return _ordinary_silver(located, series, newest_ts)
-    ordinary = _ordinary_silver(located.where(~is_crowded), series, newest_ts)
+        return _ordinary_silver(located, count, series, newest_ts)
+    ordinary = _ordinary_silver(located.where(~is_crowded), count, series, newest_ts)
     return ordinary.unionByName(_crowded_silver(located.where(is_crowded), series, newest_ts))
 
 
@@ -67,9 +67,9 @@ def with_pct_change(rows: DataFrame) -> DataFrame:
     return rows.withColumn("pct_change", percent_change(F.col("cost"), F.col("previous_cost")))
 
 
-def _ordinary_silver(bronze: DataFrame, series: Sequence[str], newest_ts: Column) -> DataFrame:
+def _ordinary_silver(bronze: DataFrame, count: int, series: Sequence[str], newest_ts: Column) -> DataFrame:
     # Only a hash of the series travels with each row, and with it in front the sorts rarely compare long names.
-    gathered = bronze.withColumn("_hash", F.xxhash64(*series)).repartition("_hash")
+    gathered = gather(bronze.withColumn("_hash", F.xxhash64(*series)), count, "_hash")
     whole = Window.partitionBy("_hash", *series)
     by_copy = whole.orderBy("usage_ts", *SNAPSHOT_IDENTITY, "data_ref")
     is_copy = reduce(and_, (F.lag(name).over(by_copy).eqNullSafe(F.col(name)) for name in SNAPSHOT_IDENTITY))

@@ -68,6 +68,11 @@ def test_a_revision_is_joined_once_for_all_that_is_written_from_it(bronze):
     assert applied.feed().count() == 2 * ROWS
 
 
+def test_the_tasks_of_silver_are_sized_by_rows(spark, bronze):
+    with settings(spark, SMALL_TASKS):
+        assert largest_task(silver(bronze)) < ROWS / 8
+
+
 def test_last_observations_are_found_without_shuffling_the_others(spark, bronze):
     with settings(spark, NO_BROADCASTS):
         assert rows_shuffled(spark, lambda: last_observations(bronze).collect()) < ROWS / 4
@@ -85,6 +90,7 @@ def test_expired_snapshots_are_marked_without_shuffling_them(spark, bronze):
         "last_observation",
         "vanished_resources",
         "bronze_retention",
+        "current_state",
     ],
 )
 def test_the_plans_for_large_tables_change_no_row(spark, awkward_dir, name):
