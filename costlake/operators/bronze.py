@@ -14,7 +14,7 @@ from costlake.functions.times import format_minute, midnight, parse_minute, utc_
 from costlake.model import BRONZE_SCHEMA, RECORD, RESOURCE
 from costlake.operators.billing import once_each
 from costlake.operators.relational import conform, with_once
-from costlake.operators.skew import lookup_few
+from costlake.operators.skew import aggregate_within, lookup_few
 from costlake.sources.folders import materialize
 
 MAX_TIME_RANGES = 32
@@ -27,7 +27,8 @@ def stamp_ingest_date(records: DataFrame, run_date: date) -> DataFrame:
 
 def first_copies(bronze: DataFrame) -> DataFrame:
     """Each record once, under the first day on which it was ingested."""
-    return bronze.groupBy(*RECORD).agg(F.min("data_ref").alias("data_ref"))
+    first_day = F.min("data_ref").alias("data_ref")
+    return aggregate_within(bronze, ["resource_id", "resource_group"], lambda it: it.groupBy(*RECORD).agg(first_day))
 
 
 def has_valid_minute() -> Column:

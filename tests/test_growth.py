@@ -83,6 +83,12 @@ def test_expired_snapshots_are_marked_without_shuffling_them(spark, bronze):
         assert rows_shuffled(spark, lambda: with_expiry(bronze, 3).toArrow()) < ROWS / 4
 
 
+def test_a_forecast_shuffles_each_snapshot_once(spark, bronze):
+    spread = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, {**NO_BROADCASTS, **spread}):
+        assert rows_shuffled(spark, lambda: forecast_latest_day(typed_snapshots(bronze)).collect()) < 1.1 * ROWS
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -91,6 +97,7 @@ def test_expired_snapshots_are_marked_without_shuffling_them(spark, bronze):
         "vanished_resources",
         "bronze_retention",
         "current_state",
+        "forecast_next",
     ],
 )
 def test_the_plans_for_large_tables_change_no_row(spark, awkward_dir, name):
