@@ -16,7 +16,7 @@ from costlake.operators.silver import silver
 from costlake.operators.skew import lookup
 from costlake.plans.lake import Lake
 from costlake.sources.database import Database
-from costlake.sources.folders import materialize, scratch_scope
+from costlake.sources.folders import DENSE_CODEC, materialize, scratch_scope
 from costlake.sources.star_store import DIMENSION, FACTS, SCHEMAS
 
 SERVED = (DIMENSION, FACTS, *STANDING_REPORTS)
@@ -46,7 +46,7 @@ def load_star_from_bronze(lake: Lake, bronze: DataFrame) -> None:
 
     Keys and forecasts are paired first, so that the snapshots go through one join instead of two.
     """
-    series = materialize(silver(bronze))
+    series = materialize(silver(bronze), DENSE_CODEC)
 
     def facts_under(resources: DataFrame) -> DataFrame:
         days = materialize(join_on(partition_forecasts(series), resources.drop(*star.ATTRIBUTES), RESOURCE))

@@ -99,6 +99,7 @@ def test_a_forecast_shuffles_each_snapshot_once(spark, bronze):
         "current_state",
         "forecast_next",
         "bronze_compaction",
+        "resource_cost_detail",
     ],
 )
 def test_the_plans_for_large_tables_change_no_row(spark, awkward_dir, name):
