@@ -78,15 +78,17 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     A table under the session's broadcast threshold needs no shuffle. For a larger one, ``rows`` is first read for
     its crowded keys; their rows are then scattered by a salt, and their entries repeated for every salt.
     """
-    is_crowded = None if _will_be_broadcast(table) else crowded_keys(rows, key)
-    if is_crowded is None:
+    if _will_be_broadcast(table):
         return join_on(rows, table, key, how)
-    salts = F.when(is_crowded, _SALTS).otherwise(1)
+    count, is_crowded = census(rows, key)
+    if is_crowded is None:
+        return _bounded_join(rows, count, table, key, how)
     # Salting by position scatters even equal rows. The sort makes a task that is run again deal the same salts.
-    in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
-    scattered = in_fixed_order.withColumn("_salt", (F.monotonically_increasing_id() % salts).cast("int"))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(scattered, repeated, [*key, "_salt"], how).drop("_salt")
+    in_fixed_order = rows.where(is_crowded).sortWithinPartitions(F.xxhash64(*rows.columns))
+    scattered = in_fixed_order.withColumn("_salt", (F.monotonically_increasing_id() % _SALTS).cast("int"))
+    salted = rows.where(~is_crowded).withColumn("_salt", F.lit(0)).unionByName(scattered)
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_crowded, _SALTS - 1).otherwise(0))))
+    return _bounded_join(salted, count, repeated, [*key, "_salt"], how).drop("_salt")
 
 
 def lookup_few(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -111,6 +113,15 @@ def _tasks_for(rows: DataFrame, count: int) -> int:
     return math.ceil(count / int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
 
 
+def _bounded_join(rows: DataFrame, count: int, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    if _tasks_for(rows, count) <= 1:
+        return join_on(rows, table, key, how)
+    # Nulls inside structs are equal, and unlike a null-safe join, one on a struct keeps the tasks that it is given.
+    left, right = (side.withColumn("_key", F.struct(*key)).drop(*key) for side in (rows, table))
+    own = (F.col("_key")[name].alias(name) if name in key else name for name in rows.columns)
+    return gather(left, count, "_key").select("_key", *own).join(right, "_key", how).drop("_key")
+
+
 def _will_be_broadcast(table: DataFrame) -> bool:
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

@@ -73,6 +73,16 @@ def test_the_tasks_of_silver_are_sized_by_rows(spark, bronze):
         assert largest_task(silver(bronze)) < ROWS / 8
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_lookup_in_small_tasks_equals_a_plain_join(spark, how):
+    rows = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key", "id")
+    table = frame(spark, "key bigint, label string", [(None, "hot"), (2, "cold"), (3, "unused")])
+    with settings(spark, SMALL_TASKS):
+        found = lookup(rows, table, ["key"], how)
+        assert_rows(found, join_on(rows, table, ["key"], how))
+        assert largest_task(found) < 1500
+
+
 def test_last_observations_are_found_without_shuffling_the_others(spark, bronze):
     with settings(spark, NO_BROADCASTS):
         assert rows_shuffled(spark, lambda: last_observations(bronze).collect()) < ROWS / 4
