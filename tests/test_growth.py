@@ -8,7 +8,7 @@ from costlake.model import INACTIVE, RESOURCE
 from costlake.models.linear_forecast import forecast_latest_day
 from costlake.operators.bronze import with_expiry
 from costlake.operators.gold import gold
-from costlake.operators.lifecycle import last_observations
+from costlake.operators.lifecycle import last_observations, vanished_resources
 from costlake.operators.relational import join_on
 from costlake.operators.revisions import Revision
 from costlake.operators.silver import silver
@@ -115,3 +115,12 @@ def test_a_forecast_shuffles_each_snapshot_once(spark, bronze):
 def test_the_plans_for_large_tables_change_no_row(spark, awkward_dir, name):
     with settings(spark, {**NO_BROADCASTS, CROWDED_ROWS_SETTING: "12", TASK_ROWS_SETTING: "100"}):
         assert_matches_plain_sql(all_queries()[name](spark, awkward_dir), name, awkward_dir)
+
+
+def test_an_update_does_not_shuffle_the_series_that_it_leaves_alone(spark, lake, bronze):
+    lake.bronze.replace(bronze)
+    layers.update_layers(lake)
+    lake.bronze.append(bronze.limit(1).withColumns({"pre_tax_cost": F.lit(9.5), "data_ref": F.lit("2025-07-12")}))
+    with settings(spark, NO_BROADCASTS):
+        assert rows_shuffled(spark, lambda: layers.update_layers(lake)) < ROWS / 2
+    assert_rows(lake.gold.read(), gold(silver(lake.bronze.read())))
