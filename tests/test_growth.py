@@ -1,5 +1,7 @@
 """What keeps shuffles and the memory of a task in step with the history. All records are made up for the test."""
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from costlake.operators.revisions import Revision
 from costlake.operators.silver import silver
 from costlake.operators.skew import CROWDED_ROWS_SETTING, TASK_ROWS_SETTING, lookup
 from costlake.operators.snapshots import typed_snapshots
-from costlake.plans import layers
+from costlake.plans import ingest, layers
 from costlake.queries import all_queries
 from costlake.sources.folders import materialize
 from tests.building import frame, path, settings
@@ -117,6 +119,17 @@ def test_the_plans_for_large_tables_change_no_row(spark, awkward_dir, name):
         assert_matches_plain_sql(all_queries()[name](spark, awkward_dir), name, awkward_dir)
 
 
+def test_a_load_shuffles_only_the_stored_rows_that_it_may_repeat(spark, lake, bronze):
+    lake.bronze.replace(bronze)
+    repeated = bronze.where(F.col("resource_id") == path("vm-7"))
+    fresh = repeated.withColumns({"pre_tax_cost": F.lit(None).cast("double"), "data_ref": F.lit("2025-07-12")})
+    records = materialize(repeated.union(fresh))
+    with settings(spark, NO_BROADCASTS):
+        for _ in range(2):
+            assert rows_shuffled(spark, lambda: ingest.append_records(lake, records, date(2025, 7, 12))) < ROWS / 4
+    assert_rows(lake.bronze.read(), bronze.union(fresh))
+
+
 def test_an_update_does_not_shuffle_the_series_that_it_leaves_alone(spark, lake, bronze):
     lake.bronze.replace(bronze)
     layers.update_layers(lake)
