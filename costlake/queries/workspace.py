@@ -37,7 +37,7 @@ def landing_listing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, date
 def lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
     """A lake with a working copy of bronze, for the jobs that change it."""
     lake = Lake.scratch(spark)
-    lake.bronze.replace(read_bronze(spark, data_dir))
+    lake.bronze.copy_from(read_bronze(spark, data_dir))
     return lake
 
 

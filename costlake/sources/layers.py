@@ -7,6 +7,7 @@ from costlake.functions.records import WIRE_NAMES
 from costlake.model import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
 from costlake.operators.bronze import has_valid_minute, rows_at_minutes_of
 from costlake.operators.relational import conform
+from costlake.session import small_scans
 from costlake.sources.tables import Table, UpsertTable
 
 # What existing cost lakes call the columns of silver and gold.
@@ -39,6 +40,12 @@ class BronzeTable(Table):
         stored = self._scan(current)
         return conform(rows_at_minutes_of(records, stored, is_timed=stored["timed"]), self.schema)
 
+    def copy_from(self, history: DataFrame) -> None:
+        """Replace the table with stored rows. Those of few ingest days are written by the tasks that read them."""
+        span = history.select("data_ref").distinct().count()
+        with small_scans(history.sparkSession):
+            self.replace(history, span=span)
+
     def take_over(self) -> None:
         super().take_over()
         # Versions from before markers had contents do not file the two kinds of rows apart.

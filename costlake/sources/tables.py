@@ -182,10 +182,11 @@ class Table(ReplaceableTable):
             make_folder(self.spark, folder)
         return folder
 
-    def replace(self, rows: DataFrame, note: dict | None = None) -> None:
+    def replace(self, rows: DataFrame, note: dict | None = None, span: int | None = None) -> None:
+        """``span`` is about how many partitions the rows lie in. If those are few, the rows are not shuffled."""
         self.versions.reclaim()
         with self.versions.writing({"note": self.note() if note is None else note}) as folder:
-            self._save(rows, folder)
+            self._save(rows, folder, span)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, leaving the stored ones untouched."""

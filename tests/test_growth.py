@@ -18,6 +18,7 @@ from costlake.operators.skew import CROWDED_ROWS_SETTING, TASK_ROWS_SETTING, loo
 from costlake.operators.snapshots import typed_snapshots
 from costlake.plans import ingest, layers
 from costlake.queries import all_queries
+from costlake.queries.workspace import lake_with_bronze
 from costlake.sources.folders import materialize
 from tests.building import frame, path, settings
 from tests.comparing import assert_matches_plain_sql, assert_rows
@@ -26,6 +27,7 @@ from tests.measuring import plan_of, rows_shuffled
 ROWS, RESOURCES = 20_000, 200
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_TASKS = {**NO_BROADCASTS, CROWDED_ROWS_SETTING: "500", TASK_ROWS_SETTING: "1000"}
+MANY_TASKS = {**NO_BROADCASTS, "spark.sql.shuffle.partitions": "64"}
 
 
 @pytest.fixture(scope="module")
@@ -130,6 +132,14 @@ def test_a_load_shuffles_only_the_stored_rows_that_it_may_repeat(spark, lake, br
     assert_rows(lake.bronze.read(), bronze.union(fresh))
 
 
+def test_a_working_copy_of_few_days_is_not_shuffled(spark, bronze, tmp_path):
+    bronze.write.parquet(f"{tmp_path}/bronze_costs.parquet")
+    lakes = []
+    with settings(spark, MANY_TASKS):
+        assert rows_shuffled(spark, lambda: lakes.append(lake_with_bronze(spark, str(tmp_path)))) < ROWS / 100
+    assert_rows(lakes[0].bronze.read(), bronze)
+
+
 def test_an_update_does_not_shuffle_the_series_that_it_leaves_alone(spark, lake, bronze):
     lake.bronze.replace(bronze)
     layers.update_layers(lake)
