@@ -147,3 +147,11 @@ def test_an_update_does_not_shuffle_the_series_that_it_leaves_alone(spark, lake,
     with settings(spark, NO_BROADCASTS):
         assert rows_shuffled(spark, lambda: layers.update_layers(lake)) < ROWS / 2
     assert_rows(lake.gold.read(), gold(silver(lake.bronze.read())))
+
+
+def test_vanished_resources_are_found_without_shuffling_their_history(spark, bronze):
+    history = bronze.union(bronze.limit(1).withColumn("usage_date", F.lit("2025-07-11T11:00")))
+    found = []
+    with settings(spark, NO_BROADCASTS):
+        assert rows_shuffled(spark, lambda: found.extend(vanished_resources(history).collect())) < ROWS / 4
+    assert [row.minutes_missing for row in found] == [11] * (RESOURCES - 1)
