@@ -15,6 +15,7 @@ from costlake.operators.reports import RESOURCE_SUMMARY, STANDING_REPORTS, run_r
 from costlake.operators.silver import silver
 from costlake.operators.skew import lookup
 from costlake.plans.lake import Lake
+from costlake.session import small_scans
 from costlake.sources.database import Database
 from costlake.sources.folders import DENSE_CODEC, materialize, scratch_scope
 from costlake.sources.star_store import DIMENSION, FACTS, SCHEMAS
@@ -148,7 +149,9 @@ def attach_table(database: Database, table: str, split_by: str) -> DataFrame:
 
 
 def _merged_dimension(lake: Lake, gold_rows: DataFrame) -> DataFrame:
-    return materialize(star.merge_dimension(lake.star.read().resources, materialize(star.current_state(gold_rows))))
+    with small_scans(gold_rows.sparkSession):
+        current = materialize(star.current_state(gold_rows))
+    return materialize(star.merge_dimension(lake.star.read().resources, current))
 
 
 def _pinned(name: str, version: int) -> str:

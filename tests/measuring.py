@@ -28,6 +28,12 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
 
 
+def rows_per_sorting_scan(spark: SparkSession, action: Callable[[], object]) -> float:
+    """The most rows per task among the scans of an action that sort or aggregate what they read."""
+    stages = (stage for stage in _stages_of(spark, action) if stage.peakExecutionMemory())
+    return max(stage.inputRecords() / stage.numTasks() for stage in stages)
+
+
 def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)

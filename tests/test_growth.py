@@ -16,18 +16,19 @@ from costlake.operators.revisions import Revision
 from costlake.operators.silver import silver
 from costlake.operators.skew import CROWDED_ROWS_SETTING, TASK_ROWS_SETTING, lookup
 from costlake.operators.snapshots import typed_snapshots
-from costlake.plans import ingest, layers
+from costlake.plans import ingest, layers, serving
 from costlake.queries import all_queries
 from costlake.queries.workspace import lake_with_bronze
 from costlake.sources.folders import materialize
 from tests.building import frame, path, settings
 from tests.comparing import assert_matches_plain_sql, assert_rows
-from tests.measuring import plan_of, rows_shuffled
+from tests.measuring import plan_of, rows_per_sorting_scan, rows_shuffled
 
 ROWS, RESOURCES = 20_000, 200
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SMALL_TASKS = {**NO_BROADCASTS, CROWDED_ROWS_SETTING: "500", TASK_ROWS_SETTING: "1000"}
 MANY_TASKS = {**NO_BROADCASTS, "spark.sql.shuffle.partitions": "64"}
+FULL_SPLITS = {"spark.sql.files.minPartitionNum": "1"}
 
 
 @pytest.fixture(scope="module")
@@ -155,3 +156,9 @@ def test_vanished_resources_are_found_without_shuffling_their_history(spark, bro
     with settings(spark, NO_BROADCASTS):
         assert rows_shuffled(spark, lambda: found.extend(vanished_resources(history).collect())) < ROWS / 4
     assert [row.minutes_missing for row in found] == [11] * (RESOURCES - 1)
+
+
+def test_a_merge_of_the_dimension_sorts_few_files_in_a_task(spark, lake, bronze):
+    stored = materialize(gold(silver(bronze)).repartition(20))
+    with settings(spark, FULL_SPLITS):
+        assert rows_per_sorting_scan(spark, lambda: serving.merge_dimension(lake, stored)) < ROWS / 4
