@@ -16,7 +16,7 @@ from costlake.operators.revisions import Revision
 from costlake.operators.silver import silver
 from costlake.operators.skew import CROWDED_ROWS_SETTING, TASK_ROWS_SETTING, lookup
 from costlake.operators.snapshots import typed_snapshots
-from costlake.plans import ingest, layers, serving
+from costlake.plans import ingest, layers, maintenance, serving
 from costlake.queries import all_queries
 from costlake.queries.workspace import lake_with_bronze
 from costlake.sources.folders import materialize
@@ -162,3 +162,10 @@ def test_a_merge_of_the_dimension_sorts_few_files_in_a_task(spark, lake, bronze)
     stored = materialize(gold(silver(bronze)).repartition(20))
     with settings(spark, FULL_SPLITS):
         assert rows_per_sorting_scan(spark, lambda: serving.merge_dimension(lake, stored)) < ROWS / 4
+
+
+def test_a_compaction_of_few_days_shuffles_its_rows_once(spark, lake, bronze):
+    lake.bronze.replace(bronze.union(bronze.limit(10)))
+    with settings(spark, MANY_TASKS):
+        assert rows_shuffled(spark, lambda: maintenance.compact_bronze(lake)) < 1.5 * ROWS
+    assert_rows(lake.bronze.read(), bronze)
