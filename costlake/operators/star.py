@@ -8,6 +8,7 @@ from costlake.model import DIMENSION_SCHEMA, FACT_SCHEMA, INACTIVE, RESOURCE
 from costlake.operators.ordering import with_row_number
 from costlake.operators.relational import conform, greatest_row, high_water_mark, join_on
 from costlake.operators.skew import lookup
+from costlake.session import small_scans
 
 ATTRIBUTES = ("provider", "status", "currency", "trend")
 MEASURES = ("cost", "pct_change", "forecast_cost", "usage_ts")
@@ -28,7 +29,8 @@ def assign_keys(resources: DataFrame) -> DataFrame:
 
 def dimension(gold: DataFrame) -> DataFrame:
     """The dimension with freshly numbered keys. ``merge_dimension`` keeps keys stable instead."""
-    return conform(assign_keys(current_state(gold).select(*RESOURCE, *ATTRIBUTES)), DIMENSION_SCHEMA)
+    with small_scans(gold.sparkSession):
+        return conform(assign_keys(current_state(gold).select(*RESOURCE, *ATTRIBUTES)), DIMENSION_SCHEMA)
 
 
 def with_resource_key(rows: DataFrame, resources: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from costlake.model import INACTIVE, RESOURCE
 from costlake.models.linear_forecast import forecast_latest_day
+from costlake.operators import star
 from costlake.operators.bronze import with_expiry
 from costlake.operators.gold import gold
 from costlake.operators.lifecycle import last_observations, vanished_resources
@@ -169,3 +170,10 @@ def test_a_compaction_of_few_days_shuffles_its_rows_once(spark, lake, bronze):
     with settings(spark, MANY_TASKS):
         assert rows_shuffled(spark, lambda: maintenance.compact_bronze(lake)) < 1.5 * ROWS
     assert_rows(lake.bronze.read(), bronze)
+
+
+def test_a_fresh_dimension_sorts_few_files_in_a_task(spark, bronze):
+    stored = materialize(gold(silver(bronze)).repartition(20))
+    with settings(spark, {**FULL_SPLITS, "spark.sql.files.maxPartitionBytes": "256m"}):
+        assert rows_per_sorting_scan(spark, lambda: star.dimension(stored).collect()) < ROWS / 4
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "256m"
