@@ -9,6 +9,7 @@ from costlake.operators.bronze import rows_at_minutes_of, stamp_ingest_date
 from costlake.operators.gold import partition_forecasts, with_trend
 from costlake.operators.messages import decode_records
 from costlake.operators.silver import silver
+from costlake.operators.skew import in_order
 from costlake.queries.workspace import lake_with_star, landing_listing, read_snapshots
 from costlake.sources.inputs import read_bronze, read_input, read_stored_dimension
 
@@ -66,7 +67,7 @@ def last_observation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver series with their trend labels, newest row first."""
-    return with_trend(silver(read_bronze(spark, data_dir))).orderBy(F.desc("usage_ts"), *RESOURCE, "cost")
+    return in_order(with_trend(silver(read_bronze(spark, data_dir))), F.desc("usage_ts"), *RESOURCE, "cost")
 
 
 def daily_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -177,3 +177,12 @@ def test_a_fresh_dimension_sorts_few_files_in_a_task(spark, bronze):
     with settings(spark, {**FULL_SPLITS, "spark.sql.files.maxPartitionBytes": "256m"}):
         assert rows_per_sorting_scan(spark, lambda: star.dimension(stored).collect()) < ROWS / 4
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "256m"
+
+
+def test_the_timeline_is_ordered_in_tasks_sized_by_rows(spark, bronze, tmp_path):
+    bronze.write.parquet(f"{tmp_path}/bronze_costs.parquet")
+    with settings(spark, SMALL_TASKS):
+        timeline = all_queries()["timeline"](spark, str(tmp_path))
+        assert largest_task(timeline) < ROWS / 10
+        order = [(-row.usage_ts.timestamp(), row.resource_name) for row in timeline.collect()]
+    assert len(order) == ROWS and order == sorted(order)
