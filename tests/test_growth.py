@@ -186,3 +186,9 @@ def test_the_timeline_is_ordered_in_tasks_sized_by_rows(spark, bronze, tmp_path)
         assert largest_task(timeline) < ROWS / 10
         order = [(-row.usage_ts.timestamp(), row.resource_name) for row in timeline.collect()]
     assert len(order) == ROWS and order == sorted(order)
+
+
+def test_gold_joins_its_rows_before_it_widens_them(spark, bronze):
+    with settings(spark, NO_BROADCASTS):
+        below_join = plan_of(gold(materialize(silver(bronze)))).partition("Join")[2]
+    assert below_join and "trend" not in below_join and "usage_epoch" not in below_join
