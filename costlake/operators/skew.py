@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlake.llm.key_filter import KeyFilter
@@ -124,9 +124,22 @@ def sift(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> tuple[DataFra
 
 
 def latest_rows(rows: DataFrame, key: Sequence[str], time: str = "usage_ts") -> DataFrame:
-    """All rows at each key's greatest time, however many tie there."""
-    latest = materialize(rows.groupBy(*key).agg(F.max(time).alias(time)))
-    return lookup_few(rows, latest, [*key, time], "inner")
+    """All rows at each key's greatest time, however many tie there.
+
+    If those times are too many to broadcast, a filter of them is. Every latest row passes it, so the few others that
+    do are told apart within their key, in one shuffle. Only crowded keys are joined with their times instead.
+    """
+    latest, moment = materialize(rows.groupBy(*key).agg(F.max(time).alias(time))), [*key, time]
+    if _will_be_broadcast(latest):
+        return join_on(rows, latest, moment)
+    suspects = materialize(KeyFilter(latest, moment, _FILTER_BYTES).split(rows)[0], DENSE_CODEC)
+    count, is_crowded = census(suspects, key)
+    ordinary = suspects if is_crowded is None else suspects.where(~is_crowded)
+    is_latest = F.col(time).eqNullSafe(F.max(time).over(Window.partitionBy(*key)))
+    found = gather(ordinary, count, *key).withColumn("_is_latest", is_latest).where("_is_latest").drop("_is_latest")
+    if is_crowded is None:
+        return found
+    return found.unionByName(join_on(suspects.where(is_crowded), F.broadcast(latest.where(is_crowded)), moment))
 
 
 def _tasks_for(rows: DataFrame, count: int) -> int:

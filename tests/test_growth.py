@@ -15,7 +15,7 @@ from costlake.operators.lifecycle import last_observations, vanished_resources
 from costlake.operators.relational import join_on
 from costlake.operators.revisions import Revision
 from costlake.operators.silver import silver
-from costlake.operators.skew import CROWDED_ROWS_SETTING, TASK_ROWS_SETTING, lookup
+from costlake.operators.skew import CROWDED_ROWS_SETTING, TASK_ROWS_SETTING, latest_rows, lookup
 from costlake.operators.snapshots import typed_snapshots
 from costlake.plans import ingest, layers, maintenance, serving
 from costlake.queries import all_queries
@@ -192,3 +192,20 @@ def test_gold_joins_its_rows_before_it_widens_them(spark, bronze):
     with settings(spark, NO_BROADCASTS):
         below_join = plan_of(gold(materialize(silver(bronze)))).partition("Join")[2]
     assert below_join and "trend" not in below_join and "usage_epoch" not in below_join
+
+
+def test_last_observations_are_confirmed_and_deduplicated_in_one_shuffle(spark, bronze):
+    with settings(spark, NO_BROADCASTS):
+        last = last_observations(bronze)
+        assert rows_shuffled(spark, last.collect) < 1.5 * RESOURCES
+        assert last.count() == RESOURCES
+
+
+def test_latest_rows_are_exact_and_spread_even_if_every_row_passes_the_filter(spark, monkeypatch):
+    monkeypatch.setattr("costlake.operators.skew._FILTER_BYTES", 0)
+    others = [(None, 1), (None, 2), (None, 2), ("untimed", None), ("mixed", None), ("mixed", 1), ("hot", 6)]
+    hot = spark.range(0, 4000, 1, 8).selectExpr("'hot' AS key", "7 AS time")
+    with settings(spark, {**SMALL_TASKS, "spark.sql.files.minPartitionNum": "16"}):
+        found = latest_rows(hot.union(frame(spark, "key string, time int", others)), ["key"], "time")
+        assert_rows(found, [(None, 2), (None, 2), ("untimed", None), ("mixed", 1), *[("hot", 7)] * 4000])
+        assert largest_task(found) < 1500
