@@ -50,7 +50,9 @@ def load_star_from_bronze(lake: Lake, bronze: DataFrame) -> None:
     series = materialize(silver(bronze), DENSE_CODEC)
 
     def facts_under(resources: DataFrame) -> DataFrame:
-        days = materialize(join_on(partition_forecasts(series), resources.drop(*star.ATTRIBUTES), RESOURCE))
+        # The dimension compresses so well that Spark would give every task millions of its rows.
+        keys = resources.drop(*star.ATTRIBUTES).hint("merge")
+        days = materialize(join_on(partition_forecasts(series), keys, RESOURCE))
         return lookup(series.drop(*star.ATTRIBUTES), days, [*RESOURCE, "partition_date"])
 
     lake.star.replace(star.dimension(with_trend(series)), facts_under)

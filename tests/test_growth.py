@@ -209,3 +209,18 @@ def test_latest_rows_are_exact_and_spread_even_if_every_row_passes_the_filter(sp
         found = latest_rows(hot.union(frame(spark, "key string, time int", others)), ["key"], "time")
         assert_rows(found, [(None, 2), (None, 2), ("untimed", None), ("mixed", 1), *[("hot", 7)] * 4000])
         assert largest_task(found) < 1500
+
+
+def test_forecasts_get_their_keys_without_a_broadcast_of_the_dimension(spark, lake, bronze, monkeypatch):
+    plans = []
+
+    def noting_its_plan(rows, *codec):
+        plans.append(plan_of(rows))
+        return materialize(rows, *codec)
+
+    monkeypatch.setattr(serving, "materialize", noting_its_plan)
+    serving.load_star_from_bronze(lake, bronze)
+    (pairing,) = (plan for plan in plans if "resource_key" in plan)
+    assert "Join" in pairing and "Broadcast" not in pairing
+    resources, facts = lake.star.read()
+    assert_rows(facts, star.facts(gold(materialize(silver(bronze))), resources))
