@@ -19,6 +19,8 @@ DEFAULT_TASK_ROWS = 500_000
 
 _SALTS = 1_024
 _FILTER_BYTES = 32 * 2**20
+# A broadcast may have the rows of this many tasks, since it holds each once and their sorts hold each twice or more.
+_BROADCAST_TASKS = 2
 
 
 class Census(NamedTuple):
@@ -85,11 +87,13 @@ def aggregate_within(rows: DataFrame, key: Sequence[str], aggregate: Callable[[D
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, however skewed, to a ``table`` with one row per key. Null matches null.
 
-    A table under the session's broadcast threshold needs no shuffle. For a larger one, ``rows`` is first read for
-    its crowded keys; their rows are then scattered by a salt, and their entries repeated for every salt.
+    A table small enough to broadcast, in bytes and in rows, needs no shuffle. For a larger one, ``rows`` is first read
+    for its crowded keys; their rows are then scattered by a salt, and their entries repeated for every salt.
     """
-    if _will_be_broadcast(table):
+    if _fits_a_broadcast(table):
         return join_on(rows, table, key, how)
+    if _will_be_broadcast(table):
+        table = table.hint("merge")
     count, is_crowded = census(rows, key)
     if is_crowded is None:
         return _bounded_join(rows, count, table, key, how)
@@ -106,7 +110,7 @@ def lookup_few(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str =
 
     If the table is too large to broadcast, a filter of its keys is, and only the rows that pass it are shuffled.
     """
-    if _will_be_broadcast(table):
+    if _fits_a_broadcast(table):
         return join_on(rows, table, key, how)
     suspects, cleared = KeyFilter(table, key, _FILTER_BYTES).split(rows)
     joined = lookup(materialize(suspects), table, key, how)
@@ -130,7 +134,7 @@ def latest_rows(rows: DataFrame, key: Sequence[str], time: str = "usage_ts") ->
     do are told apart within their key, in one shuffle. Only crowded keys are joined with their times instead.
     """
     latest, moment = materialize(rows.groupBy(*key).agg(F.max(time).alias(time))), [*key, time]
-    if _will_be_broadcast(latest):
+    if _fits_a_broadcast(latest):
         return join_on(rows, latest, moment)
     suspects = materialize(KeyFilter(latest, moment, _FILTER_BYTES).split(rows)[0], DENSE_CODEC)
     count, is_crowded = census(suspects, key)
@@ -142,8 +146,12 @@ def latest_rows(rows: DataFrame, key: Sequence[str], time: str = "usage_ts") ->
     return found.unionByName(join_on(suspects.where(is_crowded), F.broadcast(latest.where(is_crowded)), moment))
 
 
+def _task_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def _tasks_for(rows: DataFrame, count: int) -> int:
-    return math.ceil(count / int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+    return math.ceil(count / _task_rows(rows))
 
 
 def _bounded_join(rows: DataFrame, count: int, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
@@ -155,6 +163,19 @@ def _bounded_join(rows: DataFrame, count: int, table: DataFrame, key: Sequence[s
     return gather(left, count, "_key").select("_key", *own).join(right, "_key", how).drop("_key")
 
 
+def _fits_a_broadcast(table: DataFrame) -> bool:
+    """Spark goes by compressed bytes, but a few megabytes of sorted names can be millions of rows."""
+    if not _will_be_broadcast(table):
+        return False
+    most_rows = _BROADCAST_TASKS * _task_rows(table)
+    # Distinct keys take about a byte each at the least, so a table of fewer bytes than that need not be counted.
+    return _estimated_bytes(table) <= most_rows or table.count() <= most_rows
+
+
 def _will_be_broadcast(table: DataFrame) -> bool:
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return _estimated_bytes(table) <= threshold
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -224,3 +224,14 @@ def test_forecasts_get_their_keys_without_a_broadcast_of_the_dimension(spark, la
     assert "Join" in pairing and "Broadcast" not in pairing
     resources, facts = lake.star.read()
     assert_rows(facts, star.facts(gold(materialize(silver(bronze))), resources))
+
+
+def test_a_dimension_of_many_rows_is_not_broadcast_however_few_its_bytes(spark, bronze):
+    gold_rows = materialize(gold(silver(bronze)).where("cost < 100"))
+    resources = materialize(star.dimension(gold_rows))
+    broadcast = star.facts(gold_rows, resources)
+    assert "Broadcast" in plan_of(broadcast)
+    with settings(spark, {CROWDED_ROWS_SETTING: "500", TASK_ROWS_SETTING: str(RESOURCES // 4)}):
+        facts = star.facts(gold_rows, resources)
+        assert "Broadcast" not in plan_of(facts)
+        assert_rows(facts, broadcast)
