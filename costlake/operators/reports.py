@@ -30,8 +30,9 @@ CLOSING_FACTS = f"""
 
 _LAST_TIMES = "SELECT resource_key, max(usage_ts) AS last_ts FROM {facts} GROUP BY resource_key"
 
+# A task holds only its share of the last times, and the facts pass through it unsorted.
 LATEST_FACTS = f"""
-    SELECT fact.*
+    SELECT /*+ SHUFFLE_HASH(latest) */ fact.*
     FROM {{facts}} AS fact
     LEFT SEMI JOIN ({_LAST_TIMES}) AS latest ON fact.resource_key = latest.resource_key AND usage_ts = last_ts
 """

@@ -13,6 +13,7 @@ from costlake.operators.bronze import with_expiry
 from costlake.operators.gold import gold
 from costlake.operators.lifecycle import last_observations, vanished_resources
 from costlake.operators.relational import join_on
+from costlake.operators.reports import LATEST_FACTS, run_report
 from costlake.operators.revisions import Revision
 from costlake.operators.silver import silver
 from costlake.operators.skew import CROWDED_ROWS_SETTING, TASK_ROWS_SETTING, latest_rows, lookup
@@ -235,3 +236,12 @@ def test_a_dimension_of_many_rows_is_not_broadcast_however_few_its_bytes(spark,
         facts = star.facts(gold_rows, resources)
         assert "Broadcast" not in plan_of(facts)
         assert_rows(facts, broadcast)
+
+
+def test_the_latest_facts_are_found_without_sorting_the_facts(spark):
+    columns = f"id % {RESOURCES} AS resource_key", f"timestamp_seconds(id DIV {2 * RESOURCES}) AS usage_ts", "id"
+    facts = materialize(spark.range(ROWS).selectExpr(*columns))
+    with settings(spark, NO_BROADCASTS):
+        latest = run_report(LATEST_FACTS, facts=facts)
+        assert "Sort" not in plan_of(latest)
+        assert_rows(latest, facts.where(F.col("id") >= ROWS - 2 * RESOURCES))
